@@ -6,7 +6,6 @@ comparing with constants, so it is never shuffled, however many measures are sco
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ BINS = 5
 class Quintiles:
     """The last (value, key) of each of the four lower fifths of an ascending order."""
 
-    boundaries: Sequence[tuple[int | Decimal, object]]
+    boundaries: Sequence[tuple[float, object]]
 
     def by_position(self, value: Column, key: Column) -> Column:
         """Score 1 to 5 in equal fifths; the key decides between equal values."""
@@ -41,7 +40,7 @@ class Quintiles:
 def find_quintiles(
     rows: DataFrame, measures: Sequence[str], key: str, tolerance: float = 0.0
 ) -> dict[str, Quintiles]:
-    """The quintiles of each non-null integer or decimal measure of materialised `rows`.
+    """The quintiles of each non-null numeric measure of materialised `rows`.
 
     Position k of n falls in fifth max(1, ceil(5 (k - 1) / (n - 1))). These are interpolated,
     right-closed quantile bins; `ntile` would deal the remainder out differently.
@@ -49,6 +48,8 @@ def find_quintiles(
     With a `tolerance`, each boundary may be off by that share of n positions, and in return only
     a small summary of the rows is shuffled.
     """
+    # Doubles sort several times faster than wide decimals, and in the same order.
+    rows = rows.select(key, *[F.col(name).cast("double") for name in measures])
     if tolerance:
         keys = _summarised_keys(rows, measures, key, tolerance)
     else:

@@ -4,7 +4,7 @@ Items and payments are stacked and summed per order together, which takes one sh
 joining their totals and needs no outer join for orders that lack one of them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.numeric import total
@@ -64,28 +64,25 @@ def payment_mismatches(orders: DataFrame, items: DataFrame, payments: DataFrame)
 
     `explained_by_repeats` tells whether counting each re-sent row once closes the gap.
     """
-
-    def entries(rows: DataFrame, is_payment: bool, position: str, amount: Column) -> DataFrame:
-        return rows.select(
+    charged = F.zeroifnull("price") + F.zeroifnull("freight_value")
+    sides = [
+        _copies(items, "order_item_id", "price", "freight_value").select(
+            "order_id", (charged * F.col("count")).alias("due"), (-charged).alias("once")
+        ),
+        _copies(payments, "payment_sequential", "payment_value").select(
             "order_id",
-            F.lit(is_payment).alias("is_payment"),
-            F.col(position).alias("position"),
-            amount.alias("amount"),
+            (F.zeroifnull("payment_value") * F.col("count")).alias("paid"),
+            F.col("payment_value").alias("once"),
+        ),
+    ]
+    by_order = (
+        union_all(sides)
+        .groupBy("order_id")
+        .agg(
+            F.sum("due").alias("due"),
+            F.sum("paid").alias("paid"),
+            total("once").alias("gap_without_repeats"),
         )
-
-    charged = F.zeroifnull("price") + F.zeroifnull("freight_value")
-    ledger = entries(items, False, "order_item_id", charged).unionByName(
-        entries(payments, True, "payment_sequential", F.zeroifnull("payment_value"))
-    )
-    distinct = ledger.groupBy("order_id", "is_payment", "position").agg(
-        F.sum("amount").alias("with_repeats"), F.max("amount").alias("once")
-    )
-
-    is_payment, with_repeats, once = map(F.col, ("is_payment", "with_repeats", "once"))
-    by_order = distinct.groupBy("order_id").agg(
-        F.sum(F.when(~is_payment, with_repeats)).alias("due"),
-        F.sum(F.when(is_payment, with_repeats)).alias("paid"),
-        F.sum(F.when(is_payment, once).otherwise(-once)).alias("gap_without_repeats"),
     )
 
     tolerance = F.lit(TOLERANCE).cast("decimal(3,2)")
@@ -109,3 +106,7 @@ def payment_mismatches(orders: DataFrame, items: DataFrame, payments: DataFrame)
             (F.abs("gap_without_repeats") <= tolerance).alias("explained_by_repeats"),
         )
     )
+
+
+def _copies(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy("order_id", *columns).count()

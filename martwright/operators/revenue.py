@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_start
 from martwright.functions.numeric import exact_mean, growth, ratio, total
+from martwright.operators.frames import money_as_double
 from martwright.operators.orders import BUYER, delivered
 from martwright.operators.ranking import with_rank_in_group
 
@@ -148,5 +149,5 @@ def seller_monthly_trend(fact: DataFrame) -> DataFrame:
     totals = monthly_totals(fact.where(F.col("seller_id").isNotNull()), keys).select(
         "seller_id", "order_month", "order_count", "unique_customers", "gmv"
     )
-    trends = with_trend(totals, keys)
+    trends = money_as_double(with_trend(totals, keys))
     return with_rank_in_group(trends, "order_month", "gmv", "seller_id", "month_rank")

@@ -12,8 +12,8 @@ SCORECARD_SIZE = 50
 ASSUMED_FREIGHT_RATIO = 0.12
 LOW_TIER_LIMIT, MEDIUM_TIER_LIMIT = 20, 45
 
-# An order's sellers are spread over this many join keys; they fit the bits of one long.
-_SALTS = 63
+# An order's item positions are dealt to salts in runs; the salts in use fit the bits of a long.
+_SALTS, _RUN_BITS = 64, 10
 
 
 def seller_figures(fact: DataFrame) -> DataFrame:
@@ -110,8 +110,8 @@ def allocate_gmv(fact: DataFrame, items: DataFrame) -> DataFrame:
     credits instead.
 
     An order's totals have to reach each of its sellers. So that an order with very many sellers
-    does not land in one task, that join is salted by seller, and an order's row is copied only
-    to the salts that its sellers use: once, for most orders.
+    does not land in one task, that join is salted by the position of the seller's first item. An
+    order's row is copied only to the salts that it uses: one, below a thousand items.
     """
     zero = F.lit(0)
     shares = (
@@ -121,7 +121,7 @@ def allocate_gmv(fact: DataFrame, items: DataFrame) -> DataFrame:
             F.greatest(total("price") + total("freight_value"), zero).alias("weight"),
             F.min("order_item_id").alias("first_item"),
         )
-        .withColumn("salt", F.pmod(F.hash("seller_id"), F.lit(_SALTS)))
+        .withColumn("salt", F.shiftright("first_item", _RUN_BITS).bitwiseAND(_SALTS - 1).cast("int"))
     )
     orders = shares.groupBy("order_id").agg(
         F.sum("weight").alias("order_weight"),
@@ -129,8 +129,8 @@ def allocate_gmv(fact: DataFrame, items: DataFrame) -> DataFrame:
         F.min("first_item").alias("order_first_item"),
         F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"),
     )
-    used_salts = F.filter(
-        F.sequence(zero, F.lit(_SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1
+    used_salts = F.when(F.col("salts") == 1, F.array(zero)).otherwise(
+        F.filter(F.sequence(zero, F.lit(_SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1)
     )
     paid = orders.join(delivered(fact).select("order_id", "payment_value"), "order_id")
     salted = paid.withColumn("salt", F.explode(used_salts))

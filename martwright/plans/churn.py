@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from martwright.operators.churn.explanations import explain
 from martwright.operators.churn.features import (
     DEFAULT_CUTOFF,
     IDLE_DAYS,
@@ -29,6 +30,7 @@ IMPORTANCES = "feature_importance"
 MODEL = "churn_model"
 FORWARD_MODEL = "churn_forward_model"
 RESCORED = "churn_rescored"
+EXPLANATIONS = "churn_explanations"
 TARGETS = "retention_targets"
 
 
@@ -118,6 +120,13 @@ def rescore(
     return results.store(RESCORED, model.score(idle_features(fact, snapshot, idle_days)))
 
 
+def write_explanations(
+    fact: DataFrame, results: ResultFolder, model: ChurnModel, snapshot: date = DEFAULT_SNAPSHOT
+) -> DataFrame:
+    """Write and return what each feature adds to every buyer's score at the snapshot."""
+    return results.store(EXPLANATIONS, explain(model, idle_features(fact, snapshot)))
+
+
 def write_retention_targets(
     fact: DataFrame, results: ResultFolder, model: ChurnModel, snapshot: date = DEFAULT_SNAPSHOT
 ) -> DataFrame:

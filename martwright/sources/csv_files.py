@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.errors import require_columns
 from martwright.sources.schemas import Columns, ddl
 
-# RFC 4180: a quote is escaped by doubling it, and white space belongs to the value.
+# RFC 4180: a quote is escaped by doubling it, and white space belongs to the value. Left
+# unset, the escape's own escape would be NUL, and NULs would vanish from quoted text.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
