@@ -60,6 +60,12 @@ def round_significant(value: ColumnOrName, digits: int) -> Column:
     return F.format_string(f"%.{digits - 1}e", column(value).cast("double")).try_cast("double")
 
 
+def round_binary(value: Column, bits: int) -> Column:
+    """Round a double to a number of significant bits, which bounds how many values there are."""
+    unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) + 1 - bits)
+    return F.when(value != 0, F.rint(value / unit) * unit).otherwise(value)
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, else 0."""
     return F.when(condition, 1).otherwise(0).cast("long")

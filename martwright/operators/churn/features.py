@@ -74,13 +74,16 @@ def forward_features(
     fact: DataFrame, cutoff: date = DEFAULT_CUTOFF, horizon_days: int = IDLE_DAYS
 ) -> DataFrame:
     """Features as known at the cutoff; `churned` unless the buyer ordered within the horizon."""
-    orders, purchased = delivered(fact), F.col(PURCHASED_AT)
-    start, end = midnight(cutoff), midnight(cutoff + timedelta(days=horizon_days))
-    known = model_features(orders.where(purchased <= start), cutoff)
-    returned = orders.where((purchased > start) & (purchased <= end)).groupBy(BUYER).count()
-    return known.join(returned, BUYER, "left").select(
-        BUYER, *FEATURES, flag(F.col("count").isNull()).alias(LABEL)
-    )
+    purchased, start = F.col(PURCHASED_AT), midnight(cutoff)
+    orders = delivered(fact).where(purchased <= midnight(cutoff + timedelta(days=horizon_days)))
+    # A later order is blanked rather than dropped, so one pass gives both features and label.
+    blanked = {
+        name: F.when(purchased <= start, F.col(name))
+        for name in (PURCHASED_AT, "payment_value", "freight_ratio")
+    }
+    stayed_away = flag(F.count_if(purchased.isNull()) == 0).alias(LABEL)
+    buyers = buyer_value(orders.withColumns(blanked), cutoff, *_basket_means(), stayed_away)
+    return buyers.where(F.col("frequency") > 0).select(BUYER, *FEATURES, LABEL)
 
 
 def _basket_means() -> list[Column]:

@@ -6,16 +6,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.errors import MissingDataError, require_columns
+from martwright.operators.churn import binning
 from martwright.operators.churn.features import FEATURES, LABEL
 from martwright.operators.churn.splits import SEED
 from martwright.operators.frames import small_table
-from martwright.operators.orders import BUYER
 from martwright.sources import filesystem
 from martwright.sources.scratch import materialise
 
@@ -24,18 +24,18 @@ RISK = "churn_risk"
 RISK_BANDS = ("Low", "Medium", "High")
 MEDIUM_RISK_ABOVE, HIGH_RISK_ABOVE = 0.4, 0.7
 
-_INPUT_PREFIX = "input_"
-# Below this gain a split only fits the rounding error of a node that is already pure.
-_MIN_SPLIT_GAIN = 1e-12
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 5_000, 2_000_000
+# Room for a threshold at every day of more than five years.
+_RECENCY_THRESHOLDS = 2048
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 2_000_000
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How trees are grown. The loss is always log loss, and training never stops early.
 
-    `bins` limits the candidate thresholds per feature. The default has room for every day of
-    recency over five years, so that a model can find the idle label's exact edge.
+    Every feature is cut into quantile `bins`. With `recency_in_days`, recency is left as it is
+    instead, so that a model can find the idle label's exact edge. A split has to lower the mean
+    squared residual of its node by `min_gain`, and leave `min_leaf_size` buyers on either side.
     """
 
     trees: int
@@ -43,15 +43,20 @@ class BoostingSettings:
     learning_rate: float
     row_share: float = 1.0
     feature_share: float = 1.0
-    bins: int = 2048
+    bins: int = 32
+    recency_in_days: bool = True
+    min_gain: float = 1e-12
     min_leaf_size: int = 1
     seed: int = SEED
 
 
 DEFAULT = BoostingSettings(trees=100, depth=4, learning_rate=0.1)
-TUNED = BoostingSettings(trees=300, depth=5, learning_rate=0.05, row_share=0.8, feature_share=0.8)
+# Subsampling leaves uneven residuals, on which ever deeper splits would gain next to nothing.
+TUNED = BoostingSettings(
+    trees=300, depth=5, learning_rate=0.05, row_share=0.8, feature_share=0.8, min_gain=1e-4
+)
 # The forward label is noisy: fine thresholds and tiny leaves would only memorise buyers.
-FORWARD = replace(DEFAULT, bins=32, min_leaf_size=20)
+FORWARD = replace(DEFAULT, recency_in_days=False, min_leaf_size=20)
 PRESETS = {"default": DEFAULT, "tuned": TUNED, "forward": FORWARD}
 
 
@@ -67,7 +72,7 @@ def risk_band(probability: Column) -> Column:
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted pipeline: the feature list, then trees, or a constant if it saw just one label."""
+    """A fitted pipeline: the features' bins, then trees, or a constant if it saw just one label."""
 
     pipeline: PipelineModel
 
@@ -78,32 +83,19 @@ class ChurnModel:
         settings: BoostingSettings = DEFAULT,
         features: Sequence[str] = FEATURES,
     ) -> "ChurnModel":
-        """Fit to all given buyers, which are read twice and so had best be materialised."""
-        require_columns(buyers.columns, [BUYER, LABEL, *features], "training data")
-        inputs = _model_inputs(features)
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+        """Fit to all given buyers, which are read three times and had best be materialised."""
+        require_columns(buyers.columns, [LABEL, *features], "training data")
         count, churned = buyers.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+        binner = binning.fit_bins(buyers, features, settings.bins)
+        assembler = binning.assemble(features, ["recency_days"] if settings.recency_in_days else [])
         if churned in (0, count):
             constant = f"SELECT *, {min(churned, 1)}D AS {PROBABILITY} FROM __THIS__"
-            return cls(PipelineModel([assembler, SQLTransformer(statement=constant)]))
-
-        # MLlib samples by partition and row order; fixing both makes training repeatable.
-        arranged = buyers.repartition(_training_tasks(buyers.sparkSession, count), BUYER)
-        vectors = assembler.transform(arranged.sortWithinPartitions(BUYER).withColumns(inputs))
-        booster = GBTClassifier(
-            labelCol=LABEL,
-            maxIter=settings.trees,
-            maxDepth=settings.depth,
-            stepSize=settings.learning_rate,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            maxBins=settings.bins,
-            minInstancesPerNode=settings.min_leaf_size,
-            minInfoGain=_MIN_SPLIT_GAIN,
-            seed=settings.seed,
-        )
-        trees = booster.fit(materialise(vectors.select("features", LABEL)))
-        return cls(PipelineModel([assembler, trees]))
+            return cls(PipelineModel([binner, assembler, SQLTransformer(statement=constant)]))
+
+        cells = _arranged(binning.weighted_cells(buyers, binner, assembler))
+        vectors = assembler.transform(cells).select("features", LABEL, binning.WEIGHT)
+        trees = _booster(settings, count).fit(materialise(vectors))
+        return cls(PipelineModel([binner, assembler, trees]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
@@ -120,7 +112,7 @@ class ChurnModel:
     @property
     def features(self) -> list[str]:
         """The columns that the model reads, in the order of its feature vector."""
-        return [name.removeprefix(_INPUT_PREFIX) for name in self.pipeline.stages[0].getInputCols()]
+        return binning.binned_features(self.pipeline.stages[0])
 
     @property
     def trees(self) -> GBTClassificationModel | None:
@@ -129,11 +121,17 @@ class ChurnModel:
         return last if isinstance(last, GBTClassificationModel) else None
 
     def with_vector(self, buyers: DataFrame) -> DataFrame:
-        """Add the `features` vector exactly as the trees see it."""
+        """Add the `features` vector as the trees see it: the bin of each feature."""
         require_columns(buyers.columns, self.features, "data to score")
-        vectors = self.pipeline.stages[0].transform(buyers.withColumns(_model_inputs(self.features)))
+        binner, assembler, _ = self.pipeline.stages
+        vectors = assembler.transform(binning.with_bins(buyers, binner))
         return vectors.select(*buyers.columns, "features")
 
+    def cells(self, buyers: DataFrame) -> DataFrame:
+        """Labelled buyers counted by their `features` vector and label."""
+        binner, assembler, _ = self.pipeline.stages
+        return assembler.transform(binning.weighted_cells(buyers, binner, assembler))
+
     def score(self, buyers: DataFrame) -> DataFrame:
         """Add `churn_probability` and `churn_risk`."""
         scored = self.pipeline.stages[-1].transform(self.with_vector(buyers))
@@ -150,15 +148,31 @@ class ChurnModel:
         return small_table(spark, rows, "feature string, importance double, importance_rank bigint")
 
 
-def _model_inputs(features: Sequence[str]) -> dict[str, Column]:
-    """Nulls become 0. Single precision keeps the noise of summation order from moving a score."""
-    return {
-        _INPUT_PREFIX + name: F.coalesce(F.col(name).cast("double").cast("float"), F.lit(0.0))
-        for name in features
-    }
+def _booster(settings: BoostingSettings, buyer_count: int) -> GBTClassifier:
+    # MLlib takes the smallest leaf as a share of all weight, which has to be below a half.
+    leaf_share = min((settings.min_leaf_size - 0.5) / buyer_count, 0.49)
+    return GBTClassifier(
+        labelCol=LABEL,
+        weightCol=binning.WEIGHT,
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        stepSize=settings.learning_rate,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        maxBins=max(settings.bins, _RECENCY_THRESHOLDS if settings.recency_in_days else 0),
+        minWeightFractionPerNode=leaf_share,
+        minInfoGain=settings.min_gain,
+        seed=settings.seed,
+    )
 
 
-def _training_tasks(spark: SparkSession, rows: int) -> int:
-    """Every level of every tree is a Spark job, so little data should make few tasks."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
+def _arranged(cells: DataFrame) -> DataFrame:
+    """The cells in a fixed layout, because MLlib samples by partition and row order.
+
+    Every level of every tree is a Spark job, so few cells should make few tasks.
+    """
+    cells = materialise(cells)
+    count, cores = cells.count(), cells.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK))
+    tasks = max(worthwhile, math.ceil(count / _MOST_ROWS_PER_TASK))
+    return cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)

@@ -101,6 +101,6 @@ def cross_validate(
 def _loss_by_tree(model: ChurnModel, buyers: DataFrame, trees: int) -> list[float]:
     if model.trees is not None:
         # MLlib's logistic loss is twice the negative log-likelihood.
-        return [loss / 2 for loss in model.trees.evaluateEachIteration(model.with_vector(buyers))]
+        return [loss / 2 for loss in model.trees.evaluateEachIteration(model.cells(buyers))]
     wrong = model.score(buyers).agg(F.avg(F.abs(F.col(LABEL) - F.col(PROBABILITY)))).first()[0]
     return [wrong * math.log(1 / _SMALLEST_PROBABILITY)] * trees

@@ -25,7 +25,7 @@ def buyer_value(orders: DataFrame, snapshot: date, *aggregates: Column) -> DataF
     """
     totals = orders.groupBy(BUYER).agg(
         F.max(PURCHASED_AT).alias("last_order"),
-        F.count("*").alias("frequency"),
+        F.count(PURCHASED_AT).alias("frequency"),
         total("payment_value").alias("monetary"),
         *aggregates,
     )

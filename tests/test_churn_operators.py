@@ -8,10 +8,12 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from martwright.errors import MissingDataError, SchemaError
 from martwright.operators import kpis
+from martwright.operators.churn import binning
 from martwright.operators.churn.explanations import explain
 from martwright.operators.churn.features import FEATURES
 from martwright.operators.churn.metrics import holdout_report, roc_auc
@@ -99,6 +101,27 @@ def test_held_out_buyers_never_influence_the_fit(run):
     assert_same_rows(other.score(run.buyers).collect(), run.scored().collect())
 
 
+def test_bins_are_even_and_ignore_partitioning(buyers):
+    binner = binning.fit_bins(buyers, FEATURES, 4)
+    again = binning.fit_bins(buyers.repartition(7), FEATURES, 4)
+    assert binner.getSplitsArray() == again.getSplitsArray()
+    sizes = Counter(row.bin_monetary for row in binning.with_bins(buyers, binner).collect())
+    assert len(sizes) == 4 and max(sizes.values()) - min(sizes.values()) <= 3
+
+
+def test_weighted_cells_give_the_trees_that_single_buyers_would(buyers):
+    features = ["recency_days", "monetary"]
+    model = ChurnModel.train(buyers, replace(SMALL, bins=5, recency_in_days=False), features)
+    assert model.cells(buyers).count() <= 5 * 5 * 2
+
+    vectors = model.with_vector(model.score(buyers))
+    booster = GBTClassifier(
+        labelCol="churned", maxIter=SMALL.trees, maxDepth=SMALL.depth, stepSize=SMALL.learning_rate
+    )
+    for row in booster.fit(vectors).transform(vectors).collect():
+        assert row.churn_probability == pytest.approx(row.probability[1])
+
+
 def test_importances_find_the_planted_features(spark, run):
     rows = run.model.importances(spark).collect()
     assert {row.feature for row in rows[:2]} == {"recency_days", "monetary"}
@@ -178,9 +201,10 @@ def test_contributions_equal_shapley_values_over_all_feature_orders(run):
     trees = [plain_tree(tree._java_obj.rootNode()) for tree in run.model.trees.trees]
     weights = run.model.trees.treeWeights
     orders = list(permutations(range(len(FEATURES))))
+    vectors = by_key(run.model.with_vector(run.buyers), BUYER)
 
     def log_odds(row, features):
-        known = {index: row[FEATURES[index]] or 0 for index in features}
+        known = {index: vectors[row[BUYER]].features[index] for index in features}
         return 2 * sum(weight * expectation(tree, known) for tree, weight in zip(trees, weights))
 
     for row in rows[::80]:
