@@ -10,10 +10,14 @@ from martwright.operators.ranking import top
 CATEGORY = "product_category_name"
 
 
+def product_categories(products: DataFrame) -> DataFrame:
+    """The id and category of every product that has one."""
+    return products.where(F.col(CATEGORY).isNotNull()).select("product_id", CATEGORY)
+
+
 def categorised(items: DataFrame, products: DataFrame) -> DataFrame:
-    """The items whose product has a category, with that category. Works on streams as well."""
-    known = products.where(F.col(CATEGORY).isNotNull()).select("product_id", CATEGORY)
-    return items.join(known, "product_id")
+    """The items whose product has a category, with that category."""
+    return items.join(product_categories(products), "product_id")
 
 
 def with_margin(totals: DataFrame) -> DataFrame:

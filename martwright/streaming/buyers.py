@@ -20,7 +20,8 @@ from martwright.operators.orders import (
 )
 from martwright.operators.rfm import DEFAULT_SNAPSHOT, buyer_value
 from martwright.sources.schemas import MONEY_TOTAL, ORDERS, TIME
-from martwright.streaming.feeds import Feed, prepared_lookup
+from martwright.streaming.feeds import Feed
+from martwright.streaming.skew import HotKeys, prepared_lookup
 from martwright.streaming.tables import StreamTable
 
 _VALUE_COLUMNS = {
@@ -59,7 +60,7 @@ def keep_customer_value(
 ) -> StreamTable:
     """Keep every buyer's recency, frequency, spend and idle label as of the snapshot."""
     table = customer_value_table(orders.spark, folder)
-    with _paid_orders(orders, customers, payments) as paid:
+    with _buyer_orders(orders, customers, _amounts(payments), table) as paid:
         values = with_idle_label(buyer_value(paid, snapshot))
         orders.run(values, table.add, table.checkpoint, "update")
     return table
@@ -87,22 +88,24 @@ def keep_churn_scores(
         table.add(model.score(changed_buyers), batch_id)
 
     ratios = roll_up_items(items).select("order_id", freight_ratio().alias("freight_ratio"))
-    with (
-        _paid_orders(orders, customers, payments) as paid,
-        prepared_lookup(ratios, "order_id") as freight,
-    ):
-        features = model_features(paid.join(freight, "order_id", "left"), snapshot)
-        orders.run(features, upsert, table.checkpoint, "update")
+    figures = _amounts(payments).join(ratios, "order_id", "full")
+    with _buyer_orders(orders, customers, figures, table) as detailed:
+        orders.run(model_features(detailed, snapshot), upsert, table.checkpoint, "update")
     return table
 
 
+def _amounts(payments: DataFrame) -> DataFrame:
+    return roll_up_payments(payments).select("order_id", "payment_value")
+
+
 @contextmanager
-def _paid_orders(orders: Feed, customers: DataFrame, payments: DataFrame) -> Iterator[DataFrame]:
-    """The stream of delivered orders of known customers, each with its buyer and its payment."""
-    paid = roll_up_payments(payments).select("order_id", "payment_value")
+def _buyer_orders(
+    orders: Feed, customers: DataFrame, figures: DataFrame, table: StreamTable
+) -> Iterator[DataFrame]:
+    """The stream of delivered orders of known customers, each with its buyer and its `figures`."""
+    hot_customers = orders.hot_keys(ORDERS, "customer_id", table.last_written())
     with (
-        prepared_lookup(customers.select("customer_id", BUYER), "customer_id") as buyers,
-        prepared_lookup(paid, "order_id") as amounts,
+        prepared_lookup(customers.select("customer_id", BUYER), hot_customers) as buyers,
+        prepared_lookup(figures, HotKeys("order_id")) as order_figures,
     ):
-        known = delivered(orders.read(ORDERS)).join(buyers, "customer_id")
-        yield known.join(amounts, "order_id", "left")
+        yield order_figures.enrich(buyers.enrich(delivered(orders.read(ORDERS))), "left")

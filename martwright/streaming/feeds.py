@@ -5,13 +5,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.operators.ranking import index_in_partition
 from martwright.sources import filesystem
 from martwright.sources.csv_files import READ_OPTIONS
 from martwright.sources.schemas import Columns, ddl
+from martwright.streaming.skew import HotKeys
 
-MAX_BATCH_BYTES = 2 * 2**30
+# By default Spark skips a file that is dated a week before the newest one.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 # No row is ever dropped for being late, so state has no watermark and has to live off the heap.
 _STATE_SETTINGS = {
@@ -27,14 +30,14 @@ class Feed:
     """Parquet or CSV files that appear, each whole, in or below a folder.
 
     Without an `interval`, such as '1 minute', a stream works through the files that are there
-    and ends; run it again to take up new ones. Spark can't split a skewed join of a stateful
-    stream, so `batch_bytes` also bounds what a hot key can bring to one task.
+    and ends; run it again to take up new ones. A batch takes all waiting files unless
+    `batch_bytes` limits it. Every batch scans the lookup tables, so few large batches cost least.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
-    batch_bytes: int = MAX_BATCH_BYTES
+    batch_bytes: int | None = None
     interval: str | None = None
 
     @classmethod
@@ -44,16 +47,20 @@ class Feed:
         sliced.write.partitionBy("slice").parquet(folder)
         spark = history.sparkSession
         even_share = filesystem.size_in_bytes(spark, folder) // batches
-        return cls(spark, folder, batch_bytes=min(even_share * 5 // 4 + 1, MAX_BATCH_BYTES))
+        return cls(spark, folder, batch_bytes=even_share * 5 // 4 + 1)
 
     def read(self, columns: Columns) -> DataFrame:
         """The arriving rows. CSV files must have exactly these columns, in this order."""
-        reader = self.spark.readStream.format(self.file_format).schema(ddl(columns))
-        if self.file_format == "csv":
-            reader = reader.options(**READ_OPTIONS, multiLine=True)
-        return reader.options(maxBytesPerTrigger=self.batch_bytes, recursiveFileLookup=True).load(
-            self.folder, maxFileAge="36500d"
-        )
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        reader = self.spark.readStream.options(**self._file_options(), **limit, **_ANY_FILE_AGE)
+        return reader.load(self.folder, self.file_format, ddl(columns))
+
+    def hot_keys(self, columns: Columns, key: str, since: int = 0) -> HotKeys:
+        """The most frequent values of `key` in the files written `since` that millisecond."""
+        reader = self.spark.read.options(**self._file_options())
+        rows = reader.load(self.folder, self.file_format, ddl(columns))
+        recent = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(since))
+        return HotKeys.among(rows.where(recent), key)
 
     def run(
         self,
@@ -72,20 +79,9 @@ class Feed:
         finally:
             query.stop()
 
-
-@contextmanager
-def prepared_lookup(table: DataFrame, key: str) -> Iterator[DataFrame]:
-    """A lookup table partitioned and sorted by its key once, so that only batches are shuffled.
-
-    It is cached with its lineage, so what a lost executor held is computed again.
-    """
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lookup = table.repartition(partitions, key).sortWithinPartitions(key).persist()
-    try:
-        lookup.count()
-        yield lookup
-    finally:
-        lookup.unpersist()
+    def _file_options(self) -> dict[str, object]:
+        dialect = {**READ_OPTIONS, "multiLine": True} if self.file_format == "csv" else {}
+        return {**dialect, "recursiveFileLookup": True}
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from martwright.operators.orders import DELIVERED, build_fact_increment, latest_
 from martwright.sources.exports import OrderDetails
 from martwright.sources.schemas import ORDER_FACT, ORDER_UPDATES, ORDERS, TIME
 from martwright.streaming.feeds import Feed
+from martwright.streaming.skew import first_arrivals
 from martwright.streaming.tables import StreamTable
 
 _STATUS_COLUMNS = {
@@ -45,9 +46,9 @@ def keep_order_status(updates: Feed, folder: str) -> StreamTable:
     `versions` counts the order's distinct updates, and `ever_delivered` tells if any said so.
     """
     table = order_status_table(updates.spark, folder)
+    resent = updates.hot_keys(ORDER_UPDATES, "update_id", table.last_written())
     status = (
-        updates.read(ORDER_UPDATES)
-        .dropDuplicates(["update_id"])
+        first_arrivals(updates.read(ORDER_UPDATES), ["update_id"], resent)
         .groupBy("order_id")
         .agg(
             latest_version().alias("version"),

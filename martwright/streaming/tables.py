@@ -39,6 +39,14 @@ class StreamTable:
         """The stream's offsets and state; they lie with the table because batch numbers tie them."""
         return filesystem.join(self.folder, "_checkpoint")
 
+    def last_written(self) -> int:
+        """When the latest batch was stored, in milliseconds since the epoch; 0 if none was."""
+        parts = self._parts()
+        if not parts:
+            return 0
+        marker = filesystem.join(self._path(parts[0]), filesystem.SUCCESS_MARKER)
+        return filesystem.modified_at(self.spark, marker)
+
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Append a batch's rows or, if the table has a key, upsert them."""
         self._write(rows, batch_id, _CHANGES)
@@ -60,8 +68,8 @@ class StreamTable:
         )
         numbered.write.parquet(self._path(self._name(batch_id, kind)), mode="overwrite")
 
-    def _parts(self, end: str | None) -> list[str]:
-        """The finished folders that sort before `end`, back to the latest whole copy."""
+    def _parts(self, end: str | None = None) -> list[str]:
+        """The finished folders that sort before `end`, newest first, back to a whole copy."""
         parts = []
         for name in reversed(filesystem.list_names(self.spark, self.folder)):
             if not _PART_NAME.fullmatch(name) or (end is not None and name >= end):

@@ -4,17 +4,17 @@ A stream can't count distinct values directly. Each of these therefore adds up t
 every arrival, and the first arrival of each key, which Spark's state remembers for good.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_key
 from martwright.functions.numeric import total
-from martwright.operators.categories import CATEGORY, categorised, with_margin
+from martwright.operators.categories import CATEGORY, product_categories, with_margin
+from martwright.operators.frames import union_all
 from martwright.operators.orders import PURCHASED_AT, delivered
 from martwright.sources.schemas import CATEGORY_PROFITABILITY, ITEMS, MONEY_TOTAL, PAYMENTS
-from martwright.streaming.feeds import Feed, prepared_lookup
+from martwright.streaming.feeds import Feed
+from martwright.streaming.skew import first_arrivals, prepared_lookup
 from martwright.streaming.tables import StreamTable
 
 _MONTHLY_COLUMNS = {
@@ -38,11 +38,13 @@ def keep_monthly_gmv(
     table = monthly_gmv_table(payments.spark, folder)
     counted = delivered(orders).join(customers, "customer_id", "left_semi")
     months = counted.select("order_id", month_key(PURCHASED_AT).alias("order_month"))
-    with prepared_lookup(months, "order_id") as order_months:
-        dated = payments.read(PAYMENTS).join(order_months, "order_id")
+    hot_orders = payments.hot_keys(PAYMENTS, "order_id", table.last_written())
+    arrivals = payments.read(PAYMENTS).select("order_id", "payment_sequential", "payment_value")
+    firsts = first_arrivals(arrivals, ["order_id", "payment_sequential"], hot_orders)
+    with prepared_lookup(months, hot_orders) as order_months:
         first, value = F.col("is_first"), F.col("payment_value")
         totals = (
-            _with_first_arrivals(dated, ["order_id", "payment_sequential"])
+            order_months.enrich(_marked(arrivals, firsts))
             .groupBy("order_month")
             .agg(
                 F.count_if(~first).alias("payment_rows"),
@@ -63,10 +65,14 @@ def category_margin_table(spark: SparkSession, folder: str) -> StreamTable:
 def keep_category_margin(items: Feed, products: DataFrame, folder: str) -> StreamTable:
     """Keep revenue, freight, distinct orders and margin per category."""
     table = category_margin_table(items.spark, folder)
-    with prepared_lookup(products.select("product_id", CATEGORY), "product_id") as categories:
+    hot_products = items.hot_keys(ITEMS, "product_id", table.last_written())
+    hot_orders = items.hot_keys(ITEMS, "order_id", table.last_written())
+    with prepared_lookup(product_categories(products), hot_products) as categories:
+        arrivals, basket = categories.enrich(items.read(ITEMS)), [CATEGORY, "order_id"]
+        firsts = first_arrivals(arrivals.select(*basket), basket, hot_orders)
         first = F.col("is_first")
         totals = (
-            _with_first_arrivals(categorised(items.read(ITEMS), categories), [CATEGORY, "order_id"])
+            _marked(arrivals, firsts)
             .groupBy(CATEGORY)
             .agg(
                 total(F.when(~first, F.col("price"))).alias("total_revenue"),
@@ -78,7 +84,8 @@ def keep_category_margin(items: Feed, products: DataFrame, folder: str) -> Strea
     return table
 
 
-def _with_first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows, and once more, marked `is_first`, the first row ever seen of each key."""
-    firsts = rows.dropDuplicates(list(keys)).withColumn("is_first", F.lit(True))
-    return rows.withColumn("is_first", F.lit(False)).unionByName(firsts)
+def _marked(arrivals: DataFrame, firsts: DataFrame) -> DataFrame:
+    """All arrivals, and the first ones once more, marked `is_first`."""
+    return union_all(
+        [arrivals.withColumn("is_first", F.lit(False)), firsts.withColumn("is_first", F.lit(True))]
+    )

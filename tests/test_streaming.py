@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from martwright.operators.churn.features import FEATURES, idle_features
 from martwright.operators.churn.model import BoostingSettings, ChurnModel
@@ -13,6 +14,7 @@ from martwright.operators.frames import money_as_double, small_table
 from martwright.queries import churn_sql, customers_sql, profitability_sql, revenue_sql, streams_sql
 from martwright.queries.inputs import order_fact
 from martwright.sources.exports import Exports
+from martwright.streaming import skew
 from martwright.streaming.buyers import keep_churn_scores, keep_customer_value
 from martwright.streaming.cohorts import keep_cohort_retention
 from martwright.streaming.feeds import Feed
@@ -20,7 +22,7 @@ from martwright.streaming.orders import keep_order_fact, keep_order_status
 from martwright.streaming.tables import StreamTable
 from martwright.streaming.totals import keep_category_margin, keep_monthly_gmv
 from tests import shop
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, settings
 
 STREAMS = [
     (keep_order_status, "order_updates", [], streams_sql.ORDER_STATUS),
@@ -46,6 +48,7 @@ def rough_ride(spark, tmp_path, monkeypatch):
     """Feed a table in three files, with a clean stop and a crash just after a write.
 
     The rows come in reverse, copies fall in different files, and the last file is dated long ago.
+    No key is hot in the first run; from then on, every key of the new files is.
     """
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
@@ -66,6 +69,7 @@ def rough_ride(spark, tmp_path, monkeypatch):
 
         arrive(2)
         assert run().read().count() > 0
+        monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
         arrive(1)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(StreamTable, "_write", write_and_crash)
@@ -101,6 +105,37 @@ def test_churn_scores_survive_stops(spark, rough_ride, exports, shop_dir, tmp_pa
     assert_same_rows(scores.collect(), expected.collect())
 
 
+def test_a_hot_key_is_joined_in_many_tasks_and_loses_no_row(spark):
+    rows = spark.range(0, 30_000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id) AS key")
+    table = spark.range(-1, 10_000).selectExpr("id AS key", "id * 2 AS doubled")
+    hot = skew.HotKeys.among(rows, "key")
+    assert len(hot.hashes) == 1
+
+    as_in_a_stream = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with settings(spark, as_in_a_stream), skew.prepared_lookup(table, hot) as lookup:
+        joined = lookup.enrich(rows, "left")
+        assert_same_rows(joined.collect(), rows.join(table, "key", "left").collect())
+        task_sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert max(task_sizes.values()) < 30_000 / 5
+
+
+def test_copies_are_dropped_whether_or_not_their_key_is_hot(spark, tmp_path):
+    feed, seen = Feed(spark, str(tmp_path / "arrivals")), []
+    for run, copies in enumerate([2, 2 * skew.MIN_HOT_ROWS, 2, 2 * skew.MIN_HOT_ROWS]):
+        keys = f"explode(array('always', if(id = 0, 'rare {run}', 'since {run // 2}'))) AS key"
+        spark.range(0, copies, numPartitions=2).selectExpr(keys).write.parquet(feed.folder, "append")
+        hot = feed.hot_keys({"key": "string"}, "key") if copies > 2 else skew.HotKeys("key")
+        assert bool(hot.hashes) == (copies > 2)
+        firsts = skew.first_arrivals(feed.read({"key": "string"}), ["key"], hot)
+        feed.run(firsts, lambda batch, _: seen.extend(batch.collect()), str(tmp_path / "state"))
+    rare = [f"rare {run}" for run in range(4)]
+    assert sorted(row.key for row in seen) == ["always", *rare, "since 0", "since 1"]
+
+
 def test_keyed_table_upserts_compacts_and_ignores_unfinished_writes(spark, tmp_path):
     table = StreamTable(spark, str(tmp_path), {"key": "string", "x": "int"}, "key", compact_every=3)
     batches = [[("a", 0), ("b", 0)], [("a", None)], [("c", 2)], [("b", 3)], [("c", 4)]]
