@@ -13,19 +13,20 @@ from martwright.operators.churn.model import PRESETS, ChurnModel
 from martwright.operators.forecasting.selection import MODELS
 from martwright.operators.forecasting.series import HOLDOUT, HORIZON
 from martwright.operators.rfm import DEFAULT_SNAPSHOT
-from martwright.plans import churn, intake, updates
+from martwright.plans import churn, intake, reach, updates
 from martwright.plans.dashboard import publish_dashboard
-from martwright.plans.forecast import write_forecast
+from martwright.plans.forecast import write_forecast, write_forecast_by
 from martwright.plans.profitability import write_profitability_reports
 from martwright.plans.refresh import Refresh
 from martwright.plans.reporting import announce, log
 from martwright.plans.warehouse import build_warehouse
 from martwright.queries.catalog import all_queries
 from martwright.session import build_session
-from martwright.sources.csv_files import WRITE_OPTIONS, read_csv
+from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.exports import DEFAULT_PATTERN, FORMATS, Exports
 from martwright.sources.folders import ResultFolder, TableFolder
 from martwright.sources.schemas import HOLIDAYS
+from martwright.sources.text_files import read_lines
 from martwright.sources.warehouse import FACT, Warehouse
 from martwright.streaming.buyers import keep_churn_scores, keep_customer_value
 from martwright.streaming.cohorts import keep_cohort_retention
@@ -66,9 +67,11 @@ _ARGUMENTS = {
     "--settings": {"choices": list(PRESETS), "default": "default", "help": "churn model settings"},
     "--saved-model": {"required": True, "help": "folder of a saved churn model"},
     "--model": {"choices": MODELS, "default": "linear", "help": "forecast model"},
+    "--by": {"choices": ("customer_state", "seller_id"), "help": "one series for each of these"},
     "--horizon": {"type": int, "default": HORIZON, "help": "months to predict"},
     "--holdout": {"type": int, "default": HOLDOUT, "help": "months the changepoint fit leaves out"},
     "--holidays": {"help": "CSV of holiday_date and holiday_name for the changepoint model"},
+    "--files": {"required": True, "help": "folder of order files from other storefronts"},
     "--arrivals": {"required": True, "help": "folder in which new files appear"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--data": {"required": True, "help": "folder of Parquet exports"},
@@ -131,12 +134,15 @@ def _warehouse(spark: SparkSession, options: Namespace) -> None:
     build_warehouse(_exports(spark, options), Warehouse(spark, options.warehouse), options.snapshot)
 
 
-@_command("forecast", *_FOLDERS, "--horizon", "--model", "--holidays", "--holdout")
+@_command("forecast", *_FOLDERS, "--by", "--horizon", "--model", "--holidays", "--holdout")
 def _forecast(spark: SparkSession, options: Namespace) -> None:
-    """Forecast total GMV from the stored monthly revenue."""
+    """Forecast monthly GMV, in total or for each state or seller."""
     holidays = read_csv(spark, options.holidays, HOLIDAYS) if options.holidays else None
-    warehouse, results = _folders(spark, options)
-    write_forecast(warehouse, results, options.horizon, options.model, holidays, options.holdout)
+    method = (options.horizon, options.model, holidays, options.holdout)
+    if options.by:
+        write_forecast_by(*_folders(spark, options), options.by, *method)
+    else:
+        write_forecast(*_folders(spark, options), *method)
 
 
 @_command("profitability", *_FOLDERS)
@@ -204,10 +210,18 @@ def _validate(spark: SparkSession, options: Namespace) -> None:
     announce("rule", intake.validate_exports(_exports(spark, options), output))
 
 
-@_command("ingest", *_RAW, "--output")
+@_command("reach", *_FOLDERS, "--save")
+def _reach(spark: SparkSession, options: Namespace) -> None:
+    """Store monthly buyer sketches, and estimate distinct buyers per state and period from them."""
+    sketches = TableFolder(spark, options.output)
+    reach.write_buyer_sketches(Warehouse(spark, options.warehouse).read(FACT), sketches)
+    _deliver(reach.stored_customer_reach(sketches), options)
+
+
+@_command("ingest", "--files", "--output")
 def _ingest(spark: SparkSession, options: Namespace) -> None:
-    """Parse the raw table order_csv_lines into typed orders and a quarantine."""
-    lines = _exports(spark, options).read_checked("order_csv_lines")
+    """Parse order files with differing headers into typed orders and a quarantine."""
+    lines = read_lines(spark, options.files)
     outcomes = intake.ingest_order_lines(lines, TableFolder(spark, options.output))
     announce("lines", outcomes.groupBy("reject_reason").count())
 
@@ -279,6 +293,6 @@ def _all_stages(spark: SparkSession, options: Namespace) -> Refresh:
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.save:
-        rows.write.options(**WRITE_OPTIONS).csv(options.save)
+        write_csv(rows, options.save)
     else:
         rows.show(_PREVIEW_ROWS, truncate=False)

@@ -15,6 +15,10 @@ class SchemaError(MartwrightError):
     """An input lacks a required column or holds it with the wrong type."""
 
 
+class ForeignFilesError(MartwrightError):
+    """The place of an output holds files that are not an earlier output."""
+
+
 class StageError(MartwrightError):
     """A stage of a multi-stage run failed."""
 

@@ -57,13 +57,15 @@ def round_scaled(value: ColumnOrName, digits: int) -> Column:
 
 def round_significant(value: ColumnOrName, digits: int) -> Column:
     """Round to a number of significant digits, so that arithmetic noise breaks no ties."""
-    return F.format_string(f"%.{digits - 1}e", column(value).cast("double")).try_cast("double")
-
-
-def round_binary(value: Column, bits: int) -> Column:
-    """Round a double to a number of significant bits, which bounds how many values there are."""
-    unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) + 1 - bits)
-    return F.when(value != 0, F.rint(value / unit) * unit).otherwise(value)
+    number = column(value).cast("double")
+    decimals = digits - 1 - F.floor(F.log10(F.abs(number)))
+    # Only whole powers of ten are exact in a double, so each case scales by one of those.
+    scale = F.pow(10.0, F.abs(decimals))
+    return (
+        F.when(decimals >= 0, F.rint(number * scale) / scale)
+        .when(decimals < 0, F.rint(number / scale) * scale)
+        .otherwise(number + 0.0)
+    )
 
 
 def flag(condition: Column) -> Column:

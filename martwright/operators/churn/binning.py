@@ -12,14 +12,14 @@ from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.numeric import round_binary
+from martwright.functions.numeric import round_significant
 from martwright.operators.churn.features import LABEL
 
 WEIGHT = "buyers"
 
 _VALUE_PREFIX, _BIN_PREFIX = "value_", "bin_"
-# Whole numbers up to 2048 stay exact at this precision; other values move by at most 0.05%.
-_EDGE_BITS = 11
+# Rounding bounds the number of distinct values, and so the size of a feature's histogram.
+_EDGE_DIGITS = 3
 _INFINITY = float("inf")
 
 
@@ -29,7 +29,7 @@ def fit_bins(buyers: DataFrame, features: Sequence[str], bins: int) -> Bucketize
     The edges are exact quantiles of slightly rounded values. Unlike those of MLlib's
     `QuantileDiscretizer`, they are the same however the buyers are ordered or partitioned.
     """
-    rounded = [round_binary(_value(name), _EDGE_BITS).alias(name) for name in features]
+    rounded = [round_significant(_value(name), _EDGE_DIGITS).alias(name) for name in features]
     histogram = buyers.unpivot([], rounded, "feature", "value").groupBy("feature", "value").count()
     quantiles = F.percentile("value", [step / bins for step in range(1, bins)], F.col("count"))
     edges = dict(histogram.groupBy("feature").agg(quantiles).collect())

@@ -22,6 +22,7 @@ from martwright.sources.scratch import scratch_folder
 
 # Per feature on a leaf's path: above, at most, and the share of training rows let through.
 Conditions = dict[int, tuple[float, float, float]]
+Leaf = tuple[float, Conditions]
 
 
 def explain(model: ChurnModel, buyers: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def _leaf_table(shares: np.ndarray) -> np.ndarray:
     return (met - shares) * np.tensordot(weights / 2, others, axes=1)
 
 
-def _leaves(spark: SparkSession, trees: GBTClassificationModel) -> Iterator[tuple[float, Conditions]]:
+def _leaves(spark: SparkSession, trees: GBTClassificationModel) -> Iterator[Leaf]:
     """Every leaf's log-odds and conditions. Tree count and depth bound what is collected.
 
     PySpark shows the nodes of a tree, with their training counts, only in the saved model.
@@ -99,7 +100,7 @@ def _leaves(spark: SparkSession, trees: GBTClassificationModel) -> Iterator[tupl
     nodes = {(node.treeID, node.id): node for node in saved.collect()}
     weights = trees.treeWeights
 
-    def walk(node: Row, conditions: Conditions) -> Iterator[tuple[float, Conditions]]:
+    def walk(node: Row, conditions: Conditions) -> Iterator[Leaf]:
         if node.leftChild < 0:
             # MLlib's margin is half the log-odds.
             yield 2 * weights[node.treeID] * node.prediction, conditions

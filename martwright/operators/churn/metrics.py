@@ -25,12 +25,12 @@ def roc_auc(rows: DataFrame, score: str = PROBABILITY, groups: Sequence[str] = (
     are those within it plus those over all lower ranges.
     """
     churned, retained = F.col("churned_customers"), F.col("retained_customers")
-    counts = [total(name).alias(name) for name in ("churned_customers", "retained_customers")]
+    sums = [total(name).alias(name) for name in ("churned_customers", "retained_customers", "wins")]
 
     def merge(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         wins = F.col("wins") + churned.cast("double") * F.zeroifnull(F.sum(retained).over(lower))
-        return parts.withColumn("wins", wins).groupBy(*keys).agg(*counts, F.sum("wins").alias("wins"))
+        return parts.withColumn("wins", wins).groupBy(*keys).agg(*sums)
 
     by_score = (
         rows.groupBy(*groups, score)
@@ -50,7 +50,8 @@ def feature_auc(buyers: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
     """The ROC AUC of each feature used alone as the score; below 0.5, high values mean loyalty."""
     values = [F.col(name).cast("double").alias(name) for name in features]
     stacked = buyers.unpivot(LABEL, values, "feature", "value")
-    areas = roc_auc(stacked.withColumn("value", round_significant("value", 9)), "value", ["feature"])
+    rounded = stacked.withColumn("value", round_significant("value", 9))
+    areas = roc_auc(rounded, "value", ["feature"])
     names = small_table(buyers.sparkSession, [(name,) for name in features], "feature string")
     return names.join(areas, "feature", "left").fillna(
         0, ["churned_customers", "retained_customers"]

@@ -17,6 +17,7 @@ from martwright.operators.churn.features import FEATURES, LABEL
 from martwright.operators.churn.splits import SEED
 from martwright.operators.frames import small_table
 from martwright.sources import filesystem
+from martwright.sources.folders import DatasetFolder
 from martwright.sources.scratch import materialise
 
 PROBABILITY = "churn_probability"
@@ -104,10 +105,12 @@ class ChurnModel:
             raise MissingDataError(f"churn model is missing or incomplete: {path}")
         return cls(PipelineModel.read().session(spark).load(path))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save the model with its feature list, replacing an earlier one."""
-        self.pipeline.write().session(spark).overwrite().save(path)
-        filesystem.write_marker(spark, filesystem.join(path, filesystem.SUCCESS_MARKER))
+    def save(self, folder: DatasetFolder, name: str) -> str:
+        """Save the model with its feature list, replacing an earlier one; return its path."""
+        path = folder.target(name)
+        self.pipeline.write().session(folder.spark).overwrite().save(path)
+        filesystem.write_marker(folder.spark, filesystem.join(path, filesystem.SUCCESS_MARKER))
+        return path
 
     @property
     def features(self) -> list[str]:
@@ -137,7 +140,8 @@ class ChurnModel:
         scored = self.pipeline.stages[-1].transform(self.with_vector(buyers))
         if self.trees is not None:
             scored = scored.withColumn(PROBABILITY, vector_to_array("probability")[1])
-        return scored.select(*buyers.columns, PROBABILITY, risk_band(F.col(PROBABILITY)).alias(RISK))
+        risk = risk_band(F.col(PROBABILITY)).alias(RISK)
+        return scored.select(*buyers.columns, PROBABILITY, risk)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the gain of all splits, largest first; 0 without splits."""

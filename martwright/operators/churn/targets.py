@@ -9,13 +9,17 @@ from martwright.operators.orders import BUYER
 from martwright.operators.ranking import with_position
 
 
-def retention_targets(model: ChurnModel, buyers: DataFrame, idle_days: int = IDLE_DAYS) -> DataFrame:
+def retention_targets(
+    model: ChurnModel, buyers: DataFrame, idle_days: int = IDLE_DAYS
+) -> DataFrame:
     """All still-active buyers, with `priority` from 1 by spend times the chance of losing them.
 
     `model` should be trained on the forward label; the idle label's would call them all safe.
     """
     scored = model.score(buyers.where(~is_idle(idle_days)))
     at_risk = (F.col(PROBABILITY) * F.col("monetary").cast("double") + 0.0).alias("spend_at_risk")
-    targets = scored.select(BUYER, "segment", "recency_days", "monetary", PROBABILITY, RISK, at_risk)
+    targets = scored.select(
+        BUYER, "segment", "recency_days", "monetary", PROBABILITY, RISK, at_risk
+    )
     ranked, _ = with_position(targets, [F.desc("spend_at_risk"), BUYER], "priority")
     return ranked

@@ -152,7 +152,12 @@ def _predict(
 
 
 def _packed(series: DataFrame, keys: Sequence[str], min_months: int) -> DataFrame:
-    """One row per long enough series, with its months in order in `points`."""
+    """One row per long enough series, with its months in order in `points`.
+
+    Series take few bytes but long to fit, so Spark is kept from merging them into few tasks.
+    """
+    if keys:
+        series = series.repartition(series.sparkSession.sparkContext.defaultParallelism, *keys)
     points = F.sort_array(F.collect_list(F.struct("ds", "actual"))).alias("points")
     return series.groupBy(*keys).agg(points).where(F.array_size("points") >= min_months)
 

@@ -174,7 +174,9 @@ def _running_models(rows: DataFrame, in_order: WindowSpec, same_month: WindowSpe
     )
 
 
-def _slope(covariation: Column, variation: Column, t: Column, y: Column, over: WindowSpec) -> Column:
+def _slope(
+    covariation: Column, variation: Column, t: Column, y: Column, over: WindowSpec
+) -> Column:
     rows = F.count(t).over(over)
     within_months = ratio(F.sum(covariation).over(over), F.sum(variation).over(over))
     ridge = rows * F.covar_pop(t, y).over(over) / (1 + rows * F.var_pop(t).over(over))

@@ -82,7 +82,8 @@ def fit(
         ramp_precision[:, 2:] = 1 / (changepoint_scale * np.maximum(changes, 1e-9))
         trend_fit = _Ridge(ramps * factor[..., None], y, variance * ramp_precision)
         trend, changes = np.matvec(ramps, trend_fit.weights), np.abs(trend_fit.weights[:, 2:])
-        effect_fit = _Ridge(effects * trend[..., None], y - trend[:, :n], variance * effect_precision)
+        detrended = y - trend[:, :n]
+        effect_fit = _Ridge(effects * trend[..., None], detrended, variance * effect_precision)
         factor = 1 + np.matvec(effects, effect_fit.weights)
         error = ((y - (trend * factor)[:, :n]) ** 2).sum(axis=1, keepdims=True)
         variance = np.maximum(error / n, _MIN_VARIANCE)
@@ -133,7 +134,8 @@ def find_bends(
     y, t = values / scale, (months - months[0]).astype(float)
     first = fit(months[None], y[None], holidays)
     trend, factor = first.trend[0], first.factor[0]
-    effects, precision = _calendar_terms(months[None], holidays), _effect_precision(len(y), holidays)
+    effects = _calendar_terms(months[None], holidays)
+    precision = _effect_precision(len(y), holidays)
     season_terms = _HARMONICS if len(y) >= _SEASON_KNOWN_FROM else 0
 
     for _ in range(_BEND_SWEEPS):

@@ -10,7 +10,7 @@ from martwright.operators.forecasting.series import HOLDOUT, HORIZON
 from martwright.sources.schemas import RESULT_FILES
 from martwright.sources.scratch import materialise
 
-MODELS = ("linear", "changepoint")
+MODELS = ("linear", "changepoint", "best")
 
 
 def forecast_table(
@@ -21,7 +21,11 @@ def forecast_table(
     horizon: int = HORIZON,
     holdout: int = HOLDOUT,
 ) -> DataFrame:
-    """Either model's forecast in one layout. The linear one fits all rows and has no `mape`."""
+    """The forecast of any of the `MODELS` in one layout.
+
+    'linear' fits all rows and has no `mape`. 'changepoint' leaves `holdout` rows out of the fit to
+    measure it. 'best' uses them to pick a model for each series, then fits that to all rows.
+    """
     if model == "linear":
         rows = linear.forecast(series, keys, horizon).withColumns(
             {"model": F.lit(linear.NAME), "mape": F.lit(None).cast("double")}
@@ -29,6 +33,8 @@ def forecast_table(
     elif model == "changepoint":
         rows = changepoint.forecast(series, keys, holidays, horizon, holdout)
         rows = rows.withColumn("model", F.lit(changepoint.NAME))
+    elif model == "best":
+        rows = _best_forecast(materialise(series), keys, holidays, horizon, holdout)
     else:
         raise ValueError(f"unknown forecast model {model!r}; choose from {', '.join(MODELS)}")
     return rows.select(*keys, *RESULT_FILES["forecast"])
@@ -38,11 +44,18 @@ def select_model(
     series: DataFrame, keys: Sequence[str] = (), holidays: DataFrame | None = None
 ) -> DataFrame:
     """Both models' holdout error per series, and the better model; the simpler one wins a tie."""
-    series = materialise(series)
-    straight = linear.backtest(series, keys).select(
+    return _compare(materialise(series), keys, holidays, HOLDOUT)
+
+
+def _compare(
+    series: DataFrame, keys: Sequence[str], holidays: DataFrame | None, holdout: int
+) -> DataFrame:
+    if holdout < 1:
+        raise ValueError(f"comparing models takes at least one held-out month, not {holdout}")
+    straight = linear.backtest(series, keys, holdout).select(
         *keys, "train_months", F.col("mape").alias("linear_mape")
     )
-    bending = changepoint.backtest(series, keys, holidays)
+    bending = changepoint.backtest(series, keys, holidays, holdout)
     both = straight.join(
         bending.withColumnRenamed("mape", "changepoint_mape"), [*keys, "train_months"]
     )
@@ -50,3 +63,20 @@ def select_model(
     return both.withColumn(
         "best_model", F.when(bending_wins, changepoint.NAME).otherwise(linear.NAME)
     )
+
+
+def _best_forecast(
+    series: DataFrame, keys: Sequence[str], holidays: DataFrame | None, horizon: int, holdout: int
+) -> DataFrame:
+    """A series that is too short for the comparison gets the linear model, and no `mape`."""
+    # A constant key lets a single series be joined like any other.
+    series, keys = series.withColumn("_all", F.lit(True)), [*keys, "_all"]
+    lower_error = F.least("linear_mape", "changepoint_mape").alias("mape")
+    compared = _compare(series, keys, holidays, holdout)
+    verdicts = materialise(compared.select(*keys, "best_model", lower_error))
+    bending = verdicts.where(F.col("best_model") == changepoint.NAME)
+
+    straight = linear.forecast(series.join(bending, keys, "left_anti"), keys, horizon)
+    bent = changepoint.forecast(series.join(bending, keys, "left_semi"), keys, holidays, horizon, 0)
+    rows = straight.unionByName(bent.drop("mape")).join(verdicts, keys, "left")
+    return rows.withColumn("model", F.coalesce("best_model", F.lit(linear.NAME)))

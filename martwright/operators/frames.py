@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BROADCAST_BYTES = 128 * 2**20
-_BYTES_PER_ROW = 32
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -35,18 +32,3 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def lookup_keys(batch: DataFrame, *keys: str) -> list[DataFrame]:
-    """Each text key of a batch as a frame of its own, to narrow large tables by a semi join.
-
-    Keys that are measured to be few enough are broadcast, so that those tables are only scanned.
-    Beyond that size the join shuffles as usual.
-    """
-    sizes = batch.agg(*[F.sum(F.octet_length(key) + _BYTES_PER_ROW) for key in keys]).first()
-    return [
-        F.broadcast(batch.select(key))
-        if (size or 0) <= MAX_BROADCAST_BYTES
-        else batch.select(key).distinct()
-        for key, size in zip(keys, sizes)
-    ]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_text import field_value, parse_time, split_fields
+from martwright.operators.lookups import broadcast_if_small
 from martwright.sources.schemas import ORDERS, TIME
 
 HEADER_LINE = 1
@@ -28,7 +29,7 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     records = (
         lines.where((F.col("line_no") != HEADER_LINE) & (text != ""))
-        .join(_file_layouts(lines), "file_name", "left")
+        .join(broadcast_if_small(_file_layouts(lines)), "file_name", "left")
         .withColumn("fields", split_fields(text))
         .withColumns({name: field_value(F.get("fields", F.col(f"{name}_at"))) for name in ORDERS})
         .withColumns({f"{name}_parsed": parse_time(F.col(name)) for name in _TIMES})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import elapsed_days, month_key
 from martwright.functions.numeric import first_known, flag, ratio, total
-from martwright.operators.frames import lookup_keys
+from martwright.operators.lookups import lookup_keys
 from martwright.sources.exports import OrderDetails
 from martwright.sources.schemas import ORDER_FACT, ORDERS
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
 from martwright.operators.ranking import index_in_partition, partition_sizes, with_position
+from martwright.sources.scratch import materialise
 
 BINS = 5
 
@@ -51,7 +52,7 @@ def find_quintiles(
     # Doubles sort several times faster than wide decimals, and in the same order.
     rows = rows.select(key, *[F.col(name).cast("double") for name in measures])
     if tolerance:
-        keys = _summarised_keys(rows, measures, key, tolerance)
+        keys = materialise(_summarised_keys(rows, measures, key, tolerance))
     else:
         keys = rows.select(F.posexplode(F.array(*measures)).alias("measure", "value"), key)
     placed, count = with_position(keys, ["measure", "value", key])

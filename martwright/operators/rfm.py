@@ -51,7 +51,7 @@ def with_rfm_scores(buyers: DataFrame, tolerance: float = 0.0) -> DataFrame:
     return scored.withColumns(
         {
             "rfm_score": F.col("r_score") + F.col("f_score") + F.col("m_score"),
-            "segment": segment_of(F.col("r_score"), F.col("f_score")),
+            "segment": segment_of("r_score", "f_score"),
         }
     )
 
@@ -68,12 +68,14 @@ def buyer_segments(fact: DataFrame, snapshot: date = DEFAULT_SNAPSHOT) -> DataFr
     buyers = materialise(
         buyer_value(delivered(fact), snapshot).select(BUYER, "recency_days", "frequency")
     )
-    segment = _segment_among(buyers, "recency_days", "frequency")
-    return buyers.select(BUYER, segment.alias("segment"))
+    r_score, f_score = _segment_scores(buyers, "recency_days", "frequency")
+    scored = buyers.withColumns({"r_score": r_score, "f_score": f_score})
+    return scored.select(BUYER, segment_of("r_score", "f_score").alias("segment"))
 
 
-def segment_of(r_score: Column, f_score: Column) -> Column:
-    """The marketing segment for a recency and a frequency score; the first match wins."""
+def segment_of(recency_score: str, frequency_score: str) -> Column:
+    """The marketing segment for the scores in these two columns; the first match wins."""
+    r_score, f_score = F.col(recency_score), F.col(frequency_score)
     return (
         F.when(F.least(r_score, f_score) >= 4, "Champions")
         .when(F.least(r_score, f_score) >= 3, "Loyal")
@@ -115,10 +117,13 @@ def segment_migration(
     buyers = materialise(buyers.drop("last_order", "monetary", "clv_proxy"))
 
     had_ordered = F.col("frequency_then") > 0
-    segment_then = _segment_among(buyers.where(had_ordered), "recency_then", "frequency_then")
-    moves = buyers.groupBy(
-        F.when(had_ordered, segment_then).otherwise("New").alias("from_segment"),
-        _segment_among(buyers, "recency_days", "frequency").alias("to_segment"),
+    r_then, f_then = _segment_scores(buyers.where(had_ordered), "recency_then", "frequency_then")
+    r_now, f_now = _segment_scores(buyers, "recency_days", "frequency")
+    scores = {"r_then": r_then, "f_then": f_then, "r_now": r_now, "f_now": f_now}
+    scored = buyers.withColumns(scores)
+    moves = scored.groupBy(
+        F.when(had_ordered, segment_of("r_then", "f_then")).otherwise("New").alias("from_segment"),
+        segment_of("r_now", "f_now").alias("to_segment"),
     ).agg(F.count("*").alias("customers"), total("spend_since").alias("spend_since"))
     origin_size = F.sum("customers").over(Window.partitionBy("from_segment"))
     return moves.select(
@@ -134,9 +139,10 @@ def _recency_score(quintiles: Quintiles, recency_days: Column) -> Column:
     return BINS + 1 - quintiles.by_value(recency_days)
 
 
-def _segment_among(buyers: DataFrame, recency: str, frequency: str) -> Column:
+def _segment_scores(buyers: DataFrame, recency: str, frequency: str) -> tuple[Column, Column]:
+    """The recency and the frequency score by the quintiles of these buyers."""
     cuts = find_quintiles(buyers, [recency, frequency], BUYER)
-    return segment_of(
+    return (
         _recency_score(cuts[recency], F.col(recency)),
         cuts[frequency].by_position(F.col(frequency), F.col(BUYER)),
     )

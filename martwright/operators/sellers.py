@@ -1,4 +1,4 @@
-"""Seller scorecards. Except in `allocate_gmv`, an order's payment goes whole to its first seller."""
+"""Seller scorecards. Except in `allocate_gmv`, an order's first seller gets its whole payment."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,7 +113,7 @@ def allocate_gmv(fact: DataFrame, items: DataFrame) -> DataFrame:
     does not land in one task, that join is salted by the position of the seller's first item. An
     order's row is copied only to the salts that it uses: one, below a thousand items.
     """
-    zero = F.lit(0)
+    zero, item_run = F.lit(0), F.shiftright("first_item", _RUN_BITS)
     shares = (
         items.where(F.col("seller_id").isNotNull())
         .groupBy("order_id", "seller_id")
@@ -121,7 +121,7 @@ def allocate_gmv(fact: DataFrame, items: DataFrame) -> DataFrame:
             F.greatest(total("price") + total("freight_value"), zero).alias("weight"),
             F.min("order_item_id").alias("first_item"),
         )
-        .withColumn("salt", F.shiftright("first_item", _RUN_BITS).bitwiseAND(_SALTS - 1).cast("int"))
+        .withColumn("salt", item_run.bitwiseAND(_SALTS - 1).cast("int"))
     )
     orders = shares.groupBy("order_id").agg(
         F.sum("weight").alias("order_weight"),

@@ -60,18 +60,20 @@ def write_churn_scores(
         [
             store_predictions,
             lambda: results.write(IMPORTANCES, run.model.importances(spark).coalesce(1)),
-            lambda: run.model.save(spark, results.path(MODEL)),
+            lambda: run.model.save(results, MODEL),
             lambda: announce("held-out buyers", held_out),
         ],
     )
     return scored
 
 
-def train_and_save(buyers: DataFrame, settings: BoostingSettings, model_path: str) -> HoldoutRun:
+def train_and_save(
+    buyers: DataFrame, settings: BoostingSettings, results: ResultFolder, name: str = MODEL
+) -> HoldoutRun:
     """Train on any labelled buyers, report the ROC AUC on those held out, and save the model."""
     run = train_with_holdout(buyers, settings)
     announce("held-out buyers", roc_auc(run.scored_test()))
-    run.model.save(buyers.sparkSession, model_path)
+    run.model.save(results, name)
     return run
 
 
@@ -82,7 +84,7 @@ def train_forward_model(
     settings: BoostingSettings = FORWARD,
 ) -> HoldoutRun:
     """Train and save a model that predicts the 180 days after the cutoff from what came before."""
-    return train_and_save(forward_features(fact, cutoff), settings, results.path(FORWARD_MODEL))
+    return train_and_save(forward_features(fact, cutoff), settings, results, FORWARD_MODEL)
 
 
 def cross_validate_forward_model(

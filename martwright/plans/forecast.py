@@ -1,13 +1,13 @@
-"""Forecast total GMV from the stored monthly revenue."""
+"""Forecast GMV from the warehouse: in total, or for each state or seller."""
 
 from pyspark.sql import DataFrame
 
 from martwright.operators.forecasting.selection import forecast_table
-from martwright.operators.forecasting.series import HOLDOUT, HORIZON, mart_series
+from martwright.operators.forecasting.series import HOLDOUT, HORIZON, gmv_series, mart_series
 from martwright.operators.kpis import forecast_summary
 from martwright.plans.reporting import announce
 from martwright.sources.folders import ResultFolder
-from martwright.sources.warehouse import MONTHLY, Warehouse
+from martwright.sources.warehouse import FACT, MONTHLY, Warehouse
 
 FORECAST = "forecast"
 
@@ -22,10 +22,25 @@ def write_forecast(
 ) -> DataFrame:
     """Replace the forecast file, report its total and holdout error, and return it as stored.
 
-    `model` is 'linear' or 'changepoint'; `holidays` and `holdout` concern only the latter.
+    `model` is 'linear', 'changepoint' or 'best'; the first ignores `holidays` and `holdout`.
     """
     series = mart_series(warehouse.read(MONTHLY))
     rows = forecast_table(series, model, holidays=holidays, horizon=horizon, holdout=holdout)
     stored = results.store(FORECAST, rows.orderBy("ds"))
     announce("forecast", forecast_summary(stored))
     return stored
+
+
+def write_forecast_by(
+    warehouse: Warehouse,
+    results: ResultFolder,
+    key: str,
+    horizon: int = HORIZON,
+    model: str = "linear",
+    holidays: DataFrame | None = None,
+    holdout: int = HOLDOUT,
+) -> DataFrame:
+    """Replace `forecast_by_<key>`, with a series for each value of that column of the fact."""
+    series = gmv_series(warehouse.read(FACT), [key])
+    rows = forecast_table(series, model, [key], holidays, horizon, holdout)
+    return results.store(f"{FORECAST}_by_{key}", rows)

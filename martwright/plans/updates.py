@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_key
-from martwright.operators.frames import lookup_keys
+from martwright.operators.lookups import lookup_keys
 from martwright.operators.orders import PURCHASED_AT, build_fact_increment, current_orders
 from martwright.operators.revenue import monthly_revenue, refresh_months, restatement
 from martwright.plans.reporting import log
@@ -39,7 +39,8 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame, details: OrderDetail
     left_or_entered = history.select("month_before").union(current.select(month_key(PURCHASED_AT)))
     months = sorted(month for (month,) in left_or_entered.dropna().distinct().collect())
     if months:
-        kept = fact.where(F.col("order_month").isin(months)).join(order_ids, "order_id", "left_anti")
+        touched = fact.where(F.col("order_month").isin(months))
+        kept = touched.join(order_ids, "order_id", "left_anti")
         merged = kept.unionByName(build_fact_increment(current, details))
         warehouse.replace_fact_months(merged, months)
     log.info("order updates touched %d months", len(months))

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.errors import MartwrightError
 from martwright.functions.numeric import total
 from martwright.operators.categories import category_profitability
 from martwright.operators.frames import union_all
@@ -14,9 +13,7 @@ from martwright.operators.revenue import monthly_revenue
 from martwright.operators.rfm import DEFAULT_SNAPSHOT, rfm_segments
 from martwright.plans.reporting import announce
 from martwright.session import run_together
-from martwright.sources import filesystem
 from martwright.sources.exports import Exports, OrderDetails
-from martwright.sources.folders import DatasetFolder
 from martwright.sources.warehouse import CATEGORIES, FACT, MONTHLY, RFM, Warehouse
 
 _CONTROL_COLUMNS = {
@@ -32,11 +29,12 @@ def build_warehouse(
 ) -> DataFrame:
     """Replace all seven tables; return each one's stored row count and control total.
 
-    Every input is found and its columns are checked before anything is written. The marts that
-    derive from the fact read it as stored, so the raw files are joined only once.
+    Every input, its columns and the place of every table are checked before anything is written.
+    The marts that derive from the fact read it as stored, so the raw files are joined only once.
     """
-    protect_exports(exports, warehouse)
     raw = exports.warehouse_inputs()
+    for name in warehouse.declared:
+        warehouse.target(name)
     details = OrderDetails(
         raw["customers"], raw["order_items"], raw["order_payments"], raw["order_reviews"]
     )
@@ -60,13 +58,6 @@ def build_warehouse(
     return announce("stored table", _summary(warehouse))
 
 
-def protect_exports(exports: Exports, target: DatasetFolder) -> None:
-    """Refuse to go on if replacing a dataset of `target` would take the raw files with it."""
-    for name in target.declared:
-        if filesystem.is_within(exports.spark, exports.folder, target.path(name)):
-            raise MartwrightError(f"the raw folder {exports.folder} lies inside the output {name}")
-
-
 def _summary(warehouse: Warehouse) -> DataFrame:
     def measure(name: str, table: DataFrame) -> DataFrame:
         control = total(_CONTROL_COLUMNS[name]) if name in _CONTROL_COLUMNS else F.lit(None)

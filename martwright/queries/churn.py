@@ -48,7 +48,7 @@ def churn_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_model_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the larger, subsampled model, and score every buyer with it."""
-    run = jobs.train_and_save(_buyers(spark, data_dir), TUNED, new_results(spark).path(jobs.MODEL))
+    run = jobs.train_and_save(_buyers(spark, data_dir), TUNED, new_results(spark))
     return run.scored().select(BUYER, *_OUTCOME)
 
 
@@ -75,9 +75,8 @@ def churn_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_rescore_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores before saving the model, after loading it, and from the loaded one 30 days later."""
     fact, results = order_fact(spark, data_dir), new_results(spark)
-    path = results.path(jobs.MODEL)
     run = train_with_holdout(features.idle_features(fact))
-    run.model.save(spark, path)
+    path = run.model.save(results, jobs.MODEL)
 
     before = run.scored().withColumnRenamed(PROBABILITY, "probability_before").drop(RISK)
     reloaded = ChurnModel.load(spark, path).score(before)

@@ -140,7 +140,8 @@ EXACT_CUSTOMER_REACH = f"""
     FROM (
         SELECT customer_state, customer_unique_id,
                unnest(['month', 'quarter', 'year', 'all']) AS grain,
-               unnest([order_month, order_year || '-Q' || order_quarter, order_year::VARCHAR, 'all'])
+               unnest([order_month, order_year || '-Q' || order_quarter,
+                       order_year::VARCHAR, 'all'])
                    AS period
         FROM ({DELIVERED_ORDERS}) WHERE customer_state IS NOT NULL
     ) GROUP BY ALL

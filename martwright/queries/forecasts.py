@@ -71,6 +71,12 @@ def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_model(_gmv(spark, data_dir, _STATE), _STATE, _holidays(spark, data_dir))
 
 
+def forecast_best_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's next six months, by the model that did better on its last three."""
+    series = _gmv(spark, data_dir, _STATE)
+    return forecast_table(series, "best", _STATE, _holidays(spark, data_dir))
+
+
 def forecast_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which each state's GMV growth changed, and by how much."""
     series = _gmv(spark, data_dir, _STATE)

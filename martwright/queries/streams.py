@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.operators.churn.features import idle_features
 from martwright.operators.churn.training import train_with_holdout
 from martwright.operators.frames import money_as_double
-from martwright.queries.inputs import order_fact, table
+from martwright.plans.churn import MODEL
+from martwright.queries.inputs import new_results, order_fact, table
 from martwright.sources.exports import Exports, OrderDetails
 from martwright.sources.scratch import scratch_folder
 from martwright.streaming.buyers import keep_churn_scores, keep_customer_value
@@ -54,8 +55,8 @@ def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's score from the saved default model, renewed as their orders arrive."""
-    model_path = scratch_folder(spark, "model")
-    train_with_holdout(idle_features(order_fact(spark, data_dir))).model.save(spark, model_path)
+    model = train_with_holdout(idle_features(order_fact(spark, data_dir))).model
+    model_path = model.save(new_results(spark), MODEL)
     orders, details = _feed(spark, data_dir, "market_orders"), _details(spark, data_dir)
     scores = keep_churn_scores(
         orders, details.customers, details.items, details.payments, model_path, _new_folder(spark)

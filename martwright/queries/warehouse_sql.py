@@ -1,7 +1,10 @@
 """What the storing jobs should give, in DuckDB SQL over views named after the raw tables."""
 
 from martwright.queries.customers_sql import RFM_SEGMENTS
-from martwright.queries.profitability_sql import CATEGORY_PROFITABILITY, PROFITABILITY_REPORT_SUMMARY
+from martwright.queries.profitability_sql import (
+    CATEGORY_PROFITABILITY,
+    PROFITABILITY_REPORT_SUMMARY,
+)
 from martwright.queries.revenue_sql import DELIVERED_ORDERS, FACT_ORDERS, MONTHLY_REVENUE
 
 WAREHOUSE_SUMMARY = f"""
@@ -30,7 +33,8 @@ REFRESH_INVENTORY = f"""
 """
 
 QUARTERLY_GMV = f"""
-    SELECT *, gmv / nullif(round(sum(gmv) OVER (PARTITION BY order_year, order_quarter), 2), 0) * 100
+    SELECT *,
+           gmv / nullif(round(sum(gmv) OVER (PARTITION BY order_year, order_quarter), 2), 0) * 100
                   AS gmv_share
     FROM (
         SELECT order_year, order_quarter, coalesce(payment_type, 'unknown') AS payment_type,
@@ -71,7 +75,8 @@ VALIDATION_REPORT = """
             'delivered_before_purchase':
                 count(*) FILTER (order_delivered_customer_date < order_purchase_timestamp),
             'delivered_without_date':
-                count(*) FILTER (order_status = 'delivered' AND order_delivered_customer_date ISNULL)
+                count(*) FILTER (order_status = 'delivered'
+                                 AND order_delivered_customer_date ISNULL)
         } FROM market_orders
         UNION ALL SELECT 'order_items', count(*), MAP {
             'unknown_order': count(*) FILTER (order_id NOT IN (SELECT order_id FROM market_orders)),

@@ -21,9 +21,9 @@ READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
 _KEEP_EMPTY_TEXT = {"nullValue": "\uffff"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, replacing an earlier one."""
-    rows.write.options(**WRITE_OPTIONS).csv(path, mode="overwrite")
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write a folder of CSV files; by default it must not exist yet."""
+    rows.write.options(**WRITE_OPTIONS).csv(path, mode=mode)
 
 
 def read_csv(

@@ -30,16 +30,6 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
-def is_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether `path` is `folder` or lies below it, however the two are spelled."""
-
-    def qualified(name: str) -> str:
-        filesystem, location = _locate(spark, name)
-        return join(filesystem.makeQualified(location).toString(), "")
-
-    return qualified(path).startswith(qualified(folder))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     filesystem, location = _locate(spark, folder)

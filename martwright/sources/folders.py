@@ -1,5 +1,6 @@
 """Folders of named datasets: Parquet tables, and CSV results for people and other tools."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -9,18 +10,22 @@ from typing import ClassVar
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.errors import MissingDataError, require_columns
+from martwright.errors import ForeignFilesError, MissingDataError, require_columns
 from martwright.session import run_together
 from martwright.sources import filesystem
 from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.schemas import RESULT_FILES, Columns, ddl
 
+# What Spark puts in a folder: markers and checksums, data files, partitions, the parts of a model.
+_WRITTEN_BY_SPARK = re.compile(r"[._].*|part-.*|\w+=.*|metadata|stages")
+
 
 @dataclass(frozen=True)
 class DatasetFolder(ABC):
     """A folder with one subfolder per dataset; writing one never touches anything beside it.
 
-    A dataset counts as there only once Spark has marked its write as finished.
+    A dataset counts as there only once Spark has marked its write as finished. A write replaces
+    an earlier output of the same name, and refuses to replace anything else.
     """
 
     spark: SparkSession
@@ -32,6 +37,14 @@ class DatasetFolder(ABC):
         """Where a dataset lies."""
         return filesystem.join(self.folder, name)
 
+    def target(self, name: str) -> str:
+        """Where to write a dataset or a model; an error if other files are in the way."""
+        path = self.path(name)
+        for found in filesystem.list_names(self.spark, path):
+            if not _WRITTEN_BY_SPARK.fullmatch(found):
+                raise ForeignFilesError(f"will not replace {path}, which holds {found}")
+        return path
+
     def is_complete(self, name: str) -> bool:
         """Whether a dataset is there and was written to its end."""
         return filesystem.is_complete(self.spark, self.path(name))
@@ -50,7 +63,9 @@ class DatasetFolder(ABC):
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace a dataset. A declared one gets exactly its declared columns and types."""
-        self._write(name, conform(rows, self.declared[name], name) if name in self.declared else rows)
+        if name in self.declared:
+            rows = conform(rows, self.declared[name], name)
+        self._write(name, rows)
 
     def write_all(self, datasets: Mapping[str, DataFrame]) -> None:
         """Replace several datasets concurrently."""
@@ -81,7 +96,7 @@ class TableFolder(DatasetFolder):
             return self.spark.read.schema(ddl(columns)).parquet(self.path(name))
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(self.path(name), mode="overwrite")
+        rows.write.parquet(self.target(name), mode="overwrite")
 
 
 class ResultFolder(DatasetFolder):
@@ -93,7 +108,7 @@ class ResultFolder(DatasetFolder):
         return read_csv(self.spark, self.path(name), columns, keep_empty_text=True)
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        write_csv(rows, self.path(name))
+        write_csv(rows, self.target(name), mode="overwrite")
 
 
 def conform(rows: DataFrame, columns: Columns, source: str) -> DataFrame:

@@ -72,7 +72,7 @@ class Warehouse(TableFolder):
     def _write(self, name: str, rows: DataFrame) -> None:
         if name == FACT:
             # Rebalancing gives files of a good size, and splits a peak month between tasks.
-            _write_by_month(rows.hint("rebalance", _MONTH), self.path(name))
+            _write_by_month(rows.hint("rebalance", _MONTH), self.target(name))
         else:
             super()._write(name, rows)
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.cohorts import active_months, with_cells, with_retention_rate
-from martwright.operators.frames import lookup_keys, union_all
+from martwright.operators.frames import union_all
+from martwright.operators.lookups import lookup_keys
 from martwright.operators.orders import BUYER
 from martwright.session import run_together
 from martwright.sources import filesystem

@@ -36,7 +36,7 @@ class StreamTable:
 
     @property
     def checkpoint(self) -> str:
-        """The stream's offsets and state; they lie with the table because batch numbers tie them."""
+        """The stream's offsets and state, kept with the table because batch numbers tie them."""
         return filesystem.join(self.folder, "_checkpoint")
 
     def last_written(self) -> int:
@@ -58,7 +58,7 @@ class StreamTable:
         self._write(rows, batch_id, _WHOLE)
 
     def read(self, before_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table now, or as a batch found it; with `keys`, only the rows that have one of them."""
+        """The table now, or as a batch found it; with `keys`, only the rows of those keys."""
         end = None if before_batch is None else self._name(before_batch, _CHANGES)
         return self._merge(self._parts(end), keys)
 

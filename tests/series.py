@@ -25,7 +25,8 @@ def add_months(first_day, count):
 
 def least_squares(months, values):
     """Trend and month effect at all `months` of the minimum-norm fit to the leading `values`."""
-    design = np.column_stack([np.arange(len(months)), np.eye(12)[[day.month - 1 for day in months]]])
+    indicators = np.eye(12)[[day.month - 1 for day in months]]
+    design = np.column_stack([np.arange(len(months)), indicators])
     seen, y = design[: len(values)], np.array(values)
     weights = np.linalg.lstsq(seen - seen.mean(axis=0), y - y.mean(), rcond=1e-10)[0]
     intercept = y.mean() - seen.mean(axis=0) @ weights

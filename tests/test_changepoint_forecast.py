@@ -6,9 +6,9 @@ from datetime import date
 import numpy as np
 import pytest
 
-from martwright.operators.forecasting import changepoint
+from martwright.operators.forecasting import changepoint, linear
 from martwright.operators.forecasting.selection import forecast_table
-from martwright.operators.frames import small_table
+from martwright.operators.frames import small_table, union_all
 from martwright.queries import forecasts, forecasts_sql
 from tests.series import add_months, least_squares, load_series, mape
 from tests.support import assert_same_rows, by_key
@@ -77,7 +77,8 @@ def test_the_interval_holds_about_four_in_five_later_values(spark):
     noise = np.random.default_rng(1).normal(size=(200, len(T))) * np.sqrt(STEADY) * 3
     series = frame(spark, **{f"s{index}": STEADY + row for index, row in enumerate(noise)})
     rows = changepoint.forecast(series, ["key"]).collect()
-    inside = [row.yhat_lower <= row.actual <= row.yhat_upper for row in rows if row.ds in MONTHS[-3:]]
+    later = [row for row in rows if row.ds in MONTHS[-3:]]
+    inside = [row.yhat_lower <= row.actual <= row.yhat_upper for row in later]
     assert 0.72 <= np.mean(inside) <= 0.9
 
 
@@ -149,10 +150,35 @@ def test_model_selection(spark, data_dir):
     for key, row in chosen.items():
         months, values = series[key]
         error = mape(values[-3:], sum(least_squares(months, values[:-3]))[-3:])
-        assert (row.train_months, row.linear_mape) == (len(months) - 3, pytest.approx(round(error, 2)))
+        assert row.train_months == len(months) - 3
+        assert row.linear_mape == pytest.approx(round(error, 2))
         assert (row.best_model == "ChangepointTrend") == (row.changepoint_mape < row.linear_mape)
 
 
+def test_each_series_is_forecast_by_its_better_model(spark):
+    additive = 1000 + 40 * T + 500 * (T % 12 == 10)
+    series = frame(spark, bent=BENT, additive=additive, young=STEADY[:4])
+    best = forecast_table(series, "best", ["key"])
+    expected = [
+        forecast_table(series.where("key = 'bent'"), "changepoint", ["key"], holdout=0),
+        forecast_table(series.where("key != 'bent'"), "linear", ["key"]),
+    ]
+    assert_same_rows(best.drop("mape").collect(), union_all(expected).drop("mape").collect())
+    errors = dict(best.select("key", "mape").collect())
+    assert (errors["additive"], errors["young"]) == (0, None) and errors["bent"] < 1
+
+
+def test_every_state_gets_six_months_from_its_chosen_model(spark, data_dir):
+    chosen = by_key(forecasts.forecast_model_selection(spark, data_dir), "customer_state")
+    expected = [
+        (state, add_months(months[-1], step), chosen[state][-1] if state in chosen else linear.NAME)
+        for state, (months, _) in load_series(data_dir, forecasts_sql.STATE_SERIES).items()
+        for step in range(1, 7)
+    ]
+    future = forecasts.forecast_best_by_state(spark, data_dir).where("is_forecast = 1")
+    assert_same_rows(future.select("customer_state", "ds", "model").collect(), expected)
+
+
 def test_an_unknown_model_is_refused(spark):
     with pytest.raises(ValueError, match="crystal ball"):
         forecast_table(frame(spark, only=STEADY), "crystal ball")

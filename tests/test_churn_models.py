@@ -102,7 +102,8 @@ def test_reports_describe_the_same_model(results, features, default_scores):
     assert results[churn.churn_summary][0].high_risk == high
     assert results[churn.risk_distribution][-1][:2] == ("High", high)
     for row in results[churn.segment_profile]:
-        scores = [default_scores[key] for key in features if features[key]["segment"] == row.segment]
+        members = [key for key in features if features[key]["segment"] == row.segment]
+        scores = [default_scores[key] for key in members]
         assert (row.customers, row.avg_churn_prob) == (len(scores), np.round(np.mean(scores), 2))
 
 
@@ -112,7 +113,8 @@ def test_a_saved_model_scores_a_later_snapshot(results, features):
     for row in rows:
         assert row.probability_before == row.probability_reloaded
         assert row.recency_days == features[row[BUYER]]["recency_days"] + 30
-    assert np.mean([(row.churn_probability > 0.5) == (row.recency_days > 180) for row in rows]) > 0.99
+    agrees = [(row.churn_probability > 0.5) == (row.recency_days > 180) for row in rows]
+    assert np.mean(agrees) > 0.99
 
 
 def test_streamed_scores_equal_the_batch_ones(results, features, default_scores):
@@ -130,7 +132,8 @@ def test_forward_model_is_calibrated_and_near_the_recency_baseline(results, at_c
 
 
 def test_targets_are_all_active_buyers_in_order_of_spend_at_risk(results, features):
-    rows = sorted(results[churn.retention_targets], key=lambda row: (-row.spend_at_risk, row[BUYER]))
+    targets = results[churn.retention_targets]
+    rows = sorted(targets, key=lambda row: (-row.spend_at_risk, row[BUYER]))
     assert [row.priority for row in rows] == list(range(1, len(rows) + 1))
     active = {key for key, row in features.items() if row["recency_days"] <= 180}
     assert {row[BUYER] for row in rows} == active

@@ -22,6 +22,7 @@ from martwright.operators.churn.splits import with_fold, with_subset
 from martwright.operators.churn.training import cross_validate, loss_curve, train_with_holdout
 from martwright.operators.frames import small_table
 from martwright.operators.orders import BUYER
+from martwright.sources.folders import ResultFolder
 from tests.support import assert_same_rows, by_key, pairwise_auc, settings
 
 SMALL = BoostingSettings(trees=4, depth=3, learning_rate=0.3, bins=32)
@@ -133,7 +134,7 @@ def test_a_saved_model_scores_the_same_and_names_what_it_lacks(spark, run, tmp_p
     path = str(tmp_path / "model")
     with pytest.raises(MissingDataError, match=path):
         ChurnModel.load(spark, path)
-    run.model.save(spark, path)
+    assert run.model.save(ResultFolder(spark, str(tmp_path)), "model") == path
     loaded = ChurnModel.load(spark, path)
     assert loaded.features == list(FEATURES)
     assert_same_rows(loaded.score(run.buyers).collect(), run.scored().collect(), tolerance=0)
@@ -144,8 +145,8 @@ def test_a_saved_model_scores_the_same_and_names_what_it_lacks(spark, run, tmp_p
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_label_becomes_everyones_probability(spark, buyers, tmp_path, label):
     alike = buyers.where(F.col("churned") == label)
-    ChurnModel.train(alike, SMALL).save(spark, str(tmp_path / "model"))
-    model = ChurnModel.load(spark, str(tmp_path / "model"))
+    path = ChurnModel.train(alike, SMALL).save(ResultFolder(spark, str(tmp_path)), "model")
+    model = ChurnModel.load(spark, path)
     assert {row.churn_probability for row in explain(model, buyers).collect()} == {label}
     assert {row.importance for row in model.importances(spark).collect()} == {0}
     assert {row[1:3] for row in loss_curve(alike, SMALL).collect()} == {(0, 0)}

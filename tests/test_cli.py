@@ -26,13 +26,25 @@ def test_a_days_work(spark, shop_dir, tmp_path, capsys):
         f"resume --raw {raw} {folders}",
         f"update --raw {raw} {folders}",
         f"forecast {folders} --model changepoint --holidays {raw}/holidays.csv",
+        f"forecast {folders} --model best",
+        f"forecast {folders} --by seller_id",
+        f"reach {folders} --save {tmp_path}/out/reach",
+        f"ingest --files {raw}/market_orders.csv --output {tmp_path}/out",
         f"rescore {folders} {saved} --snapshot 2018-12-31",
         f"explain {folders} {saved}",
         f"targets {folders} {saved}",
         f"dashboard {folders} --publication {tmp_path}/pages",
     ):
         assert main(command.split()) == 0, command
-    for name in ("monthly_restatement", "churn_rescored", "churn_explanations", "retention_targets"):
+    for name in (
+        "monthly_restatement",
+        "forecast_by_seller_id",
+        "reach",
+        "quarantined_lines",
+        "churn_rescored",
+        "churn_explanations",
+        "retention_targets",
+    ):
         assert Path(tmp_path, "out", name, "_SUCCESS").exists()
 
     statement = "SELECT order_month FROM fact_orders WHERE order_id = 'o4'"

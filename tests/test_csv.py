@@ -20,7 +20,9 @@ from martwright.queries.warehouse import order_csv_ingest
 from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.folders import TableFolder
 from martwright.sources.schemas import ORDER_LINES, ORDERS, TIME, ddl
+from martwright.sources.text_files import read_lines
 from tests.support import assert_same_rows, sql_rows
+from tests.support import settings as session_settings
 
 HEADER = "order_id,customer_id,order_status,order_purchase_timestamp,order_approved_at"
 TIME_FORMATS = ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S")
@@ -111,6 +113,16 @@ def test_headers_that_are_absent_short_or_repeat_a_name(spark):
     assert outcome(f"{HEADER},,order_id", "first,c,shipped,2018-01-02,,,second") == ("first", None)
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
+    files = {"long.csv": [f"line {n}" * (n % 4) for n in range(500)], "short.csv": ["only"]}
+    for name, texts in files.items():
+        (tmp_path / name).write_bytes("\r\n".join(texts).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        lines = read_lines(spark, str(tmp_path)).collect()
+    expected = [(name, *line) for name in files for line in enumerate(files[name], start=1)]
+    assert_same_rows([(row[0].rpartition("/")[2], *row[1:]) for row in lines], expected)
+
+
 def test_a_second_ingest_leaves_no_extra_rows(spark, tmp_path):
     output, good = TableFolder(spark, str(tmp_path)), "o,c,shipped,2018-01-02,"
     for _ in range(2):

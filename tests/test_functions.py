@@ -28,6 +28,13 @@ def test_significant_digits_restore_ties(spark):
     assert rounded == [0.3, 0.3, 123456789000.0, 0.0, None]
 
 
+def test_significant_digits_match_python_at_any_size(spark):
+    chance = np.random.default_rng(0)
+    values = (chance.normal(size=2000) * 10.0 ** chance.integers(-9, 18, size=2000)).tolist()
+    rounded = evaluate(spark, numeric.round_significant("x", 9), zip(values), "x double")
+    assert rounded == [float(f"{value:.8e}") for value in values]
+
+
 def test_division_by_zero_is_null(spark):
     rows = [(1, 0), (0, 0), (1, None), (3, 2)]
     assert evaluate(spark, numeric.growth("a", "b"), rows, "a int, b int") == [None] * 3 + [50.0]

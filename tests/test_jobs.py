@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from martwright.errors import MartwrightError, MissingDataError, SchemaError, StageError
+from martwright.errors import ForeignFilesError, MissingDataError, SchemaError, StageError
 from martwright.operators.churn.model import BoostingSettings
 from martwright.operators.frames import money_as_double
 from martwright.plans.dashboard import publish_dashboard
@@ -137,10 +137,22 @@ def test_bad_inputs_are_named_before_anything_is_written(spark, tmp_path):
 
 def test_raw_files_inside_an_output_are_refused(spark, tmp_path):
     exports = Exports(spark, shop.write(tmp_path / "dim_sellers", shop.TABLES))
-    with pytest.raises(MartwrightError, match="dim_sellers"):
+    with pytest.raises(ForeignFilesError, match="dim_sellers"):
         build_warehouse(exports, Warehouse(spark, str(tmp_path)))
 
 
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "folder").mkdir()
+    for kept in (tmp_path / "file", tmp_path / "folder" / "notes.txt"):
+        kept.write_text("keep")
+    before = file_states(tmp_path)
+    for name in ("file", "folder"):
+        for kind in (ResultFolder, TableFolder):
+            with pytest.raises(ForeignFilesError, match=name):
+                kind(spark, str(tmp_path)).write(name, spark.range(1))
+    assert file_states(tmp_path) == before
+
+
 def test_raw_tables_are_found_by_pattern_and_alias(spark, tmp_path):
     (tmp_path / "shop_orders_export.csv").touch()
     exports = Exports(spark, str(tmp_path), "csv", pattern="shop_{table}_export.csv")
@@ -173,7 +185,8 @@ def test_dashboard_pages(built, tmp_path):
     assert (labels["latest_actual"], labels["model"]) == ("R$44", "LinearTrend")
     assert (labels["best_margin"], labels["worst_margin"]) == ("88%", "-1220%")
     assert (labels["avg_m0"], labels["avg_m3"]) == ("100%", "")
-    assert {row["label"] for row in csv_records(publication.path("cohort_heat_map"))} == {"100%", ""}
+    heat_map = csv_records(publication.path("cohort_heat_map"))
+    assert {row["label"] for row in heat_map} == {"100%", ""}
 
     published = file_states(publication.folder)
     Path(built.results.path("profitability_states"), "_SUCCESS").unlink()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.errors import MartwrightError
-from martwright.operators import frames
+from martwright.operators import lookups
 from martwright.operators.categories import category_profitability
 from martwright.operators.orders import build_fact_increment, build_order_fact
 from martwright.queries import churn, customers, forecasts, profitability, revenue
@@ -103,7 +103,7 @@ def test_batch_keys_are_broadcast_only_below_the_limit(spark, shop_dir, plan_of,
     exports = Exports(spark, shop_dir)
     orders, details = exports.read("market_orders"), exports.order_details()
     small = build_fact_increment(orders, details)
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100)
     large = build_fact_increment(orders, details)
     assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
     assert_same_rows(large.collect(), small.collect())

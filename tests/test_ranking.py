@@ -55,7 +55,8 @@ def test_positions_follow_the_order_and_spread_a_hot_value(spark):
 
 
 def test_rank_in_group_shares_ties_across_ranges(spark):
-    rows = [(key, "hot" if n % 3 else f"g{n % 7}", x) for n, (key, x) in enumerate(mostly_ties(900))]
+    numbered = enumerate(mostly_ties(900))
+    rows = [(key, "hot" if n % 3 else f"g{n % 7}", x) for n, (key, x) in numbered]
     frame = small_table(spark, rows, "key string, team string, x bigint")
     ranked = by_key(with_rank_in_group(frame, "team", "x", "key"), "key")
     for key, team, x in rows:

@@ -50,7 +50,8 @@ def test_equal_revenues_share_their_mean_rank(spark):
 
 
 def test_reconciliation_steps_add_up_to_gmv(spark, market_dir):
-    *steps, gmv = [row.amount for row in revenue.revenue_reconciliation(spark, market_dir).collect()]
+    bridge = revenue.revenue_reconciliation(spark, market_dir)
+    *steps, gmv = [row.amount for row in bridge.collect()]
     assert sum(steps) == pytest.approx(gmv, abs=0.001)
 
 

@@ -14,6 +14,7 @@ from martwright.operators.frames import money_as_double, small_table
 from martwright.queries import churn_sql, customers_sql, profitability_sql, revenue_sql, streams_sql
 from martwright.queries.inputs import order_fact
 from martwright.sources.exports import Exports
+from martwright.sources.folders import ResultFolder
 from martwright.streaming import skew
 from martwright.streaming.buyers import keep_churn_scores, keep_customer_value
 from martwright.streaming.cohorts import keep_cohort_retention
@@ -95,9 +96,9 @@ def test_order_fact_survives_stops(rough_ride, exports, shop_dir):
 def test_churn_scores_survive_stops(spark, rough_ride, exports, shop_dir, tmp_path):
     buyers = idle_features(order_fact(spark, shop_dir))
     model = ChurnModel.train(buyers, BoostingSettings(trees=2, depth=2, learning_rate=0.1))
-    model.save(spark, str(tmp_path / "model"))
+    path = model.save(ResultFolder(spark, str(tmp_path)), "model")
     lookups = map(exports.read, ("customers", "order_items", "order_payments"))
-    scores = rough_ride(keep_churn_scores, "market_orders", *lookups, str(tmp_path / "model"))
+    scores = rough_ride(keep_churn_scores, "market_orders", *lookups, path)
 
     features = f"SELECT customer_unique_id, {', '.join(FEATURES)} FROM ({churn_sql.CHURN_FEATURES})"
     assert_matches_sql(scores.drop("churn_probability", "churn_risk"), shop_dir, features)
@@ -127,7 +128,8 @@ def test_copies_are_dropped_whether_or_not_their_key_is_hot(spark, tmp_path):
     feed, seen = Feed(spark, str(tmp_path / "arrivals")), []
     for run, copies in enumerate([2, 2 * skew.MIN_HOT_ROWS, 2, 2 * skew.MIN_HOT_ROWS]):
         keys = f"explode(array('always', if(id = 0, 'rare {run}', 'since {run // 2}'))) AS key"
-        spark.range(0, copies, numPartitions=2).selectExpr(keys).write.parquet(feed.folder, "append")
+        rows = spark.range(0, copies, numPartitions=2).selectExpr(keys)
+        rows.write.parquet(feed.folder, "append")
         hot = feed.hot_keys({"key": "string"}, "key") if copies > 2 else skew.HotKeys("key")
         assert bool(hot.hashes) == (copies > 2)
         firsts = skew.first_arrivals(feed.read({"key": "string"}), ["key"], hot)
