@@ -26,7 +26,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     with _setup_lock:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+            folder = configured or _single_machine_folder(context.master)
+            context.setCheckpointDir(folder)
         return configured or context.getCheckpointDir()
 
 
