@@ -21,7 +21,8 @@ from martwright.plans.refresh import Refresh
 from martwright.plans.reporting import announce, log
 from martwright.plans.warehouse import build_warehouse
 from martwright.queries.catalog import all_queries
-from martwright.session import build_session
+from martwright.session import build_session, size_shuffles
+from martwright.sources import filesystem
 from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.exports import DEFAULT_PATTERN, FORMATS, Exports
 from martwright.sources.folders import ResultFolder, TableFolder
@@ -83,6 +84,8 @@ _ARGUMENTS = {
 _RAW = ("--raw", "--format", "--pattern")
 _FOLDERS = ("--warehouse", "--output")
 _STREAMING = (*_RAW, "--arrivals", "--output", "--interval", "--snapshot")
+# The first of these that a command has names the folder that it mainly reads.
+_INPUT_OPTIONS = ("raw", "data", "files", "warehouse")
 
 _commands: dict[str, tuple[Handler, tuple[str, ...]]] = {}
 
@@ -100,8 +103,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = build_session()
+    source = next(vars(options)[name] for name in _INPUT_OPTIONS if name in options)
+    size_shuffles(spark, filesystem.size_in_bytes(spark, source))
     try:
-        options.handler(build_session(), options)
+        options.handler(spark, options)
     except MartwrightError as error:
         log.error("%s", error)
         return 1

@@ -1,12 +1,11 @@
 """Gradient-boosted churn models on MLlib: training, scoring, inspecting, saving and loading."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from martwright.operators.churn import binning
 from martwright.operators.churn.features import FEATURES, LABEL
 from martwright.operators.churn.splits import SEED
 from martwright.operators.frames import small_table
+from martwright.session import task_count
 from martwright.sources import filesystem
 from martwright.sources.folders import DatasetFolder
 from martwright.sources.scratch import materialise
@@ -27,7 +27,7 @@ MEDIUM_RISK_ABOVE, HIGH_RISK_ABOVE = 0.4, 0.7
 
 # Room for a threshold at every day of more than five years.
 _RECENCY_THRESHOLDS = 2048
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 2_000_000
+_CELLS_PER_TASK = (10_000, 2_000_000)
 
 
 @dataclass(frozen=True)
@@ -84,19 +84,12 @@ class ChurnModel:
         settings: BoostingSettings = DEFAULT,
         features: Sequence[str] = FEATURES,
     ) -> "ChurnModel":
-        """Fit to all given buyers, which are read three times and had best be materialised."""
+        """Fit to all given buyers, which are read twice and so had best be materialised."""
         require_columns(buyers.columns, [LABEL, *features], "training data")
-        count, churned = buyers.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
         binner = binning.fit_bins(buyers, features, settings.bins)
         assembler = binning.assemble(features, ["recency_days"] if settings.recency_in_days else [])
-        if churned in (0, count):
-            constant = f"SELECT *, {min(churned, 1)}D AS {PROBABILITY} FROM __THIS__"
-            return cls(PipelineModel([binner, assembler, SQLTransformer(statement=constant)]))
-
-        cells = _arranged(binning.weighted_cells(buyers, binner, assembler))
-        vectors = assembler.transform(cells).select("features", LABEL, binning.WEIGHT)
-        trees = _booster(settings, count).fit(materialise(vectors))
-        return cls(PipelineModel([binner, assembler, trees]))
+        cells = materialise(binning.weighted_cells(buyers, binner, assembler))
+        return cls(PipelineModel([binner, assembler, _fit_cells(cells, assembler, settings)]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
@@ -152,6 +145,24 @@ class ChurnModel:
         return small_table(spark, rows, "feature string, importance double, importance_rank bigint")
 
 
+def _fit_cells(
+    cells: DataFrame, assembler: VectorAssembler, settings: BoostingSettings
+) -> Transformer:
+    cell_count, buyer_count, labels = cells.agg(
+        F.count("*"), F.sum(binning.WEIGHT), F.collect_set(LABEL)
+    ).first()
+    if len(labels) < 2:
+        constant = max(labels, default=0)
+        return SQLTransformer(statement=f"SELECT *, {constant}D AS {PROBABILITY} FROM __THIS__")
+
+    # Every level of every tree is a Spark job, so few cells should make few tasks. MLlib samples
+    # by partition and row order; fixing both makes training repeatable.
+    tasks = task_count(cells.sparkSession, cell_count, *_CELLS_PER_TASK)
+    arranged = cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)
+    vectors = assembler.transform(arranged).select("features", LABEL, binning.WEIGHT)
+    return _booster(settings, buyer_count).fit(materialise(vectors))
+
+
 def _booster(settings: BoostingSettings, buyer_count: int) -> GBTClassifier:
     # MLlib takes the smallest leaf as a share of all weight, which has to be below a half.
     leaf_share = min((settings.min_leaf_size - 0.5) / buyer_count, 0.49)
@@ -168,15 +179,3 @@ def _booster(settings: BoostingSettings, buyer_count: int) -> GBTClassifier:
         minInfoGain=settings.min_gain,
         seed=settings.seed,
     )
-
-
-def _arranged(cells: DataFrame) -> DataFrame:
-    """The cells in a fixed layout, because MLlib samples by partition and row order.
-
-    Every level of every tree is a Spark job, so few cells should make few tasks.
-    """
-    cells = materialise(cells)
-    count, cores = cells.count(), cells.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK))
-    tasks = max(worthwhile, math.ceil(count / _MOST_ROWS_PER_TASK))
-    return cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)

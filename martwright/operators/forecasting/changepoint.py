@@ -1,7 +1,7 @@
 """Forecasts with a changing trend, multiplicative yearly seasonality and holidays.
 
 Spark sums the orders to series, packs each series into one row and spreads those over the
-cluster; tasks fit them in Arrow batches with the arithmetic in `piecewise`.
+cluster; tasks fit them in Arrow batches with the arithmetic in `piecewise` and `bends`.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from martwright.errors import MartwrightError
 from martwright.functions.numeric import flag, percent, round_scaled
-from martwright.operators.forecasting import piecewise
+from martwright.operators.forecasting import bends, piecewise
 from martwright.operators.forecasting.series import HOLDOUT, HORIZON, percentage_error, snap_to_zero
+from martwright.session import SHUFFLE_PARTITIONS
 
 NAME = "ChangepointTrend"
 MIN_TRAINING_MONTHS = 2
@@ -23,6 +24,7 @@ MAX_HOLIDAY_DATES = 10_000
 
 # Executors then need NumPy and pandas, but no copy of this library.
 cloudpickle.register_pickle_by_value(piecewise)
+cloudpickle.register_pickle_by_value(bends)
 
 
 def forecast(
@@ -93,14 +95,14 @@ def trend_changes(
 
     @F.pandas_udf(f"array<struct<{fields}>>")
     def find_bends(months: pd.Series, values: pd.Series) -> pd.Series:
-        found = (piecewise.find_bends(*pair, calendar, min_z) for pair in zip(months, values))
-        return pd.Series([[bend._asdict() for bend in bends] for bends in found])
+        per_series = (bends.find(*pair, calendar, min_z) for pair in zip(months, values))
+        return pd.Series([[bend._asdict() for bend in own] for own in per_series])
 
-    bends = find_bends(F.transform("points.ds", _month_number), "points.actual")
+    found = find_bends(F.transform("points.ds", _month_number), "points.actual")
     month, change = F.col("month"), F.col("growth_after") - F.col("growth_before")
     return (
         _packed(series, keys, MIN_MONTHS_FOR_BENDS)
-        .select(*keys, F.inline(bends))
+        .select(*keys, F.inline(found))
         .select(
             *keys,
             F.make_date((month / 12).cast("int"), month % 12 + 1, F.lit(1)).alias("ds"),
@@ -157,7 +159,7 @@ def _packed(series: DataFrame, keys: Sequence[str], min_months: int) -> DataFram
     Series take few bytes but long to fit, so Spark is kept from merging them into few tasks.
     """
     if keys:
-        series = series.repartition(series.sparkSession.sparkContext.defaultParallelism, *keys)
+        series = series.repartition(int(series.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
     points = F.sort_array(F.collect_list(F.struct("ds", "actual"))).alias("points")
     return series.groupBy(*keys).agg(points).where(F.array_size("points") >= min_months)
 

@@ -19,19 +19,19 @@ import numpy as np
 CHANGEPOINT_SCALE = 0.15
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
+HARMONICS = 11
+MONTHS_TO_LEARN_SEASON = 24
 
 # Prior standard deviations, for values scaled to at most 1. Until every calendar month has come
 # twice, season can't be told from noise and is held close to zero.
 _TREND_SCALE = 5.0
-_SEASON_SCALE, _EARLY_SEASON_SCALE, _SEASON_KNOWN_FROM = 1.0, 0.1, 24
+_SEASON_SCALE = 1.0
+_EARLY_SEASON_SCALE = 0.1
 _HOLIDAY_SCALE = 0.1
 
-_HARMONICS = 11
-_SWEEPS, _BEND_SWEEPS = 40, 4
+_SWEEPS = 40
 _SERIES_PER_SOLVE = 2048
-_MIN_SEGMENT = 5
-_FREAK_MISFIT = 4
-_MIN_VARIANCE, _MIN_BEND_VARIANCE = 1e-8, 1e-5
+_MIN_VARIANCE = 1e-8
 _Z_80_PERCENT = 1.2815515655446004
 
 
@@ -43,16 +43,6 @@ class Fit(NamedTuple):
     half_width: np.ndarray
 
 
-class Bend(NamedTuple):
-    """A month after which the trend's slope, in value per month, is different."""
-
-    month: int
-    trend: float
-    growth_before: float
-    growth_after: float
-    z_score: float
-
-
 def fit(
     months: np.ndarray,
     values: np.ndarray,
@@ -68,9 +58,9 @@ def fit(
     scale = np.abs(values).max(axis=1, keepdims=True)
     y = values / np.where(scale > 0, scale, 1)
     t = (months - months[:, :1]) / (months[:, n - 1 : n] - months[:, :1])
-    ramps, effects = _ramps(t, _changepoints(n)), _calendar_terms(months, holidays)
+    ramps, effects = ramp_terms(t, _changepoints(n)), calendar_terms(months, holidays)
 
-    effect_precision = _effect_precision(n, holidays)
+    effect_precision = calendar_precision(n, holidays)
     ramp_precision = np.full((len(y), ramps.shape[2]), _TREND_SCALE**-2.0)
     changes = np.full_like(ramp_precision[:, 2:], changepoint_scale)
     factor = np.ones_like(t)
@@ -80,10 +70,10 @@ def fit(
     # changes by their current size turns their ridge penalty into the Laplace one.
     for _ in range(_SWEEPS):
         ramp_precision[:, 2:] = 1 / (changepoint_scale * np.maximum(changes, 1e-9))
-        trend_fit = _Ridge(ramps * factor[..., None], y, variance * ramp_precision)
+        trend_fit = Ridge(ramps * factor[..., None], y, variance * ramp_precision)
         trend, changes = np.matvec(ramps, trend_fit.weights), np.abs(trend_fit.weights[:, 2:])
         detrended = y - trend[:, :n]
-        effect_fit = _Ridge(effects * trend[..., None], detrended, variance * effect_precision)
+        effect_fit = Ridge(effects * trend[..., None], detrended, variance * effect_precision)
         factor = 1 + np.matvec(effects, effect_fit.weights)
         error = ((y - (trend * factor)[:, :n]) ** 2).sum(axis=1, keepdims=True)
         variance = np.maximum(error / n, _MIN_VARIANCE)
@@ -119,93 +109,13 @@ def predict_each(
     return [results[index] for index in range(len(results))]
 
 
-def find_bends(
-    months: np.ndarray, values: np.ndarray, holidays: list[list[int]], min_z: float
-) -> list[Bend]:
-    """The few changes of slope in one series' trend that stand out from its noise.
-
-    The full model spreads a bend over neighbouring changepoints and bends for noise too, so it
-    only supplies the first estimate of season and holidays. Bends are then chosen one by one,
-    taking turns with a new estimate of the season. Freak months are weighted down throughout.
-    """
-    scale = np.abs(values).max()
-    if scale == 0:
-        return []
-    y, t = values / scale, (months - months[0]).astype(float)
-    first = fit(months[None], y[None], holidays)
-    trend, factor = first.trend[0], first.factor[0]
-    effects = _calendar_terms(months[None], holidays)
-    precision = _effect_precision(len(y), holidays)
-    season_terms = _HARMONICS if len(y) >= _SEASON_KNOWN_FROM else 0
-
-    for _ in range(_BEND_SWEEPS):
-        weight = 1 / np.sqrt(np.maximum(np.abs(trend * factor), np.abs(y).mean() / 2))
-        misfit = np.abs(y - trend * factor) * weight + _MIN_VARIANCE
-        weight *= np.sqrt(np.minimum(_FREAK_MISFIT * np.median(misfit) / misfit, 1))
-        line = _choose_knots(t, y * weight, factor * weight, len(y) - season_terms, min_z)
-        trend = _ramps(t, line.knots) @ line.weights
-        design, target = effects * (trend * weight)[:, None], ((y - trend) * weight)[None]
-        factor = 1 + effects[0] @ _Ridge(design, target, line.variance * precision).weights[0]
-
-    slopes = np.cumsum(line.weights[1:]) * scale
-    return [
-        Bend(int(months[knot]), trend[knot] * scale, slopes[index], slopes[index + 1], z_score)
-        for index, (knot, z_score) in enumerate(zip(line.knots, line.z_scores))
-    ]
-
-
-class _BentLine(NamedTuple):
-    variance: float
-    knots: list[int]
-    weights: np.ndarray
-    z_scores: np.ndarray
-
-
-def _choose_knots(
-    t: np.ndarray, target: np.ndarray, multiplier: np.ndarray, freedom: int, min_z: float
-) -> _BentLine:
-    """Add knots greedily until there are too many, then drop the weakest until all stand out."""
-
-    def design(knots: list[int]) -> np.ndarray:
-        return _ramps(t, knots) * multiplier[:, None]
-
-    def with_one_more(knots: list[int]) -> list[int]:
-        rows = range(_MIN_SEGMENT, len(t) - _MIN_SEGMENT)
-        free = [row for row in rows if all(abs(row - knot) >= _MIN_SEGMENT for knot in knots)]
-        if not free:
-            return knots
-        present, candidates = design(knots), design(free)[:, 2:]
-        novel = candidates - present @ np.linalg.lstsq(present, candidates)[0]
-        gains = (target @ novel) ** 2 / ((novel**2).sum(axis=0) + _MIN_VARIANCE)
-        return sorted([*knots, free[gains.argmax()]])
-
-    def settle(knots: list[int]) -> _BentLine:
-        for _ in range(_BEND_SWEEPS):
-            for moved in knots:
-                knots = with_one_more([knot for knot in knots if knot != moved])
-        inverse = np.linalg.pinv(design(knots))
-        weights = inverse @ target
-        error = ((target - design(knots) @ weights) ** 2).sum()
-        variance = error / max(freedom - 2 - 2 * len(knots), 1) + _MIN_BEND_VARIANCE
-        spread = np.sqrt(variance * (inverse**2).sum(axis=1)) + _MIN_VARIANCE
-        return _BentLine(variance, knots, weights, (weights / spread)[2:])
-
-    line = settle([])
-    for _ in range(len(t) // (2 * _MIN_SEGMENT)):
-        line = settle(with_one_more(line.knots))
-    while line.knots and np.abs(line.z_scores).min() < min_z:
-        weakest = line.knots[np.abs(line.z_scores).argmin()]
-        line = settle([knot for knot in line.knots if knot != weakest])
-    return line
-
-
-def _ramps(t: np.ndarray, knots: list[int]) -> np.ndarray:
+def ramp_terms(t: np.ndarray, knots: list[int]) -> np.ndarray:
     """A constant, and a ramp from the first row and from each of the rows `knots`."""
     ramps = np.maximum(t[..., None] - t[..., None, [0, *knots]], 0)
     return np.concatenate([np.ones_like(t)[..., None], ramps], axis=-1)
 
 
-class _Ridge:
+class Ridge:
     """Penalised least squares of each row's `target` on the leading rows of its design."""
 
     def __init__(self, design: np.ndarray, target: np.ndarray, penalty: np.ndarray):
@@ -215,6 +125,7 @@ class _Ridge:
         self.weights = np.linalg.solve(self.gram, seen.mT @ target[..., None])[..., 0]
 
     def leverage(self) -> np.ndarray:
+        """The variance of the fit at every row of the design, in units of the noise."""
         return np.abs((self.design * np.linalg.solve(self.gram, self.design.mT).mT).sum(axis=2))
 
 
@@ -224,9 +135,9 @@ def _changepoints(n: int) -> list[int]:
     return np.linspace(0, last, min(MAX_CHANGEPOINTS, last) + 1).round().astype(int).tolist()[1:]
 
 
-def _effect_precision(n: int, holidays: list[list[int]]) -> np.ndarray:
-    season_scale = _SEASON_SCALE if n >= _SEASON_KNOWN_FROM else _EARLY_SEASON_SCALE
-    return np.repeat([season_scale, _HOLIDAY_SCALE], [_HARMONICS, len(holidays)]) ** -2.0
+def calendar_precision(n: int, holidays: list[list[int]]) -> np.ndarray:
+    season_scale = _SEASON_SCALE if n >= MONTHS_TO_LEARN_SEASON else _EARLY_SEASON_SCALE
+    return np.repeat([season_scale, _HOLIDAY_SCALE], [HARMONICS, len(holidays)]) ** -2.0
 
 
 def _student_quantile(z: float, freedom: np.ndarray) -> np.ndarray:
@@ -234,7 +145,7 @@ def _student_quantile(z: float, freedom: np.ndarray) -> np.ndarray:
     return z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)
 
 
-def _calendar_terms(months: np.ndarray, holidays: list[list[int]]) -> np.ndarray:
+def calendar_terms(months: np.ndarray, holidays: list[list[int]]) -> np.ndarray:
     """The eleven yearly harmonics that monthly data can resolve, then a flag per holiday."""
     angles = (months % 12)[..., None] * np.arange(1, 7) * np.pi / 6
     flags = [np.isin(months, dated)[..., None] for dated in holidays]

@@ -1,5 +1,6 @@
-"""Building a Spark session, and running independent actions on it side by side."""
+"""Building a Spark session, and fitting work to it."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_INPUT_BYTES_PER_PARTITION = (2**20, 64 * 2**20)
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,11 +22,13 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Joins to customers, products and sellers rely on adaptive execution to split a hot key.
+# Joins to customers, products and sellers rely on adaptive execution to split a hot key. It also
+# spares a join its sorts once it has measured that every partition of one side fits in memory.
 _QUERY_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -41,6 +47,19 @@ def build_session(
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for an input of this size, unless the session names them."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        partitions = task_count(spark, input_bytes, *_INPUT_BYTES_PER_PARTITION)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+
+
+def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
+    """How many tasks to cut `work` into: one per core, unless they would get too little or much."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(work / least_per_task))
+    return max(1, worthwhile, math.ceil(work / most_per_task))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions concurrently and return their results in order.
 

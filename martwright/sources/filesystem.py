@@ -45,9 +45,9 @@ def modified_at(spark: SparkSession, path: str) -> int:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
+    """The size of a file, or of everything in a folder; 0 if it is absent."""
     filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:

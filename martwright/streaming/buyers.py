@@ -62,7 +62,7 @@ def keep_customer_value(
     table = customer_value_table(orders.spark, folder)
     with _buyer_orders(orders, customers, _amounts(payments), table) as paid:
         values = with_idle_label(buyer_value(paid, snapshot))
-        orders.run(values, table.add, table.checkpoint, "update")
+        orders.run_stateful(values, table.add, table.checkpoint, "update")
     return table
 
 
@@ -90,7 +90,7 @@ def keep_churn_scores(
     ratios = roll_up_items(items).select("order_id", freight_ratio().alias("freight_ratio"))
     figures = _amounts(payments).join(ratios, "order_id", "full")
     with _buyer_orders(orders, customers, figures, table) as detailed:
-        orders.run(model_features(detailed, snapshot), upsert, table.checkpoint, "update")
+        orders.run_stateful(model_features(detailed, snapshot), upsert, table.checkpoint, "update")
     return table
 
 
@@ -104,8 +104,9 @@ def _buyer_orders(
 ) -> Iterator[DataFrame]:
     """The stream of delivered orders of known customers, each with its buyer and its `figures`."""
     hot_customers = orders.hot_keys(ORDERS, "customer_id", table.last_written())
+    accounts = customers.select("customer_id", BUYER)
     with (
-        prepared_lookup(customers.select("customer_id", BUYER), hot_customers) as buyers,
-        prepared_lookup(figures, HotKeys("order_id")) as order_figures,
+        prepared_lookup(accounts, hot_customers, orders.partitions) as buyers,
+        prepared_lookup(figures, HotKeys("order_id"), orders.partitions) as order_figures,
     ):
         yield order_figures.enrich(buyers.enrich(delivered(orders.read(ORDERS))), "left")

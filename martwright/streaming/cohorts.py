@@ -12,9 +12,9 @@ from martwright.operators.cohorts import active_months, with_cells, with_retenti
 from martwright.operators.frames import union_all
 from martwright.operators.lookups import lookup_keys
 from martwright.operators.orders import BUYER
-from martwright.session import run_together
 from martwright.sources import filesystem
 from martwright.sources.schemas import ORDERS
+from martwright.sources.scratch import materialise
 from martwright.streaming.feeds import Feed
 from martwright.streaming.tables import StreamTable
 
@@ -26,7 +26,8 @@ _RETENTION_COLUMNS = {
     "cohort_size": "bigint",
     "retention_rate": "double",
 }
-_ACTIVITY_COLUMNS = {BUYER: "string", "months": "array<date>"}
+# A buyer's months with an order, and those that were `known` before their latest batch.
+_ACTIVITY_COLUMNS = {BUYER: "string", "months": "array<date>", "known": "array<date>"}
 
 
 def cohort_retention_table(spark: SparkSession, folder: str) -> StreamTable:
@@ -43,22 +44,15 @@ def keep_cohort_retention(orders: Feed, customers: DataFrame, folder: str) -> St
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         (customer_ids,) = lookup_keys(batch, "customer_id")
         accounts = customers.join(customer_ids, "customer_id", "left_semi")
-        (buyer_ids,) = lookup_keys(accounts, BUYER)
-        known = activity.read(batch_id, buyer_ids).withColumnRenamed("months", "known")
-        arrived = active_months(batch.join(accounts, "customer_id"))
+        arrived = materialise(active_months(batch.join(accounts, "customer_id")))
+
+        (buyer_ids,) = lookup_keys(arrived, BUYER)
+        known = activity.read(batch_id, buyer_ids).select(BUYER, F.col("months").alias("known"))
         all_months = F.coalesce(F.array_union("known", "months"), "months")
-        buyers = arrived.join(known, BUYER, "left").withColumn("months", all_months).persist()
-        try:
-            cells = _moved(retention.read(batch_id), buyers)
-            run_together(
-                spark,
-                [
-                    lambda: activity.add(buyers, batch_id),
-                    lambda: retention.replace(with_retention_rate(cells), batch_id),
-                ],
-            )
-        finally:
-            buyers.unpersist()
+        activity.add(arrived.join(known, BUYER, "left").withColumn("months", all_months), batch_id)
+
+        cells = _moved(retention.read(batch_id), activity.changes(batch_id))
+        retention.replace(with_retention_rate(cells), batch_id)
 
     orders.run(orders.read(ORDERS), apply_batch, retention.checkpoint)
     return retention

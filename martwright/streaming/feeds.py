@@ -1,29 +1,38 @@
 """A folder of arriving files as a stream, and the running of a stream over it."""
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.ranking import index_in_partition
+from martwright.session import SHUFFLE_PARTITIONS, task_count
 from martwright.sources import filesystem
 from martwright.sources.csv_files import READ_OPTIONS
 from martwright.sources.schemas import Columns, ddl
 from martwright.streaming.skew import HotKeys
 
+Sink = Callable[[DataFrame, int], None]
+
+_HISTORY_BYTES_PER_PARTITION = (2**20, 256 * 2**20)
+
 # By default Spark skips a file that is dated a week before the newest one.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 # No row is ever dropped for being late, so state has no watermark and has to live off the heap.
-_STATE_SETTINGS = {
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -32,6 +41,9 @@ class Feed:
     Without an `interval`, such as '1 minute', a stream works through the files that are there
     and ends; run it again to take up new ones. A batch takes all waiting files unless
     `batch_bytes` limits it. Every batch scans the lookup tables, so few large batches cost least.
+
+    A stream keeps its state in `state_partitions` parts, by default as many as the session has
+    shuffle partitions. Each part costs time in every batch, and the first start fixes their number.
     """
 
     spark: SparkSession
@@ -39,6 +51,7 @@ class Feed:
     file_format: str = "parquet"
     batch_bytes: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     @classmethod
     def replaying(cls, history: DataFrame, folder: str, batches: int = 3) -> "Feed":
@@ -46,8 +59,16 @@ class Feed:
         sliced = history.withColumn("slice", index_in_partition() % batches)
         sliced.write.partitionBy("slice").parquet(folder)
         spark = history.sparkSession
-        even_share = filesystem.size_in_bytes(spark, folder) // batches
-        return cls(spark, folder, batch_bytes=even_share * 5 // 4 + 1)
+        size = filesystem.size_in_bytes(spark, folder)
+        # With a quarter to spare, uneven files do not spill over into one more batch.
+        batch_bytes = size // batches * 5 // 4 + 1
+        partitions = task_count(spark, size, *_HISTORY_BYTES_PER_PARTITION)
+        return cls(spark, folder, batch_bytes=batch_bytes, state_partitions=partitions)
+
+    @property
+    def partitions(self) -> int:
+        """How many parts a stream's state and its lookup tables are cut into."""
+        return self.state_partitions or int(self.spark.conf.get(SHUFFLE_PARTITIONS))
 
     def read(self, columns: Columns) -> DataFrame:
         """The arriving rows. CSV files must have exactly these columns, in this order."""
@@ -62,36 +83,46 @@ class Feed:
         recent = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(since))
         return HotKeys.among(rows.where(recent), key)
 
-    def run(
-        self,
-        rows: DataFrame,
-        sink: Callable[[DataFrame, int], None],
-        checkpoint: str,
-        output_mode: str = "append",
-    ) -> None:
+    def run(self, rows: DataFrame, sink: Sink, checkpoint: str) -> None:
         """Hand each micro-batch of `rows` to `sink`, going on from the checkpoint; blocks."""
+        _await(self._start(rows, sink, checkpoint, "append"))
+
+    def run_stateful(self, rows: DataFrame, sink: Sink, checkpoint: str, output_mode: str) -> None:
+        """Like `run`, for `rows` that are aggregated or deduplicated across batches."""
+        settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
+        with _starting_with(self.spark, {**settings, SHUFFLE_PARTITIONS: str(self.partitions)}):
+            query = self._start(rows, sink, checkpoint, output_mode)
+        _await(query)
+
+    def _start(self, rows: DataFrame, sink: Sink, checkpoint: str, mode: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(sink).trigger(**trigger)
-        with _state_settings(self.spark):
-            query = writer.option("checkpointLocation", checkpoint).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        writer = rows.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
+        return writer.option("checkpointLocation", checkpoint).start()
 
     def _file_options(self) -> dict[str, object]:
         dialect = {**READ_OPTIONS, "multiLine": True} if self.file_format == "csv" else {}
         return {**dialect, "recursiveFileLookup": True}
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open; a stream copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+def _await(query: StreamingQuery) -> None:
     try:
-        yield
+        query.awaitTermination()
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        query.stop()
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings just long enough for a starting stream to copy them."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -57,5 +57,5 @@ def keep_order_status(updates: Feed, folder: str) -> StreamTable:
         )
         .select("order_id", "version.*", "versions", "ever_delivered")
     )
-    updates.run(status, table.add, table.checkpoint, "update")
+    updates.run_stateful(status, table.add, table.checkpoint, "update")
     return table

@@ -56,12 +56,11 @@ class Lookup:
 
 
 @contextmanager
-def prepared_lookup(table: DataFrame, keys: HotKeys) -> Iterator[Lookup]:
+def prepared_lookup(table: DataFrame, keys: HotKeys, partitions: int) -> Iterator[Lookup]:
     """Partition and sort a table by its key once, with a copy of each hot row for every salt.
 
     It is cached with its lineage, so what a lost executor held is computed again.
     """
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last_salt = F.when(keys.is_hot(), partitions - 1).otherwise(0)
     rows = (
         table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))

@@ -62,6 +62,10 @@ class StreamTable:
         end = None if before_batch is None else self._name(before_batch, _CHANGES)
         return self._merge(self._parts(end), keys)
 
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows that one batch added or changed."""
+        return self._merge([self._name(batch_id, _CHANGES)])
+
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         numbered = conform(rows, self.columns, self.folder).withColumn(
             "batch_id", F.lit(batch_id).cast("long")

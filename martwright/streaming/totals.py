@@ -41,7 +41,7 @@ def keep_monthly_gmv(
     hot_orders = payments.hot_keys(PAYMENTS, "order_id", table.last_written())
     arrivals = payments.read(PAYMENTS).select("order_id", "payment_sequential", "payment_value")
     firsts = first_arrivals(arrivals, ["order_id", "payment_sequential"], hot_orders)
-    with prepared_lookup(months, hot_orders) as order_months:
+    with prepared_lookup(months, hot_orders, payments.partitions) as order_months:
         first, value = F.col("is_first"), F.col("payment_value")
         totals = (
             order_months.enrich(_marked(arrivals, firsts))
@@ -53,7 +53,7 @@ def keep_monthly_gmv(
                 total(F.when(first, value)).alias("distinct_gmv"),
             )
         )
-        payments.run(totals, table.replace, table.checkpoint, "complete")
+        payments.run_stateful(totals, table.replace, table.checkpoint, "complete")
     return table
 
 
@@ -67,7 +67,8 @@ def keep_category_margin(items: Feed, products: DataFrame, folder: str) -> Strea
     table = category_margin_table(items.spark, folder)
     hot_products = items.hot_keys(ITEMS, "product_id", table.last_written())
     hot_orders = items.hot_keys(ITEMS, "order_id", table.last_written())
-    with prepared_lookup(product_categories(products), hot_products) as categories:
+    known = product_categories(products)
+    with prepared_lookup(known, hot_products, items.partitions) as categories:
         arrivals, basket = categories.enrich(items.read(ITEMS)), [CATEGORY, "order_id"]
         firsts = first_arrivals(arrivals.select(*basket), basket, hot_orders)
         first = F.col("is_first")
@@ -80,7 +81,7 @@ def keep_category_margin(items: Feed, products: DataFrame, folder: str) -> Strea
                 F.count_if(first).alias("order_count"),
             )
         )
-        items.run(with_margin(totals), table.replace, table.checkpoint, "complete")
+        items.run_stateful(with_margin(totals), table.replace, table.checkpoint, "complete")
     return table
 
 

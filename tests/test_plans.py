@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from martwright.errors import MartwrightError
 from martwright.operators import lookups
 from martwright.operators.categories import category_profitability
+from martwright.operators.order_lines import parse_order_lines
 from martwright.operators.orders import build_fact_increment, build_order_fact
 from martwright.queries import churn, customers, forecasts, profitability, revenue
+from martwright.session import SHUFFLE_PARTITIONS, size_shuffles
 from martwright.sources.exports import Exports
 from martwright.sources.scratch import ensure_checkpoint_dir, scratch_folder
 from tests.support import assert_same_rows, settings
@@ -109,6 +111,24 @@ def test_batch_keys_are_broadcast_only_below_the_limit(spark, shop_dir, plan_of,
     assert_same_rows(large.collect(), small.collect())
 
 
+def test_file_layouts_are_broadcast_only_below_the_limit(spark, market_dir, plan_of, monkeypatch):
+    lines = Exports(spark, market_dir).read("order_csv_lines")
+    small = parse_order_lines(lines)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100)
+    large = parse_order_lines(lines)
+    assert "hashpartitioning" not in plan_of(small) and "Broadcast" not in plan_of(large)
+    assert_same_rows(large.collect(), small.collect())
+
+
+def test_shuffles_grow_with_the_input_unless_the_session_sets_them(spark):
+    with settings(spark, {SHUFFLE_PARTITIONS: "7"}):
+        size_shuffles(spark, 2**40)
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "7"
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+        size_shuffles(spark, 2**40)
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "16384"
+
+
 def test_scratch_space_is_the_configured_shared_folder(spark):
     assert scratch_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
 

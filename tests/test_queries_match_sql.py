@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martwright.queries import (
@@ -71,6 +73,19 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected cases, under way side by side, since each mostly waits for small jobs."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = {item.callspec.params["query"] for item in tests}
+
+    def compare(query, sql):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query, sql) for query, sql in CASES if query in selected}
+
+
+@pytest.mark.parametrize("query", [query for query, _ in CASES])
+def test_query_matches_sql(comparisons, query):
+    comparisons[query].result()

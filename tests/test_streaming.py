@@ -117,7 +117,7 @@ def test_a_hot_key_is_joined_in_many_tasks_and_loses_no_row(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "16",
     }
-    with settings(spark, as_in_a_stream), skew.prepared_lookup(table, hot) as lookup:
+    with settings(spark, as_in_a_stream), skew.prepared_lookup(table, hot, 16) as lookup:
         joined = lookup.enrich(rows, "left")
         assert_same_rows(joined.collect(), rows.join(table, "key", "left").collect())
         task_sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
@@ -125,7 +125,7 @@ def test_a_hot_key_is_joined_in_many_tasks_and_loses_no_row(spark):
 
 
 def test_copies_are_dropped_whether_or_not_their_key_is_hot(spark, tmp_path):
-    feed, seen = Feed(spark, str(tmp_path / "arrivals")), []
+    feed, state, seen = Feed(spark, str(tmp_path / "arrivals")), str(tmp_path / "state"), []
     for run, copies in enumerate([2, 2 * skew.MIN_HOT_ROWS, 2, 2 * skew.MIN_HOT_ROWS]):
         keys = f"explode(array('always', if(id = 0, 'rare {run}', 'since {run // 2}'))) AS key"
         rows = spark.range(0, copies, numPartitions=2).selectExpr(keys)
@@ -133,11 +133,19 @@ def test_copies_are_dropped_whether_or_not_their_key_is_hot(spark, tmp_path):
         hot = feed.hot_keys({"key": "string"}, "key") if copies > 2 else skew.HotKeys("key")
         assert bool(hot.hashes) == (copies > 2)
         firsts = skew.first_arrivals(feed.read({"key": "string"}), ["key"], hot)
-        feed.run(firsts, lambda batch, _: seen.extend(batch.collect()), str(tmp_path / "state"))
+        feed.run_stateful(firsts, lambda batch, _: seen.extend(batch.collect()), state, "append")
     rare = [f"rare {run}" for run in range(4)]
     assert sorted(row.key for row in seen) == ["always", *rare, "since 0", "since 1"]
 
 
+def test_a_backfill_takes_several_batches_and_leaves_the_session_alone(spark, market_dir, tmp_path):
+    before = dict(spark.conf.getAll)
+    feed = Feed.replaying(Exports(spark, market_dir).read("order_updates"), str(tmp_path / "in"))
+    table = keep_order_status(feed, str(tmp_path / "table"))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert spark.conf.getAll == before
+
+
 def test_keyed_table_upserts_compacts_and_ignores_unfinished_writes(spark, tmp_path):
     table = StreamTable(spark, str(tmp_path), {"key": "string", "x": "int"}, "key", compact_every=3)
     batches = [[("a", 0), ("b", 0)], [("a", None)], [("c", 2)], [("b", 3)], [("c", 4)]]
