@@ -1,6 +1,7 @@
 """CSV files with headers, written and read back without altering any text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.errors import require_columns
 from martwright.sources.schemas import Columns, ddl
@@ -45,5 +46,29 @@ def read_csv(
     require_columns(header, columns, path)
     if keep_empty_text:
         options |= _KEEP_EMPTY_TEXT
-    schema = ddl({name: columns.get(name, "string") for name in header})
-    return spark.read.options(**options).schema(schema).csv(path).select(*columns)
+    schema = parser_schema({name: columns.get(name, "string") for name in header})
+    return as_declared(spark.read.options(**options).schema(schema).csv(path), columns, path)
+
+
+def parser_schema(columns: Columns) -> str:
+    """The schema to parse these columns with; it leaves whole numbers to `as_declared`."""
+    return ddl({name: "string" if kind == "bigint" else kind for name, kind in columns.items()})
+
+
+def as_declared(parsed: DataFrame, columns: Columns, source: str) -> DataFrame:
+    """Exactly the declared columns and types of parsed rows.
+
+    A whole number may be written as 330.0, as pandas does once its column has a gap.
+    """
+
+    def whole_number(name: str) -> Column:
+        text = parsed[name]
+        complaint = F.concat(F.lit(f"in {source}, {name} is not a whole number: "), text)
+        return F.coalesce(
+            text.try_cast("bigint"),
+            F.regexp_replace(text, r"\.0+$", "").try_cast("bigint"),
+            F.when(text.isNotNull(), F.raise_error(complaint)),
+        )
+
+    numbers = {name: whole_number(name) for name, kind in columns.items() if kind == "bigint"}
+    return parsed.withColumns(numbers).select(*columns)

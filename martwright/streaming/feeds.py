@@ -5,14 +5,14 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from martwright.operators.ranking import index_in_partition
 from martwright.session import SHUFFLE_PARTITIONS, task_count
 from martwright.sources import filesystem
-from martwright.sources.csv_files import READ_OPTIONS
+from martwright.sources.csv_files import READ_OPTIONS, as_declared, parser_schema
 from martwright.sources.schemas import Columns, ddl
 from martwright.streaming.skew import HotKeys
 
@@ -73,13 +73,11 @@ class Feed:
     def read(self, columns: Columns) -> DataFrame:
         """The arriving rows. CSV files must have exactly these columns, in this order."""
         limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
-        reader = self.spark.readStream.options(**self._file_options(), **limit, **_ANY_FILE_AGE)
-        return reader.load(self.folder, self.file_format, ddl(columns))
+        return self._load(self.spark.readStream.options(**limit, **_ANY_FILE_AGE), columns)
 
     def hot_keys(self, columns: Columns, key: str, since: int = 0) -> HotKeys:
         """The most frequent values of `key` in the files written `since` that millisecond."""
-        reader = self.spark.read.options(**self._file_options())
-        rows = reader.load(self.folder, self.file_format, ddl(columns))
+        rows = self._load(self.spark.read, columns)
         recent = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(since))
         return HotKeys.among(rows.where(recent), key)
 
@@ -99,9 +97,12 @@ class Feed:
         writer = rows.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
         return writer.option("checkpointLocation", checkpoint).start()
 
-    def _file_options(self) -> dict[str, object]:
-        dialect = {**READ_OPTIONS, "multiLine": True} if self.file_format == "csv" else {}
-        return {**dialect, "recursiveFileLookup": True}
+    def _load(self, reader: DataFrameReader | DataStreamReader, columns: Columns) -> DataFrame:
+        reader = reader.option("recursiveFileLookup", True)
+        if self.file_format != "csv":
+            return reader.load(self.folder, self.file_format, ddl(columns))
+        reader = reader.options(**READ_OPTIONS, multiLine=True)
+        return as_declared(reader.csv(self.folder, parser_schema(columns)), columns, self.folder)
 
 
 def _await(query: StreamingQuery) -> None:

@@ -63,6 +63,16 @@ def test_columns_are_bound_by_header_name(spark, tmp_path):
         read_csv(spark, str(path), {"note": "bigint"}).collect()
 
 
+def test_whole_numbers_may_be_written_with_a_zero_fraction(spark, tmp_path):
+    path = tmp_path / "rows.csv"
+    path.write_text(f"grams,ratio\n330.0,1\n,2.5\n{2**63 - 1},3\n")
+    rows = read_csv(spark, str(path), {"grams": "bigint"})
+    assert rows.dtypes == [("grams", "bigint")]
+    assert [row.grams for row in rows.collect()] == [330, None, 2**63 - 1]
+    with pytest.raises(PySparkException, match="ratio is not a whole number: 2.5"):
+        read_csv(spark, str(path), {"ratio": "bigint"}).collect()
+
+
 @few_large_examples
 @given(st.lists(st.lists(awkward_text(""), min_size=2, max_size=4), min_size=80, max_size=100))
 def test_splitting_undoes_pythons_csv_writer(spark, records):
