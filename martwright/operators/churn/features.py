@@ -18,6 +18,8 @@ from martwright.operators.rfm import DEFAULT_SNAPSHOT, buyer_value, with_rfm_sco
 from martwright.sources.schemas import RFM_SEGMENTS
 
 LABEL = "churned"
+
+# The columns that a churn model learns from.
 FEATURES = (
     "recency_days",
     "frequency",
@@ -29,6 +31,8 @@ FEATURES = (
 
 IDLE_DAYS = 180
 DEFAULT_CUTOFF = DEFAULT_SNAPSHOT - timedelta(days=IDLE_DAYS)
+
+# Freight over price for a buyer whose orders have no price.
 ASSUMED_FREIGHT_RATIO = 0.1
 
 _PROFILE_COLUMNS = (*RFM_SEGMENTS, "avg_order_value", "freight_ratio", "avg_review", "n_orders")

@@ -1,10 +1,10 @@
-"""The churn rate as it stood on the first day of every past month."""
+"""Churn month by month: how many buyers were idle, and what new and returning ones spent."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_start, months_since
-from martwright.functions.numeric import percent
+from martwright.functions.dates import elapsed_days, month_start, months_since
+from martwright.functions.numeric import percent, total
 from martwright.operators.churn.features import IDLE_DAYS
 from martwright.operators.orders import BUYER, PURCHASED_AT, delivered
 
@@ -42,6 +42,38 @@ def churn_rate_history(fact: DataFrame, idle_days: int = IDLE_DAYS) -> DataFrame
     )
 
 
+def gmv_by_buyer_standing(fact: DataFrame, idle_days: int = IDLE_DAYS) -> DataFrame:
+    """Each month's buyers, orders and GMV, split by where the buyer stood at their first order.
+
+    A buyer is 'new' in their first month, 'won_back' if they had been idle for more than
+    `idle_days`, and 'retained' otherwise. A buyer's window holds one row per month.
+    """
+    buyer_months = (
+        delivered(fact)
+        .groupBy(BUYER, "order_month")
+        .agg(
+            F.min(PURCHASED_AT).alias("first_order"),
+            F.max(PURCHASED_AT).alias("last_order"),
+            F.count("*").alias("order_count"),
+            F.sum("payment_value").alias("gmv"),
+        )
+    )
+    previous = F.lag("last_order").over(Window.partitionBy(BUYER).orderBy("order_month"))
+    idle = F.col("idle_days")
+    standing = F.when(idle.isNull(), "new").when(idle > idle_days, "won_back").otherwise("retained")
+    totals = (
+        buyer_months.withColumn("idle_days", elapsed_days(previous, "first_order"))
+        .groupBy("order_month", standing.alias("standing"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("order_count").alias("order_count"),
+            total("gmv").alias("gmv"),
+        )
+    )
+    month_gmv = F.sum("gmv").over(Window.partitionBy("order_month"))
+    return totals.withColumn("gmv_share", percent("gmv", month_gmv))
+
+
 def _standing_changes(fact: DataFrame, idle_days: int) -> DataFrame:
     """Per snapshot: how many buyers joined, lapsed and returned since the one before."""
     last_in_month = (

@@ -13,6 +13,7 @@ from martwright.operators.frames import side_by_side, small_table
 CLASS_NAMES = ("Retained", "Churned")
 DECISION_THRESHOLD = 0.5
 
+_CALIBRATION_BANDS = 10
 _COUNTS = ("support", "predicted", "correct")
 _RATES = ("precision", "recall", "f1")
 
@@ -58,6 +59,23 @@ def feature_auc(buyers: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
     )
 
 
+def calibration(scored: DataFrame) -> DataFrame:
+    """Predicted against observed churn in each tenth of the probability scale that has buyers.
+
+    Spend at risk multiplies by the probability, so it must be right in size, not just in order.
+    `z_score` is the gap in standard errors; beyond about 2 either way it is more than chance.
+    """
+    probability = F.col(PROBABILITY)
+    up_to = F.greatest(F.ceil(probability * _CALIBRATION_BANDS), F.lit(1)) / _CALIBRATION_BANDS
+    spread = F.sqrt(F.sum(probability * (1 - probability)))
+    return scored.groupBy(up_to.alias("probability_up_to")).agg(
+        F.count("*").alias("customers"),
+        F.avg(probability).alias("predicted_rate"),
+        F.avg(LABEL).alias("observed_rate"),
+        ratio(F.sum(F.col(LABEL) - probability), spread).alias("z_score"),
+    )
+
+
 def classification_report(buyers: DataFrame, predicts_churn: Column) -> DataFrame:
     """Precision, recall and F1 of each class and their plain and weighted means, with accuracy."""
     return _report(_confusion_counts(buyers, predicts_churn))

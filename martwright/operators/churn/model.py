@@ -22,11 +22,14 @@ from martwright.sources.scratch import materialise
 
 PROBABILITY = "churn_probability"
 RISK = "churn_risk"
+
+# The risk bands, and the probabilities above which the second and the third begin.
 RISK_BANDS = ("Low", "Medium", "High")
 MEDIUM_RISK_ABOVE, HIGH_RISK_ABOVE = 0.4, 0.7
 
 # Room for a threshold at every day of more than five years.
 _RECENCY_THRESHOLDS = 2048
+# The fewest that are worth a task, and the most that one should hold.
 _CELLS_PER_TASK = (10_000, 2_000_000)
 
 
@@ -102,7 +105,7 @@ class ChurnModel:
         """Save the model with its feature list, replacing an earlier one; return its path."""
         path = folder.target(name)
         self.pipeline.write().session(folder.spark).overwrite().save(path)
-        filesystem.write_marker(folder.spark, filesystem.join(path, filesystem.SUCCESS_MARKER))
+        filesystem.mark_complete(folder.spark, path)
         return path
 
     @property

@@ -12,7 +12,8 @@ def holiday_regressors(series: DataFrame, holidays: DataFrame, horizon: int = HO
     """A regressor per holiday for every past and future month of a single series.
 
     `on_ds` tells whether the holiday falls on the month's first day, which is all that a model
-    of month starts can see; `days_in_month` counts all of its days in the month.
+    of month starts can see; `days_in_month` counts all of its days in the month. The calendar
+    bounds both the months and the holidays, however many orders there are.
     """
     yearly = (
         holidays.groupBy("holiday_name")

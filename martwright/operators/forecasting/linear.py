@@ -27,6 +27,7 @@ from martwright.operators.forecasting.series import (
 )
 
 NAME = "LinearTrend"
+# The ends of the band, as multiples of the prediction.
 BAND_LOWER, BAND_UPPER = 0.85, 1.15
 
 

@@ -15,6 +15,7 @@ from martwright.functions.numeric import flag, total
 from martwright.operators.categories import CATEGORY, categorised
 from martwright.operators.orders import PURCHASED_AT, delivered
 
+# Months to predict, and months to keep out of a fit in order to judge it.
 HORIZON = 6
 HOLDOUT = 3
 

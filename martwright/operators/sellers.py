@@ -9,7 +9,9 @@ from martwright.operators.orders import BUYER, delivered
 from martwright.operators.ranking import top
 
 SCORECARD_SIZE = 50
+# Freight over price for a seller whose orders have no price.
 ASSUMED_FREIGHT_RATIO = 0.12
+# The highest margins, in percent, of the two lower tiers.
 LOW_TIER_LIMIT, MEDIUM_TIER_LIMIT = 20, 45
 
 # An order's item positions are dealt to salts in runs; the salts in use fit the bits of a long.

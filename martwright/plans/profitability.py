@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.numeric import total
-from martwright.operators.categories import CATEGORY, category_ranking
+from martwright.operators.categories import CATEGORY, category_ranking, top_margin_categories
 from martwright.operators.cohorts import cohort_matrix, cohort_retention
 from martwright.operators.frames import union_all
 from martwright.operators.freight import STATE, state_freight
@@ -32,6 +32,7 @@ def write_profitability_reports(warehouse: Warehouse, results: ResultFolder) ->
             COHORT_REPORT: cohort_matrix(cohort_retention(fact)).toDF(*RESULT_FILES[COHORT_REPORT]),
         }
     )
+    announce("best margin", top_margin_categories(categories))
     return announce("stored report", _summary(results))
 
 

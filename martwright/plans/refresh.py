@@ -16,10 +16,14 @@ from martwright.plans.forecast import FORECAST, write_forecast
 from martwright.plans.profitability import REPORTS, write_profitability_reports
 from martwright.plans.reporting import log, row_counts
 from martwright.plans.warehouse import build_warehouse
+from martwright.sources import filesystem
 from martwright.sources.exports import Exports
 from martwright.sources.folders import DatasetFolder, ResultFolder
 from martwright.sources.warehouse import Warehouse
 
+# A file among the results that names the stages which the latest run has yet to finish.
+_AGENDA = "_AGENDA"
+
 
 class Stage(NamedTuple):
     """A job, and what it leaves in which folder."""
@@ -61,13 +65,14 @@ class Refresh:
     def resume(self) -> list[str]:
         """Run the stages with missing or half-written outputs, and return their names.
 
-        If the warehouse has to be rebuilt, so has everything that was derived from it.
+        So that no result outlives the warehouse it came from, this includes the stages that a
+        stopped run never reached, and all of them if the warehouse has to be rebuilt.
         """
-        first, *later = self._stages()
-        if first.is_complete():
-            due = [stage for stage in later if not stage.is_complete()]
-        else:
-            due = [first, *later]
+        stages = self._stages()
+        not_reached = filesystem.read_marker(self.results.spark, self.results.path(_AGENDA)).split()
+        due = [stage for stage in stages if stage.name in not_reached or not stage.is_complete()]
+        if stages[0] in due:
+            due = stages
         self._run(due)
         return [stage.name for stage in due]
 
@@ -109,9 +114,16 @@ class Refresh:
         ]
 
     def _run(self, stages: list[Stage]) -> None:
-        for stage in stages:
+        if stages:
+            self._note_agenda(stages)
+        for finished, stage in enumerate(stages, start=1):
             log.info("starting %s", stage.name)
             try:
                 stage.run()
             except Exception as error:
                 raise StageError(stage.name, error) from error
+            self._note_agenda(stages[finished:])
+
+    def _note_agenda(self, stages: list[Stage]) -> None:
+        names = "\n".join(stage.name for stage in stages)
+        filesystem.write_marker(self.results.spark, self.results.path(_AGENDA), names)

@@ -38,6 +38,11 @@ def churn_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.churn_rate_history(order_fact(spark, data_dir))
 
 
+def gmv_by_buyer_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's GMV came from new, retained and won-back buyers."""
+    return money_as_double(history.gmv_by_buyer_standing(order_fact(spark, data_dir)))
+
+
 def churn_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the default model from a stored warehouse, and write every buyer's score."""
     warehouse = new_warehouse(spark)
@@ -113,6 +118,12 @@ def churn_forward_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.scored().select(BUYER, *_OUTCOME)
 
 
+def churn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether held-out buyers churn as often as the forward model says they will."""
+    run = train_with_holdout(_buyers_at_cutoff(spark, data_dir), FORWARD)
+    return metrics.calibration(run.scored_test())
+
+
 def churn_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone tells future churners from returning buyers, by exact ROC AUC."""
     return metrics.feature_auc(_buyers_at_cutoff(spark, data_dir))

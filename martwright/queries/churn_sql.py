@@ -20,6 +20,32 @@ CHURN_FEATURES = f"""
     ) USING (customer_unique_id)
 """
 
+GMV_BY_BUYER_STANDING = f"""
+    WITH gaps AS (
+        SELECT *,
+               order_purchase_timestamp - lag(order_purchase_timestamp) OVER by_time AS gap,
+               row_number() OVER by_time AS nth
+        FROM ({DELIVERED_ORDERS})
+        WINDOW by_time AS (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp)
+    ),
+    placed AS (
+        SELECT *,
+               first(gap) OVER (PARTITION BY customer_unique_id, order_month ORDER BY nth) AS idle
+        FROM gaps
+    )
+    SELECT order_month,
+           CASE WHEN idle IS NULL THEN 'new'
+                WHEN idle >= INTERVAL 181 DAYS THEN 'won_back'
+                ELSE 'retained' END AS standing,
+           count(DISTINCT customer_unique_id) AS customers,
+           count(*) AS order_count,
+           coalesce(sum(payment_value), 0)::DOUBLE AS gmv,
+           gmv / nullif(sum(sum(payment_value)) OVER (PARTITION BY order_month), 0) * 100
+               AS gmv_share
+    FROM placed
+    GROUP BY order_month, standing
+"""
+
 CHURN_FORWARD_FEATURES = f"""
     SELECT customer_unique_id, recency_days, frequency, monetary, avg_order_value,
            coalesce(mean_ratio, 0.1) AS freight_ratio, clv_proxy,

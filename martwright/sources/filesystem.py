@@ -30,6 +30,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as written to its end, where its writer has not done so itself."""
+    if not is_complete(spark, folder):
+        write_marker(spark, join(folder, SUCCESS_MARKER))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     filesystem, location = _locate(spark, folder)

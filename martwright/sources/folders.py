@@ -24,8 +24,8 @@ _WRITTEN_BY_SPARK = re.compile(r"[._].*|part-.*|\w+=.*|metadata|stages")
 class DatasetFolder(ABC):
     """A folder with one subfolder per dataset; writing one never touches anything beside it.
 
-    A dataset counts as there only once Spark has marked its write as finished. A write replaces
-    an earlier output of the same name, and refuses to replace anything else.
+    A dataset counts as there only once its write is marked as finished. A write replaces an
+    earlier output of the same name, and refuses to replace anything else.
     """
 
     spark: SparkSession
@@ -66,6 +66,7 @@ class DatasetFolder(ABC):
         if name in self.declared:
             rows = conform(rows, self.declared[name], name)
         self._write(name, rows)
+        filesystem.mark_complete(self.spark, self.path(name))
 
     def write_all(self, datasets: Mapping[str, DataFrame]) -> None:
         """Replace several datasets concurrently."""

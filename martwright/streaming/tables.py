@@ -70,7 +70,9 @@ class StreamTable:
         numbered = conform(rows, self.columns, self.folder).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         )
-        numbered.write.parquet(self._path(self._name(batch_id, kind)), mode="overwrite")
+        path = self._path(self._name(batch_id, kind))
+        numbered.write.parquet(path, mode="overwrite")
+        filesystem.mark_complete(self.spark, path)
 
     def _parts(self, end: str | None = None) -> list[str]:
         """The finished folders that sort before `end`, newest first, back to a whole copy."""

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ MODEL_QUERIES = [
     churn.churn_model_tuned,
     churn.churn_loss_curve,
     churn.churn_forward_model,
+    churn.churn_calibration,
     churn.retention_targets,
     churn.churn_scoring_job,
     churn.churn_feature_importance,
@@ -131,6 +133,14 @@ def test_forward_model_is_calibrated_and_near_the_recency_baseline(results, at_c
     assert model_auc(test) > recency_auc(test, at_cutoff) - 0.1
 
 
+def test_calibration_describes_the_forward_models_held_out_buyers(results):
+    bands = defaultdict(list)
+    for row in held_out(results[churn.churn_forward_model]):
+        bands[math.ceil(row.churn_probability * 10)].append((row.churn_probability, row.churned))
+    expected = [(band / 10, len(rows), *np.mean(rows, axis=0)) for band, rows in bands.items()]
+    assert_same_rows([row[:-1] for row in results[churn.churn_calibration]], expected)
+
+
 def test_targets_are_all_active_buyers_in_order_of_spend_at_risk(results, features):
     targets = results[churn.retention_targets]
     rows = sorted(targets, key=lambda row: (-row.spend_at_risk, row[BUYER]))

@@ -16,7 +16,7 @@ from martwright.operators import kpis
 from martwright.operators.churn import binning
 from martwright.operators.churn.explanations import explain
 from martwright.operators.churn.features import FEATURES
-from martwright.operators.churn.metrics import holdout_report, roc_auc
+from martwright.operators.churn.metrics import calibration, holdout_report, roc_auc
 from martwright.operators.churn.model import BoostingSettings, ChurnModel, risk_band
 from martwright.operators.churn.splits import with_fold, with_subset
 from martwright.operators.churn.training import cross_validate, loss_curve, train_with_holdout
@@ -89,6 +89,18 @@ def test_holdout_report_by_hand(spark):
     assert_same_rows(report.collect(), [(*row, 0.6, 0.75) for row in expected])
 
 
+def test_calibration_by_hand(spark):
+    rows = [(0, 0.0), (0, 0.5), (1, 0.5), (1, 0.5), (1, 0.5), (0, 0.8), (1, 1.0)]
+    bands = calibration(small_table(spark, rows, "churned int, churn_probability double"))
+    expected = [
+        (0.1, 1, 0.0, 0.0, None),
+        (0.5, 4, 0.5, 0.75, 1.0),
+        (0.8, 1, 0.8, 0.0, -2.0),
+        (1.0, 1, 1.0, 1.0, None),
+    ]
+    assert_same_rows(bands.collect(), expected)
+
+
 def test_risk_bands_include_their_upper_limit(spark):
     cases = {None: None, 0: None, 1e-9: "Low", 0.4: "Low", 0.7: "Medium", 0.71: "High", 1: "High"}
     frame = small_table(spark, [(value,) for value in cases], "p double")

@@ -23,7 +23,7 @@ from martwright.sources.exports import Exports
 from martwright.sources.folders import ResultFolder, TableFolder
 from martwright.sources.warehouse import Warehouse
 from tests import shop
-from tests.support import assert_matches_sql, file_states, sql_rows
+from tests.support import assert_matches_sql, file_states, settings, sql_rows
 
 TWO_TREES = BoostingSettings(trees=2, depth=2, learning_rate=0.1)
 
@@ -109,6 +109,19 @@ def test_resuming_redoes_only_stages_with_half_written_outputs(built):
     assert (built.stored_rows(), file_states(built.warehouse.folder)) == (counts, tables)
 
 
+def test_resuming_replaces_older_results_that_a_stopped_run_never_reached(built):
+    with pytest.raises(StageError):
+        replace(built, churn_settings=replace(TWO_TREES, depth=-1)).run()
+    assert all(map(built.results.is_complete, built.results.declared))
+    assert built.resume() == ["churn_scoring_job", "profitability_job"]
+    assert built.resume() == []
+
+
+def test_outputs_are_marked_complete_where_the_cluster_writes_no_markers(spark, tmp_path):
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        assert TableFolder(spark, str(tmp_path)).store("numbers", spark.range(3)).count() == 3
+
+
 def test_a_failing_stage_is_named_and_stops_the_run(raw, tmp_path):
     refresh = refresh_into(raw, tmp_path)
     with pytest.raises(StageError, match="churn_scoring_job"):

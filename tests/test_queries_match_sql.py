@@ -54,6 +54,7 @@ CASES = [
     (forecasts.holiday_regressors, forecasts_sql.HOLIDAY_REGRESSORS),
     (churn.churn_features, churn_sql.CHURN_FEATURES),
     (churn.churn_rate_history, churn_sql.CHURN_RATE_HISTORY),
+    (churn.gmv_by_buyer_standing, churn_sql.GMV_BY_BUYER_STANDING),
     (churn.churn_forward_features, churn_sql.CHURN_FORWARD_FEATURES),
     (churn.churn_feature_auc, churn_sql.CHURN_FEATURE_AUC),
     (churn.churn_rule_report, churn_sql.CHURN_RULE_REPORT),
