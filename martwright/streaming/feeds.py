@@ -67,8 +67,11 @@ class Feed:
 
     @property
     def partitions(self) -> int:
-        """How many parts a stream's state and its lookup tables are cut into."""
-        return self.state_partitions or int(self.spark.conf.get(SHUFFLE_PARTITIONS))
+        """How many parts a stream's state and its lookup tables are cut into.
+
+        Never one: Spark 4.1 would then run two stateful steps in the same task, and fail.
+        """
+        return max(2, self.state_partitions or int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
 
     def read(self, columns: Columns) -> DataFrame:
         """The arriving rows. CSV files must have exactly these columns, in this order."""

@@ -37,6 +37,9 @@ STREAMS = [
         streams_sql.CUSTOMER_VALUE,
     ),
 ]
+each_stream = pytest.mark.parametrize(
+    ("keep", "source", "lookups", "sql"), STREAMS, ids=[case[0].__name__ for case in STREAMS]
+)
 
 
 @pytest.fixture
@@ -81,13 +84,22 @@ def rough_ride(spark, tmp_path, monkeypatch):
     return ride
 
 
-@pytest.mark.parametrize(
-    ("keep", "source", "lookups", "sql"), STREAMS, ids=[case[0].__name__ for case in STREAMS]
-)
+@each_stream
 def test_stream_survives_stops(rough_ride, exports, shop_dir, keep, source, lookups, sql):
     assert_matches_sql(rough_ride(keep, source, *map(exports.read, lookups)), shop_dir, sql)
 
 
+@each_stream
+def test_stream_runs_without_broadcasts_on_one_shuffle_partition(
+    spark, exports, tmp_path, keep, source, lookups, sql
+):
+    feed = Feed(spark, shop.write(tmp_path / "arrivals", {source: shop.TABLES[source]}))
+    narrow = {"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, narrow):
+        table = keep(feed, *map(exports.read, lookups), str(tmp_path / "table"))
+    assert_matches_sql(money_as_double(table.read()), exports.folder, sql)
+
+
 def test_order_fact_survives_stops(rough_ride, exports, shop_dir):
     fact = rough_ride(keep_order_fact, "market_orders", exports.order_details())
     assert_matches_sql(fact, shop_dir, revenue_sql.FACT_ORDERS)
