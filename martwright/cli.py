@@ -19,12 +19,12 @@ from martwright.plans.forecast import write_forecast, write_forecast_by
 from martwright.plans.profitability import write_profitability_reports
 from martwright.plans.refresh import Refresh
 from martwright.plans.reporting import announce, log
-from martwright.plans.warehouse import build_warehouse
+from martwright.plans.warehouse import build_warehouse, write_rfm_mart
 from martwright.queries.catalog import all_queries
 from martwright.session import build_session, size_shuffles
 from martwright.sources import filesystem
 from martwright.sources.csv_files import read_csv, write_csv
-from martwright.sources.exports import DEFAULT_PATTERN, FORMATS, Exports
+from martwright.sources.exports import DEFAULT_PATTERN, FORMATS, FREE_TEXT_TABLES, Exports
 from martwright.sources.folders import ResultFolder, TableFolder
 from martwright.sources.schemas import HOLIDAYS
 from martwright.sources.text_files import read_lines
@@ -51,6 +51,12 @@ _ARGUMENTS = {
     "--raw": {"required": True, "help": "folder of raw exports"},
     "--format": {"choices": FORMATS, "default": "csv", "help": "format of the input files"},
     "--pattern": {"default": DEFAULT_PATTERN, "help": "name of a raw table (default: %(default)s)"},
+    "--multiline": {
+        "nargs": "*",
+        "metavar": "TABLE",
+        "default": sorted(FREE_TEXT_TABLES),
+        "help": "CSV tables with line breaks in their text, whose files are read in one piece",
+    },
     "--warehouse": {"required": True, "help": "folder of the warehouse tables"},
     "--output": {"required": True, "help": "folder of the job's results"},
     "--publication": {"required": True, "help": "folder for the dashboard's data"},
@@ -81,7 +87,7 @@ _ARGUMENTS = {
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "table": {"choices": _STREAMS, "help": "the table to keep current"},
 }
-_RAW = ("--raw", "--format", "--pattern")
+_RAW = ("--raw", "--format", "--pattern", "--multiline")
 _FOLDERS = ("--warehouse", "--output")
 _STREAMING = (*_RAW, "--arrivals", "--output", "--interval", "--snapshot")
 # The first of these that a command has names the folder that it mainly reads.
@@ -232,12 +238,14 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     announce("lines", outcomes.groupBy("reject_reason").count())
 
 
-@_command("update", *_RAW, *_FOLDERS)
+@_command("update", *_RAW, *_FOLDERS, "--snapshot")
 def _update(spark: SparkSession, options: Namespace) -> None:
-    """Merge the raw table order_updates into the fact, and restate the monthly revenue."""
+    """Merge the raw table order_updates into the fact, and bring the marts in line with it."""
     exports = _exports(spark, options)
-    batch, details = exports.read_checked("order_updates"), exports.order_details()
-    updates.restate_monthly_revenue(*_folders(spark, options), batch, details)
+    warehouse, results = _folders(spark, options)
+    batch = exports.read_checked("order_updates")
+    updates.restate_monthly_revenue(warehouse, results, batch, exports.order_details())
+    write_rfm_mart(warehouse, options.snapshot)
 
 
 @_command("stream", "table", *_STREAMING)
@@ -281,7 +289,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _exports(spark: SparkSession, options: Namespace) -> Exports:
-    return Exports(spark, options.raw, options.format, options.pattern)
+    multiline = frozenset(options.multiline)
+    return Exports(spark, options.raw, options.format, options.pattern, multiline)
 
 
 def _folders(spark: SparkSession, options: Namespace) -> tuple[Warehouse, ResultFolder]:

@@ -47,17 +47,21 @@ def build_warehouse(
             "dim_products": raw["products"],
         }
     )
-    fact = warehouse.read(FACT)
     run_together(
         warehouse.spark,
         [
-            lambda: warehouse.write(RFM, rfm_segments(fact, snapshot)),
-            lambda: warehouse.write(MONTHLY, monthly_revenue(fact)),
+            lambda: write_rfm_mart(warehouse, snapshot),
+            lambda: warehouse.write(MONTHLY, monthly_revenue(warehouse.read(FACT))),
         ],
     )
     return announce("stored table", _summary(warehouse))
 
 
+def write_rfm_mart(warehouse: Warehouse, snapshot: date = DEFAULT_SNAPSHOT) -> None:
+    """Score all buyers of the stored fact anew; one changed order can move every quintile."""
+    warehouse.write(RFM, rfm_segments(warehouse.read(FACT), snapshot))
+
+
 def _summary(warehouse: Warehouse) -> DataFrame:
     def measure(name: str, table: DataFrame) -> DataFrame:
         control = total(_CONTROL_COLUMNS[name]) if name in _CONTROL_COLUMNS else F.lit(None)

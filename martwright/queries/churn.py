@@ -13,10 +13,11 @@ from martwright.operators.churn.splits import with_subset
 from martwright.operators.churn.training import loss_curve, train_with_holdout
 from martwright.operators.frames import money_as_double
 from martwright.operators.orders import BUYER
-from martwright.operators.rfm import DEFAULT_SNAPSHOT, rfm_segments
+from martwright.operators.rfm import DEFAULT_SNAPSHOT
 from martwright.plans import churn as jobs
+from martwright.plans.warehouse import write_rfm_mart
 from martwright.queries.inputs import new_results, new_warehouse, order_fact
-from martwright.sources.warehouse import FACT, RFM
+from martwright.sources.warehouse import FACT
 
 RESCORE_SNAPSHOT = DEFAULT_SNAPSHOT + timedelta(days=30)
 
@@ -46,7 +47,8 @@ def gmv_by_buyer_standing(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the default model from a stored warehouse, and write every buyer's score."""
     warehouse = new_warehouse(spark)
-    warehouse.write(RFM, rfm_segments(warehouse.store(FACT, order_fact(spark, data_dir))))
+    warehouse.write(FACT, order_fact(spark, data_dir))
+    write_rfm_mart(warehouse)
     scored = jobs.write_churn_scores(warehouse, new_results(spark))
     return scored.select(BUYER, "segment", *_OUTCOME)
 

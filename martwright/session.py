@@ -13,6 +13,7 @@ T = TypeVar("T")
 MAX_CONCURRENT_ACTIONS = 8
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# The least that is worth a task, and the most that one should get.
 _INPUT_BYTES_PER_PARTITION = (2**20, 64 * 2**20)
 
 _STARTUP_SETTINGS = {

@@ -14,10 +14,10 @@ from martwright.sources.schemas import EXPORTS, WAREHOUSE_INPUTS, ddl
 
 FORMATS = ("csv", "parquet")
 DEFAULT_PATTERN = "{table}.{format}"
+FREE_TEXT_TABLES = frozenset({"order_reviews", "customers", "sellers", "products"})
 
 # Other names under which a table is commonly exported.
 _ALIASES = {"market_orders": ("orders",)}
-_FREE_TEXT_TABLES = frozenset({"order_reviews", "customers", "sellers", "products"})
 
 
 class OrderDetails(NamedTuple):
@@ -41,7 +41,7 @@ class Exports:
     folder: str
     file_format: str = "parquet"
     pattern: str = DEFAULT_PATTERN
-    multiline: frozenset[str] = _FREE_TEXT_TABLES
+    multiline: frozenset[str] = FREE_TEXT_TABLES
 
     def path(self, table: str) -> str:
         """Where a table lies; an error names it if it is missing."""

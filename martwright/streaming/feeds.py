@@ -18,6 +18,7 @@ from martwright.streaming.skew import HotKeys
 
 Sink = Callable[[DataFrame, int], None]
 
+# The least that is worth a part of the state, and the most that one part should take in.
 _HISTORY_BYTES_PER_PARTITION = (2**20, 256 * 2**20)
 
 # By default Spark skips a file that is dated a week before the newest one.

@@ -8,8 +8,9 @@ from martwright.cli import main
 from martwright.queries.streams_sql import ORDER_STATUS
 from martwright.sources.csv_files import write_csv
 from martwright.sources.exports import Exports
+from martwright.sources.warehouse import RFM, Warehouse
 from martwright.streaming.orders import order_status_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, by_key
 
 
 def test_a_days_work(spark, shop_dir, tmp_path, capsys):
@@ -22,7 +23,7 @@ def test_a_days_work(spark, shop_dir, tmp_path, capsys):
 
     for command in (
         f"validate --raw {raw} --output {tmp_path}/out",
-        f"refresh --raw {raw} {folders}",
+        f"refresh --raw {raw} {folders} --multiline order_reviews customers",
         f"resume --raw {raw} {folders}",
         f"update --raw {raw} {folders}",
         f"forecast {folders} --model changepoint --holidays {raw}/holidays.csv",
@@ -50,6 +51,8 @@ def test_a_days_work(spark, shop_dir, tmp_path, capsys):
     statement = "SELECT order_month FROM fact_orders WHERE order_id = 'o4'"
     assert main(["sql", statement, "--warehouse", f"{tmp_path}/tables"]) == 0
     assert "2018-07" in capsys.readouterr().out
+    buyers = by_key(Warehouse(spark, f"{tmp_path}/tables").read(RFM), "customer_unique_id")
+    assert buyers["u3"].last_order.month == 7
 
 
 def test_a_stream_of_csv_files(spark, shop_dir, tmp_path):

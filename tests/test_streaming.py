@@ -1,6 +1,8 @@
 """Streams end up with the batch result, however files arrive and wherever they are stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -158,6 +160,23 @@ def test_a_backfill_takes_several_batches_and_leaves_the_session_alone(spark, ma
     assert spark.conf.getAll == before
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, shop_dir, tmp_path):
+    updates, folder = shop.TABLES["order_updates"], str(tmp_path / "table")
+    arrivals = shop.write(tmp_path / "arrivals", {"order_updates": updates[:4]})
+    later = shop.write(tmp_path / "later", {"order_updates": updates[4:]})
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(keep_order_status, Feed(spark, arrivals, interval="1 second"), folder)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            os.rename(later, f"{arrivals}/later")
+            while sum(bool(progress.numInputRows) for progress in query.recentProgress) < 2:
+                query.processAllAvailable()
+            query.stop()
+    assert_matches_sql(job.result().read(), shop_dir, streams_sql.ORDER_STATUS)
+
+
 def test_keyed_table_upserts_compacts_and_ignores_unfinished_writes(spark, tmp_path):
     table = StreamTable(spark, str(tmp_path), {"key": "string", "x": "int"}, "key", compact_every=3)
     batches = [[("a", 0), ("b", 0)], [("a", None)], [("c", 2)], [("b", 3)], [("c", 4)]]
