@@ -30,7 +30,7 @@ MEDIUM_RISK_ABOVE, HIGH_RISK_ABOVE = 0.4, 0.7
 # Room for a threshold at every day of more than five years.
 _RECENCY_THRESHOLDS = 2048
 # The fewest that are worth a task, and the most that one should hold.
-_CELLS_PER_TASK = (10_000, 2_000_000)
+_CELLS_PER_TASK = (5_000, 2_000_000)
 
 
 @dataclass(frozen=True)
