@@ -56,16 +56,21 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create or replace a small text file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create or replace a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if it is absent."""
     filesystem, location = _locate(spark, path)
