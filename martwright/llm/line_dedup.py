@@ -22,6 +22,7 @@ THRESHOLD = 0.8
 BANDS = 6
 ROWS = 3
 
+_BLANKS = " \t\r"
 _BYTES_PER_CHAR = 4
 # Minima are taken over this many shingles at a time, which spares most updates of the aggregate.
 _SHINGLES_PER_STEP = 32
@@ -34,6 +35,7 @@ def deduplicate_lines(
     shingle: int = SHINGLE_CHARS,
     bands: int = BANDS,
     rows: int = ROWS,
+    drop_emptied: bool = False,
 ) -> DataFrame:
     """The documents (doc_id, text, ...) with only the first line of each component left in them.
 
@@ -43,9 +45,10 @@ def deduplicate_lines(
     there the earliest. Lines end at a line feed, and are compared without outer white space.
 
     All columns are kept. `text` is replaced, and so is or is added `lines_removed`. Blank lines and
-    null texts stay as they are, and a document that loses every line stays, with a blank text. A
-    line shorter than a shingle matches only its copies; long lines are compared whole. Repeated
-    rows count as one document and come out alike. A row without an id is left out.
+    null texts stay as they are. A document that loses every line stays with a blank text, or goes
+    if `drop_emptied` is set. A line shorter than a shingle matches only its copies; long lines are
+    compared whole. Repeated rows count as one document and come out alike. A row without an id is
+    left out.
     """
     lines = _lines(docs)
     signatures = stored(_signatures(lines, shingle, bands, rows))
@@ -61,13 +64,14 @@ def deduplicate_lines(
     )
     texts = stored(occurrences.select("key", "line").dropna().distinct())
     components = _components(colliding, texts, threshold, shingle)
-    return _remove(identified(docs), stored(_later_occurrences(occurrences, components)))
+    later = stored(_later_occurrences(occurrences, components))
+    return _remove(identified(docs), later, drop_emptied)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     pieces = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = identified(texts_of(docs)).select("doc_id", pieces)
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(" \t\r")))
+    trimmed = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS)))
     return trimmed.where(F.col("line") != "").withColumn("key", F.xxhash64("line"))
 
 
@@ -142,7 +146,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: float, shingle: int)
     """The pairs of keys whose lines reach the threshold on their full shingle sets."""
     one, other = pairs.columns
     ordered = pairs.select(F.least(one, other), F.greatest(one, other)).toDF("low", "high")
-    both = ordered.distinct().join(texts.toDF("low", "a"), "low").join(texts.toDF("high", "b"), "high")
+    both = ordered.distinct().join(texts.toDF("low", "a"), "low")
+    both = both.join(texts.toDF("high", "b"), "high")
     a, b = _shingles("a", shingle), _shingles("b", shingle)
     similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
     # A filter on the unstored column would cut each line into shingles twice.
@@ -203,7 +208,7 @@ def _later_occurrences(occurrences: DataFrame, components: DataFrame) -> DataFra
     return later.select("place.*")
 
 
-def _remove(docs: DataFrame, places: DataFrame) -> DataFrame:
+def _remove(docs: DataFrame, places: DataFrame, drop_emptied: bool) -> DataFrame:
     removals = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
     if fits_broadcast(places):
         removals = F.broadcast(removals)
@@ -213,6 +218,8 @@ def _remove(docs: DataFrame, places: DataFrame) -> DataFrame:
     rows = rows.withColumn("lines", F.when(~untouched, F.split("row.text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rest = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
+    if drop_emptied:
+        rows = rows.where(untouched | (F.btrim(rest, F.lit(_BLANKS + "\n")) != ""))
     text = F.when(untouched, F.col("row.text")).otherwise(rest)
     count = F.when(untouched, 0).otherwise(F.size("removed")).cast("long")
     row = F.col("row").withField("text", text).withField("lines_removed", count)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.staging import texts_of
-from martwright.llm.tasks import Batches, Columns, chunks, map_batches
+from martwright.llm.tasks import Batches, Columns, as_columns, chunks, map_batches
 from martwright.llm.tokenising import ID_TYPE, share_tokenizer, worker_encoder
 
 CAPACITY = 2048
@@ -22,15 +22,10 @@ END_ID = 1
 SLACK = 0.02
 
 _SEQUENCES_PER_WORKER = 2**32
-_FIELDS = [
-    "doc_id long",
-    "start long",
-    "length long",
-    "doc_tokens long",
-    "token_ids binary",
-    "sequence_id long",
-    "offset long",
-]
+_SCHEMA = (
+    "doc_id long, start long, length long, doc_tokens long, token_ids binary, "
+    "sequence_id long, offset long"
+)
 
 
 def pack_documents(
@@ -71,7 +66,7 @@ def pack_documents(
             yield _lay_out(bins.close(), sequence_ids)
 
     rows = texts_of(docs).withColumn("worker", F.spark_partition_id())
-    return map_batches(rows, pack, ", ".join(_FIELDS))
+    return map_batches(rows, pack, _SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
@@ -152,4 +147,4 @@ def _lay_out(sequences: Iterable[list[_Piece]], sequence_ids: Iterator[int]) ->
         for piece in pieces:
             rows.append((*piece, sequence_id, offset))
             offset += piece.length
-    return [[row[field] for row in rows] for field in range(len(_FIELDS))]
+    return as_columns(rows)

@@ -7,12 +7,16 @@ compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.llm import identifiers
 from martwright.llm.decontamination import find_contamination
 from martwright.llm.embedding_dedup import link_embeddings
 from martwright.llm.extraction import extract_main_text
 from martwright.llm.jaccard_join import jaccard_join
+from martwright.llm.language_model import score_documents
 from martwright.llm.line_dedup import deduplicate_lines
 from martwright.llm.packing import pack_documents
+from martwright.llm.quality import grade_documents, grades_from_flags, train_grader
+from martwright.llm.sanitisation import find_sensitive_spans
 from martwright.sources.filesystem import join
 
 
@@ -42,13 +46,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return piece_digests(pack_documents(read_table(spark, data_dir, "documents")))
-
-
-def piece_digests(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their token ids."""
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select(
+    return pack_documents(read_table(spark, data_dir, "documents")).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
@@ -59,6 +58,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it is likely to be both sound and not toxic."""
+    docs = read_table(spark, data_dir, "documents")
+    ratings = grades_from_flags(read_table(spark, data_dir, "labels"))
+    return grade_documents(docs, train_grader(docs, ratings))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and its number of links."""
     return jaccard_join(read_table(spark, data_dir, "documents"))
@@ -69,5 +75,37 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_embeddings(read_table(spark, data_dir, "embeddings"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's direct identifiers, counted and digested, and all its sensitive spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(each, ",")
+
+    return find_sensitive_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS),
+        _sha256(listed(of_kind(*identifiers.KINDS))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(read_table(spark, data_dir, "documents"), ~held_out).select(
+        "doc_id",
+        (~F.col("trained_on")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)

@@ -35,7 +35,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
+        for columns in filter(len, function(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(run, struct)
@@ -76,6 +76,11 @@ def records(batches: Batches) -> Iterator[dict]:
             yield from batch.slice(start, step).to_pylist()
 
 
+def as_columns(rows: Iterable[Sequence]) -> Columns:
+    """Rows of Python values as columns; without rows there are none, and no batch is made."""
+    return [list(column) for column in zip(*rows)]
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need not be installed on them."""
     package, context = Path(__file__).parents[1], spark.sparkContext

@@ -28,9 +28,11 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    def owners(self) -> np.ndarray:
-        """The text that each word is in."""
-        return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
+    def tally(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each distinct word of each text: the text, the word's id, and how often it occurs."""
+        owners = np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
+        pairs, counts = np.unique(owners << 32 | self.ids, return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word of the vocabulary, which is the same in every batch."""
@@ -49,10 +51,14 @@ def split_words(texts: pa.Array) -> Words:
 
 def bare_words(texts: pa.Array) -> Words:
     """Lower-case A-Z, and split at every ASCII character that is neither letter nor digit."""
+    return split_words(translate_bytes(texts, _PUNCTUATION_TO_SPACE.lower()))
+
+
+def translate_bytes(texts: pa.Array, table: bytes) -> pa.Array:
+    """The texts with each byte replaced by its entry in a table. A null text becomes empty."""
     content, offsets = utf8_bytes(texts)
-    blanked = content.tobytes().translate(_PUNCTUATION_TO_SPACE.lower())
-    buffers = pa.py_buffer(offsets), pa.py_buffer(blanked)
-    return split_words(pa.LargeStringArray.from_buffers(len(texts), *buffers))
+    buffers = pa.py_buffer(offsets), pa.py_buffer(content.tobytes().translate(table))
+    return pa.LargeStringArray.from_buffers(len(texts), *buffers)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
