@@ -7,13 +7,14 @@ the job is one pass without a shuffle.
 """
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.html_lines import Line, read_lines
+from martwright.llm.html_lines import WHOLE_PAGE, Line, read_lines
 from martwright.llm.tasks import Columns, map_chunks
 
 SMOOTHING_LINES = 1.0
@@ -42,27 +43,31 @@ def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> D
 
 def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     """The main text of one page."""
-    lines = read_lines(html)
+    lines = _with_menus_as_markup(read_lines(html))
     standing = max((line.standing for line in lines if line.text), default=None)
     if standing is None:
         return ""
     # Where a page declares an article or a main part, text outside it counts as markup.
-    ratios = np.array([_text_to_tag_ratio(line) * (line.standing == standing) for line in lines])
+    chars = np.array([len(line.text) * (line.standing == standing) for line in lines])
+    ratios = chars / np.maximum([line.tags for line in lines], 1)
     # Logarithms keep one very long paragraph from making all the others look sparse.
     smoothed = _gaussian_smooth(np.log1p(ratios), smoothing) * (ratios > 0)
     dense = smoothed > _cluster_threshold(smoothed)
     regions = {line.region for line, is_dense in zip(lines, dense) if is_dense}
-    return " ".join(line.text for line in lines if line.region in regions and _prose_chars(line))
+    return " ".join(line.text for line in lines if line.text and line.region in regions)
 
 
-def _prose_chars(line: Line) -> int:
-    """Outside a declared article or main part, a line that is mostly links is a menu."""
-    is_menu = not line.standing and 2 * line.link_chars > len(line.text)
-    return 0 if is_menu else len(line.text)
+def _with_menus_as_markup(lines: list[Line]) -> list[Line]:
+    """Outside a declared article or main part, a line or region of mostly links is a menu."""
+    link_excess: Counter[int] = Counter()
+    for line in lines:
+        link_excess[line.region] += 2 * line.link_chars - len(line.text)
 
+    def is_menu(line: Line) -> bool:
+        among_links = line.region != WHOLE_PAGE and link_excess[line.region] > 0
+        return not line.standing and (among_links or 2 * line.link_chars > len(line.text))
 
-def _text_to_tag_ratio(line: Line) -> float:
-    return _prose_chars(line) / max(line.tags, 1)
+    return [line._replace(text="") if is_menu(line) else line for line in lines]
 
 
 def _gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:

@@ -10,6 +10,9 @@ from html.parser import HTMLParser
 from itertools import count
 from typing import NamedTuple
 
+# The region of lines that no element groups.
+WHOLE_PAGE = 0
+
 # Elements that begin and end a block of text.
 _BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -77,7 +80,7 @@ class _Element(NamedTuple):
     unread: bool = False
     link: bool = False
     furniture: bool = False
-    region: int = 0
+    region: int = WHOLE_PAGE
     standing: int = 0
 
 
@@ -87,7 +90,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
-        self._regions = count(1)
+        self._regions = count(WHOLE_PAGE + 1)
         self._texts: list[str] = []
         self._tags = self._link_chars = 0
 
