@@ -15,10 +15,10 @@ from martwright.errors import MartwrightError
 from martwright.functions.numeric import flag, percent, round_scaled
 from martwright.operators.forecasting import bends, piecewise
 from martwright.operators.forecasting.series import HOLDOUT, HORIZON, percentage_error, snap_to_zero
+from martwright.session import SHUFFLE_PARTITIONS
 
 NAME = "ChangepointTrend"
 MIN_TRAINING_MONTHS = 2
-MIN_MONTHS_FOR_BENDS = 12
 MAX_HOLIDAY_DATES = 10_000
 
 # Executors then need NumPy and pandas, but no copy of this library.
@@ -79,29 +79,40 @@ def trend_changes(
     series: DataFrame,
     keys: Sequence[str] = (),
     holidays: DataFrame | None = None,
-    min_z: float = 2.5,
+    penalty: float = bends.PENALTY,
 ) -> DataFrame:
     """The months in which a series' growth changed, apart from season and holidays.
 
     `ds` is the month where the trend bends and `trend` its level there. `growth_before` and
     `growth_after` are what the trend gains per month on either side; `growth_change` is their
     difference, and `change_pct` that difference as a percent of the level. `z_score` measures the
-    change against the series' own noise and is at least `min_z` in size; at the default, roughly
-    one steady series in eight still shows a change. Series shorter than a year have no rows.
+    change against the series' own noise. A higher `penalty` asks for more evidence; at the default,
+    about one steady series in a hundred shows a change.
+
+    Every series has a row. Without a change, its `ds` is null and its `direction` is 'steady', or
+    'too_short' if its number of `months` leaves no room for two on either side of a bend.
     """
     calendar = _holiday_months(holidays)
     fields = "month int, trend double, growth_before double, growth_after double, z_score double"
 
     @F.pandas_udf(f"array<struct<{fields}>>")
     def find_bends(months: pd.Series, values: pd.Series) -> pd.Series:
-        per_series = (bends.find(*pair, calendar, min_z) for pair in zip(months, values))
+        per_series = (bends.find(*pair, calendar, penalty) for pair in zip(months, values))
         return pd.Series([[bend._asdict() for bend in own] for own in per_series])
 
     found = find_bends(F.transform("points.ds", _month_number), "points.actual")
     month, change = F.col("month"), F.col("growth_after") - F.col("growth_before")
+    direction = (
+        F.when(change > 0, "faster")
+        .when(change <= 0, "slower")
+        .when(F.col("months") > 2 * bends.FLANK, "steady")
+        .otherwise("too_short")
+    )
     return (
-        _packed(series, keys, MIN_MONTHS_FOR_BENDS)
-        .select(*keys, F.inline(found))
+        _packed(series, keys, min_months=1)
+        # A series is few bytes for its work, so adaptive execution would give them all to one task.
+        .repartition(int(series.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+        .select(*keys, F.array_size("points").cast("long").alias("months"), F.inline_outer(found))
         .select(
             *keys,
             F.make_date((month / 12).cast("int"), month % 12 + 1, F.lit(1)).alias("ds"),
@@ -110,8 +121,9 @@ def trend_changes(
             "growth_after",
             change.alias("growth_change"),
             percent(change, F.abs("trend")).alias("change_pct"),
-            F.when(change > 0, "faster").otherwise("slower").alias("direction"),
+            direction.alias("direction"),
             "z_score",
+            "months",
         )
     )
 

@@ -15,14 +15,9 @@ def holiday_regressors(series: DataFrame, holidays: DataFrame, horizon: int = HO
     of month starts can see; `days_in_month` counts all of its days in the month. The calendar
     bounds both the months and the holidays, however many orders there are.
     """
-    yearly = (
-        holidays.groupBy("holiday_name")
-        .agg(F.collect_set("holiday_date").alias("dates"))
-        .withColumn("month_of_year", F.explode(F.sequence(F.lit(1), F.lit(12))))
-    )
-    months = with_future(series, (), horizon).withColumn("month_of_year", F.month("ds"))
+    named = holidays.groupBy("holiday_name").agg(F.collect_set("holiday_date").alias("dates"))
     in_month = F.filter("dates", lambda day: month_start(day) == F.col("ds"))
-    return months.join(yearly, "month_of_year").select(
+    return with_future(series, (), horizon).crossJoin(named).select(
         "ds",
         "holiday_name",
         flag(F.array_contains("dates", F.col("ds"))).alias("on_ds"),

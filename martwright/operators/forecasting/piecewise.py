@@ -20,14 +20,13 @@ CHANGEPOINT_SCALE = 0.15
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 HARMONICS = 11
-MONTHS_TO_LEARN_SEASON = 24
 
-# Prior standard deviations, for values scaled to at most 1. Until every calendar month has come
-# twice, season can't be told from noise and is held close to zero.
+# Prior standard deviations, for values scaled to at most 1. That of the noise counts as one more
+# month's error, so that a series which the model fits exactly still gets an interval.
 _TREND_SCALE = 5.0
 _SEASON_SCALE = 1.0
-_EARLY_SEASON_SCALE = 0.1
 _HOLIDAY_SCALE = 0.1
+_NOISE_SCALE = 0.1
 
 _SWEEPS = 40
 _SERIES_PER_SOLVE = 2048
@@ -60,7 +59,7 @@ def fit(
     t = (months - months[:, :1]) / (months[:, n - 1 : n] - months[:, :1])
     ramps, effects = ramp_terms(t, _changepoints(n)), calendar_terms(months, holidays)
 
-    effect_precision = calendar_precision(n, holidays)
+    effect_precision = np.repeat([_SEASON_SCALE, _HOLIDAY_SCALE], [HARMONICS, len(holidays)]) ** -2
     ramp_precision = np.full((len(y), ramps.shape[2]), _TREND_SCALE**-2.0)
     changes = np.full_like(ramp_precision[:, 2:], changepoint_scale)
     factor = np.ones_like(t)
@@ -83,7 +82,7 @@ def fit(
     leverage = trend_fit.leverage() + effect_fit.leverage()
     freedom = np.maximum(n - leverage[:, :n].sum(axis=1, keepdims=True), 1)
     usual_level = np.abs(trend[:, :n]).mean(axis=1, keepdims=True) + _MIN_VARIANCE
-    unexplained = error / freedom if n > 2 else np.ones_like(error)
+    unexplained = (error + _NOISE_SCALE**2) / freedom
     noise = unexplained * np.maximum(np.abs(trend) / usual_level, 1) + _MIN_VARIANCE
     drift = (changes**2).sum(axis=1, keepdims=True) * np.maximum(t - 1, 0) ** 3 / 3
     deviation = np.sqrt(noise * (1 + leverage) + drift * factor**2)
@@ -135,11 +134,6 @@ def _changepoints(n: int) -> list[int]:
     return np.linspace(0, last, min(MAX_CHANGEPOINTS, last) + 1).round().astype(int).tolist()[1:]
 
 
-def calendar_precision(n: int, holidays: list[list[int]]) -> np.ndarray:
-    season_scale = _SEASON_SCALE if n >= MONTHS_TO_LEARN_SEASON else _EARLY_SEASON_SCALE
-    return np.repeat([season_scale, _HOLIDAY_SCALE], [HARMONICS, len(holidays)]) ** -2.0
-
-
 def _student_quantile(z: float, freedom: np.ndarray) -> np.ndarray:
     """Student's t quantile from the normal one, by its Cornish-Fisher expansion."""
     return z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)

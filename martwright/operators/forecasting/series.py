@@ -46,6 +46,12 @@ def category_series(fact: DataFrame, items: DataFrame, products: DataFrame) -> D
     return _monthly_sum(dated, [CATEGORY], "price")
 
 
+def partner_series(reports: DataFrame) -> DataFrame:
+    """Partner shops' GMV per state and month. A report that was sent twice counts once."""
+    once = reports.where(F.col("customer_state").isNotNull()).distinct()
+    return _monthly_sum(once, ["customer_state"], "gmv", "sales_date")
+
+
 def with_time_index(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `t`, the row's number within its series from 0, and the series' `length`."""
     whole = Window.partitionBy(*keys)
@@ -84,6 +90,8 @@ def percentage_error() -> Column:
     return F.abs(actual - F.col("yhat")) / F.greatest(F.abs(actual), F.lit(_MACHINE_EPSILON)) * 100
 
 
-def _monthly_sum(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
-    months = rows.groupBy(*keys, month_start(PURCHASED_AT).alias("ds"))
+def _monthly_sum(
+    rows: DataFrame, keys: Sequence[str], amount: str, day: str = PURCHASED_AT
+) -> DataFrame:
+    months = rows.groupBy(*keys, month_start(day).alias("ds"))
     return months.agg(total(amount).cast("double").alias("actual"))

@@ -6,7 +6,7 @@ from martwright.operators import kpis
 from martwright.operators.categories import CATEGORY
 from martwright.operators.forecasting import changepoint, holidays, linear
 from martwright.operators.forecasting.selection import forecast_table, select_model
-from martwright.operators.forecasting.series import category_series, gmv_series
+from martwright.operators.forecasting.series import category_series, gmv_series, partner_series
 from martwright.operators.revenue import monthly_revenue
 from martwright.plans.forecast import write_forecast
 from martwright.queries.inputs import new_results, new_warehouse, order_fact, table
@@ -83,6 +83,12 @@ def forecast_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changepoint.trend_changes(series, _STATE, _holidays(spark, data_dir))
 
 
+def partner_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which growth changed in each of the many states that partner shops sell to."""
+    series = partner_series(table(spark, data_dir, "partner_sales"))
+    return changepoint.trend_changes(series, _STATE, _holidays(spark, data_dir))
+
+
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest actual GMV, and the total of the next six months by the linear forecast."""
     return kpis.forecast_summary(forecast_table(_gmv(spark, data_dir, [])))

@@ -67,6 +67,12 @@ PRODUCTS = {
 ORDER_UPDATES = {"update_id": "bigint", **ORDERS, "updated_at": TIME, "received_at": TIME}
 ORDER_LINES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 HOLIDAYS = {"holiday_date": "date", "holiday_name": "string"}
+PARTNER_SALES = {
+    "report_id": "bigint",
+    "customer_state": "string",
+    "sales_date": "date",
+    "gmv": MONEY,
+}
 
 WAREHOUSE_INPUTS = {
     "market_orders": ORDERS,
@@ -82,6 +88,7 @@ EXPORTS = {
     "order_updates": ORDER_UPDATES,
     "order_csv_lines": ORDER_LINES,
     "holidays": HOLIDAYS,
+    "partner_sales": PARTNER_SALES,
 }
 
 ORDER_FACT = {

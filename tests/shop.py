@@ -139,6 +139,14 @@ TABLES = {
         update(7, "2018-09-09", "2018-09-09", "o7", "c1", "delivered", "2018-08-01", "2018-09-09"),
     ],
     "order_csv_lines": [],
+    "partner_sales": _records(
+        "report_id customer_state sales_date gmv",
+        (1, "KV-1", "2018-01-05", 10),
+        (1, "KV-1", "2018-01-05", 10),
+        (2, "KV-1", "2018-01-31", -2.5),
+        (3, "KV-1", "2018-03-01", None),
+        (4, None, "2018-03-01", 5),
+    ),
     "holidays": _records(
         "holiday_date holiday_name",
         ("2018-01-01", "New Year"),

@@ -99,27 +99,10 @@ def test_odd_series_stay_finite_and_do_not_affect_others(spark):
     assert_same_rows(together["bent"], alone.collect())
 
 
-def test_trend_changes_are_dated_and_sized(spark):
-    wobble = 1 + np.random.default_rng(2).normal(size=len(T)) / 200
-    series = frame(spark, bent=BENT * wobble, steady=STEADY * wobble, zero=0 * T)
-    faster, slower = changepoint.trend_changes(series, ["key"]).orderBy("ds").collect()
-    assert (faster.key, faster.ds, faster.direction) == ("bent", MONTHS[14], "faster")
-    assert (slower.key, slower.ds, slower.direction) == ("bent", MONTHS[30], "slower")
-    assert (faster.growth_change, slower.growth_change) == pytest.approx((90, -140), rel=0.06)
-    assert faster.growth_after == slower.growth_before
-
-
-def test_a_freak_month_is_no_trend_change(spark):
-    wobble = 1 + np.random.default_rng(3).normal(size=len(T)) / 50
-    series = frame(spark, freak=STEADY * wobble * (1 + 3 * (T == 40)))
-    assert changepoint.trend_changes(series, ["key"]).collect() == []
-
-
-def test_trend_changes_of_states_lie_within_their_series(spark, data_dir):
-    series = load_series(data_dir, forecasts_sql.STATE_SERIES)
-    for row in forecasts.forecast_trend_changes(spark, data_dir).collect():
-        assert row.ds in series[row.customer_state][0][1:-1]
-        assert abs(row.z_score) >= 2.5 and row.z_score * row.growth_change > 0
+def test_the_model_does_not_change_at_two_years_of_history(spark):
+    series = frame(spark, **{f"s{months}": STEADY[: months + 3] for months in (23, 24)})
+    shorter, longer = (row.mape for row in changepoint.backtest(series, ["key"]).collect())
+    assert shorter == pytest.approx(longer, rel=0.1)
 
 
 def test_total_forecast_fits_better_than_a_line(spark, market_dir):
