@@ -2,8 +2,8 @@
 
 Histogram boosting sees a buyer only as one quantile bin per feature, and reads its training rows
 once for every level of every tree. Buyers with the same bins and label are therefore counted
-first, and the hundreds of passes go over those cells. Their number is bounded by the bins and
-levels off long before that, since the features are strongly related.
+first, and the hundreds of passes go over those cells. Their number is bounded by the bins, and
+grows more slowly than that of the buyers, since the features are strongly related.
 """
 
 from collections.abc import Collection, Sequence
@@ -65,6 +65,12 @@ def weighted_cells(buyers: DataFrame, binner: Bucketizer, assembler: VectorAssem
     return cells.agg(F.count("*").alias(WEIGHT))
 
 
+def single_buyers(buyers: DataFrame, binner: Bucketizer, assembler: VectorAssembler) -> DataFrame:
+    """The columns of `weighted_cells` with a row for each buyer, to draw buyers one by one."""
+    one = F.lit(1).cast("long").alias(WEIGHT)
+    return with_bins(buyers, binner).select(*assembler.getInputCols(), LABEL, one)
+
+
 def _value(feature: str) -> Column:
     """Null becomes 0. Single precision keeps the noise of summation order from moving a score."""
     return F.coalesce(F.col(feature).cast("double").cast("float"), F.lit(0.0)) + 0.0

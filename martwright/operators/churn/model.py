@@ -1,5 +1,6 @@
 """Gradient-boosted churn models on MLlib: training, scoring, inspecting, saving and loading."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -15,7 +16,6 @@ from martwright.operators.churn import binning
 from martwright.operators.churn.features import FEATURES, LABEL
 from martwright.operators.churn.splits import SEED
 from martwright.operators.frames import small_table
-from martwright.session import task_count
 from martwright.sources import filesystem
 from martwright.sources.folders import DatasetFolder
 from martwright.sources.scratch import materialise
@@ -27,10 +27,9 @@ RISK = "churn_risk"
 RISK_BANDS = ("Low", "Medium", "High")
 MEDIUM_RISK_ABOVE, HIGH_RISK_ABOVE = 0.4, 0.7
 
-# Room for a threshold at every day of more than five years.
-_RECENCY_THRESHOLDS = 2048
-# The fewest that are worth a task, and the most that one should hold.
-_CELLS_PER_TASK = (5_000, 2_000_000)
+_CELLS_PER_TASK = 100_000
+# A gain this small is rounding noise.
+_NO_GAIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -38,8 +37,8 @@ class BoostingSettings:
     """How trees are grown. The loss is always log loss, and training never stops early.
 
     Every feature is cut into quantile `bins`. With `recency_in_days`, recency is left as it is
-    instead, so that a model can find the idle label's exact edge. A split has to lower the mean
-    squared residual of its node by `min_gain`, and leave `min_leaf_size` buyers on either side.
+    instead, so that a model can find the idle label's exact edge. A split has to leave
+    `min_leaf_size` buyers on either side. Each tree sees a random `row_share` of the buyers.
     """
 
     trees: int
@@ -49,16 +48,12 @@ class BoostingSettings:
     feature_share: float = 1.0
     bins: int = 32
     recency_in_days: bool = True
-    min_gain: float = 1e-12
     min_leaf_size: int = 1
     seed: int = SEED
 
 
 DEFAULT = BoostingSettings(trees=100, depth=4, learning_rate=0.1)
-# Subsampling leaves uneven residuals, on which ever deeper splits would gain next to nothing.
-TUNED = BoostingSettings(
-    trees=300, depth=5, learning_rate=0.05, row_share=0.8, feature_share=0.8, min_gain=1e-4
-)
+TUNED = BoostingSettings(trees=300, depth=5, learning_rate=0.05, row_share=0.8, feature_share=0.8)
 # The forward label is noisy: fine thresholds and tiny leaves would only memorise buyers.
 FORWARD = replace(DEFAULT, recency_in_days=False, min_leaf_size=20)
 PRESETS = {"default": DEFAULT, "tuned": TUNED, "forward": FORWARD}
@@ -91,7 +86,8 @@ class ChurnModel:
         require_columns(buyers.columns, [LABEL, *features], "training data")
         binner = binning.fit_bins(buyers, features, settings.bins)
         assembler = binning.assemble(features, ["recency_days"] if settings.recency_in_days else [])
-        cells = materialise(binning.weighted_cells(buyers, binner, assembler))
+        gather = binning.single_buyers if settings.row_share < 1 else binning.weighted_cells
+        cells = materialise(gather(buyers, binner, assembler))
         return cls(PipelineModel([binner, assembler, _fit_cells(cells, assembler, settings)]))
 
     @classmethod
@@ -151,22 +147,24 @@ class ChurnModel:
 def _fit_cells(
     cells: DataFrame, assembler: VectorAssembler, settings: BoostingSettings
 ) -> Transformer:
-    cell_count, buyer_count, labels = cells.agg(
-        F.count("*"), F.sum(binning.WEIGHT), F.collect_set(LABEL)
+    # Bins and days are whole numbers, so a feature's range tells how many thresholds it needs.
+    widest = F.greatest(F.lit(1), *[F.max(name) - F.min(name) for name in assembler.getInputCols()])
+    cell_count, buyer_count, labels, thresholds = cells.agg(
+        F.count("*"), F.sum(binning.WEIGHT), F.collect_set(LABEL), widest.cast("int")
     ).first()
     if len(labels) < 2:
         constant = max(labels, default=0)
         return SQLTransformer(statement=f"SELECT *, {constant}D AS {PROBABILITY} FROM __THIS__")
 
     # Every level of every tree is a Spark job, so few cells should make few tasks. MLlib samples
-    # by partition and row order; fixing both makes training repeatable.
-    tasks = task_count(cells.sparkSession, cell_count, *_CELLS_PER_TASK)
+    # by partition and row order; both follow from the data alone, so every cluster gives one model.
+    tasks = math.ceil(cell_count / _CELLS_PER_TASK)
     arranged = cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)
     vectors = assembler.transform(arranged).select("features", LABEL, binning.WEIGHT)
-    return _booster(settings, buyer_count).fit(materialise(vectors))
+    return _booster(settings, buyer_count, thresholds).fit(materialise(vectors))
 
 
-def _booster(settings: BoostingSettings, buyer_count: int) -> GBTClassifier:
+def _booster(settings: BoostingSettings, buyer_count: int, thresholds: int) -> GBTClassifier:
     # MLlib takes the smallest leaf as a share of all weight, which has to be below a half.
     leaf_share = min((settings.min_leaf_size - 0.5) / buyer_count, 0.49)
     return GBTClassifier(
@@ -177,8 +175,8 @@ def _booster(settings: BoostingSettings, buyer_count: int) -> GBTClassifier:
         stepSize=settings.learning_rate,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        maxBins=max(settings.bins, _RECENCY_THRESHOLDS if settings.recency_in_days else 0),
+        maxBins=thresholds + 1,
         minWeightFractionPerNode=leaf_share,
-        minInfoGain=settings.min_gain,
+        minInfoGain=_NO_GAIN,
         seed=settings.seed,
     )

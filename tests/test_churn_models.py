@@ -2,6 +2,7 @@
 
 import logging
 import math
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -133,6 +134,13 @@ def test_forward_model_is_calibrated_and_near_the_recency_baseline(results, at_c
     assert model_auc(test) > recency_auc(test, at_cutoff) - 0.1
 
 
+def test_with_many_buyers_the_forward_model_is_as_good_as_recency(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    test = held_out(churn.churn_forward_model(spark, folder).collect())
+    known = {row[BUYER]: row for row in sql_rows(folder, CHURN_FORWARD_FEATURES)}
+    assert model_auc(test) > recency_auc(test, known) - 0.03
+
+
 def test_calibration_describes_the_forward_models_held_out_buyers(results):
     bands = defaultdict(list)
     for row in held_out(results[churn.churn_forward_model]):

@@ -8,6 +8,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
@@ -135,6 +136,32 @@ def test_weighted_cells_give_the_trees_that_single_buyers_would(buyers):
         assert row.churn_probability == pytest.approx(row.probability[1])
 
 
+def alike_buyers(spark, count, recency, churned):
+    figures = f"{recency} AS recency_days", f"bigint({churned}) AS churned"
+    return spark.range(count).selectExpr(*figures)
+
+
+def test_row_sampling_draws_buyers_and_gives_one_model_on_any_cluster(spark, monkeypatch):
+    buyers = alike_buyers(spark, 20_000, "id % 2", "id % 10 IN (0, 1, 3, 5)")
+    stump = BoostingSettings(trees=1, depth=1, learning_rate=0.1)
+
+    def scores(rows, chosen):
+        scored = ChurnModel.train(rows, chosen, ["recency_days"]).score(buyers.limit(2))
+        return [row.churn_probability for row in scored.collect()]
+
+    # Drawing whole cells, of which there are four, would change a score a lot or not at all.
+    exact, sampled = scores(buyers, stump), scores(buyers, replace(stump, row_share=0.8))
+    assert all(0 < abs(left - right) < 0.02 for left, right in zip(exact, sampled))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    assert scores(buyers.repartition(3), replace(stump, row_share=0.8)) == sampled
+
+
+def test_the_idle_edge_is_found_in_a_history_of_any_length(spark):
+    buyers = alike_buyers(spark, 5000, "id", "id > 180")
+    scored = ChurnModel.train(buyers, replace(SMALL, trees=1), ["recency_days"]).score(buyers)
+    assert scored.where("churned != bigint(churn_probability > 0.5)").count() == 0
+
+
 def test_importances_find_the_planted_features(spark, run):
     rows = run.model.importances(spark).collect()
     assert {row.feature for row in rows[:2]} == {"recency_days", "monetary"}
