@@ -4,8 +4,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators import kpis
+from martwright.operators import kpis, repurchase
 from martwright.operators.churn import features, history, metrics
+from martwright.operators.churn.drift import feature_drift
 from martwright.operators.churn.explanations import explain
 from martwright.operators.churn.features import LABEL
 from martwright.operators.churn.model import FORWARD, PROBABILITY, RISK, TUNED, ChurnModel
@@ -44,6 +45,22 @@ def gmv_by_buyer_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(history.gmv_by_buyer_standing(order_fact(spark, data_dir)))
 
 
+def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long first-time and repeat buyers take to buy again, counting those still waiting."""
+    return repurchase.repurchase_survival(order_fact(spark, data_dir))
+
+
+def late_delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late deliveries cost each state in review scores and returning buyers."""
+    return money_as_double(repurchase.late_delivery_outcomes(order_fact(spark, data_dir)))
+
+
+def churn_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far today's buyers have drifted from those that the forward model learns from."""
+    fact = order_fact(spark, data_dir)
+    return feature_drift(features.forward_features(fact), features.idle_features(fact))
+
+
 def churn_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the default model from a stored warehouse, and write every buyer's score."""
     warehouse = new_warehouse(spark)

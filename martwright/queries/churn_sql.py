@@ -133,3 +133,87 @@ CHURN_RATE_HISTORY = f"""
            count(*) FILTER (was_churned AND NOT churned) AS won_back
     FROM compared GROUP BY taken
 """
+
+REPURCHASE_SURVIVAL = f"""
+    WITH days AS (
+        SELECT DISTINCT customer_unique_id, order_purchase_timestamp::DATE AS bought
+        FROM ({DELIVERED_ORDERS}) WHERE order_purchase_timestamp < TIMESTAMP '2018-09-01'
+    ),
+    waits AS (
+        SELECT if(row_number() OVER by_day = 1, 'first', 'repeat') AS buyer_type,
+               lead(bought) OVER by_day AS back,
+               coalesce(back, DATE '2018-08-31') - bought AS idle_days
+        FROM days WINDOW by_day AS (PARTITION BY customer_unique_id ORDER BY bought)
+    ),
+    lengths AS (
+        SELECT buyer_type, idle_days,
+               (SELECT count(*) FROM waits longer
+                WHERE longer.buyer_type = own.buyer_type AND longer.idle_days >= own.idle_days)
+                   AS at_risk,
+               count(back) AS returned, count(*) - count(back) AS still_open
+        FROM waits own GROUP BY buyer_type, idle_days
+    )
+    SELECT *, product(1 - returned / at_risk) OVER (PARTITION BY buyer_type ORDER BY idle_days)
+                  AS survival
+    FROM lengths
+"""
+
+LATE_DELIVERY_OUTCOMES = f"""
+    WITH delivered AS ({DELIVERED_ORDERS}),
+    judged AS (
+        SELECT *,
+               CASE order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE
+                    WHEN true THEN 'late' WHEN false THEN 'on_time' ELSE 'unknown'
+               END AS punctuality,
+               order_purchase_timestamp <= TIMESTAMP '2018-03-04' AS observed,
+               EXISTS (
+                   FROM delivered later
+                   WHERE later.customer_unique_id = own.customer_unique_id
+                     AND later.order_purchase_timestamp > own.order_purchase_timestamp
+                     AND later.order_purchase_timestamp
+                         < own.order_purchase_timestamp + INTERVAL 181 DAYS
+               ) AS followed
+        FROM delivered own WHERE customer_state NOTNULL
+    )
+    SELECT customer_state, punctuality, count(*) AS order_count,
+           coalesce(sum(payment_value), 0)::DOUBLE AS gmv, avg(avg_review_score) AS avg_review,
+           count(*) FILTER (observed) AS observed_orders,
+           count(*) FILTER (observed AND followed) AS followed_orders,
+           followed_orders / nullif(observed_orders, 0) * 100 AS repurchase_rate
+    FROM judged GROUP BY customer_state, punctuality
+"""
+
+_FEATURES = "recency_days, frequency, monetary, avg_order_value, freight_ratio, clv_proxy"
+
+CHURN_FEATURE_DRIFT = f"""
+    WITH sides AS (
+        SELECT true AS is_baseline, {_FEATURES} FROM ({CHURN_FORWARD_FEATURES})
+        UNION ALL SELECT false, {_FEATURES} FROM ({CHURN_FEATURES})
+    ),
+    amounts AS (
+        SELECT is_baseline, feature, printf('%.8e', amount)::DOUBLE AS amount
+        FROM (SELECT is_baseline, coalesce(COLUMNS(* EXCLUDE is_baseline), 0)::DOUBLE FROM sides)
+        UNPIVOT (amount FOR feature IN ({_FEATURES}))
+    ),
+    deciles AS (
+        SELECT feature, list(amount ORDER BY amount) AS ranked FROM amounts
+        WHERE is_baseline GROUP BY feature
+    ),
+    cuts AS (
+        SELECT feature, [ranked[(k * len(ranked) + 9) // 10] FOR k IN range(1, 10)] AS edges
+        FROM deciles
+    ),
+    counts AS (
+        SELECT feature, 1 + len([edge FOR edge IN edges IF edge < amount]) AS bin,
+               count(*) FILTER (is_baseline) AS baseline_customers,
+               count(*) FILTER (NOT is_baseline) AS current_customers
+        FROM amounts JOIN cuts USING (feature) GROUP BY 1, 2
+    ),
+    shares AS (
+        SELECT *, greatest(baseline_customers / sum(baseline_customers) OVER own, 0.0001) AS b,
+               greatest(current_customers / sum(current_customers) OVER own, 0.0001) AS c,
+               (c - b) * ln(c / b) AS bin_psi
+        FROM counts WINDOW own AS (PARTITION BY feature)
+    )
+    SELECT * EXCLUDE (b, c), sum(bin_psi) OVER (PARTITION BY feature) AS feature_psi FROM shares
+"""

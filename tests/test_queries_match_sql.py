@@ -58,6 +58,9 @@ CASES = [
     (churn.churn_forward_features, churn_sql.CHURN_FORWARD_FEATURES),
     (churn.churn_feature_auc, churn_sql.CHURN_FEATURE_AUC),
     (churn.churn_rule_report, churn_sql.CHURN_RULE_REPORT),
+    (churn.churn_feature_drift, churn_sql.CHURN_FEATURE_DRIFT),
+    (churn.repurchase_survival, churn_sql.REPURCHASE_SURVIVAL),
+    (churn.late_delivery_outcomes, churn_sql.LATE_DELIVERY_OUTCOMES),
     (warehouse.warehouse_build, warehouse_sql.WAREHOUSE_SUMMARY),
     (warehouse.full_refresh, warehouse_sql.REFRESH_INVENTORY),
     (warehouse.warehouse_sql_quarterly, warehouse_sql.QUARTERLY_GMV),
