@@ -51,15 +51,30 @@ def with_rank_in_group(
 ) -> DataFrame:
     """Add 1 plus the number of rows in the group with a higher `value`, however large the group.
 
-    `key` tells the rows of a group apart. None of the three columns may hold nulls.
+    `key` tells the rows of a group apart. None of the three columns may hold nulls. Rows are ranked
+    within their range, and shifted by a summary that has one row for each group in each range.
     """
-    placed, _ = with_position(rows, [group, F.desc(value), key], "_position")
-    ties = placed.groupBy(group, value).agg(F.min("_position").alias("_tie_start"))
-    groups = ties.groupBy(group).agg(F.min("_tie_start").alias("_group_start"))
-    ranks = ties.join(groups, group).select(
-        group, value, (F.col("_tie_start") - F.col("_group_start") + 1).alias(name)
+    order = [group, F.desc(value), key]
+    ranges = materialise(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    placed = ranges.withColumns({"_range": F.spark_partition_id(), "_index": index_in_partition()})
+    parts = placed.groupBy("_range", group).agg(
+        F.count("*").alias("_rows"),
+        F.max(value).alias("_top"),
+        F.min(value).alias("_bottom"),
+        (F.min(F.struct(value, "_index"))["_index"] - F.min("_index")).alias("_above_bottom"),
     )
-    return placed.join(ranks, [group, value]).select(*rows.columns, name)
+    in_order = Window.partitionBy(group).orderBy("_range")
+    parts = parts.withColumn("_before", F.sum("_rows").over(in_order) - F.col("_rows"))
+    # A tie can run on from the end of one range into the next ones, and is ranked where it began.
+    began = F.min(F.expr("_before + _above_bottom")).over(Window.partitionBy(group, "_bottom"))
+    runs_on = F.lag("_bottom").over(in_order) == F.col("_top")
+    above_tie = F.when(runs_on, F.lag("_began").over(in_order))
+    shifts = parts.withColumn("_began", began).withColumn("_above_tie", above_tie)
+
+    local = F.rank().over(Window.partitionBy("_range", group).orderBy(F.desc(value)))
+    shift = F.coalesce(F.when(F.col(value) == F.col("_top"), F.col("_above_tie")), "_before")
+    ranked = placed.drop("_index").withColumn("_local", local).join(shifts, ["_range", group])
+    return ranked.select(*rows.columns, (shift + F.col("_local")).alias(name))
 
 
 def top(rows: DataFrame, count: int, order: Sequence[ColumnOrName]) -> DataFrame:

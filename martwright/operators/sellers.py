@@ -7,6 +7,7 @@ from martwright.functions.labels import money_label, percent_label, short_id_lab
 from martwright.functions.numeric import percent, ratio, round_scaled, total
 from martwright.operators.orders import BUYER, delivered
 from martwright.operators.ranking import top
+from martwright.sources.scratch import materialise
 
 SCORECARD_SIZE = 50
 # Freight over price for a seller whose orders have no price.
@@ -116,7 +117,7 @@ def allocate_gmv(fact: DataFrame, items: DataFrame) -> DataFrame:
     order's row is copied only to the salts that it uses: one, below a thousand items.
     """
     zero, item_run = F.lit(0), F.shiftright("first_item", _RUN_BITS)
-    shares = (
+    shares = materialise(
         items.where(F.col("seller_id").isNotNull())
         .groupBy("order_id", "seller_id")
         .agg(

@@ -1,85 +1,120 @@
-"""Rules that find broken references, repeated rows and bad values in the raw tables."""
+"""Rules that find broken references, repeated rows and bad values in the raw tables.
+
+All rules of a table are conditions on one pass over it. What they need to know of other tables, and
+of a row's copies, comes from one earlier pass over keys alone.
+"""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
-from martwright.operators.orders import PURCHASED_AT, delivered
+from martwright.operators.orders import DELIVERED, PURCHASED_AT
+from martwright.sources.scratch import materialise
+
+REPEATED = "repeated"
+
+# Within an order, what tells the rows of each table apart; rows that agree in it are copies.
+_ROW_KEYS = {
+    "market_orders": "order_id",
+    "order_items": "order_item_id",
+    "order_payments": "payment_sequential",
+    "order_reviews": "review_id",
+}
+
+
+class Checks(NamedTuple):
+    """A table's rows with what is known about them, and for each rule the condition of failing."""
+
+    rows: DataFrame
+    rules: dict[str, Column]
 
-# For each table and rule, the rows that break it.
-Violations = dict[str, dict[str, DataFrame]]
 
+def plan_checks(tables: Mapping[str, DataFrame]) -> dict[str, Checks]:
+    """The rules for the seven raw tables, given by name. Rules are independent."""
+    irregular = materialise(_irregular_orders(tables))
+
+    def with_order(name: str) -> DataFrame:
+        return tables[name].join(irregular, "order_id", "left")
+
+    def with_reference(rows: DataFrame, name: str, key: str) -> DataFrame:
+        return rows.join(tables[name].select(key, F.lit(True).alias(f"in_{name}")), key, "left")
 
-def find_violations(tables: Mapping[str, DataFrame]) -> Violations:
-    """Apply every rule to the seven raw tables, given by name. Rules are independent."""
-    orders, customers = tables["market_orders"], tables["customers"]
-    items, payments = tables["order_items"], tables["order_payments"]
-    reviews, products = tables["order_reviews"], tables["products"]
     received, score = F.col("order_delivered_customer_date"), F.col("review_score")
+    items = with_reference(with_order("order_items"), "products", "product_id")
     return {
-        "market_orders": {
-            "unknown_customer": _unmatched(orders, customers, "customer_id"),
-            "no_items": _unmatched(orders, items.select("order_id").distinct(), "order_id"),
-            "no_payments": _unmatched(orders, payments.select("order_id").distinct(), "order_id"),
-            "delivered_before_purchase": orders.where(received < F.col(PURCHASED_AT)),
-            "delivered_without_date": delivered(orders).where(received.isNull()),
-        },
-        "order_items": {
-            "unknown_order": _unmatched(items, orders, "order_id"),
-            "unknown_product": _unmatched(items, products, "product_id"),
-            "unknown_seller": _unmatched(items, tables["sellers"], "seller_id"),
-            "bad_amount": items.where(_bad_amount("price") | _bad_amount("freight_value")),
-            "repeated": _repeats(items),
-        },
-        "order_payments": {
-            "unknown_order": _unmatched(payments, orders, "order_id"),
-            "bad_amount": payments.where(_bad_amount("payment_value")),
-            "repeated": _repeats(payments),
-        },
-        "order_reviews": {
-            "unknown_order": _unmatched(reviews, orders, "order_id"),
-            "bad_score": reviews.where(score.isNull() | ~score.between(1, 5)),
-            "repeated": _repeats(reviews),
-        },
-        "products": {"no_category": products.where(F.col("product_category_name").isNull())},
-        "customers": {"no_state": customers.where(F.col("customer_state").isNull())},
+        "market_orders": Checks(
+            with_reference(with_order("market_orders"), "customers", "customer_id"),
+            {
+                "unknown_customer": F.isnull("in_customers"),
+                "no_items": F.col("lacks_order_items"),
+                "no_payments": F.col("lacks_order_payments"),
+                "delivered_before_purchase": received < F.col(PURCHASED_AT),
+                "delivered_without_date": (F.col("order_status") == DELIVERED) & received.isNull(),
+            },
+        ),
+        "order_items": Checks(
+            with_reference(items, "sellers", "seller_id"),
+            {
+                "unknown_order": F.col("lacks_market_orders"),
+                "unknown_product": F.isnull("in_products"),
+                "unknown_seller": F.isnull("in_sellers"),
+                "bad_amount": _bad_amount("price") | _bad_amount("freight_value"),
+                REPEATED: F.col("repeats_order_items"),
+            },
+        ),
+        "order_payments": Checks(
+            with_order("order_payments"),
+            {
+                "unknown_order": F.col("lacks_market_orders"),
+                "bad_amount": _bad_amount("payment_value"),
+                REPEATED: F.col("repeats_order_payments"),
+            },
+        ),
+        "order_reviews": Checks(
+            with_order("order_reviews"),
+            {
+                "unknown_order": F.col("lacks_market_orders"),
+                "bad_score": score.isNull() | ~score.between(1, 5),
+                REPEATED: F.col("repeats_order_reviews"),
+            },
+        ),
+        "products": Checks(tables["products"], {"no_category": F.isnull("product_category_name")}),
+        "customers": Checks(tables["customers"], {"no_state": F.isnull("customer_state")}),
     }
 
 
-def failing_rows(violations: Violations) -> DataFrame:
-    """Every failing row as JSON, with its table and rule.
+def failing_rows(tables: Mapping[str, DataFrame], checks: Mapping[str, Checks]) -> DataFrame:
+    """Every distinct failing row as JSON, with its table and rule.
 
-    `failures` is 1, except that one record stands for all the surplus copies of a repeated row.
+    `failures` counts the row's copies; for the rule against repeats, those beyond the first.
     """
 
-    def records(table: str, rule: str, rows: DataFrame) -> DataFrame:
-        fields = [name for name in rows.columns if name != "failures"]
-        failures = F.col("failures") if "failures" in rows.columns else F.lit(1).cast("long")
-        return rows.select(
+    def records(table: str, rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
+        broken = F.array_compact(F.array(*[F.when(fails, rule) for rule, fails in rules.items()]))
+        record = F.to_json(F.struct(*tables[table].columns), {"ignoreNullFields": "false"})
+        return rows.where(F.greatest(F.lit(False), *rules.values())).select(
             F.lit(table).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("record"),
-            failures.alias("failures"),
+            F.explode(broken).alias("rule"),
+            record.alias("record"),
         )
 
-    return union_all(
-        records(table, rule, rows)
-        for table, rules in violations.items()
-        for rule, rows in rules.items()
-    )
+    found = union_all(records(table, *own) for table, own in checks.items())
+    failures = (F.count("*") - (F.col("rule") == REPEATED).cast("long")).alias("failures")
+    return found.groupBy(*found.columns).agg(failures).where(F.col("failures") > 0)
 
 
 def validation_report(
-    tables: Mapping[str, DataFrame], violations: Violations, failing: DataFrame
+    tables: Mapping[str, DataFrame], checks: Mapping[str, Checks], failing: DataFrame
 ) -> DataFrame:
     """Rows checked and rows failed for every rule, including the rules that nothing breaks."""
     checked = union_all(
         tables[table]
         .agg(F.count("*").alias("rows_checked"))
         .select(F.lit(table).alias("table_name"), F.explode(F.lit(list(rules))).alias("rule"), "*")
-        for table, rules in violations.items()
+        for table, (_, rules) in checks.items()
     )
     return (
         union_all([checked, failing.drop("record")])
@@ -91,14 +126,22 @@ def validation_report(
     )
 
 
-def _unmatched(rows: DataFrame, unique_keys: DataFrame, key: str) -> DataFrame:
-    return rows.join(unique_keys.select(key), key, "left_anti").select(*rows.columns)
+def _irregular_orders(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The order ids that a table lacks, other than the reviews, or in which it repeats a row."""
+    keys = union_all(
+        tables[name].selectExpr("order_id", f"{number} AS source", f"string({key}) AS row_key")
+        for number, (name, key) in enumerate(_ROW_KEYS.items())
+    )
+    findings = {}
+    for number, name in enumerate(_ROW_KEYS):
+        own = F.col("source") == number
+        findings[f"repeats_{name}"] = F.bool_or(own & (F.col("count") > 1))
+        if name != "order_reviews":
+            findings[f"lacks_{name}"] = ~F.bool_or(own)
+    by_order = keys.groupBy(*keys.columns).count().groupBy("order_id")
+    summary = by_order.agg(*[found.alias(name) for name, found in findings.items()])
+    return summary.where(F.greatest(*findings))
 
 
 def _bad_amount(name: str) -> Column:
     return F.col(name).isNull() | (F.col(name) < 0)
-
-
-def _repeats(rows: DataFrame) -> DataFrame:
-    surplus = (F.count("*") - 1).alias("failures")
-    return rows.groupBy(*rows.columns).agg(surplus).where(F.col("failures") > 0)

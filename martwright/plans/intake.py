@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.order_lines import parse_order_lines
-from martwright.operators.validation import failing_rows, find_violations, validation_report
+from martwright.operators.validation import failing_rows, plan_checks, validation_report
 from martwright.sources.exports import Exports
 from martwright.sources.folders import TableFolder
 from martwright.sources.schemas import ORDER_LINES, ORDERS
@@ -38,6 +38,6 @@ def validate_exports(exports: Exports, output: TableFolder) -> DataFrame:
     A missing table or column, or a wrong type, is an error. Bad rows are only counted and copied.
     """
     tables = exports.warehouse_inputs()
-    violations = find_violations(tables)
-    failing = output.store(FAILING_ROWS, failing_rows(violations))
-    return output.store(VALIDATION_REPORT, validation_report(tables, violations, failing))
+    checks = plan_checks(tables)
+    failing = output.store(FAILING_ROWS, failing_rows(tables, checks))
+    return output.store(VALIDATION_REPORT, validation_report(tables, checks, failing))
