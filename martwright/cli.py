@@ -13,19 +13,19 @@ from martwright.operators.churn.model import PRESETS, ChurnModel
 from martwright.operators.forecasting.selection import MODELS
 from martwright.operators.forecasting.series import HOLDOUT, HORIZON
 from martwright.operators.rfm import DEFAULT_SNAPSHOT
-from martwright.plans import churn, intake, reach, updates
+from martwright.plans import churn, intake, reach
 from martwright.plans.dashboard import publish_dashboard
 from martwright.plans.forecast import write_forecast, write_forecast_by
 from martwright.plans.profitability import write_profitability_reports
 from martwright.plans.refresh import Refresh
 from martwright.plans.reporting import announce, log
-from martwright.plans.warehouse import build_warehouse, write_rfm_mart
+from martwright.plans.warehouse import build_warehouse
 from martwright.queries.catalog import all_queries
 from martwright.session import build_session, size_shuffles
 from martwright.sources import filesystem
 from martwright.sources.csv_files import read_csv, write_csv
-from martwright.sources.exports import DEFAULT_PATTERN, FORMATS, FREE_TEXT_TABLES, Exports
-from martwright.sources.folders import ResultFolder, TableFolder
+from martwright.sources.exports import DEFAULT_PATTERN, FORMATS, Exports
+from martwright.sources.folders import ResultFolder, TableFolder, conform
 from martwright.sources.schemas import HOLIDAYS
 from martwright.sources.text_files import read_lines
 from martwright.sources.warehouse import FACT, Warehouse
@@ -51,12 +51,6 @@ _ARGUMENTS = {
     "--raw": {"required": True, "help": "folder of raw exports"},
     "--format": {"choices": FORMATS, "default": "csv", "help": "format of the input files"},
     "--pattern": {"default": DEFAULT_PATTERN, "help": "name of a raw table (default: %(default)s)"},
-    "--multiline": {
-        "nargs": "*",
-        "metavar": "TABLE",
-        "default": sorted(FREE_TEXT_TABLES),
-        "help": "CSV tables with line breaks in their text, whose files are read in one piece",
-    },
     "--warehouse": {"required": True, "help": "folder of the warehouse tables"},
     "--output": {"required": True, "help": "folder of the job's results"},
     "--publication": {"required": True, "help": "folder for the dashboard's data"},
@@ -77,19 +71,23 @@ _ARGUMENTS = {
     "--by": {"choices": ("customer_state", "seller_id"), "help": "one series for each of these"},
     "--horizon": {"type": int, "default": HORIZON, "help": "months to predict"},
     "--holdout": {"type": int, "default": HOLDOUT, "help": "months the changepoint fit leaves out"},
-    "--holidays": {"help": "CSV of holiday_date and holiday_name for the changepoint model"},
+    "--holidays": {"help": "CSV or .parquet table of holiday_date and holiday_name"},
     "--files": {"required": True, "help": "folder of order files from other storefronts"},
     "--arrivals": {"required": True, "help": "folder in which new files appear"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "--batch-bytes": {"type": int, "help": "most bytes of waiting files that one batch takes"},
+    "--state-partitions": {"type": int, "help": "parts of the state, fixed by the first start"},
     "--data": {"required": True, "help": "folder of Parquet exports"},
     "--save": {"help": "new folder for all rows as CSV, instead of printing the first ones"},
     "statement": {"help": "Spark SQL text"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "table": {"choices": _STREAMS, "help": "the table to keep current"},
 }
-_RAW = ("--raw", "--format", "--pattern", "--multiline")
+_RAW = ("--raw", "--format", "--pattern")
 _FOLDERS = ("--warehouse", "--output")
-_STREAMING = (*_RAW, "--arrivals", "--output", "--interval", "--snapshot")
+_ALL_STAGES = (*_RAW, *_FOLDERS, "--snapshot", "--settings", "--model", "--holidays")
+_FEED = ("--arrivals", "--interval", "--batch-bytes", "--state-partitions")
+_STREAMING = (*_RAW, *_FEED, "--output", "--snapshot")
 # The first of these that a command has names the folder that it mainly reads.
 _INPUT_OPTIONS = ("raw", "data", "files", "warehouse")
 
@@ -128,15 +126,15 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command("refresh", *_RAW, *_FOLDERS, "--snapshot", "--settings")
+@_command("refresh", *_ALL_STAGES)
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the warehouse, the forecast, the churn scores and the reports."""
     announce("stored", _all_stages(spark, options).run())
 
 
-@_command("resume", *_RAW, *_FOLDERS, "--snapshot", "--settings")
+@_command("resume", *_ALL_STAGES)
 def _resume(spark: SparkSession, options: Namespace) -> None:
-    """Build only what a refresh left missing or half-written."""
+    """Build only what a refresh or an update left missing, half-written or out of date."""
     log.info("stages run: %s", ", ".join(_all_stages(spark, options).resume()) or "none")
 
 
@@ -149,8 +147,7 @@ def _warehouse(spark: SparkSession, options: Namespace) -> None:
 @_command("forecast", *_FOLDERS, "--by", "--horizon", "--model", "--holidays", "--holdout")
 def _forecast(spark: SparkSession, options: Namespace) -> None:
     """Forecast monthly GMV, in total or for each state or seller."""
-    holidays = read_csv(spark, options.holidays, HOLIDAYS) if options.holidays else None
-    method = (options.horizon, options.model, holidays, options.holdout)
+    method = (options.horizon, options.model, _holidays(spark, options), options.holdout)
     if options.by:
         write_forecast_by(*_folders(spark, options), options.by, *method)
     else:
@@ -238,14 +235,11 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     announce("lines", outcomes.groupBy("reject_reason").count())
 
 
-@_command("update", *_RAW, *_FOLDERS, "--snapshot")
+@_command("update", *_ALL_STAGES)
 def _update(spark: SparkSession, options: Namespace) -> None:
-    """Merge the raw table order_updates into the fact, and bring the marts in line with it."""
-    exports = _exports(spark, options)
-    warehouse, results = _folders(spark, options)
-    batch = exports.read_checked("order_updates")
-    updates.restate_monthly_revenue(warehouse, results, batch, exports.order_details())
-    write_rfm_mart(warehouse, options.snapshot)
+    """Merge the raw table order_updates into the fact, and renew the marts and the results."""
+    refresh = _all_stages(spark, options)
+    refresh.apply_updates(refresh.exports.read_checked("order_updates"))
 
 
 @_command("stream", "table", *_STREAMING)
@@ -289,8 +283,15 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _exports(spark: SparkSession, options: Namespace) -> Exports:
-    multiline = frozenset(options.multiline)
-    return Exports(spark, options.raw, options.format, options.pattern, multiline)
+    return Exports(spark, options.raw, options.format, options.pattern)
+
+
+def _holidays(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    if not options.holidays:
+        return None
+    if options.holidays.rstrip("/").endswith(".parquet"):
+        return conform(spark.read.parquet(options.holidays), HOLIDAYS, options.holidays)
+    return read_csv(spark, options.holidays, HOLIDAYS)
 
 
 def _folders(spark: SparkSession, options: Namespace) -> tuple[Warehouse, ResultFolder]:
@@ -298,12 +299,13 @@ def _folders(spark: SparkSession, options: Namespace) -> tuple[Warehouse, Result
 
 
 def _feed(spark: SparkSession, options: Namespace) -> Feed:
-    return Feed(spark, options.arrivals, options.format, interval=options.interval)
+    pace = options.batch_bytes, options.interval, options.state_partitions
+    return Feed(spark, options.arrivals, options.format, *pace)
 
 
 def _all_stages(spark: SparkSession, options: Namespace) -> Refresh:
-    settings = PRESETS[options.settings]
-    return Refresh(_exports(spark, options), *_folders(spark, options), options.snapshot, settings)
+    models = PRESETS[options.settings], options.model, _holidays(spark, options)
+    return Refresh(_exports(spark, options), *_folders(spark, options), options.snapshot, *models)
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:

@@ -4,6 +4,8 @@ Spark can't tell from file sizes that a micro-batch or a filtered table is small
 the large side of its join before finding out. Beyond the limit, the join shuffles as usual.
 """
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +22,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
-def lookup_keys(batch: DataFrame, *keys: str) -> list[DataFrame]:
-    """Each key of a batch as a frame of its own, to narrow large tables by a semi join."""
-    columns = [batch.select(key) for key in keys]
-    sizes = batch.agg(*map(_total_bytes, columns)).first()
-    return [
-        F.broadcast(values) if size <= MAX_BROADCAST_BYTES else values.distinct()
-        for values, size in zip(columns, sizes)
-    ]
+def lookup_keys(batch: DataFrame, key: str, summary: Column) -> tuple[DataFrame, Any]:
+    """A batch's keys, to narrow a large table by a semi join, and an aggregate of the same pass."""
+    keys = batch.select(key)
+    size, value = keys.agg(_total_bytes(keys), summary).first()
+    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.distinct(), value
 
 
 def _total_bytes(rows: DataFrame) -> Column:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import elapsed_days, month_key
 from martwright.functions.numeric import first_known, flag, ratio, total
-from martwright.operators.lookups import lookup_keys
 from martwright.sources.exports import OrderDetails
 from martwright.sources.schemas import ORDER_FACT, ORDERS
 
@@ -40,6 +39,12 @@ def roll_up_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(F.avg("review_score").alias("avg_review_score"))
 
 
+def order_roll_ups(details: OrderDetails) -> list[DataFrame]:
+    """The roll-ups of items, payments and reviews."""
+    _, items, payments, reviews = details
+    return [roll_up_items(items), roll_up_payments(payments), roll_up_reviews(reviews)]
+
+
 def build_order_fact(orders: DataFrame, details: OrderDetails) -> DataFrame:
     """Each delivered or shipped order of a known customer, with its roll-ups and calendar.
 
@@ -48,13 +53,14 @@ def build_order_fact(orders: DataFrame, details: OrderDetails) -> DataFrame:
     which leaves the other three joins one shared partitioning. Catalyst drops the join and the
     scan of any roll-up that a report does not use.
     """
-    fact = (
-        orders.where(F.col("order_status").isin(*FACT_STATUSES))
-        .join(details.customers, "customer_id")
-        .join(roll_up_items(details.items), "order_id", "left")
-        .join(roll_up_payments(details.payments), "order_id", "left")
-        .join(roll_up_reviews(details.reviews), "order_id", "left")
-    )
+    return join_order_fact(orders, details.customers, *order_roll_ups(details))
+
+
+def join_order_fact(orders: DataFrame, customers: DataFrame, *roll_ups: DataFrame) -> DataFrame:
+    """The fact rows of orders, from roll-ups that have at most one row for each."""
+    fact = orders.where(F.col("order_status").isin(*FACT_STATUSES)).join(customers, "customer_id")
+    for roll_up in roll_ups:
+        fact = fact.join(roll_up, "order_id", "left")
     derived = {
         "order_month": month_key(PURCHASED_AT),
         "order_year": F.year(PURCHASED_AT).cast("long"),
@@ -66,18 +72,6 @@ def build_order_fact(orders: DataFrame, details: OrderDetails) -> DataFrame:
     return fact.withColumns(derived).select(*ORDER_FACT)
 
 
-def build_fact_increment(orders: DataFrame, details: OrderDetails) -> DataFrame:
-    """The fact rows of a batch of orders, rolling up only the details of those orders."""
-    order_ids, customer_ids = lookup_keys(orders, "order_id", "customer_id")
-    narrowed = OrderDetails(
-        customers=details.customers.join(customer_ids, "customer_id", "left_semi"),
-        items=details.items.join(order_ids, "order_id", "left_semi"),
-        payments=details.payments.join(order_ids, "order_id", "left_semi"),
-        reviews=details.reviews.join(order_ids, "order_id", "left_semi"),
-    )
-    return build_order_fact(orders, narrowed)
-
-
 def freight_ratio() -> Column:
     """An order's freight over its price; null if it has no price."""
     return ratio("total_freight", "total_price")
@@ -98,3 +92,9 @@ def current_orders(updates: DataFrame) -> DataFrame:
     """The current version of every order in an update feed, however it repeats or is ordered."""
     latest = updates.groupBy("order_id").agg(latest_version().alias("version"))
     return latest.select("order_id", "version.*").select(*ORDERS)
+
+
+def corrected_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Exported orders in their current versions; any update beats the exported row."""
+    current = current_orders(updates)
+    return orders.join(current, "order_id", "left_anti").unionByName(current)

@@ -67,6 +67,15 @@ def write_churn_scores(
     return scored
 
 
+def renew_churn_scores(
+    warehouse: Warehouse, results: ResultFolder, idle_days: int = IDLE_DAYS
+) -> None:
+    """Replace the predictions with the saved model's scores of the buyers as they are now."""
+    rfm, fact = warehouse.read_all([RFM, FACT]).values()
+    model = ChurnModel.load(results.spark, results.path(MODEL))
+    results.write(PREDICTIONS, model.score(extend_rfm(rfm, fact, idle_days)))
+
+
 def train_and_save(
     buyers: DataFrame, settings: BoostingSettings, results: ResultFolder, name: str = MODEL
 ) -> HoldoutRun:

@@ -26,9 +26,18 @@ from martwright.sources.folders import ResultFolder
 from martwright.sources.warehouse import MONTHLY, RFM, Warehouse
 
 CARDS = "cards"
+FORECAST_CHART = "forecast_chart"
+
+_CARD_COLUMNS = {"page": "string", "metric": "string", "value": "double", "label": "string"}
 
 _fine_percent = partial(percent_label, digits=1)
 
+
+def _error_label(error: str) -> Column:
+    """An error of exactly 0 says nothing about the model, and is shown like a missing one."""
+    return F.when(F.col(error) != 0, _fine_percent(error))
+
+
 # Per page, each card's metric and how it is labelled; None for a metric that is text already.
 _CARD_LABELS: dict[str, dict[str, Callable[[str], Column] | None]] = {
     "overview": {
@@ -40,7 +49,7 @@ _CARD_LABELS: dict[str, dict[str, Callable[[str], Column] | None]] = {
     "forecast": {
         "latest_actual": money_label,
         "forecast_total": money_label,
-        "mape": _fine_percent,
+        "mape": _error_label,
         "model": None,
     },
     "churn": {
@@ -76,10 +85,26 @@ def publish_dashboard(
 
     cards = _cards(stored, matrix)
     publication.write_all({CARDS: cards, **_charts_and_tables(stored, matrix)})
-    published = publication.read(CARDS, dict(cards.dtypes))
+    published = publication.read(CARDS, _CARD_COLUMNS)
     return published.where(~F.col("metric").isin(*_SUPPORTING_CARDS))
 
 
+def read_forecast_page(publication: ResultFolder) -> DataFrame:
+    """The published forecast chart, with that page's four cards repeated on every row."""
+    page = publication.read(CARDS, _CARD_COLUMNS).where(F.col("page") == "forecast")
+    cards = {card["metric"]: card for card in page.collect()}
+    figures = {
+        metric: F.lit(cards[metric]["value"]).cast("double")
+        for metric in ("latest_actual", "forecast_total")
+    }
+    labels = {
+        f"{metric}_label": F.lit(cards[metric]["label"]).cast("string")
+        for metric in ("mape", "model")
+    }
+    chart = publication.read(FORECAST_CHART, publication.declared[FORECAST])
+    return chart.withColumns(figures | labels)
+
+
 def _cards(stored: Mapping[str, DataFrame], matrix: DataFrame) -> DataFrame:
     figures = {
         "overview": kpis.overview_kpis(stored[RFM]),
@@ -112,7 +137,7 @@ def _charts_and_tables(stored: Mapping[str, DataFrame], matrix: DataFrame) -> di
         "overview_monthly": volumes.orderBy("order_month"),
         "overview_annual_growth": annual_growth(monthly),
         "overview_segments": segment_distribution(stored[RFM]),
-        "forecast_chart": stored[FORECAST].orderBy("ds"),
+        FORECAST_CHART: stored[FORECAST].orderBy("ds"),
         "forecast_detail": kpis.forecast_detail(stored[FORECAST]),
         "forecast_growth": growth_direction(monthly).orderBy("order_month"),
         "churn_segments": segment_distribution(scored),

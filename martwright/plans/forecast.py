@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from martwright.operators.forecasting.selection import forecast_table
 from martwright.operators.forecasting.series import HOLDOUT, HORIZON, gmv_series, mart_series
 from martwright.operators.kpis import forecast_summary
-from martwright.plans.reporting import announce
+from martwright.plans.reporting import announce, log
 from martwright.sources.folders import ResultFolder
 from martwright.sources.warehouse import FACT, MONTHLY, Warehouse
 
@@ -24,6 +24,7 @@ def write_forecast(
 
     `model` is 'linear', 'changepoint' or 'best'; the first ignores `holidays` and `holdout`.
     """
+    _warn_without_calendar(model, holidays)
     series = mart_series(warehouse.read(MONTHLY))
     rows = forecast_table(series, model, holidays=holidays, horizon=horizon, holdout=holdout)
     stored = results.store(FORECAST, rows.orderBy("ds"))
@@ -41,6 +42,12 @@ def write_forecast_by(
     holdout: int = HOLDOUT,
 ) -> DataFrame:
     """Replace `forecast_by_<key>`, with a series for each value of that column of the fact."""
+    _warn_without_calendar(model, holidays)
     series = gmv_series(warehouse.read(FACT), [key])
     rows = forecast_table(series, model, [key], holidays, horizon, holdout)
     return results.store(f"{FORECAST}_by_{key}", rows)
+
+
+def _warn_without_calendar(model: str, holidays: DataFrame | None) -> None:
+    if model != "linear" and (holidays is None or holidays.isEmpty()):
+        log.warning("there is no holiday calendar, so the forecast has no holiday effects")

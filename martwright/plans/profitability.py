@@ -19,6 +19,12 @@ SELLER_REPORT = "profitability_sellers"
 STATE_REPORT = "profitability_states"
 COHORT_REPORT = "cohort_retention"
 REPORTS = (CATEGORY_REPORT, SELLER_REPORT, STATE_REPORT, COHORT_REPORT)
+CONTROL_COLUMNS = {
+    CATEGORY_REPORT: "total_revenue",
+    SELLER_REPORT: "gmv",
+    STATE_REPORT: "total_orders",
+    COHORT_REPORT: "M+1",
+}
 
 
 def write_profitability_reports(warehouse: Warehouse, results: ResultFolder) -> DataFrame:
@@ -39,12 +45,12 @@ def write_profitability_reports(warehouse: Warehouse, results: ResultFolder) ->
 def _summary(results: ResultFolder) -> DataFrame:
     stored = results.read_all(REPORTS)
 
-    def measure(report: str, first_key: Column, control: str) -> DataFrame:
+    def measure(report: str, first_key: Column) -> DataFrame:
         return stored[report].agg(
             F.lit(report).alias("report"),
             F.count("*").alias("row_count"),
             first_key.alias("first_key"),
-            total(control).cast("double").alias("control_total"),
+            total(CONTROL_COLUMNS[report]).cast("double").alias("control_total"),
         )
 
     def key_of_highest(key: str, value: str) -> Column:
@@ -52,9 +58,9 @@ def _summary(results: ResultFolder) -> DataFrame:
 
     return union_all(
         [
-            measure(CATEGORY_REPORT, key_of_highest(CATEGORY, "margin_pct"), "total_revenue"),
-            measure(SELLER_REPORT, key_of_highest("seller_id", "gmv"), "gmv"),
-            measure(STATE_REPORT, key_of_highest(STATE, "freight_pct"), "total_orders"),
-            measure(COHORT_REPORT, F.min("Cohort"), "M+1"),
+            measure(CATEGORY_REPORT, key_of_highest(CATEGORY, "margin_pct")),
+            measure(SELLER_REPORT, key_of_highest("seller_id", "gmv")),
+            measure(STATE_REPORT, key_of_highest(STATE, "freight_pct")),
+            measure(COHORT_REPORT, F.min("Cohort")),
         ]
     )

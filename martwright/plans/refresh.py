@@ -1,63 +1,86 @@
-"""Run all four batch jobs, or only what an earlier run left undone."""
+"""Run all four batch jobs, carry order updates through their outputs, or finish what was undone."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.errors import StageError
+from martwright.errors import MissingDataError, StageError
+from martwright.operators.churn.features import LABEL
 from martwright.operators.churn.model import DEFAULT, BoostingSettings
-from martwright.operators.frames import small_table
+from martwright.operators.frames import small_table, union_all
 from martwright.operators.rfm import DEFAULT_SNAPSHOT
-from martwright.plans.churn import IMPORTANCES, MODEL, PREDICTIONS, write_churn_scores
+from martwright.plans import churn, profitability, updates
 from martwright.plans.forecast import FORECAST, write_forecast
-from martwright.plans.profitability import REPORTS, write_profitability_reports
-from martwright.plans.reporting import log, row_counts
-from martwright.plans.warehouse import build_warehouse
+from martwright.plans.reporting import control_totals, log, row_counts
+from martwright.plans.warehouse import (
+    build_warehouse,
+    warehouse_totals,
+    write_fact_marts,
+    write_rfm_mart,
+)
 from martwright.sources import filesystem
 from martwright.sources.exports import Exports
 from martwright.sources.folders import DatasetFolder, ResultFolder
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import FACT, MONTHLY, RFM, Warehouse
+
+BUILD = "warehouse_build"
+MARTS = "fact_marts"
+FORECASTING = "revenue_forecast_job"
+TRAINING = "churn_scoring_job"
+RESCORING = "churn_rescoring"
+REPORTING = "profitability_job"
+
+_FULL_RUN = (BUILD, FORECASTING, TRAINING, REPORTING)
+_AFTER_FACT_CHANGES = (MARTS, FORECASTING, RESCORING, REPORTING)
+# These stages write the outputs of a smaller one too.
+_INCLUDES = {BUILD: MARTS, TRAINING: RESCORING}
 
 # A file among the results that names the stages which the latest run has yet to finish.
 _AGENDA = "_AGENDA"
 
 
 class Stage(NamedTuple):
-    """A job, and what it leaves in which folder."""
+    """A job, and the outputs that no smaller job could write."""
 
-    name: str
     run: Callable[[], object]
     folder: DatasetFolder
-    datasets: tuple[str, ...]
-    models: tuple[str, ...] = ()
+    outputs: tuple[str, ...]
 
     def is_complete(self) -> bool:
-        """Whether everything that the job writes is there and whole."""
-        return all(map(self.folder.is_complete, self.datasets + self.models))
+        """Whether all those outputs are there and whole."""
+        return all(map(self.folder.is_complete, self.outputs))
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """From raw exports to the warehouse, and from there to forecast, churn scores and reports."""
+    """From raw exports to the warehouse, and from there to forecast, churn scores and reports.
+
+    Unless `holidays` are given, a forecast model that uses them takes the exported ones.
+    """
 
     exports: Exports
     warehouse: Warehouse
     results: ResultFolder
     snapshot: date = DEFAULT_SNAPSHOT
     churn_settings: BoostingSettings = DEFAULT
+    forecast_model: str = "linear"
+    holidays: DataFrame | None = None
 
     def run(self) -> DataFrame:
         """Replace everything; return the stored row count of each stage's datasets."""
         stages = self._stages()
-        self._run(stages)
+        self._run(stages, _FULL_RUN)
         counts = self.stored_rows()
         rows = [
-            (number, stage.name, dataset, counts[dataset])
-            for number, stage in enumerate(stages, start=1)
-            for dataset in stage.datasets
+            (number, name, dataset, counts[dataset])
+            for number, name in enumerate(_FULL_RUN, start=1)
+            for part in filter(None, (name, _INCLUDES.get(name)))
+            for dataset in stages[part].outputs
+            if dataset in counts
         ]
         schema = "stage_no bigint, stage string, dataset string, row_count bigint"
         return small_table(self.warehouse.spark, rows, schema)
@@ -65,16 +88,44 @@ class Refresh:
     def resume(self) -> list[str]:
         """Run the stages with missing or half-written outputs, and return their names.
 
-        So that no result outlives the warehouse it came from, this includes the stages that a
-        stopped run never reached, and all of them if the warehouse has to be rebuilt.
+        So that no result outlives the tables it came from, this includes the stages that a stopped
+        run never reached, and all that depend on a table which is written again. Merged order
+        updates are kept: a sound fact is left alone, and a rebuilt one takes them from its history.
         """
+        stages, due = self._stages(), self._agenda()
+        if self.warehouse.has_pending():
+            due.add(MARTS)
+            self._note_agenda(due)
+            self.warehouse.finish_pending()
+        due.update(name for name, stage in stages.items() if not stage.is_complete())
+        if BUILD in due:
+            due.update(_FULL_RUN)
+        if MARTS in due:
+            due.update(_AFTER_FACT_CHANGES)
+        return self._run(stages, due - {_INCLUDES.get(name) for name in due})
+
+    def apply_updates(self, batch: DataFrame) -> list[str]:
+        """Merge a batch of order updates, and renew the marts and those results that are there.
+
+        Buyers are scored by the saved model, which is not trained again. After a stop, `resume`
+        brings all outputs in line with the fact, and the batch can be applied again. Returns the
+        names of the stages that ran.
+        """
+        if self._agenda():
+            self.resume()
+        self.warehouse.finish_pending()
+        if not self.warehouse.is_complete(FACT):
+            raise MissingDataError(f"there is no {FACT} to update: {self.warehouse.path(FACT)}")
+
+        def merge() -> None:
+            details = updates.prepared_details(self.warehouse, self.exports)
+            updates.restate_monthly_revenue(self.warehouse, self.results, batch, details)
+            write_rfm_mart(self.warehouse, self.snapshot)
+
         stages = self._stages()
-        not_reached = filesystem.read_marker(self.results.spark, self.results.path(_AGENDA)).split()
-        due = [stage for stage in stages if stage.name in not_reached or not stage.is_complete()]
-        if stages[0] in due:
-            due = stages
-        self._run(due)
-        return [stage.name for stage in due]
+        stages[MARTS] = stages[MARTS]._replace(run=merge)
+        in_use = {name for name in _AFTER_FACT_CHANGES if stages[name].is_complete()}
+        return self._run(stages, {MARTS, *in_use})
 
     def stored_rows(self) -> dict[str, int]:
         """The row count of every dataset that is complete."""
@@ -83,47 +134,59 @@ class Refresh:
             counts |= row_counts(folder, list(filter(folder.is_complete, folder.declared)))
         return counts
 
-    def _stages(self) -> list[Stage]:
-        warehouse, results = self.warehouse, self.results
-        return [
-            Stage(
-                "warehouse_build",
+    def control_totals(self) -> DataFrame:
+        """Every dataset's stored row count, and a sum by which two runs can be reconciled."""
+        future = F.when(F.col("is_forecast") == 1, F.col("yhat"))
+        models = {FORECAST: future, churn.PREDICTIONS: LABEL, churn.IMPORTANCES: None}
+        results = control_totals(self.results, models | profitability.CONTROL_COLUMNS)
+        return union_all([warehouse_totals(self.warehouse), results])
+
+    def _stages(self) -> dict[str, Stage]:
+        warehouse, results, marts = self.warehouse, self.results, (RFM, MONTHLY)
+        return {
+            BUILD: Stage(
                 lambda: build_warehouse(self.exports, warehouse, self.snapshot),
                 warehouse,
-                tuple(warehouse.declared),
+                tuple(name for name in warehouse.declared if name not in marts),
             ),
-            Stage(
-                "revenue_forecast_job",
-                lambda: write_forecast(warehouse, results),
+            MARTS: Stage(lambda: write_fact_marts(warehouse, self.snapshot), warehouse, marts),
+            FORECASTING: Stage(self._forecast, results, (FORECAST,)),
+            TRAINING: Stage(
+                lambda: churn.write_churn_scores(warehouse, results, self.churn_settings),
                 results,
-                (FORECAST,),
+                (churn.IMPORTANCES, churn.MODEL),
             ),
-            Stage(
-                "churn_scoring_job",
-                lambda: write_churn_scores(warehouse, results, self.churn_settings),
-                results,
-                (PREDICTIONS, IMPORTANCES),
-                (MODEL,),
+            RESCORING: Stage(
+                lambda: churn.renew_churn_scores(warehouse, results), results, (churn.PREDICTIONS,)
             ),
-            Stage(
-                "profitability_job",
-                lambda: write_profitability_reports(warehouse, results),
+            REPORTING: Stage(
+                lambda: profitability.write_profitability_reports(warehouse, results),
                 results,
-                REPORTS,
+                profitability.REPORTS,
             ),
-        ]
-
-    def _run(self, stages: list[Stage]) -> None:
-        if stages:
-            self._note_agenda(stages)
-        for finished, stage in enumerate(stages, start=1):
-            log.info("starting %s", stage.name)
+        }
+
+    def _forecast(self) -> None:
+        holidays = self.holidays
+        if holidays is None and self.forecast_model != "linear" and self.exports.has("holidays"):
+            holidays = self.exports.read_checked("holidays")
+        write_forecast(self.warehouse, self.results, model=self.forecast_model, holidays=holidays)
+
+    def _run(self, stages: dict[str, Stage], due: Collection[str]) -> list[str]:
+        names = [name for name in stages if name in due]
+        if names:
+            self._note_agenda(names)
+        for finished, name in enumerate(names, start=1):
+            log.info("starting %s", name)
             try:
-                stage.run()
+                stages[name].run()
             except Exception as error:
-                raise StageError(stage.name, error) from error
-            self._note_agenda(stages[finished:])
+                raise StageError(name, error) from error
+            self._note_agenda(names[finished:])
+        return names
+
+    def _agenda(self) -> set[str]:
+        return set(filesystem.read_marker(self.results.spark, self.results.path(_AGENDA)).split())
 
-    def _note_agenda(self, stages: list[Stage]) -> None:
-        names = "\n".join(stage.name for stage in stages)
-        filesystem.write_marker(self.results.spark, self.results.path(_AGENDA), names)
+    def _note_agenda(self, names: Collection[str]) -> None:
+        filesystem.write_marker(self.results.spark, self.results.path(_AGENDA), "\n".join(names))

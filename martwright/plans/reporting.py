@@ -1,10 +1,12 @@
 """How jobs report what they did: small summaries, logged at INFO level."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.numeric import ColumnOrName, total
 from martwright.operators.frames import small_table, union_all
 from martwright.sources.folders import DatasetFolder
 from martwright.sources.schemas import ddl
@@ -29,3 +31,17 @@ def row_counts(folder: DatasetFolder, names: list[str]) -> dict[str, int]:
         rows.select(F.lit(name).alias("dataset")) for name, rows in folder.read_all(names).items()
     )
     return dict.fromkeys(names, 0) | dict(tagged.groupBy("dataset").count().collect())
+
+
+def control_totals(folder: DatasetFolder, summed: Mapping[str, ColumnOrName | None]) -> DataFrame:
+    """Each named `dataset` with its stored `row_count`, and the sum of its column if it has one."""
+
+    def measure(name: str, rows: DataFrame) -> DataFrame:
+        control = F.lit(None) if summed[name] is None else total(summed[name])
+        return rows.agg(
+            F.lit(name).alias("dataset"),
+            F.count("*").alias("row_count"),
+            control.cast("double").alias("control_total"),
+        )
+
+    return union_all(measure(*dataset) for dataset in folder.read_all(summed).items())

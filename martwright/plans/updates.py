@@ -6,49 +6,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_key
-from martwright.operators.lookups import lookup_keys
-from martwright.operators.orders import PURCHASED_AT, build_fact_increment, current_orders
+from martwright.operators.increments import PreparedDetails
+from martwright.operators.lookups import broadcast_if_small
+from martwright.operators.orders import PURCHASED_AT, current_orders
 from martwright.operators.revenue import monthly_revenue, refresh_months, restatement
 from martwright.plans.reporting import log
-from martwright.sources.exports import OrderDetails
-from martwright.sources.folders import ResultFolder, conform
-from martwright.sources.schemas import ORDER_UPDATES, ddl
+from martwright.sources import filesystem
+from martwright.sources.exports import DETAIL_TABLES, Exports
+from martwright.sources.folders import ResultFolder
 from martwright.sources.scratch import materialise
 from martwright.sources.warehouse import FACT, MONTHLY, Warehouse
 
-HISTORY = "order_history"
 RESTATEMENT = "monthly_restatement"
 
-_HISTORY_COLUMNS = {**ORDER_UPDATES, "month_before": "string"}
+_DETAILS = "_order_details"
 
 
-def merge_updates(warehouse: Warehouse, updates: DataFrame, details: OrderDetails) -> list[str]:
+def prepared_details(warehouse: Warehouse, exports: Exports) -> PreparedDetails:
+    """The exports' order details by key; they are prepared again only after the files changed."""
+    spark, folder = warehouse.spark, warehouse.path(_DETAILS)
+    marker, stamp = filesystem.join(folder, "_SOURCES"), exports.stamp(DETAIL_TABLES)
+    if filesystem.read_marker(spark, marker) != stamp:
+        filesystem.write_marker(spark, marker)
+        PreparedDetails.prepare(exports.order_details(), folder)
+        filesystem.write_marker(spark, marker, stamp)
+    return PreparedDetails.at(spark, folder)
+
+
+def merge_updates(warehouse: Warehouse, updates: DataFrame, details: PreparedDetails) -> list[str]:
     """Apply one batch of order updates to the stored fact; return the months that it touches.
 
     Every update is first added to a history, and each order's row is then derived from the latest
     version in that history. So repeats and replays change nothing, and a version that arrives
     late can neither undo a newer one nor bring back a removed order. Only the months that updated
-    orders leave or enter are rewritten. After a stop at any point, run the batch again.
+    orders leave or enter are read and rewritten; all else is looked up by key. After a stop at any
+    point, run the batch again.
     """
     warehouse.finish_pending()
-    fact = warehouse.read(FACT)
-    (order_ids,) = lookup_keys(updates, "order_id")
-    history = materialise(_extend_history(warehouse, updates, fact, order_ids))
-    current = current_orders(history)
+    index, history = warehouse.month_index(), warehouse.history()
+    history.append(updates, index.buckets())
+    current = materialise(current_orders(history.look_up(updates)))
+    # The index keeps earlier months, so a second run of a stopped batch knows which were left.
+    index.append(current.withColumn("order_month", month_key(PURCHASED_AT)))
 
-    left_or_entered = history.select("month_before").union(current.select(month_key(PURCHASED_AT)))
-    months = sorted(month for (month,) in left_or_entered.dropna().distinct().collect())
+    months = sorted(index.look_up(current).agg(F.collect_set("order_month")).first()[0])
     if months:
-        touched = fact.where(F.col("order_month").isin(months))
-        kept = touched.join(order_ids, "order_id", "left_anti")
-        merged = kept.unionByName(build_fact_increment(current, details))
-        warehouse.replace_fact_months(merged, months)
+        touched = warehouse.read(FACT).where(F.col("order_month").isin(months))
+        kept = touched.join(broadcast_if_small(current.select("order_id")), "order_id", "left_anti")
+        warehouse.replace_fact_months(kept.unionByName(details.fact_rows(current)), months)
     log.info("order updates touched %d months", len(months))
     return months
 
 
 def restate_monthly_revenue(
-    warehouse: Warehouse, results: ResultFolder, updates: DataFrame, details: OrderDetails
+    warehouse: Warehouse, results: ResultFolder, updates: DataFrame, details: PreparedDetails
 ) -> DataFrame:
     """Merge a batch of updates, refresh the mart's touched months, and write what changed.
 
@@ -76,21 +87,3 @@ def in_order_of_receipt(updates: DataFrame, batches: int) -> Iterator[DataFrame]
         yield remaining.where(day <= last_day)
         remaining = updates.where(day > last_day)
     yield remaining
-
-
-def _extend_history(
-    warehouse: Warehouse, updates: DataFrame, fact: DataFrame, order_ids: DataFrame
-) -> DataFrame:
-    """Append the batch to the history, and return all that the history holds on its orders.
-
-    The month where an order lies now is recorded too, so that a second run of a stopped batch
-    still knows which month the order has left.
-    """
-    stored = fact.join(order_ids, "order_id", "left_semi").select(
-        "order_id", F.col("order_month").alias("month_before")
-    )
-    path = warehouse.path(HISTORY)
-    entries = conform(updates.join(stored, "order_id", "left"), _HISTORY_COLUMNS, "order updates")
-    entries.write.parquet(path, mode="append")
-    history = warehouse.spark.read.schema(ddl(_HISTORY_COLUMNS)).parquet(path)
-    return history.join(order_ids, "order_id", "left_semi")

@@ -1,21 +1,23 @@
 """Rebuild the warehouse from the raw exports."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from martwright.functions.numeric import total
 from martwright.operators.categories import category_profitability
-from martwright.operators.frames import union_all
-from martwright.operators.orders import build_order_fact
+from martwright.operators.orders import build_order_fact, corrected_orders
 from martwright.operators.revenue import monthly_revenue
 from martwright.operators.rfm import DEFAULT_SNAPSHOT, rfm_segments
-from martwright.plans.reporting import announce
+from martwright.plans.reporting import announce, control_totals
 from martwright.session import run_together
-from martwright.sources.exports import Exports, OrderDetails
+from martwright.sources import filesystem
+from martwright.sources.exports import DETAIL_TABLES, Exports, OrderDetails
+from martwright.sources.folders import TableFolder
+from martwright.sources.scratch import ensure_checkpoint_dir
 from martwright.sources.warehouse import CATEGORIES, FACT, MONTHLY, RFM, Warehouse
 
+_DIMENSIONS = ("customers", "sellers", "products")
 _CONTROL_COLUMNS = {
     FACT: "payment_value",
     RFM: "monetary",
@@ -30,23 +32,32 @@ def build_warehouse(
     """Replace all seven tables; return each one's stored row count and control total.
 
     Every input, its columns and the place of every table are checked before anything is written.
-    The marts that derive from the fact read it as stored, so the raw files are joined only once.
+    Each CSV input is parsed once: whatever is needed again is read back as Parquet. Order updates
+    that were merged into this warehouse still beat the exported rows.
     """
-    raw = exports.warehouse_inputs()
+    spark, tables = warehouse.spark, exports.warehouse_inputs()
     for name in warehouse.declared:
         warehouse.target(name)
-    details = OrderDetails(
-        raw["customers"], raw["order_items"], raw["order_payments"], raw["order_reviews"]
-    )
-    warehouse.write_all(
-        {
-            FACT: build_order_fact(raw["market_orders"], details),
-            CATEGORIES: category_profitability(raw["order_items"], raw["products"]),
-            "dim_customers": raw["customers"],
-            "dim_sellers": raw["sellers"],
-            "dim_products": raw["products"],
-        }
-    )
+    orders, history = tables["market_orders"], warehouse.history()
+    if history.buckets():
+        orders = corrected_orders(orders, history.read())
+
+    with filesystem.staging_folder(spark, ensure_checkpoint_dir(spark)) as staged:
+        stores = {name: partial(warehouse.store, f"dim_{name}") for name in _DIMENSIONS}
+        if exports.file_format == "csv":
+            stores["order_items"] = partial(TableFolder(spark, staged).store, "order_items")
+        copying = [partial(store, tables[name]) for name, store in stores.items()]
+        tables.update(zip(stores, run_together(spark, copying)))
+        fact = build_order_fact(orders, OrderDetails(*(tables[name] for name in DETAIL_TABLES)))
+        categories = category_profitability(tables["order_items"], tables["products"])
+        warehouse.write_all({FACT: fact, CATEGORIES: categories})
+    write_fact_marts(warehouse, snapshot)
+    totals = warehouse_totals(warehouse).withColumnRenamed("dataset", "table_name")
+    return announce("stored table", totals)
+
+
+def write_fact_marts(warehouse: Warehouse, snapshot: date = DEFAULT_SNAPSHOT) -> None:
+    """Derive the RFM and monthly revenue marts from the stored fact."""
     run_together(
         warehouse.spark,
         [
@@ -54,7 +65,6 @@ def build_warehouse(
             lambda: warehouse.write(MONTHLY, monthly_revenue(warehouse.read(FACT))),
         ],
     )
-    return announce("stored table", _summary(warehouse))
 
 
 def write_rfm_mart(warehouse: Warehouse, snapshot: date = DEFAULT_SNAPSHOT) -> None:
@@ -62,13 +72,6 @@ def write_rfm_mart(warehouse: Warehouse, snapshot: date = DEFAULT_SNAPSHOT) -> N
     warehouse.write(RFM, rfm_segments(warehouse.read(FACT), snapshot))
 
 
-def _summary(warehouse: Warehouse) -> DataFrame:
-    def measure(name: str, table: DataFrame) -> DataFrame:
-        control = total(_CONTROL_COLUMNS[name]) if name in _CONTROL_COLUMNS else F.lit(None)
-        return table.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            control.cast("double").alias("control_total"),
-        )
-
-    return union_all(measure(name, table) for name, table in warehouse.read_all().items())
+def warehouse_totals(warehouse: Warehouse) -> DataFrame:
+    """Each table's stored row count and control total."""
+    return control_totals(warehouse, dict.fromkeys(warehouse.declared) | _CONTROL_COLUMNS)

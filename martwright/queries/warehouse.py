@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.operators.frames import money_as_double
 from martwright.operators.revenue import monthly_revenue
 from martwright.plans import intake, updates
-from martwright.plans.dashboard import publish_dashboard
+from martwright.plans.dashboard import publish_dashboard, read_forecast_page
 from martwright.plans.refresh import Refresh
 from martwright.plans.warehouse import build_warehouse
 from martwright.queries.inputs import new_results, new_tables, new_warehouse, order_fact, table
 from martwright.sources.csv_files import read_csv, write_csv
 from martwright.sources.exports import Exports
-from martwright.sources.schemas import REVIEWS
+from martwright.sources.schemas import REVIEWS, WAREHOUSE_INPUTS
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.warehouse import FACT, MONTHLY
 
@@ -53,6 +53,17 @@ def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_dashboard(refresh.warehouse, refresh.results, new_results(spark))
 
 
+def changepoint_refresh_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh with the changing-trend model and exported holidays; return the forecast page."""
+    tables = [*WAREHOUSE_INPUTS, "holidays"]
+    raw = Exports(spark, data_dir).to_csv(scratch_folder(spark, "raw"), tables)
+    refresh = Refresh(raw, new_warehouse(spark), new_results(spark), forecast_model="changepoint")
+    refresh.run()
+    publication = new_results(spark)
+    publish_dashboard(refresh.warehouse, refresh.results, publication)
+    return read_forecast_page(publication)
+
+
 def warehouse_sql_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly GMV by payment type, answered in SQL over the stored warehouse."""
     warehouse = new_warehouse(spark)
@@ -64,8 +75,9 @@ def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order fact, merge the order updates into it batch by batch, and return it."""
     exports, warehouse = Exports(spark, data_dir), new_warehouse(spark)
     warehouse.write(FACT, order_fact(spark, data_dir))
+    details = updates.prepared_details(warehouse, exports)
     for batch in updates.in_order_of_receipt(exports.read("order_updates"), UPDATE_BATCHES):
-        updates.merge_updates(warehouse, batch, exports.order_details())
+        updates.merge_updates(warehouse, batch, details)
     return money_as_double(warehouse.read(FACT))
 
 
@@ -73,8 +85,9 @@ def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame
     """Store the monthly revenue, refresh it for the order updates, and show what was restated."""
     exports, warehouse = Exports(spark, data_dir), new_warehouse(spark)
     warehouse.write(MONTHLY, monthly_revenue(warehouse.store(FACT, order_fact(spark, data_dir))))
+    details = updates.prepared_details(warehouse, exports)
     report = updates.restate_monthly_revenue(
-        warehouse, new_results(spark), exports.read("order_updates"), exports.order_details()
+        warehouse, new_results(spark), exports.read("order_updates"), details
     )
     return money_as_double(report)
 

@@ -1,9 +1,16 @@
 """CSV files with headers, written and read back without altering any text."""
 
+import csv
+import io
+from collections import defaultdict
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.errors import require_columns
+from martwright.sources.filesystem import literal_path
 from martwright.sources.schemas import Columns, ddl
 
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the value. Left
@@ -20,6 +27,12 @@ READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
 
 # Once the null marker is something else, an unquoted empty field is null and "" is empty text.
 _KEEP_EMPTY_TEXT = {"nullValue": "\uffff"}
+_LONGEST_HEADER = 100_000
+
+
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    spans_lines: bool
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
@@ -28,26 +41,53 @@ def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    columns: Columns,
-    multiline: bool = True,
-    keep_empty_text: bool = False,
+    spark: SparkSession, path: str, columns: Columns, keep_empty_text: bool = False
 ) -> DataFrame:
     """Read the declared columns of a CSV file or folder by header name, ignoring any others.
 
-    Spark binds a schema by position, so the declared types are first put in the header's order.
-    A missing column, a file with another header or a value of the wrong type is an error. Empty
-    text is null, unless `keep_empty_text` is set and it is quoted. A file whose records may span
-    lines is read by one task, so turn `multiline` off for very large files that have none.
+    Each file is bound by its own header. A missing column or a value of the wrong type is an error.
+    Empty text is null, unless `keep_empty_text` is set and it is quoted. Files are split between
+    tasks, except those in which a record does span lines.
+    """
+    options = READ_OPTIONS | {"enforceSchema": True} | (_KEEP_EMPTY_TEXT if keep_empty_text else {})
+    layouts = _survey(spark, path) or {_Layout((), False): []}
+
+    def read(layout: _Layout, files: list[str]) -> DataFrame:
+        require_columns(layout.header, columns, path)
+        # Spark binds a schema by position, so the declared types are put in the header's order.
+        names = {layout.header.index(name): name for name in columns}
+        in_order = [names.get(place, f"_other{place}") for place in range(len(layout.header))]
+        schema = parser_schema({name: columns.get(name, "string") for name in in_order})
+        reader = spark.read.options(**options, multiLine=layout.spans_lines).schema(schema)
+        return as_declared(reader.csv(files if len(layouts) > 1 else path), columns, path)
+
+    return reduce(DataFrame.union, (read(*group) for group in sorted(layouts.items())))
+
+
+def _survey(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+    """The files by their header and kind of records, from one parallel pass that parses nothing.
+
+    A record goes on beyond its line if that leaves a quote open. A carriage return that is not part
+    of the header's kind of line ending belongs to a value too.
     """
-    options = {**READ_OPTIONS, "multiLine": multiline}
-    header = spark.read.options(**options).csv(path).columns
-    require_columns(header, columns, path)
-    if keep_empty_text:
-        options |= _KEEP_EMPTY_TEXT
-    schema = parser_schema({name: columns.get(name, "string") for name in header})
-    return as_declared(spark.read.options(**options).schema(schema).csv(path), columns, path)
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        line, "_metadata.*", F.monotonically_increasing_id().alias("serial")
+    )
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    inner_return = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
+    kind = F.when((quotes % 2 == 1) | inner_return, "open").when(line.endswith("\r"), "return")
+    leading = F.when((F.col("file_block_start") == 0) & ~line.isin("", "\r"), F.col("serial"))
+    files = lines.groupBy("file_path").agg(
+        F.left(F.min_by(line, leading), F.lit(_LONGEST_HEADER)), F.collect_set(kind)
+    )
+    layouts = defaultdict(list)
+    for uri, first_line, kinds in files.collect():
+        if first_line is not None:
+            header = next(csv.reader(io.StringIO(first_line, newline="")))
+            spans_lines = "open" in kinds or ("return" in kinds and not first_line.endswith("\r"))
+            layouts[_Layout(tuple(header), spans_lines)].append(literal_path(uri))
+    return layouts
 
 
 def parser_schema(columns: Columns) -> str:

@@ -1,5 +1,6 @@
 """The marketplace's raw exports: a folder with one Parquet or CSV dataset per table."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from martwright.sources.schemas import EXPORTS, WAREHOUSE_INPUTS, ddl
 
 FORMATS = ("csv", "parquet")
 DEFAULT_PATTERN = "{table}.{format}"
-FREE_TEXT_TABLES = frozenset({"order_reviews", "customers", "sellers", "products"})
+DETAIL_TABLES = ("customers", "order_items", "order_payments", "order_reviews")
 
 # Other names under which a table is commonly exported.
 _ALIASES = {"market_orders": ("orders",)}
@@ -33,32 +34,37 @@ class OrderDetails(NamedTuple):
 class Exports:
     """Read-only access to a folder of raw tables, each with its declared schema.
 
-    `pattern` names a table's file or folder of files. `multiline` lists the CSV tables whose
-    text may hold line breaks; the files of all others can be split between tasks.
+    `pattern` names a table's file or folder of files.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
     pattern: str = DEFAULT_PATTERN
-    multiline: frozenset[str] = FREE_TEXT_TABLES
+
+    def has(self, table: str) -> bool:
+        """Whether a table was exported."""
+        return any(filesystem.exists(self.spark, path) for path in self._candidates(table))
 
     def path(self, table: str) -> str:
         """Where a table lies; an error names it if it is missing."""
-        candidates = [
-            filesystem.join(self.folder, self.pattern.format(table=name, format=self.file_format))
-            for name in (table, *_ALIASES.get(table, ()))
-        ]
+        candidates = self._candidates(table)
         for candidate in candidates:
             if filesystem.exists(self.spark, candidate):
                 return candidate
         raise MissingDataError(f"raw table {table} is missing: {candidates[0]}")
 
+    def stamp(self, tables: Iterable[str]) -> str:
+        """A hash of the names, sizes and times of the tables' files; their content is not read."""
+        paths = [self.path(table) for table in tables]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
     def read(self, table: str) -> DataFrame:
         """A table with exactly its declared columns."""
         path, columns = self.path(table), EXPORTS[table]
         if self.file_format == "csv":
-            return read_csv(self.spark, path, columns, multiline=table in self.multiline)
+            return read_csv(self.spark, path, columns)
         return self.spark.read.schema(ddl(columns)).parquet(path)
 
     def read_checked(self, table: str) -> DataFrame:
@@ -78,18 +84,19 @@ class Exports:
 
     def order_details(self) -> OrderDetails:
         """Customers, items, payments and reviews."""
-        return OrderDetails(
-            self.read("customers"),
-            self.read("order_items"),
-            self.read("order_payments"),
-            self.read("order_reviews"),
-        )
+        return OrderDetails(*map(self.read, DETAIL_TABLES))
 
-    def to_csv(self, folder: str) -> "Exports":
-        """Copy the seven warehouse inputs to CSV files with headers, and return the copy."""
+    def to_csv(self, folder: str, tables: Iterable[str] = tuple(WAREHOUSE_INPUTS)) -> "Exports":
+        """Copy tables, by default the seven warehouse inputs, to CSV files, and return the copy."""
 
         def copy(table: str) -> None:
             write_csv(self.read(table), filesystem.join(folder, f"{table}.csv"))
 
-        run_together(self.spark, [partial(copy, table) for table in WAREHOUSE_INPUTS])
-        return Exports(self.spark, folder, "csv", multiline=frozenset(WAREHOUSE_INPUTS))
+        run_together(self.spark, [partial(copy, table) for table in tables])
+        return Exports(self.spark, folder, "csv")
+
+    def _candidates(self, table: str) -> list[str]:
+        return [
+            filesystem.join(self.folder, self.pattern.format(table=name, format=self.file_format))
+            for name in (table, *_ALIASES.get(table, ()))
+        ]

@@ -1,8 +1,10 @@
 """Small file operations through Hadoop, so that any path Spark can read works here too."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI as Spark reports it, turned into a path that Spark's readers take literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -44,18 +51,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in milliseconds since the epoch."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.getFileStatus(location).getModificationTime()
-
-
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder; 0 if it is absent."""
     filesystem, location = _locate(spark, path)
     return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another place in the same file system, where there is nothing yet."""
+    filesystem, location = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(location, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a small file."""
     filesystem, location = _locate(spark, path)

@@ -1,21 +1,25 @@
 """The warehouse: an order fact, three marts and three dimensions as plain Parquet tables."""
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.sources import filesystem
 from martwright.sources.folders import TableFolder, conform
-from martwright.sources.schemas import ORDER_FACT, WAREHOUSE_TABLES, ddl
+from martwright.sources.keyed_tables import KeyedTable, buckets_for
+from martwright.sources.schemas import ORDER_FACT, ORDER_UPDATES, WAREHOUSE_TABLES
 
 FACT = "fact_orders"
 RFM = "rfm_segments"
 MONTHLY = "fct_monthly_revenue"
 CATEGORIES = "fct_category_profitability"
+HISTORY = "order_history"
+SUPERSEDED = "superseded_months"
 
 _MONTH = "order_month"
+_MONTH_INDEX = "_order_months"
 _PENDING_MARKER = "_PENDING"
 
 
@@ -29,7 +33,7 @@ class Warehouse(TableFolder):
 
     def is_complete(self, name: str) -> bool:
         """Whether a table was written to its end, with no replacement of months half done."""
-        return super().is_complete(name) and not (name == FACT and self._pending())
+        return super().is_complete(name) and not (name == FACT and self.has_pending())
 
     def register_views(self) -> None:
         """Make every table available to the session's SQL under its name."""
@@ -41,38 +45,61 @@ class Warehouse(TableFolder):
         self.register_views()
         return self.spark.sql(statement)
 
+    def history(self) -> KeyedTable:
+        """Every order update that was ever merged."""
+        return KeyedTable(self.spark, self.path(HISTORY), "order_id", ORDER_UPDATES)
+
+    def month_index(self) -> KeyedTable:
+        """The months in which each order lies or has lain.
+
+        It is built at its first use, and kept inside the fact so that it goes with a rebuild.
+        """
+        folder = filesystem.join(self.path(FACT), _MONTH_INDEX)
+        index = KeyedTable(self.spark, folder, "order_id", {"order_id": "string", _MONTH: "string"})
+        if not index.buckets():
+            fact = self.read(FACT)
+            index.replace(fact, buckets_for(fact.count()))
+        return index
+
     def replace_fact_months(self, rows: DataFrame, months: Sequence[str]) -> None:
         """Make `rows` the whole content of those months, leaving the files of all others alone.
 
-        Spark swaps partitions one by one, so a stop could lose a month. The rows are therefore
-        staged, and a marker points to them until they are all in place.
+        The rows are written once, to a staging folder, and moved into place month by month. A
+        marker points to them meanwhile, so that a stop loses none. The months' earlier files are
+        set aside in `superseded_months`, and left to the storage's retention rules.
         """
         with filesystem.staging_folder(self.spark, self.folder) as staged:
-            _write_by_month(conform(rows, ORDER_FACT, FACT).hint("rebalance", _MONTH), staged)
-            pending = {"staged": staged.rpartition("/")[2], "months": list(months)}
+            _write_by_month(conform(rows, ORDER_FACT, FACT), staged)
+            written = filesystem.list_names(self.spark, staged)
+            filled = {name: name in written for name in (f"{_MONTH}={month}" for month in months)}
+            pending = {"staged": staged.rpartition("/")[2], "filled": filled}
             filesystem.write_marker(self.spark, self._marker(), json.dumps(pending))
             self.finish_pending()
 
+    def has_pending(self) -> bool:
+        """Whether a replacement of months is under way or was stopped."""
+        return self._pending() is not None
+
     def finish_pending(self) -> None:
-        """Put staged months in place, if a replacement is under way or was stopped."""
+        """Put those staged months in place that are not there yet."""
         pending = self._pending()
         if not pending:
             return
-        staged = self.path(pending["staged"])
-        rows = self.spark.read.schema(ddl(ORDER_FACT)).parquet(staged)
-        _write_by_month(rows, self.path(FACT), overwrite="dynamic")
-
-        # A dynamic overwrite passes over months that are left without any row.
-        filled = filesystem.list_names(self.spark, staged)
-        for partition in {f"{_MONTH}={month}" for month in pending["months"]}.difference(filled):
-            emptied = filesystem.join(self.path(FACT), partition)
-            rows.where(F.lit(False)).drop(_MONTH).write.parquet(emptied, mode="overwrite")
+        for partition, is_filled in pending["filled"].items():
+            live = filesystem.join(self.path(FACT), partition)
+            staged = filesystem.join(self.path(pending["staged"]), partition)
+            if is_filled and not filesystem.exists(self.spark, staged):
+                continue
+            if filesystem.exists(self.spark, live):
+                aside = filesystem.join(self.path(SUPERSEDED), partition, uuid.uuid4().hex)
+                filesystem.move(self.spark, live, aside)
+            if is_filled:
+                filesystem.move(self.spark, staged, live)
         filesystem.write_marker(self.spark, self._marker())
 
     def _write(self, name: str, rows: DataFrame) -> None:
         if name == FACT:
-            # Rebalancing gives files of a good size, and splits a peak month between tasks.
-            _write_by_month(rows.hint("rebalance", _MONTH), self.target(name))
+            _write_by_month(rows, self.target(name))
         else:
             super()._write(name, rows)
 
@@ -87,6 +114,7 @@ class Warehouse(TableFolder):
             return None
 
 
-def _write_by_month(rows: DataFrame, path: str, overwrite: str = "static") -> None:
-    writer = rows.write.option("partitionOverwriteMode", overwrite).partitionBy(_MONTH)
-    writer.parquet(path, mode="overwrite")
+def _write_by_month(rows: DataFrame, path: str) -> None:
+    """Rebalancing gives files of a good size, and splits a peak month between tasks."""
+    writer = rows.hint("rebalance", _MONTH).write.option("partitionOverwriteMode", "static")
+    writer.partitionBy(_MONTH).parquet(path, mode="overwrite")

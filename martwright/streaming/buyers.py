@@ -3,9 +3,9 @@
 State is a fixed set of sums per buyer, and a batch writes only the buyers who ordered in it.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,7 @@ from martwright.operators.orders import (
 )
 from martwright.operators.rfm import DEFAULT_SNAPSHOT, buyer_value
 from martwright.sources.schemas import MONEY_TOTAL, ORDERS, TIME
-from martwright.streaming.feeds import Feed
+from martwright.streaming.feeds import Feed, HotKeyWatch, Sink
 from martwright.streaming.skew import HotKeys, prepared_lookup
 from martwright.streaming.tables import StreamTable
 
@@ -60,9 +60,11 @@ def keep_customer_value(
 ) -> StreamTable:
     """Keep every buyer's recency, frequency, spend and idle label as of the snapshot."""
     table = customer_value_table(orders.spark, folder)
-    with _buyer_orders(orders, customers, _amounts(payments), table) as paid:
-        values = with_idle_label(buyer_value(paid, snapshot))
-        orders.run_stateful(values, table.add, table.checkpoint, "update")
+
+    def values(paid: DataFrame) -> DataFrame:
+        return with_idle_label(buyer_value(paid, snapshot))
+
+    _keep_buyers(orders, customers, _amounts(payments), values, table.add, table.checkpoint)
     return table
 
 
@@ -89,8 +91,8 @@ def keep_churn_scores(
 
     ratios = roll_up_items(items).select("order_id", freight_ratio().alias("freight_ratio"))
     figures = _amounts(payments).join(ratios, "order_id", "full")
-    with _buyer_orders(orders, customers, figures, table) as detailed:
-        orders.run_stateful(model_features(detailed, snapshot), upsert, table.checkpoint, "update")
+    features = partial(model_features, snapshot=snapshot)
+    _keep_buyers(orders, customers, figures, features, upsert, table.checkpoint)
     return table
 
 
@@ -98,15 +100,20 @@ def _amounts(payments: DataFrame) -> DataFrame:
     return roll_up_payments(payments).select("order_id", "payment_value")
 
 
-@contextmanager
-def _buyer_orders(
-    orders: Feed, customers: DataFrame, figures: DataFrame, table: StreamTable
-) -> Iterator[DataFrame]:
-    """The stream of delivered orders of known customers, each with its buyer and its `figures`."""
-    hot_customers = orders.hot_keys(ORDERS, "customer_id", table.last_written())
+def _keep_buyers(
+    orders: Feed,
+    customers: DataFrame,
+    figures: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    sink: Sink,
+    checkpoint: str,
+) -> None:
+    """Summarise the delivered orders of known customers, each with its buyer and its `figures`."""
     accounts = customers.select("customer_id", BUYER)
-    with (
-        prepared_lookup(accounts, hot_customers, orders.partitions) as buyers,
-        prepared_lookup(figures, HotKeys("order_id"), orders.partitions) as order_figures,
-    ):
-        yield order_figures.enrich(buyers.enrich(delivered(orders.read(ORDERS))), "left")
+    watch = HotKeyWatch(orders, ORDERS, checkpoint, "customer_id")
+    with prepared_lookup(figures, HotKeys("order_id"), orders.partitions) as order_figures:
+        for (hot_customers,) in watch:
+            with prepared_lookup(accounts, hot_customers, orders.partitions) as buyers:
+                known = buyers.enrich(delivered(orders.read(ORDERS)))
+                summaries = summarise(order_figures.enrich(known, "left"))
+                orders.run_stateful(summaries, sink, checkpoint, "update", watch)

@@ -1,21 +1,20 @@
 """Cohort retention, kept current as orders arrive in any order.
 
 A late order can move a buyer to an earlier cohort, so counts have to go down as well as up, which
-a streaming aggregate can't do. Each batch instead looks up the months already known for its own
-buyers, takes those buyers out of the cells they were in, and puts them in their new ones.
+a streaming aggregate can't do. Spark's state therefore holds each buyer's months, stamped with the
+batch that brought them. A batch hands on only the buyers who gained a month; they are taken out of
+the cells they were in, and put in their new ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.cohorts import active_months, with_cells, with_retention_rate
-from martwright.operators.frames import union_all
-from martwright.operators.lookups import lookup_keys
-from martwright.operators.orders import BUYER
-from martwright.sources import filesystem
+from martwright.functions.dates import month_start
+from martwright.operators.cohorts import with_cells, with_retention_rate
+from martwright.operators.orders import BUYER, PURCHASED_AT, delivered
 from martwright.sources.schemas import ORDERS
-from martwright.sources.scratch import materialise
-from martwright.streaming.feeds import Feed
+from martwright.streaming.feeds import Feed, HotKeyWatch
+from martwright.streaming.skew import HotKeys, first_arrivals, prepared_lookup
 from martwright.streaming.tables import StreamTable
 
 _CELL = ("cohort_month", "period")
@@ -26,8 +25,6 @@ _RETENTION_COLUMNS = {
     "cohort_size": "bigint",
     "retention_rate": "double",
 }
-# A buyer's months with an order, and those that were `known` before their latest batch.
-_ACTIVITY_COLUMNS = {BUYER: "string", "months": "array<date>", "known": "array<date>"}
 
 
 def cohort_retention_table(spark: SparkSession, folder: str) -> StreamTable:
@@ -37,36 +34,39 @@ def cohort_retention_table(spark: SparkSession, folder: str) -> StreamTable:
 
 def keep_cohort_retention(orders: Feed, customers: DataFrame, folder: str) -> StreamTable:
     """Keep the share of each first-purchase cohort that buys in each later month."""
-    spark = orders.spark
-    retention = cohort_retention_table(spark, folder)
-    activity = StreamTable(spark, filesystem.join(folder, "buyers"), _ACTIVITY_COLUMNS, key=BUYER)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        (customer_ids,) = lookup_keys(batch, "customer_id")
-        accounts = customers.join(customer_ids, "customer_id", "left_semi")
-        arrived = materialise(active_months(batch.join(accounts, "customer_id")))
-
-        (buyer_ids,) = lookup_keys(arrived, BUYER)
-        known = activity.read(batch_id, buyer_ids).select(BUYER, F.col("months").alias("known"))
-        all_months = F.coalesce(F.array_union("known", "months"), "months")
-        activity.add(arrived.join(known, BUYER, "left").withColumn("months", all_months), batch_id)
-
-        cells = _moved(retention.read(batch_id), activity.changes(batch_id))
-        retention.replace(with_retention_rate(cells), batch_id)
-
-    orders.run(orders.read(ORDERS), apply_batch, retention.checkpoint)
-    return retention
+    table = cohort_retention_table(orders.spark, folder)
+
+    def apply_batch(buyers: DataFrame, batch_id: int) -> None:
+        table.replace(with_retention_rate(_moved(table.read(batch_id), buyers)), batch_id)
+
+    accounts = customers.select("customer_id", BUYER)
+    watch = HotKeyWatch(orders, ORDERS, table.checkpoint, "customer_id")
+    for (hot_customers,) in watch:
+        with prepared_lookup(accounts, hot_customers, orders.partitions) as buyers:
+            changes = _new_months(buyers.enrich(delivered(orders.read(ORDERS))), hot_customers)
+            orders.run_stateful(changes, apply_batch, table.checkpoint, "update", watch)
+    return table
+
+
+def _new_months(orders: DataFrame, hot_customers: HotKeys) -> DataFrame:
+    """For each buyer who gains a month: all their `months`, and those `known` before this batch."""
+    visits = orders.select("customer_id", BUYER, month_start(PURCHASED_AT).alias("month"))
+    firsts = first_arrivals(visits, [BUYER, "month"], hot_customers)
+    # In a stream this is the time of the batch, which stays the same if the batch runs again.
+    stamped = firsts.withColumn("stamp", F.current_timestamp())
+    buyers = stamped.groupBy(BUYER).agg(F.collect_list(F.struct("month", "stamp")).alias("visits"))
+    earlier = F.filter("visits", lambda visit: visit["stamp"] != F.col("now"))
+    return buyers.withColumn("now", F.current_timestamp()).select(
+        F.col("visits.month").alias("months"), earlier["month"].alias("known")
+    )
 
 
 def _moved(cells: DataFrame, buyers: DataFrame) -> DataFrame:
     """The cells once each buyer's `known` months are replaced by their `months`."""
-
-    def entries(months: str, change: int) -> DataFrame:
-        placed = with_cells(buyers.select(F.col(months).alias("months")))
-        return placed.select(*_CELL, F.lit(change).alias("customers"))
-
+    entries = with_cells(buyers.selectExpr("stack(2, known, -1, months, 1) AS (months, customers)"))
     return (
-        union_all([cells.select(*_CELL, "customers"), entries("known", -1), entries("months", 1)])
+        cells.select(*_CELL, "customers")
+        .union(entries.select(*_CELL, "customers"))
         .groupBy(*_CELL)
         .agg(F.sum("customers").alias("customers"))
         .where(F.col("customers") > 0)

@@ -1,9 +1,11 @@
 """A folder of arriving files as a stream, and the running of a stream over it."""
 
+import json
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +16,13 @@ from martwright.session import SHUFFLE_PARTITIONS, task_count
 from martwright.sources import filesystem
 from martwright.sources.csv_files import READ_OPTIONS, as_declared, parser_schema
 from martwright.sources.schemas import Columns, ddl
-from martwright.streaming.skew import HotKeys
+from martwright.streaming.skew import MAX_HOT_KEYS, HotKeys
 
 Sink = Callable[[DataFrame, int], None]
 
+# How often a running stream's new files are searched for hot keys.
+WATCH_SECONDS = 10
+
 # The least that is worth a part of the state, and the most that one part should take in.
 _HISTORY_BYTES_PER_PARTITION = (2**20, 256 * 2**20)
 
@@ -42,10 +47,11 @@ class Feed:
 
     Without an `interval`, such as '1 minute', a stream works through the files that are there
     and ends; run it again to take up new ones. A batch takes all waiting files unless
-    `batch_bytes` limits it. Every batch scans the lookup tables, so few large batches cost least.
+    `batch_bytes` limits it. The records of CSV files must not span lines.
 
-    A stream keeps its state in `state_partitions` parts, by default as many as the session has
-    shuffle partitions. Each part costs time in every batch, and the first start fixes their number.
+    A stream keeps its state in `state_partitions` parts. By default their number follows the size
+    of the files that are there, and is that of the cores if there are none. Each part costs time in
+    every batch, and the first start fixes their number.
     """
 
     spark: SparkSession
@@ -64,55 +70,111 @@ class Feed:
         size = filesystem.size_in_bytes(spark, folder)
         # With a quarter to spare, uneven files do not spill over into one more batch.
         batch_bytes = size // batches * 5 // 4 + 1
-        partitions = task_count(spark, size, *_HISTORY_BYTES_PER_PARTITION)
-        return cls(spark, folder, batch_bytes=batch_bytes, state_partitions=partitions)
+        return cls(spark, folder, batch_bytes=batch_bytes)
 
-    @property
+    @cached_property
     def partitions(self) -> int:
         """How many parts a stream's state and its lookup tables are cut into.
 
         Never one: Spark 4.1 would then run two stateful steps in the same task, and fail.
         """
-        return max(2, self.state_partitions or int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
+        if self.state_partitions:
+            return max(2, self.state_partitions)
+        if size := filesystem.size_in_bytes(self.spark, self.folder):
+            return max(2, task_count(self.spark, size, *_HISTORY_BYTES_PER_PARTITION))
+        return max(2, self.spark.sparkContext.defaultParallelism)
 
     def read(self, columns: Columns) -> DataFrame:
         """The arriving rows. CSV files must have exactly these columns, in this order."""
         limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
         return self._load(self.spark.readStream.options(**limit, **_ANY_FILE_AGE), columns)
 
-    def hot_keys(self, columns: Columns, key: str, since: int = 0) -> HotKeys:
-        """The most frequent values of `key` in the files written `since` that millisecond."""
-        rows = self._load(self.spark.read, columns)
-        recent = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(since))
-        return HotKeys.among(rows.where(recent), key)
+    def stored(self, columns: Columns, files: list[str] | None = None) -> DataFrame:
+        """The rows of all files that have arrived, or of some of them, as a plain table."""
+        return self._load(self.spark.read, columns, files)
 
     def run(self, rows: DataFrame, sink: Sink, checkpoint: str) -> None:
         """Hand each micro-batch of `rows` to `sink`, going on from the checkpoint; blocks."""
         _await(self._start(rows, sink, checkpoint, "append"))
 
-    def run_stateful(self, rows: DataFrame, sink: Sink, checkpoint: str, output_mode: str) -> None:
-        """Like `run`, for `rows` that are aggregated or deduplicated across batches."""
+    def run_stateful(
+        self,
+        rows: DataFrame,
+        sink: Sink,
+        checkpoint: str,
+        output_mode: str,
+        watch: "HotKeyWatch | None" = None,
+    ) -> None:
+        """Like `run`, for `rows` that are aggregated or deduplicated across batches.
+
+        A stream with an interval ends early if `watch` finds a hot key that `rows` do not salt.
+        """
         settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
         with _starting_with(self.spark, {**settings, SHUFFLE_PARTITIONS: str(self.partitions)}):
             query = self._start(rows, sink, checkpoint, output_mode)
-        _await(query)
+        _await(query, watch if self.interval else None)
 
     def _start(self, rows: DataFrame, sink: Sink, checkpoint: str, mode: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
         return writer.option("checkpointLocation", checkpoint).start()
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, columns: Columns) -> DataFrame:
-        reader = reader.option("recursiveFileLookup", True)
+    def _load(
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        columns: Columns,
+        files: list[str] | None = None,
+    ) -> DataFrame:
+        reader, source = reader.option("recursiveFileLookup", True), files or self.folder
         if self.file_format != "csv":
-            return reader.load(self.folder, self.file_format, ddl(columns))
-        reader = reader.options(**READ_OPTIONS, multiLine=True)
-        return as_declared(reader.csv(self.folder, parser_schema(columns)), columns, self.folder)
+            return reader.load(source, self.file_format, ddl(columns))
+        parsed = reader.options(**READ_OPTIONS).csv(source, parser_schema(columns))
+        return as_declared(parsed, columns, self.folder)
+
 
+class HotKeyWatch:
+    """Keeps a stream's hot keys up to date; loop over it, and run the stream in the loop's body.
 
-def _await(query: StreamingQuery) -> None:
+    Every file is measured once, whatever its date, and the keys found are remembered beside the
+    checkpoint, so a restart in the middle of a backlog still salts them. When a running stream gets
+    a new hot key, it is stopped and the loop goes round; the interrupted batch then runs again.
+    """
+
+    def __init__(self, feed: Feed, columns: Columns, checkpoint: str, *keys: str):
+        self._feed, self._columns, self._notes = feed, columns, f"{checkpoint}_hot_keys"
+        try:
+            files, hashes = json.loads(filesystem.read_marker(feed.spark, self._notes))
+        except json.JSONDecodeError:
+            files, hashes = [], {}
+        self._measured, self._hashes = set(files), {key: hashes.get(key, []) for key in keys}
+        self._outdated = True
+
+    def __iter__(self) -> Iterator[list[HotKeys]]:
+        while self._outdated:
+            self.finds_new_keys()
+            self._outdated = False
+            yield [HotKeys(key, hashes) for key, hashes in self._hashes.items()]
+
+    def finds_new_keys(self) -> bool:
+        """Measure the files that came since the last look; true if the stream has to start anew."""
+        present = set(self._feed.stored(self._columns).inputFiles())
+        if new := sorted(map(filesystem.literal_path, present - self._measured)):
+            rows = self._feed.stored(self._columns, new if self._measured else None)
+            for key, known in self._hashes.items():
+                found = HotKeys.among(rows, key).hashes
+                self._outdated |= not set(found) <= set(known)
+                self._hashes[key] = list(dict.fromkeys([*found, *known]))[: 2 * MAX_HOT_KEYS]
+            self._measured = present
+            notes = json.dumps([sorted(present), self._hashes])
+            filesystem.write_marker(self._feed.spark, self._notes, notes)
+        return self._outdated
+
+
+def _await(query: StreamingQuery, watch: HotKeyWatch | None = None) -> None:
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(WATCH_SECONDS):
+            if watch and watch.finds_new_keys():
+                break
     finally:
         query.stop()
 

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.orders import DELIVERED, build_fact_increment, latest_version
+from martwright.operators.increments import PreparedDetails
+from martwright.operators.orders import DELIVERED, latest_version
+from martwright.sources import filesystem
 from martwright.sources.exports import OrderDetails
 from martwright.sources.schemas import ORDER_FACT, ORDER_UPDATES, ORDERS, TIME
-from martwright.streaming.feeds import Feed
+from martwright.sources.scratch import ensure_checkpoint_dir
+from martwright.streaming.feeds import Feed, HotKeyWatch
 from martwright.streaming.skew import first_arrivals
 from martwright.streaming.tables import StreamTable
 
@@ -27,11 +30,13 @@ def order_fact_table(spark: SparkSession, folder: str) -> StreamTable:
 def keep_order_fact(orders: Feed, details: OrderDetails, folder: str) -> StreamTable:
     """Enrich arriving orders and append them to a fact table, each exactly once."""
     table = order_fact_table(orders.spark, folder)
+    with filesystem.staging_folder(orders.spark, ensure_checkpoint_dir(orders.spark)) as staged:
+        prepared = PreparedDetails.prepare(details, staged)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        table.add(build_fact_increment(batch, details), batch_id)
+        def append(batch: DataFrame, batch_id: int) -> None:
+            table.add(prepared.fact_rows(batch), batch_id)
 
-    orders.run(orders.read(ORDERS), append, table.checkpoint)
+        orders.run(orders.read(ORDERS), append, table.checkpoint)
     return table
 
 
@@ -46,16 +51,14 @@ def keep_order_status(updates: Feed, folder: str) -> StreamTable:
     `versions` counts the order's distinct updates, and `ever_delivered` tells if any said so.
     """
     table = order_status_table(updates.spark, folder)
-    resent = updates.hot_keys(ORDER_UPDATES, "update_id", table.last_written())
-    status = (
-        first_arrivals(updates.read(ORDER_UPDATES), ["update_id"], resent)
-        .groupBy("order_id")
-        .agg(
+    watch = HotKeyWatch(updates, ORDER_UPDATES, table.checkpoint, "update_id")
+    for (resent,) in watch:
+        versions = first_arrivals(updates.read(ORDER_UPDATES), ["update_id"], resent)
+        latest = versions.groupBy("order_id").agg(
             latest_version().alias("version"),
             F.count("*").alias("versions"),
             F.bool_or(F.col("order_status") == DELIVERED).alias("ever_delivered"),
         )
-        .select("order_id", "version.*", "versions", "ever_delivered")
-    )
-    updates.run_stateful(status, table.add, table.checkpoint, "update")
+        status = latest.select("order_id", "version.*", "versions", "ever_delivered")
+        updates.run_stateful(status, table.add, table.checkpoint, "update", watch)
     return table

@@ -2,7 +2,7 @@
 
 Spark runs a stateful stream without adaptive execution, and deduplicates it without combining
 rows on the map side, so nothing would keep a hot key out of a single task. The hottest keys are
-therefore measured as a stream starts, and their rows are salted with the number of the partition
+therefore measured as files arrive, and their rows are salted with the number of the partition
 that they come from. Which keys count as hot affects only speed, and may change at any restart.
 """
 

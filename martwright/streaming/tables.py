@@ -15,17 +15,18 @@ from martwright.sources import filesystem
 from martwright.sources.folders import conform
 from martwright.sources.schemas import Columns, ddl
 
-_CHANGES, _WHOLE = "changes", "whole"
-_PART_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_WHOLE})")
+_CHANGES, _SINCE, _WHOLE = "changes", "since", "whole"
+_PART_NAME = re.compile(rf"\d+-(?:{_CHANGES}|{_SINCE}-(?P<first>\d+)|{_WHOLE})")
 
 
 @dataclass(frozen=True)
 class StreamTable:
     """The latest whole copy of a table plus the changes since, which win by `key` if it has one.
 
-    A batch writes only what it changed. So that readers of a keyed table never have to merge
-    many folders, every `compact_every` batches it is written whole. Folders older than the latest
-    whole copy are no longer read, and are left to the storage's retention rules.
+    A batch writes only what it changed. So that readers never open many folders, a keyed table is
+    written whole every `compact_every` batches. One without a key has that many batches merged into
+    one folder, that many such folders into one, and so on. Folders that were merged are no longer
+    read, and are left to the storage's retention rules.
     """
 
     spark: SparkSession
@@ -39,32 +40,28 @@ class StreamTable:
         """The stream's offsets and state, kept with the table because batch numbers tie them."""
         return filesystem.join(self.folder, "_checkpoint")
 
-    def last_written(self) -> int:
-        """When the latest batch was stored, in milliseconds since the epoch; 0 if none was."""
-        parts = self._parts()
-        if not parts:
-            return 0
-        marker = filesystem.join(self._path(parts[0]), filesystem.SUCCESS_MARKER)
-        return filesystem.modified_at(self.spark, marker)
-
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Append a batch's rows or, if the table has a key, upsert them."""
         self._write(rows, batch_id, _CHANGES)
-        if self.key and (batch_id + 1) % self.compact_every == 0:
-            self.replace(self._merge(self._parts(self._name(batch_id, _WHOLE))), batch_id)
+        spans = (self.compact_every**level for level in range(batch_id.bit_length() + 1))
+        first = batch_id + 1 - max(span for span in spans if (batch_id + 1) % span == 0)
+        if first == batch_id:
+            return
+        parts = self._parts(self._name(batch_id, _SINCE))
+        if self.key:
+            self.replace(self._merge(parts), batch_id)
+        else:
+            recent = [part for part in parts if part >= self._name(first, _CHANGES)]
+            self._write(self._merge(recent), batch_id, f"{_SINCE}-{first}")
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make a batch's rows the whole table."""
         self._write(rows, batch_id, _WHOLE)
 
-    def read(self, before_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table now, or as a batch found it; with `keys`, only the rows of those keys."""
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The table now, or as a batch found it."""
         end = None if before_batch is None else self._name(before_batch, _CHANGES)
-        return self._merge(self._parts(end), keys)
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The rows that one batch added or changed."""
-        return self._merge([self._name(batch_id, _CHANGES)])
+        return self._merge(self._parts(end))
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         numbered = conform(rows, self.columns, self.folder).withColumn(
@@ -78,21 +75,22 @@ class StreamTable:
         """The finished folders that sort before `end`, newest first, back to a whole copy."""
         parts = []
         for name in reversed(filesystem.list_names(self.spark, self.folder)):
-            if not _PART_NAME.fullmatch(name) or (end is not None and name >= end):
+            part = _PART_NAME.fullmatch(name)
+            if not part or (end is not None and name >= end):
                 continue
             if filesystem.is_complete(self.spark, self._path(name)):
                 parts.append(name)
                 if name.endswith(_WHOLE):
                     break
+                if part["first"]:
+                    end = self._name(int(part["first"]), _CHANGES)
         return parts
 
-    def _merge(self, parts: list[str], keys: DataFrame | None = None) -> DataFrame:
+    def _merge(self, parts: list[str]) -> DataFrame:
         if not parts:
             return small_table(self.spark, [], ddl(self.columns))
         reader = self.spark.read.schema(ddl({**self.columns, "batch_id": "bigint"}))
         rows = reader.parquet(*map(self._path, parts))
-        if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
         if self.key and len(parts) > 1:
             values = F.struct(*[name for name in self.columns if name != self.key])
             latest = rows.groupBy(self.key).agg(F.max_by(values, "batch_id").alias("latest"))

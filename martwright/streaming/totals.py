@@ -13,7 +13,7 @@ from martwright.operators.categories import CATEGORY, product_categories, with_m
 from martwright.operators.frames import union_all
 from martwright.operators.orders import PURCHASED_AT, delivered
 from martwright.sources.schemas import CATEGORY_PROFITABILITY, ITEMS, MONEY_TOTAL, PAYMENTS
-from martwright.streaming.feeds import Feed
+from martwright.streaming.feeds import Feed, HotKeyWatch
 from martwright.streaming.skew import first_arrivals, prepared_lookup
 from martwright.streaming.tables import StreamTable
 
@@ -38,22 +38,20 @@ def keep_monthly_gmv(
     table = monthly_gmv_table(payments.spark, folder)
     counted = delivered(orders).join(customers, "customer_id", "left_semi")
     months = counted.select("order_id", month_key(PURCHASED_AT).alias("order_month"))
-    hot_orders = payments.hot_keys(PAYMENTS, "order_id", table.last_written())
     arrivals = payments.read(PAYMENTS).select("order_id", "payment_sequential", "payment_value")
-    firsts = first_arrivals(arrivals, ["order_id", "payment_sequential"], hot_orders)
-    with prepared_lookup(months, hot_orders, payments.partitions) as order_months:
-        first, value = F.col("is_first"), F.col("payment_value")
-        totals = (
-            order_months.enrich(_marked(arrivals, firsts))
-            .groupBy("order_month")
-            .agg(
+    first, value = F.col("is_first"), F.col("payment_value")
+    watch = HotKeyWatch(payments, PAYMENTS, table.checkpoint, "order_id")
+    for (hot_orders,) in watch:
+        firsts = first_arrivals(arrivals, ["order_id", "payment_sequential"], hot_orders)
+        with prepared_lookup(months, hot_orders, payments.partitions) as order_months:
+            dated = order_months.enrich(_marked(arrivals, firsts))
+            totals = dated.groupBy("order_month").agg(
                 F.count_if(~first).alias("payment_rows"),
                 total(F.when(~first, value)).alias("gmv"),
                 F.count_if(first).alias("distinct_payments"),
                 total(F.when(first, value)).alias("distinct_gmv"),
             )
-        )
-        payments.run_stateful(totals, table.replace, table.checkpoint, "complete")
+            payments.run_stateful(totals, table.replace, table.checkpoint, "complete", watch)
     return table
 
 
@@ -65,23 +63,19 @@ def category_margin_table(spark: SparkSession, folder: str) -> StreamTable:
 def keep_category_margin(items: Feed, products: DataFrame, folder: str) -> StreamTable:
     """Keep revenue, freight, distinct orders and margin per category."""
     table = category_margin_table(items.spark, folder)
-    hot_products = items.hot_keys(ITEMS, "product_id", table.last_written())
-    hot_orders = items.hot_keys(ITEMS, "order_id", table.last_written())
-    known = product_categories(products)
-    with prepared_lookup(known, hot_products, items.partitions) as categories:
-        arrivals, basket = categories.enrich(items.read(ITEMS)), [CATEGORY, "order_id"]
-        firsts = first_arrivals(arrivals.select(*basket), basket, hot_orders)
-        first = F.col("is_first")
-        totals = (
-            _marked(arrivals, firsts)
-            .groupBy(CATEGORY)
-            .agg(
+    known, basket, first = product_categories(products), [CATEGORY, "order_id"], F.col("is_first")
+    watch = HotKeyWatch(items, ITEMS, table.checkpoint, "product_id", "order_id")
+    for hot_products, hot_orders in watch:
+        with prepared_lookup(known, hot_products, items.partitions) as categories:
+            arrivals = categories.enrich(items.read(ITEMS))
+            marked = _marked(arrivals, first_arrivals(arrivals.select(*basket), basket, hot_orders))
+            totals = marked.groupBy(CATEGORY).agg(
                 total(F.when(~first, F.col("price"))).alias("total_revenue"),
                 total(F.when(~first, F.col("freight_value"))).alias("total_freight"),
                 F.count_if(first).alias("order_count"),
             )
-        )
-        items.run_stateful(with_margin(totals), table.replace, table.checkpoint, "complete")
+            margins = with_margin(totals)
+            items.run_stateful(margins, table.replace, table.checkpoint, "complete", watch)
     return table
 
 

@@ -2,9 +2,11 @@
 
 import math
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
+import pytest
 
 from martwright.sources.schemas import EXPORTS
 
@@ -91,3 +93,18 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_after(owner, name, calls=1):
+    """A block that must end, as if its process were killed, right after so many calls of a step."""
+    step, numbers = getattr(owner, name), count(1)
+
+    def step_and_stop(*arguments):
+        step(*arguments)
+        if next(numbers) == calls:
+            raise SystemExit
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(owner, name, step_and_stop)
+        yield

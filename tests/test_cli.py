@@ -5,12 +5,15 @@ from pathlib import Path
 import pytest
 
 from martwright.cli import main
+from martwright.plans.dashboard import read_forecast_page
+from martwright.queries.forecasts import forecast_changepoint
 from martwright.queries.streams_sql import ORDER_STATUS
 from martwright.sources.csv_files import write_csv
 from martwright.sources.exports import Exports
+from martwright.sources.folders import ResultFolder
 from martwright.sources.warehouse import RFM, Warehouse
 from martwright.streaming.orders import order_status_table
-from tests.support import assert_matches_sql, by_key
+from tests.support import assert_matches_sql, assert_same_rows, by_key
 
 
 def test_a_days_work(spark, shop_dir, tmp_path, capsys):
@@ -23,7 +26,7 @@ def test_a_days_work(spark, shop_dir, tmp_path, capsys):
 
     for command in (
         f"validate --raw {raw} --output {tmp_path}/out",
-        f"refresh --raw {raw} {folders} --multiline order_reviews customers",
+        f"refresh --raw {raw} {folders}",
         f"resume --raw {raw} {folders}",
         f"update --raw {raw} {folders}",
         f"forecast {folders} --model changepoint --holidays {raw}/holidays.csv",
@@ -55,10 +58,22 @@ def test_a_days_work(spark, shop_dir, tmp_path, capsys):
     assert buyers["u3"].last_order.month == 7
 
 
+def test_a_refresh_publishes_the_changepoint_forecast_with_its_error(spark, shop_dir, tmp_path):
+    folders = f"--warehouse {tmp_path}/tables --output {tmp_path}/out"
+    raw = f"--raw {shop_dir} --format parquet"
+    assert main(f"refresh {raw} {folders} --model changepoint".split()) == 0
+    assert main(f"dashboard {folders} --publication {tmp_path}/pages".split()) == 0
+    page = read_forecast_page(ResultFolder(spark, f"{tmp_path}/pages")).collect()
+    assert_same_rows([row[:8] for row in page], forecast_changepoint(spark, shop_dir).collect())
+    assert (page[0].latest_actual, page[0].model_label) == (44, "ChangepointTrend")
+    assert float(page[0].mape_label.removesuffix("%")) == pytest.approx(page[0].mape, rel=1e-3)
+
+
 def test_a_stream_of_csv_files(spark, shop_dir, tmp_path):
     write_csv(Exports(spark, shop_dir).read("order_updates"), f"{tmp_path}/in")
     command = f"stream order-status --raw {shop_dir} --arrivals {tmp_path}/in --output {tmp_path}/t"
-    assert main(command.split()) == 0
+    assert main([*command.split(), "--state-partitions=3", "--batch-bytes=1000"]) == 0
+    assert len(list(tmp_path.glob("t/_checkpoint/state/0/[0-9]*"))) == 3
     assert_matches_sql(order_status_table(spark, f"{tmp_path}/t").read(), shop_dir, ORDER_STATUS)
 
 

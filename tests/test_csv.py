@@ -63,6 +63,30 @@ def test_columns_are_bound_by_header_name(spark, tmp_path):
         read_csv(spark, str(path), {"note": "bigint"}).collect()
 
 
+def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path):
+    files = {
+        "plain.csv": b"a,b\n1,x\n",
+        "turned [2] 100%.csv": b'\xef\xbb\xbfb,"a"\r\ny,2',
+        "indexed.csv": b',a,more,b\n0,3,,"two\nlines"\n',
+        "empty.csv": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    rows = read_csv(spark, str(tmp_path), {"a": "bigint", "b": "string"})
+    assert sorted(rows.collect()) == [(1, "x"), (2, "y"), (3, "two\nlines")]
+
+
+@pytest.mark.parametrize(("city", "is_split"), [('"Old", East', True), ("two\nlines", False)])
+def test_one_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, city, is_split):
+    records, path = [(f"c{number}", city) for number in range(5000)], tmp_path / "customers.csv"
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "city"), *records])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        rows = read_csv(spark, str(path), {"id": "string", "city": "string"})
+        assert_same_rows(rows.collect(), records)
+        assert (rows.select(F.spark_partition_id()).distinct().count() > 4) == is_split
+
+
 def test_whole_numbers_may_be_written_with_a_zero_fraction(spark, tmp_path):
     path = tmp_path / "rows.csv"
     path.write_text(f"grams,ratio\n330.0,1\n,2.5\n{2**63 - 1},3\n")

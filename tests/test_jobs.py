@@ -16,14 +16,17 @@ from martwright.plans.forecast import write_forecast
 from martwright.plans.intake import FAILING_ROWS, validate_exports
 from martwright.plans.profitability import write_profitability_reports
 from martwright.plans.refresh import Refresh
+from martwright.plans.updates import in_order_of_receipt
 from martwright.plans.warehouse import build_warehouse
 from martwright.queries import churn_sql, customers_sql, profitability_sql, revenue_sql
 from martwright.queries.warehouse import dashboard_publish
+from martwright.queries.warehouse_sql import CURRENT_ORDERS
+from martwright.sources import filesystem
 from martwright.sources.exports import Exports
 from martwright.sources.folders import ResultFolder, TableFolder
 from martwright.sources.warehouse import Warehouse
 from tests import shop
-from tests.support import assert_matches_sql, file_states, settings, sql_rows
+from tests.support import assert_matches_sql, file_states, settings, sql_rows, stopping_after
 
 TWO_TREES = BoostingSettings(trees=2, depth=2, learning_rate=0.1)
 
@@ -60,7 +63,7 @@ def built(raw, built_folder, tmp_path):
     return refresh_into(raw, shutil.copytree(built_folder, tmp_path / "copy"))
 
 
-def test_stored_tables_and_results_hold_the_right_rows(built, shop_dir):
+def assert_holds_the_right_rows(built, shop_dir, orders="market_orders"):
     tables = {
         "fact_orders": revenue_sql.FACT_ORDERS,
         "rfm_segments": customers_sql.RFM_SEGMENTS,
@@ -74,7 +77,44 @@ def test_stored_tables_and_results_hold_the_right_rows(built, shop_dir):
     stored = built.warehouse.read_all() | built.results.read_all()
     for name, sql in tables.items():
         rows = money_as_double(stored[name]).drop("churn_probability", "churn_risk")
-        assert_matches_sql(rows, shop_dir, sql)
+        assert_matches_sql(rows, shop_dir, sql.replace("market_orders", orders))
+    actuals = [row.actual for row in sorted(stored["forecast"].collect()) if not row.is_forecast]
+    assert actuals == [float(row.gmv) for row in sorted(stored["fct_monthly_revenue"].collect())]
+
+
+def test_stored_tables_and_results_hold_the_right_rows(built, shop_dir):
+    assert_holds_the_right_rows(built, shop_dir)
+
+
+@pytest.mark.parametrize("stop", ["month swap", "mart write"])
+def test_no_stop_or_resume_loses_a_merged_update(spark, built, shop_dir, stop):
+    early, late = in_order_of_receipt(Exports(spark, shop_dir).read("order_updates"), 2)
+    model = file_states(built.results.path("churn_model"))
+    built.apply_updates(early)
+    with stopping_after(*((filesystem, "move") if stop == "month swap" else (Warehouse, "_write"))):
+        built.apply_updates(late)
+    if stop == "mart write":
+        Path(built.warehouse.path("fct_monthly_revenue"), "_SUCCESS").unlink()
+
+    renewal = ["fact_marts", "revenue_forecast_job", "churn_rescoring", "profitability_job"]
+    assert built.resume() == renewal
+    assert built.apply_updates(late) == renewal
+    assert_holds_the_right_rows(built, shop_dir, f"({CURRENT_ORDERS})")
+    assert file_states(built.results.path("churn_model")) == model
+
+
+def test_a_rebuilt_fact_keeps_the_merged_updates(spark, built, shop_dir):
+    built.apply_updates(Exports(spark, shop_dir).read("order_updates"))
+    Path(built.warehouse.path("fact_orders"), "_SUCCESS").unlink()
+    assert built.resume()[0] == "warehouse_build"
+    assert_holds_the_right_rows(built, shop_dir, f"({CURRENT_ORDERS})")
+
+
+def test_a_missing_holiday_calendar_is_warned_of(built, caplog):
+    write_forecast(built.warehouse, built.results)
+    assert "holiday" not in caplog.text
+    write_forecast(built.warehouse, built.results, model="changepoint")
+    assert "no holiday calendar" in caplog.text
 
 
 def test_report_files_are_in_order(built):

@@ -1,16 +1,18 @@
 """Physical plans have the shape that large data needs."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.errors import MartwrightError
-from martwright.operators import lookups
+from martwright.operators import lookups, sellers, validation
 from martwright.operators.categories import category_profitability
+from martwright.operators.increments import PreparedDetails
 from martwright.operators.order_lines import parse_order_lines
-from martwright.operators.orders import build_fact_increment, build_order_fact
+from martwright.operators.orders import build_order_fact
 from martwright.queries import churn, customers, forecasts, profitability, revenue
 from martwright.session import SHUFFLE_PARTITIONS, size_shuffles
 from martwright.sources.exports import Exports
@@ -53,7 +55,6 @@ def plan_of(capsys):
         customers.cohort_lifetime_value,
         forecasts.forecast_by_seller,
         forecasts.forecast_rolling_backtest,
-        forecasts.holiday_regressors,
         churn.churn_rate_history,
         churn.churn_feature_auc,
     ],
@@ -84,6 +85,47 @@ def test_all_windows_of_a_forecast_share_one_shuffle(spark, shop_dir, plan_of):
     assert "Exchange" not in plan[: plan.rindex("Window")] and "SinglePartition" not in plan
 
 
+@pytest.fixture
+def scans_of(spark, plan_of, monkeypatch):
+    """How often each raw table is scanned by some results, and by what `module` materialises."""
+
+    def count(module, build):
+        steps, materialise = [], module.materialise
+
+        def noted(rows):
+            steps.append(rows)
+            return materialise(rows)
+
+        monkeypatch.setattr(module, "materialise", noted)
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plans = "".join(plan_of(rows.select("*")) for rows in [*build(), *steps])
+        return Counter(re.findall(r"FileScan.*/(\w+)\.parquet", plans))
+
+    return count
+
+
+def test_validation_scans_no_table_more_than_three_times(spark, shop_dir, scans_of):
+    def validate():
+        tables = Exports(spark, shop_dir).warehouse_inputs()
+        checks = validation.plan_checks(tables)
+        failing = validation.failing_rows(tables, checks)
+        return [validation.validation_report(tables, checks, failing)]
+
+    scans = scans_of(validation, validate)
+    assert len(scans) == 7 and max(scans.values()) == 3
+
+
+def test_allocation_scans_the_items_once(spark, shop_dir, scans_of):
+    scans = scans_of(sellers, lambda: [profitability.seller_gmv_allocation(spark, shop_dir)])
+    assert scans["order_items"] == 1
+
+
+def test_sellers_are_never_shuffled_by_month_alone(spark, shop_dir, plan_of):
+    plan = plan_of(profitability.seller_monthly_trend(spark, shop_dir))
+    (shuffled,) = re.findall(r"Exchange hashpartitioning\(order_month.*\n(.*)", plan)
+    assert re.search(r"Aggregate\(keys?=\[_range", shuffled)
+
+
 def test_hot_customers_and_products_are_split(spark, market_dir, plan_of):
     def with_hot_key(rows, key):
         hot = F.when(F.hash("order_id") % 2 == 0, "hot").otherwise(F.col(key))
@@ -103,10 +145,11 @@ def test_hot_customers_and_products_are_split(spark, market_dir, plan_of):
 
 def test_batch_keys_are_broadcast_only_below_the_limit(spark, shop_dir, plan_of, monkeypatch):
     exports = Exports(spark, shop_dir)
-    orders, details = exports.read("market_orders"), exports.order_details()
-    small = build_fact_increment(orders, details)
+    orders = exports.read("market_orders")
+    details = PreparedDetails.prepare(exports.order_details(), scratch_folder(spark, "details"))
+    small = details.fact_rows(orders)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100)
-    large = build_fact_increment(orders, details)
+    large = details.fact_rows(orders)
     assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
     assert_same_rows(large.collect(), small.collect())
 

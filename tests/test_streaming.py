@@ -17,10 +17,10 @@ from martwright.queries import churn_sql, customers_sql, profitability_sql, reve
 from martwright.queries.inputs import order_fact
 from martwright.sources.exports import Exports
 from martwright.sources.folders import ResultFolder
-from martwright.streaming import skew
+from martwright.streaming import feeds, skew
 from martwright.streaming.buyers import keep_churn_scores, keep_customer_value
 from martwright.streaming.cohorts import keep_cohort_retention
-from martwright.streaming.feeds import Feed
+from martwright.streaming.feeds import Feed, HotKeyWatch
 from martwright.streaming.orders import keep_order_fact, keep_order_status
 from martwright.streaming.tables import StreamTable
 from martwright.streaming.totals import keep_category_margin, keep_monthly_gmv
@@ -144,7 +144,7 @@ def test_copies_are_dropped_whether_or_not_their_key_is_hot(spark, tmp_path):
         keys = f"explode(array('always', if(id = 0, 'rare {run}', 'since {run // 2}'))) AS key"
         rows = spark.range(0, copies, numPartitions=2).selectExpr(keys)
         rows.write.parquet(feed.folder, "append")
-        hot = feed.hot_keys({"key": "string"}, "key") if copies > 2 else skew.HotKeys("key")
+        hot = skew.HotKeys.among(rows, "key")
         assert bool(hot.hashes) == (copies > 2)
         firsts = skew.first_arrivals(feed.read({"key": "string"}), ["key"], hot)
         feed.run_stateful(firsts, lambda batch, _: seen.extend(batch.collect()), state, "append")
@@ -152,6 +152,73 @@ def test_copies_are_dropped_whether_or_not_their_key_is_hot(spark, tmp_path):
     assert sorted(row.key for row in seen) == ["always", *rare, "since 0", "since 1"]
 
 
+def send(spark, folder, name, hot_key):
+    """A folder of eight files arrives at once; half of its rows have the hot key."""
+    rows = spark.range(0, 4 * skew.MIN_HOT_ROWS, numPartitions=8)
+    staged = Path(folder).with_name(name)
+    rows.selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key").write.parquet(str(staged))
+    Path(folder).mkdir(exist_ok=True)
+    staged.rename(Path(folder, name))
+
+
+def count_hot_tasks(feed, checkpoint, hot_key, report):
+    """Join a feed to a lookup, and report for each batch in how many tasks the hot key was."""
+
+    def sink(batch, _):
+        placed = batch.select("key", F.spark_partition_id().alias("task")).collect()
+        report(len({row.task for row in placed if row.key == hot_key}))
+
+    watch = HotKeyWatch(feed, {"key": "bigint"}, checkpoint, "key")
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(feed.spark, unaided):
+        for (hot,) in watch:
+            with skew.prepared_lookup(feed.spark.range(-9, 9).toDF("key"), hot, 8) as lookup:
+                joined = lookup.enrich(feed.read({"key": "bigint"}))
+                feed.run_stateful(joined, sink, checkpoint, "append", watch)
+
+
+def test_a_hot_key_is_still_spread_after_a_restart_within_a_backlog(spark, tmp_path):
+    feed, spread = Feed(spark, str(tmp_path / "in"), state_partitions=8), []
+    send(spark, feed.folder, "backlog", -1)
+    for file in Path(feed.folder).rglob("*.parquet"):
+        os.utime(file, (10**9, 10**9))
+    with pytest.raises(StreamingQueryException):
+        count_hot_tasks(feed, str(tmp_path / "state"), -1, lambda tasks: tasks / 0)
+    count_hot_tasks(feed, str(tmp_path / "state"), -1, spread.append)
+    assert spread[0] > 2
+
+
+def test_a_key_that_turns_hot_after_the_start_is_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "WATCH_SECONDS", 0.5)
+    (tmp_path / "in").mkdir()
+    feed, spread = Feed(spark, str(tmp_path / "in"), interval="1 second", state_partitions=8), []
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(count_hot_tasks, feed, str(tmp_path / "state"), -2, spread.append)
+
+        def wait_for(condition):
+            deadline = time.monotonic() + 90
+            while not ((found := condition()) or job.done() or time.monotonic() > deadline):
+                time.sleep(0.1)
+            return found
+
+        def runs():
+            return {query.runId for query in spark.streams.active}
+
+        first_run = wait_for(runs)
+        send(spark, feed.folder, "first", -2)
+        wait_for(lambda: runs() - first_run)
+        send(spark, feed.folder, "second", -2)
+        wait_for(lambda: max(spread, default=0) > 2)
+        for query in spark.streams.active:
+            query.stop()
+    assert job.exception() is None and max(spread) > 2
+
+
+def test_state_is_sized_by_the_feed(spark, shop_dir):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        assert Feed(spark, shop_dir).partitions == 2
+
+
 def test_a_backfill_takes_several_batches_and_leaves_the_session_alone(spark, market_dir, tmp_path):
     before = dict(spark.conf.getAll)
     feed = Feed.replaying(Exports(spark, market_dir).read("order_updates"), str(tmp_path / "in"))
@@ -188,3 +255,12 @@ def test_keyed_table_upserts_compacts_and_ignores_unfinished_writes(spark, tmp_p
 
     (max(tmp_path.iterdir()) / "_SUCCESS").unlink()
     assert dict(table.read().collect()) == {"a": None, "b": 3, "c": 2}
+
+
+def test_an_appended_table_is_read_from_few_folders(spark, tmp_path):
+    table = StreamTable(spark, str(tmp_path), {"x": "int"}, compact_every=3)
+    for batch_id in [*range(9), 8, *range(9, 13)]:
+        table.add(small_table(spark, [(batch_id,)], "x int"), batch_id)
+    assert sorted(row.x for row in table.read().collect()) == list(range(13))
+    assert sorted(row.x for row in table.read(before_batch=8).collect()) == list(range(8))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3

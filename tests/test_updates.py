@@ -7,14 +7,21 @@ import pytest
 from martwright.errors import MissingDataError
 from martwright.operators.frames import money_as_double
 from martwright.operators.revenue import monthly_revenue
-from martwright.plans.updates import in_order_of_receipt, merge_updates, restate_monthly_revenue
+from martwright.plans.updates import (
+    in_order_of_receipt,
+    merge_updates,
+    prepared_details,
+    restate_monthly_revenue,
+)
 from martwright.queries.inputs import order_fact
 from martwright.queries.warehouse_sql import UPDATED_FACT_ORDERS, UPDATED_MONTHLY_REVENUE
+from martwright.sources import filesystem, keyed_tables
 from martwright.sources import warehouse as storage
 from martwright.sources.exports import Exports
 from martwright.sources.folders import ResultFolder
 from martwright.sources.warehouse import FACT, MONTHLY, Warehouse
-from tests.support import assert_matches_sql, by_key, file_states
+from tests import shop
+from tests.support import assert_matches_sql, by_key, file_states, stopping_after
 
 
 @pytest.fixture
@@ -30,8 +37,8 @@ def updates(spark, shop_dir):
 
 
 @pytest.fixture
-def details(spark, shop_dir):
-    return Exports(spark, shop_dir).order_details()
+def details(spark, shop_dir, warehouse):
+    return prepared_details(warehouse, Exports(spark, shop_dir))
 
 
 @pytest.fixture
@@ -71,17 +78,46 @@ def test_restating_twice_equals_a_rebuild(warehouse, restate, shop_dir):
     assert_equals_rebuild(warehouse, shop_dir)
 
 
-def test_a_stop_while_months_are_swapped_loses_nothing(warehouse, restate, shop_dir, monkeypatch):
-    write_by_month = storage._write_by_month
-
-    def lose_rows_and_stop(rows, path, overwrite="static"):
-        if overwrite == "static":
-            return write_by_month(rows, path)
-        write_by_month(rows.where("order_id = 'late'"), path, overwrite)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(storage, "_write_by_month", lose_rows_and_stop)
+def test_a_one_order_batch_skips_most_files_and_writes_its_months_once(
+    spark, market_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed_tables, "ROWS_PER_BUCKET", 400)
+    exports, warehouse = Exports(spark, market_dir), Warehouse(spark, str(tmp_path))
+    warehouse.write(FACT, order_fact(spark, market_dir))
+    backlog = exports.read("order_updates")
+    merge_updates(warehouse, backlog, prepared_details(warehouse, exports))
+
+    opened, writes = set(), []
+    read, write = keyed_tables.KeyedTable._read, storage._write_by_month
+
+    def noted_read(table, names):
+        opened.update(Path(table.folder, name) for name in names)
+        return read(table, names)
+
+    def noted_write(rows, path):
+        writes.append(rows.inputFiles())
+        write(rows, path)
+
+    monkeypatch.setattr(keyed_tables.KeyedTable, "_read", noted_read)
+    monkeypatch.setattr(storage, "_write_by_month", noted_write)
+    batch = backlog.where(backlog.order_id == backlog.first().order_id)
+    assert 1 <= len(merge_updates(warehouse, batch, prepared_details(warehouse, exports))) <= 2
+    assert len(opened) == 4 and len(list(tmp_path.rglob("key_bucket=*"))) >= 40
+    assert len(writes) == 1 and all(str(tmp_path) in file for file in writes[0])
+
+
+def test_details_are_prepared_again_once_the_exports_change(spark, warehouse, tmp_path):
+    exports = Exports(spark, shop.write(tmp_path / "raw", shop.TABLES))
+    folder = prepared_details(warehouse, exports).customers.folder
+    before = file_states(folder)
+    assert prepared_details(warehouse, exports) and file_states(folder) == before
+    shop.write(exports.folder, {"customers": shop.TABLES["customers"][:2]})
+    assert prepared_details(warehouse, exports).customers.read().count() == 2
+
+
+@pytest.mark.parametrize("moves", [1, 2])
+def test_a_stop_while_months_are_swapped_loses_nothing(warehouse, restate, shop_dir, moves):
+    with stopping_after(filesystem, "move", moves):
         restate()
     with pytest.raises(MissingDataError, match=FACT):
         warehouse.read(FACT)
