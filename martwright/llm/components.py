@@ -9,24 +9,23 @@ and adaptive execution splits the joins on a very popular root.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.staging import stored
+from martwright.llm.staging import stored_and_counted
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """For undirected edges, given as two columns of integers: each `node` and its `component`.
 
     A component is named by its smallest node, which has no row of its own; `with_component` fills
-    that in. Loops, repeated edges and edges with a null end change nothing.
+    that in. An earlier result may be given as `known`, to add the edges to it. Loops, repeated
+    edges and edges with a null end change nothing.
     """
-    pending = _between_different_nodes(edges.toDF("low", "high"))
-    forest = pending.toDF("node", "component").limit(0)
-    while pending.count():
+    forest = edges.toDF("node", "component").limit(0) if known is None else known
+    pending, count = _contract(edges.toDF("low", "high"), forest)
+    while count:
         hooks = pending.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))
-        roots = _compress(stored(hooks))
+        roots = _compress(hooks)
         forest = with_component(forest, "component", roots).unionByName(roots)
-        for end in ("low", "high"):
-            pending = with_component(pending, end, roots, name=end)
-        pending = _between_different_nodes(pending)
+        pending, count = _contract(pending, roots)
     return forest
 
 
@@ -39,13 +38,19 @@ def with_component(
     return joined.withColumn(name, F.coalesce("_component", node)).drop("_node", "_component")
 
 
-def _between_different_nodes(edges: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct edges between different roots, and their number."""
+    for end in ("low", "high"):
+        edges = with_component(edges, end, roots, name=end)
     ends = F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")
-    return stored(edges.where(F.col("low") != F.col("high")).select(*ends).distinct())
+    return stored_and_counted(edges.where(F.col("low") != F.col("high")).select(*ends).distinct())
 
 
 def _compress(forest: DataFrame) -> DataFrame:
     """Point every node at its root, doubling the distance that it has jumped each time."""
-    while forest.join(forest.select(F.col("node").alias("component")), "component").count():
-        forest = stored(with_component(forest, "component", forest))
+    moved = True
+    while moved:
+        jumped = with_component(forest, "component", forest, name="ancestor")
+        jumped, moved = stored_and_counted(jumped, "ancestor != component")
+        forest = jumped.select("node", F.col("ancestor").alias("component"))
     return forest

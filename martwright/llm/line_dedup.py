@@ -9,13 +9,23 @@ components is then searched for links, so none within a bucket is lost.
 Lines travel as 64-bit keys. Only the text of those that share a bucket is shuffled.
 """
 
+import math
 import random
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.components import connected_components, with_component
-from martwright.llm.staging import broadcast_if_few, fits_broadcast, identified, stored, texts_of
+from martwright.llm.staging import (
+    MAX_BROADCAST_VALUES,
+    identified,
+    lookup_table,
+    stored,
+    stored_and_counted,
+    texts_of,
+)
 
 SHINGLE_CHARS = 8
 THRESHOLD = 0.8
@@ -27,6 +37,9 @@ _BYTES_PER_CHAR = 4
 # Minima are taken over this many shingles at a time, which spares most updates of the aggregate.
 _SHINGLES_PER_STEP = 32
 _PARITY_WORDS = 8
+# A sketch holds three bits of each of this many minima, and may cost this much recall.
+_SKETCHED = 21
+_SKETCH_MISSES = 0.001
 
 
 def deduplicate_lines(
@@ -40,9 +53,10 @@ def deduplicate_lines(
     """The documents (doc_id, text, ...) with only the first line of each component left in them.
 
     Two lines are linked if their sets of `shingle` characters have a Jaccard similarity of at least
-    `threshold`. A pair of similarity s is looked at with probability 1 - (1 - s^rows)^bands: by
-    default 98.6% at 0.8, and 99.96% at 0.9. The first line is that of the smallest `doc_id`, and
-    there the earliest. Lines end at a line feed, and are compared without outer white space.
+    `threshold`. A pair of similarity s is looked at with probability 1 - (1 - s^rows)^bands, less
+    at most 0.001: by default 98.6% at 0.8, and 99.96% at 0.9. The first line is that of the
+    smallest `doc_id`, and there the earliest. Lines end at a line feed, and are compared without
+    outer white space.
 
     All columns are kept. `text` is replaced, and so is or is added `lines_removed`. Blank lines and
     null texts stay as they are. A document that loses every line stays with a blank text, or goes
@@ -52,31 +66,33 @@ def deduplicate_lines(
     """
     lines = _lines(docs)
     signatures = stored(_signatures(lines, shingle, bands, rows))
-    colliding = stored(_colliding(signatures))
+    colliding = stored(_colliding(signatures, _tolerance(min(bands * rows, _SKETCHED), threshold)))
 
     repeated = signatures.where(F.col("copies") > 1).select("key", F.lit(False).alias("collides"))
     suspects = repeated.union(colliding.select("key", F.lit(True))).groupBy("key")
-    suspects = stored(suspects.agg(F.max("collides").alias("collides")))
+    suspects = lookup_table(suspects.agg(F.max("collides").alias("collides")))
     occurrences = stored(
-        lines.join(broadcast_if_few(suspects), "key").select(
+        lines.join(suspects, "key").select(
             "key", "doc_id", "line_no", F.when(F.col("collides"), F.col("line")).alias("line")
         )
     )
     texts = stored(occurrences.select("key", "line").dropna().distinct())
     components = _components(colliding, texts, threshold, shingle)
-    later = stored(_later_occurrences(occurrences, components))
-    return _remove(identified(docs), later, drop_emptied)
+    return _remove(identified(docs), _later_occurrences(occurrences, components), drop_emptied)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     pieces = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = identified(texts_of(docs)).select("doc_id", pieces)
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS)))
-    return trimmed.where(F.col("line") != "").withColumn("key", F.xxhash64("line"))
+    # Trimming a set of characters walks the whole line, so only lines that need it take that way.
+    line = F.col("line")
+    ragged = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    lines = lines.withColumn("line", F.when(ragged, F.btrim(line, F.lit(_BLANKS))).otherwise(line))
+    return lines.where(line != "").withColumn("key", F.xxhash64(line))
 
 
 def _signatures(lines: DataFrame, shingle: int, bands: int, rows: int) -> DataFrame:
-    """Each distinct line's `key`, its number of `copies` and its `buckets`.
+    """Each distinct line's `key`, its number of `copies`, its `buckets` and its `sketch`.
 
     In UTF-32 a shingle is found without walking the line. Each is hashed once, and the hash is
     permuted by XOR. The masks differ in their leading bits, so that they pick different shingles.
@@ -102,7 +118,12 @@ def _signatures(lines: DataFrame, shingle: int, bands: int, rows: int) -> DataFr
         for band in range(bands)
     ]
     signatures = steps.groupBy("key").agg(F.count_if(F.col("at") == 1).alias("copies"), *minima)
-    return signatures.select("key", "copies", F.array(*buckets).alias("buckets"))
+    sketch = " | ".join(
+        f"shiftleft(m{number} & 7L, {3 * number})" for number in range(bands * rows)[:_SKETCHED]
+    )
+    return signatures.select(
+        "key", "copies", F.array(*buckets).alias("buckets"), F.expr(sketch).alias("sketch")
+    )
 
 
 def _masks(count: int) -> list[int]:
@@ -113,14 +134,31 @@ def _masks(count: int) -> list[int]:
     return [(top << 32 - leading | rest.getrandbits(32 - leading)) - 2**31 for top in prefixes]
 
 
-def _colliding(signatures: DataFrame) -> DataFrame:
-    """The members (bucket, key) of buckets with several lines, and each bucket's `leader`."""
-    members = signatures.select("key", "copies", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(
-        F.max_by("key", "copies").alias("leader"), F.count("*").alias("size")
-    )
-    shared = stored(buckets.where(F.col("size") > 1).drop("size"))
-    return members.drop("copies").join(broadcast_if_few(shared), "bucket")
+def _colliding(signatures: DataFrame, tolerance: int) -> DataFrame:
+    """The lines (bucket, key) that meet a likely match in a bucket, and that bucket's `leader`.
+
+    Unrelated lines also meet, by a common phrase, but then differ in most of their other minima.
+    """
+    members = signatures.select("key", "copies", "sketch", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1).drop("count")
+    met = stored(members.join(lookup_table(shared), "bucket"))
+    changed = "(a.sketch ^ b.sketch)"
+    differing = f"bit_count(({changed} | {changed} >> 1 | {changed} >> 2) & {8**_SKETCHED // 7})"
+    alike = f"a.bucket = b.bucket AND a.key != b.key AND {differing} <= {tolerance}"
+    likely = met.alias("a").join(met.alias("b"), F.expr(alike), "left_semi")
+    leaders = likely.groupBy("bucket").agg(F.max(F.struct("copies", "key"))["key"].alias("leader"))
+    return likely.select("bucket", "key").join(leaders, "bucket")
+
+
+def _tolerance(minima: int, threshold: float) -> int:
+    """In how many minima two lines right at the threshold differ at most, but for rare pairs."""
+    covered = 0.0
+    for count in range(minima):
+        each = (1 - threshold) ** count * threshold ** (minima - count)
+        covered += math.comb(minima, count) * each
+        if covered >= 1 - _SKETCH_MISSES:
+            return count
+    return minima
 
 
 def _components(
@@ -129,12 +167,13 @@ def _components(
     followers = colliding.where(F.col("key") != F.col("leader"))
     links = _verify(followers.select("key", "leader"), texts, threshold, shingle)
     families = stored(connected_components(links))
-    unsettled = stored(_unsettled(with_component(followers.drop("leader"), "key", families)))
-    if unsettled.isEmpty():
+    members = with_component(followers.drop("leader"), "key", families)
+    unsettled, count = stored_and_counted(_unsettled(members))
+    if not count:
         return families
     profiles = stored(_profiles(texts.join(unsettled, "key", "left_semi"), shingle))
     pairs = _across_components(unsettled.join(profiles, "key"), threshold)
-    return connected_components(families.union(_verify(pairs, texts, threshold, shingle)))
+    return stored(connected_components(_verify(pairs, texts, threshold, shingle), families))
 
 
 def _shingles(line: str, shingle: int) -> Column:
@@ -209,8 +248,9 @@ def _later_occurrences(occurrences: DataFrame, components: DataFrame) -> DataFra
 
 
 def _remove(docs: DataFrame, places: DataFrame, drop_emptied: bool) -> DataFrame:
+    places, total = stored_and_counted(places)
     removals = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
-    if fits_broadcast(places):
+    if total * len(places.columns) <= MAX_BROADCAST_VALUES:
         removals = F.broadcast(removals)
     # Inside a struct, the caller's columns can't clash with those used here.
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(removals, "doc_id", "left")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.components import connected_components, with_component
-from martwright.llm.staging import broadcast_if_few, stored
+from martwright.llm.staging import lookup_table, stored
 from martwright.llm.tasks import Batches, Columns, map_batches, runs
 
 # Equal items have equal fingerprints; one that can link with nothing has none and no buckets.
@@ -65,13 +65,13 @@ def _tiles(originals: DataFrame, contents: DataFrame, block_items: int) -> DataF
     places = F.ceil(load * block_items).alias("places")
     members = originals.select("id", "copies", places, F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("group"), F.count("*").alias("size"))
-    shared = stored(buckets.where(F.col("size") > 1).drop("size"))
-    colliding = stored(members.join(broadcast_if_few(shared), "bucket"))
+    shared = lookup_table(buckets.where(F.col("size") > 1).drop("size"))
+    colliding = stored(members.join(shared, "bucket"))
     items = stored(colliding.groupBy("id", "copies", "places").agg(F.min("group").alias("group")))
 
     sizes = items.groupBy("group").agg(F.ceil(F.sum("places") / block_items).alias("blocks"))
     own_block = F.xxhash64("group", F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("block")
-    wanted = contents.join(broadcast_if_few(items.select("id")), "id", "left_semi")
+    wanted = contents.join(lookup_table(items.select("id")), "id", "left_semi")
     dealt = items.join(sizes, "group").select("id", "copies", own_block).join(wanted, "id")
 
     number = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("number")

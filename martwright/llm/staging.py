@@ -7,7 +7,7 @@ its true size.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.sources.scratch import scratch_folder
@@ -26,6 +26,13 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_and_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Like `stored`, and count the rows that meet a condition while they are written."""
+    seen = Observation()
+    table = stored(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
+    return table, seen.get["rows"]
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a write's shuffle files when it ends, not at some garbage collection."""
@@ -37,14 +44,10 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def fits_broadcast(numbers: DataFrame) -> bool:
-    """Whether a stored table of numbers is counted to be small enough for every executor."""
-    return numbers.count() * len(numbers.columns) <= MAX_BROADCAST_VALUES
-
-
-def broadcast_if_few(numbers: DataFrame) -> DataFrame:
-    """A stored table of numbers, marked for broadcast if it fits; if not, its joins shuffle."""
-    return F.broadcast(numbers) if fits_broadcast(numbers) else numbers
+def lookup_table(numbers: DataFrame) -> DataFrame:
+    """Store rows of numbers, marked for broadcast if counted to fit; if not, joins shuffle."""
+    table, count = stored_and_counted(numbers)
+    return F.broadcast(table) if count * len(table.columns) <= MAX_BROADCAST_VALUES else table
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -59,5 +62,5 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The identified documents whose `doc_id` is not in `rejected`, with all their columns."""
-    ids = broadcast_if_few(stored(rejected.select("doc_id")))
+    ids = lookup_table(rejected.select("doc_id"))
     return identified(docs).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
