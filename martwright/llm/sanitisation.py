@@ -43,6 +43,9 @@ class Policy:
 
     A term co-occurs with an entity if it stands within `context_chars` of it, and must do so in
     `min_support` documents. Copies of one passage count as one, since they are no new evidence.
+
+    A document that mentions no protected entity has nothing masked that a term could give away, so
+    it is left alone, unless terms are to be sanitised `everywhere`.
     """
 
     names: Sequence[str] = ()
@@ -50,6 +53,7 @@ class Policy:
     remove_from: float = 0.99
     context_chars: int = 100
     min_support: int = 2
+    everywhere: bool = False
 
 
 def find_sensitive_spans(
@@ -70,6 +74,8 @@ def find_sensitive_spans(
     mask = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
     direct = mentions.select("doc_id", "kind", "start", "end", mask)
     indirect = _occurrences(texts, terms).withColumn("kind", F.lit(TERM)).select(direct.columns)
+    if not policy.everywhere:
+        indirect = indirect.join(mentions, "doc_id", "left_semi")
     spans = direct.union(indirect).groupBy("doc_id").agg(_spans_in_order().alias("spans"))
     every = texts.select("doc_id").distinct().join(spans, "doc_id", "left")
     return every.withColumn("spans", F.coalesce("spans", F.array()))
