@@ -50,7 +50,7 @@ def read_csv(
     tasks, except those in which a record does span lines.
     """
     options = READ_OPTIONS | {"enforceSchema": True} | (_KEEP_EMPTY_TEXT if keep_empty_text else {})
-    layouts = _survey(spark, path) or {_Layout((), False): []}
+    layouts = _layouts(spark, path) or {_Layout((), False): []}
 
     def read(layout: _Layout, files: list[str]) -> DataFrame:
         require_columns(layout.header, columns, path)
@@ -64,7 +64,7 @@ def read_csv(
     return reduce(DataFrame.union, (read(*group) for group in sorted(layouts.items())))
 
 
-def _survey(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
     """The files by their header and kind of records, from one parallel pass that parses nothing.
 
     A record goes on beyond its line if that leaves a quote open. A carriage return that is not part
