@@ -6,11 +6,15 @@ that are left. No step gathers a node's neighbours: minima are aggregated before
 and adaptive execution splits the joins on a very popular root.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.staging import stored_and_counted
 
+_EDGES_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """For undirected edges, given as two columns of integers: each `node` and its `component`.
@@ -20,12 +24,14 @@ def connected_components(edges: DataFrame, known: DataFrame | None = None) -> Da
     edges and edges with a null end change nothing.
     """
     forest = edges.toDF("node", "component").limit(0) if known is None else known
-    pending, count = _contract(edges.toDF("low", "high"), forest)
+    pending, count = stored_and_counted(_contract(edges.toDF("low", "high"), forest))
     while count:
+        # The graph shrinks fast, and so should the number of tasks and files.
+        tasks = math.ceil(count / _EDGES_PER_TASK)
         hooks = pending.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))
-        roots = _compress(hooks)
+        roots = _compress(hooks, tasks)
         forest = with_component(forest, "component", roots).unionByName(roots)
-        pending, count = _contract(pending, roots)
+        pending, count = stored_and_counted(_contract(pending, roots).coalesce(tasks))
     return forest
 
 
@@ -38,19 +44,19 @@ def with_component(
     return joined.withColumn(name, F.coalesce("_component", node)).drop("_node", "_component")
 
 
-def _contract(edges: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct edges between different roots, and their number."""
+def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """The distinct edges between different roots."""
     for end in ("low", "high"):
         edges = with_component(edges, end, roots, name=end)
     ends = F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")
-    return stored_and_counted(edges.where(F.col("low") != F.col("high")).select(*ends).distinct())
+    return edges.where(F.col("low") != F.col("high")).select(*ends).distinct()
 
 
-def _compress(forest: DataFrame) -> DataFrame:
+def _compress(forest: DataFrame, tasks: int) -> DataFrame:
     """Point every node at its root, doubling the distance that it has jumped each time."""
     moved = True
     while moved:
         jumped = with_component(forest, "component", forest, name="ancestor")
-        jumped, moved = stored_and_counted(jumped, "ancestor != component")
+        jumped, moved = stored_and_counted(jumped.coalesce(tasks), "ancestor != component")
         forest = jumped.select("node", F.col("ancestor").alias("component"))
     return forest

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.components import connected_components, with_component
-from martwright.llm.staging import lookup_table, stored
+from martwright.llm.staging import join_summary, lookup_table, stored
 from martwright.llm.tasks import Batches, Columns, map_batches, runs
 
 # Equal items have equal fingerprints; one that can link with nothing has none and no buckets.
@@ -72,10 +72,10 @@ def _tiles(originals: DataFrame, contents: DataFrame, block_items: int) -> DataF
     sizes = items.groupBy("group").agg(F.ceil(F.sum("places") / block_items).alias("blocks"))
     own_block = F.xxhash64("group", F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("block")
     wanted = contents.join(lookup_table(items.select("id")), "id", "left_semi")
-    dealt = items.join(sizes, "group").select("id", "copies", own_block).join(wanted, "id")
+    dealt = join_summary(items, sizes, "group").select("id", "copies", own_block).join(wanted, "id")
 
     number = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("number")
-    visits = _groups_met(colliding, items).join(sizes, "group").select("id", "group", number)
+    visits = join_summary(_groups_met(colliding, items), sizes, "group").select("*", number)
     other_block = F.xxhash64("group", "number")
     return dealt.join(visits, "id").select(
         F.xxhash64(F.least("block", other_block), F.greatest("block", other_block)).alias("tile"),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import identifiers
 from martwright.llm.identifiers import Mention
-from martwright.llm.staging import identified, stored, texts_of
+from martwright.llm.staging import identified, join_summary, stored, texts_of
 from martwright.llm.tasks import Columns, as_columns, map_chunks
 from martwright.llm.words import bare_words
 
@@ -127,7 +127,8 @@ def term_disclosure(texts: DataFrame, mentions: DataFrame, policy: Policy = Poli
         .agg(evidence.alias("together"), (documents - evidence).alias("copies"))
         .where(F.col("together") >= policy.min_support)
     )
-    counts = pairs.join(entities, "entity").join(_document_frequencies(texts), "term")
+    counts = join_summary(pairs, entities, "entity")
+    counts = join_summary(counts, _document_frequencies(texts), "term")
     information = F.log(F.lit(texts.select("doc_id").distinct().count()) / F.col("entity_docs"))
     mutual = information + F.log(F.col("together") / (F.col("term_docs") - F.col("copies")))
     return counts.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))

@@ -14,6 +14,7 @@ from martwright.sources.scratch import scratch_folder
 
 MAX_BROADCAST_VALUES = 2**21
 
+_ANY_NUMBER_OF_PARTITIONS = 2**24
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -50,6 +51,15 @@ def lookup_table(numbers: DataFrame) -> DataFrame:
     return F.broadcast(table) if count * len(table.columns) <= MAX_BROADCAST_VALUES else table
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate by the same key, in a way that lets a hot key be split.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle. A coalesce
+    that merges nothing makes the planner forget the aggregate's partitioning, and shuffle it again.
+    """
+    return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), key)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, with the types that tasks expect."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -77,3 +77,18 @@ def test_rejected_ids_are_broadcast_only_below_the_limit(spark, monkeypatch, cap
             rest.explain()
             assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
             assert sorted(row.doc_id for row in rest.collect()) == [9003, 9004, 9005, 9005]
+
+
+def test_a_hot_key_is_split_where_rows_meet_their_own_summary(spark, capsys):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "id * sign(id % 3) AS key")
+    skew_at_test_size = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    with session_settings(spark, skew_at_test_size):
+        joined = staging.join_summary(rows, rows.groupBy("key").count(), "key")
+        assert joined.toArrow().num_rows == 60_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
