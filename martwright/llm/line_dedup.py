@@ -14,13 +14,14 @@ import random
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.components import connected_components, with_component
 from martwright.llm.staging import (
     MAX_BROADCAST_VALUES,
     identified,
+    join_summary,
     lookup_table,
     stored,
     stored_and_counted,
@@ -34,9 +35,9 @@ ROWS = 3
 
 _BLANKS = " \t\r"
 _BYTES_PER_CHAR = 4
-# Minima are taken over this many shingles at a time, which spares most updates of the aggregate.
-_SHINGLES_PER_STEP = 32
-_PARITY_WORDS = 8
+# This many shingles share a row, which spares most of the work of aggregating them.
+_HASHES = [f"h{number}" for number in range(32)]
+_PARITY_WORDS = 32
 # A sketch holds three bits of each of this many minima, and may cost this much recall.
 _SKETCHED = 21
 _SKETCH_MISSES = 0.001
@@ -49,6 +50,7 @@ def deduplicate_lines(
     bands: int = BANDS,
     rows: int = ROWS,
     drop_emptied: bool = False,
+    counter: str = "lines_removed",
 ) -> DataFrame:
     """The documents (doc_id, text, ...) with only the first line of each component left in them.
 
@@ -58,11 +60,11 @@ def deduplicate_lines(
     smallest `doc_id`, and there the earliest. Lines end at a line feed, and are compared without
     outer white space.
 
-    All columns are kept. `text` is replaced, and so is or is added `lines_removed`. Blank lines and
-    null texts stay as they are. A document that loses every line stays with a blank text, or goes
-    if `drop_emptied` is set. A line shorter than a shingle matches only its copies; long lines are
-    compared whole. Repeated rows count as one document and come out alike. A row without an id is
-    left out.
+    All columns are kept, with `text` replaced, and `counter` is set to the number of lines removed.
+    Blank lines and null texts stay as they are. A document that loses every line stays with a blank
+    text, or goes if `drop_emptied` is set. A line shorter than a shingle matches only its copies;
+    long lines are compared whole. Repeated rows count as one document and come out alike. A row
+    without an id is left out.
     """
     lines = _lines(docs)
     signatures = stored(_signatures(lines, shingle, bands, rows))
@@ -78,7 +80,8 @@ def deduplicate_lines(
     )
     texts = stored(occurrences.select("key", "line").dropna().distinct())
     components = _components(colliding, texts, threshold, shingle)
-    return _remove(identified(docs), _later_occurrences(occurrences, components), drop_emptied)
+    later = _later_occurrences(occurrences, components)
+    return _remove(identified(docs), later, drop_emptied, counter)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -91,26 +94,41 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(line != "").withColumn("key", F.xxhash64(line))
 
 
+def _shingle_hashes(lines: DataFrame, shingle: int, function: str) -> DataFrame:
+    """In place of each `line`, rows with the hashes of its shingles from byte `at` on.
+
+    In UTF-32 a shingle is found without walking the line. The last row repeats the last shingle to
+    fill its columns, and a line shorter than a shingle is its own only one.
+    """
+    others, width = [name for name in lines.columns if name != "line"], shingle * _BYTES_PER_CHAR
+    wide = lines.select(*others, F.encode("line", "UTF-32").alias("chars"))
+    wide = wide.selectExpr("*", f"greatest(1, length(chars) - {width - 1}) AS last")
+    hashes = [
+        f"{function}(substring(chars, least(at + {i * _BYTES_PER_CHAR}, last), {width})) AS {name}"
+        for i, name in enumerate(_HASHES)
+    ]
+    starts = f"explode(sequence(1, last, {len(_HASHES) * _BYTES_PER_CHAR})) AS at"
+    return wide.selectExpr("*", starts).selectExpr(*others, "at", *hashes)
+
+
+def _shingle_sets(lines: DataFrame, shingle: int) -> DataFrame:
+    """The distinct `shingles` of the lines that agree in all other columns, as 64-bit hashes."""
+    others = [name for name in lines.columns if name != "line"]
+    # With the lines dealt out first, their far bulkier hashes are never shuffled.
+    hashed = _shingle_hashes(lines.repartition(*others), shingle, "xxhash64")
+    every = F.flatten(F.collect_list(F.array(*_HASHES)))
+    return hashed.groupBy(*others).agg(F.array_distinct(every).alias("shingles"))
+
+
 def _signatures(lines: DataFrame, shingle: int, bands: int, rows: int) -> DataFrame:
     """Each distinct line's `key`, its number of `copies`, its `buckets` and its `sketch`.
 
-    In UTF-32 a shingle is found without walking the line. Each is hashed once, and the hash is
-    permuted by XOR. The masks differ in their leading bits, so that they pick different shingles.
+    A shingle is hashed once, and the hash is permuted by XOR. The masks differ in their leading
+    bits, so that they pick different shingles.
     """
-    width, hashes = shingle * _BYTES_PER_CHAR, [f"h{i}" for i in range(_SHINGLES_PER_STEP)]
-    wide = lines.select("key", F.encode("line", "UTF-32").alias("chars"))
-    wide = wide.selectExpr("*", f"greatest(1, length(chars) - {width - 1}) AS last")
-    step = _SHINGLES_PER_STEP * _BYTES_PER_CHAR
-    steps = wide.selectExpr("*", f"explode(sequence(1, last, {step})) AS at").selectExpr(
-        "key",
-        "at",
-        *(
-            f"hash(substring(chars, least(at + {i * _BYTES_PER_CHAR}, last), {width})) AS {name}"
-            for i, name in enumerate(hashes)
-        ),
-    )
+    steps = _shingle_hashes(lines.select("key", "line"), shingle, "hash")
     minima = [
-        F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)})) AS m{number}")
+        F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in _HASHES)})) AS m{number}")
         for number, mask in enumerate(_masks(bands * rows))
     ]
     buckets = [
@@ -147,7 +165,7 @@ def _colliding(signatures: DataFrame, tolerance: int) -> DataFrame:
     alike = f"a.bucket = b.bucket AND a.key != b.key AND {differing} <= {tolerance}"
     likely = met.alias("a").join(met.alias("b"), F.expr(alike), "left_semi")
     leaders = likely.groupBy("bucket").agg(F.max(F.struct("copies", "key"))["key"].alias("leader"))
-    return likely.select("bucket", "key").join(leaders, "bucket")
+    return join_summary(likely.select("bucket", "key"), leaders, "bucket")
 
 
 def _tolerance(minima: int, threshold: float) -> int:
@@ -164,34 +182,55 @@ def _tolerance(minima: int, threshold: float) -> int:
 def _components(
     colliding: DataFrame, texts: DataFrame, threshold: float, shingle: int
 ) -> DataFrame:
+    # There are no nulls to fill, but knowing so halves Spark's code for comparing bitmaps.
+    profiles = stored(_profiles(texts, shingle)).fillna(0)
     followers = colliding.where(F.col("key") != F.col("leader"))
-    links = _verify(followers.select("key", "leader"), texts, threshold, shingle)
-    families = stored(connected_components(links))
+    with_leader = (
+        followers.select("key", "leader")
+        .distinct()
+        .toDF("follower", "leader")
+        .join(profiles.alias("a"), F.col("follower") == F.col("a.key"))
+        .join(profiles.alias("b"), F.col("leader") == F.col("b.key"))
+    )
+    families = stored(connected_components(_links(with_leader, texts, threshold, shingle)))
+
     members = with_component(followers.drop("leader"), "key", families)
-    unsettled, count = stored_and_counted(_unsettled(members))
+    unsettled, count = stored_and_counted(_unsettled(members).join(profiles, "key"))
     if not count:
         return families
-    profiles = stored(_profiles(texts.join(unsettled, "key", "left_semi"), shingle))
-    pairs = _across_components(unsettled.join(profiles, "key"), threshold)
-    return stored(connected_components(_verify(pairs, texts, threshold, shingle), families))
-
+    unsettled = unsettled.fillna(0)
+    across = (
+        unsettled.where("outsider")
+        .alias("a")
+        .join(unsettled.alias("b"), "bucket")
+        .where("NOT b.outsider OR a.component < b.component")
+    )
+    return stored(connected_components(_links(across, texts, threshold, shingle), families))
 
-def _shingles(line: str, shingle: int) -> Column:
-    """All of a line's runs of `shingle` characters, or the line itself if it is shorter."""
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{shingle}}}|^.+))"), 1)
 
+def _links(pairs: DataFrame, texts: DataFrame, threshold: float, shingle: int) -> DataFrame:
+    """Of pairs of profiles `a` and `b`, the keys of those whose full shingle sets are similar.
 
-def _verify(pairs: DataFrame, texts: DataFrame, threshold: float, shingle: int) -> DataFrame:
-    """The pairs of keys whose lines reach the threshold on their full shingle sets."""
-    one, other = pairs.columns
-    ordered = pairs.select(F.least(one, other), F.greatest(one, other)).toDF("low", "high")
-    both = ordered.distinct().join(texts.toDF("low", "a"), "low")
-    both = both.join(texts.toDF("high", "b"), "high")
-    a, b = _shingles("a", shingle), _shingles("b", shingle)
-    similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    # A filter on the unstored column would cut each line into shingles twice.
-    measured = stored(both.select("low", "high", similarity.alias("similarity")))
-    return measured.where(F.col("similarity") >= threshold).drop("similarity")
+    Two bitmaps differ in no more bits than their sets do in shingles (Sandes, Teodoro and Melo), so
+    most pairs are ruled out, without losing a link, inside the join that would make them. Adaptive
+    execution splits that join for a large bucket.
+    """
+    sizes = F.col("a.size") + F.col("b.size")
+    differing = F.expr(
+        " + ".join(f"bit_count(a.parity{word} ^ b.parity{word})" for word in range(_PARITY_WORDS))
+    )
+    apart = F.greatest(differing, F.abs(F.col("a.size") - F.col("b.size")))
+    ends = F.least("a.key", "b.key").alias("low"), F.greatest("a.key", "b.key").alias("high")
+    possible = pairs.where(apart <= sizes * (1 - threshold) / (1 + threshold) + 1)
+    both = (
+        possible.select(*ends, sizes.alias("sizes"))
+        .distinct()
+        .join(texts.toDF("low", "one"), "low")
+        .join(texts.toDF("high", "other"), "high")
+    )
+    lines = both.select("low", "high", "sizes", F.explode(F.array("one", "other")).alias("line"))
+    unions = _shingle_sets(lines, shingle).withColumn("either", F.size("shingles"))
+    return unions.where(F.expr("(sizes - either) / either") >= threshold).select("low", "high")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -201,41 +240,22 @@ def _unsettled(members: DataFrame) -> DataFrame:
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         F.count("*").alias("components"),
     )
-    return members.join(buckets.where(F.col("components") > 1), "bucket").select(
+    return join_summary(members, buckets.where(F.col("components") > 1), "bucket").select(
         "bucket", "key", "component", (F.col("component") != F.col("largest")).alias("outsider")
     )
 
 
 def _profiles(texts: DataFrame, shingle: int) -> DataFrame:
     """Each line's number of distinct shingles, and a bitmap in which each of them flips one bit."""
-    distinct = texts.select("key", F.explode(F.array_distinct(_shingles("line", shingle))))
-    bits = distinct.selectExpr("key", f"pmod(hash(col), {64 * _PARITY_WORDS}) AS bit")
+    shingles = _shingle_sets(texts, shingle).select("key", F.explode("shingles").alias("hash"))
+    words = shingles.groupBy("key", F.expr(f"pmod(hash >> 6, {_PARITY_WORDS}) AS word")).agg(
+        F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, int(hash & 63))) AS bits")
+    )
     parities = [
-        F.expr(f"bit_xor(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L)) AS parity{word}")
+        F.expr(f"bit_xor(if(word = {word}, bits, 0)) AS parity{word}")
         for word in range(_PARITY_WORDS)
     ]
-    return bits.groupBy("key").agg(F.count("*").alias("size"), *parities)
-
-
-def _across_components(members: DataFrame, threshold: float) -> DataFrame:
-    """The pairs within a bucket that could still join two components.
-
-    Two bitmaps differ in no more bits than their sets do in shingles (Sandes, Teodoro and Melo), so
-    the join rules out most pairs without losing one. Adaptive execution splits a large bucket.
-    """
-    a, b = F.col("a.size"), F.col("b.size")
-    differing = sum(
-        F.bit_count(F.expr(f"a.parity{word} ^ b.parity{word}")) for word in range(_PARITY_WORDS)
-    )
-    apart = F.greatest(differing, F.abs(a - b))
-    return (
-        members.where("outsider")
-        .alias("a")
-        .join(members.alias("b"), "bucket")
-        .where("NOT b.outsider OR a.component < b.component")
-        .where((a + b - apart) / (a + b + apart) >= threshold)
-        .select("a.key", F.col("b.key").alias("other"))
-    )
+    return words.groupBy("key").agg(F.sum("size").alias("size"), *parities)
 
 
 def _later_occurrences(occurrences: DataFrame, components: DataFrame) -> DataFrame:
@@ -243,11 +263,11 @@ def _later_occurrences(occurrences: DataFrame, components: DataFrame) -> DataFra
     places = occurrences.select("key", F.struct("doc_id", "line_no").alias("place"))
     places = with_component(places, "key", components)
     firsts = places.groupBy("component").agg(F.min("place").alias("first"))
-    later = places.join(firsts, "component").where(F.col("place") != F.col("first"))
+    later = join_summary(places, firsts, "component").where(F.col("place") != F.col("first"))
     return later.select("place.*")
 
 
-def _remove(docs: DataFrame, places: DataFrame, drop_emptied: bool) -> DataFrame:
+def _remove(docs: DataFrame, places: DataFrame, drop_emptied: bool, counter: str) -> DataFrame:
     places, total = stored_and_counted(places)
     removals = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
     if total * len(places.columns) <= MAX_BROADCAST_VALUES:
@@ -259,8 +279,9 @@ def _remove(docs: DataFrame, places: DataFrame, drop_emptied: bool) -> DataFrame
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rest = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
     if drop_emptied:
-        rows = rows.where(untouched | (F.btrim(rest, F.lit(_BLANKS + "\n")) != ""))
+        filled = F.regexp_count("row.text", F.lit(f"(?md)^[{_BLANKS}]*[^{_BLANKS}\n]"))
+        rows = rows.where(untouched | (F.size("removed") < filled))
     text = F.when(untouched, F.col("row.text")).otherwise(rest)
     count = F.when(untouched, 0).otherwise(F.size("removed")).cast("long")
-    row = F.col("row").withField("text", text).withField("lines_removed", count)
+    row = F.col("row").withField("text", text).withField(counter, count)
     return rows.select(row.alias("row")).select("row.*")

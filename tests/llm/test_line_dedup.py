@@ -74,5 +74,12 @@ def test_recall_just_above_the_threshold(spark):
     assert len(close) > 300 and len(close) <= kept <= 1.03 * len(close)
 
 
+def test_a_document_of_very_many_lines_and_the_dropping_of_emptied_ones(spark):
+    rows = [(1, "again\n" * 100_000 + "end"), (2, " \nagain\r\n"), (3, " \n"), (4, None)]
+    result = deduplicate_lines(documents(spark, rows), drop_emptied=True, counter="lost")
+    expected = [(1, "again\nend", 99_999), (3, " \n", 0), (4, None, 0)]
+    assert_same_rows(result.select("doc_id", "text", "lost").collect(), expected)
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
