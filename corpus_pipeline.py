@@ -5,6 +5,10 @@
 The corpus folder holds `documents`, `labels` and `benchmark` as Parquet. Each stage works on what
 the one before kept, which is written to the shared folder and read again, so a lost executor never
 costs more than part of one stage.
+
+Every stage takes texts of any length whole, and gives an empty table for an empty one. All but the
+last keep every column, whatever its name. Repeated rows stay or go together, a row without a
+`doc_id` goes in the first stage, and ties go to the smallest id.
 """
 
 import argparse
@@ -23,31 +27,36 @@ from martwright.session import build_session
 
 
 def keep_best_grade(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likely to be of low quality or toxic."""
+    """Drop the documents that are likely to be of low quality or toxic; null is graded as empty."""
     ratings = grades_from_flags(read_table(spark, sf_dir, "labels"))
     return select_by_grade(docs, train_grader(docs, ratings))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one line of each family of similar ones, and drop the documents that lose them all."""
-    shortened = F.col("lines_removed") > 0
-    length = F.when(shortened, F.length("text")).otherwise(F.col("n_chars"))
-    rest = deduplicate_lines(docs, drop_emptied=True)
-    return rest.withColumn("n_chars", length).select(*(f"`{name}`" for name in docs.columns))
+    """Keep one line of each family of similar ones, and drop the documents that lose them all.
+
+    Null and blank texts stay as they are. A shortened document gets a new `n_chars`, if it has one.
+    """
+    unused_name = "_" * (1 + max(map(len, docs.columns)))
+    rest = deduplicate_lines(docs, drop_emptied=True, counter=unused_name)
+    if "n_chars" in docs.columns:
+        length = F.when(F.col(unused_name) > 0, F.length("text")).otherwise(F.col("n_chars"))
+        rest = rest.withColumn("n_chars", length)
+    return rest.drop(unused_name)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates; null and blank texts all stay."""
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark; null and blank texts quote nothing."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and place their pieces in sequences of 2,048 tokens."""
+    """Place the documents' tokens in sequences of 2,048; a null or blank text is one end token."""
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
