@@ -42,6 +42,8 @@ PSEUDOCOUNT = 0.1
 SHARD_ENTRIES = 2**20
 
 _SLICE_BYTES = 6 * 2**20
+_BUNDLE_BYTES = 2 * 2**20
+_NGRAMS_IN_CACHE = 2**14
 _END = 0
 _SLICE_RANK = -1
 _SCORES = (
@@ -200,11 +202,28 @@ def _look_up_ngrams(
 ) -> Iterator[Columns]:
     rounds = (each for _, each in groupby(questions, attrgetter("rank")))
     asked = map(_read_question, next(rounds))
-    trained = ((grams[:, counts > 0], counts[counts > 0]) for grams, counts in asked)
+    trained = ((grams.compress(counts, axis=1), counts[counts > 0]) for grams, counts in asked)
     trie = NgramTrie(memory_map(build_trie(*_add_up(trained), discount), folder))
-    for question in next(rounds):
-        grams, _ = _read_question(question)
-        yield as_columns([_answer(question, *trie.look_up(grams))])
+    for bundle in _bundles(next(rounds)):
+        parts = [_read_question(question)[0] for question in bundle]
+        grams = np.hstack(parts)
+        order, codes = np.argsort(_sort_keys(grams)), np.empty((2, grams.shape[1]), np.uint8)
+        for at in np.array_split(order, math.ceil(len(order) / _NGRAMS_IN_CACHE)):
+            codes[:, at] = trie.look_up(grams.take(at, axis=1))
+        own = np.hsplit(codes, np.cumsum([part.shape[1] for part in parts]))
+        yield as_columns(_answer(question, *found) for question, found in zip(bundle, own))
+
+
+def _bundles(questions: Iterator[Parcel]) -> Iterator[list[Parcel]]:
+    """Several slices' questions at a time, so that the contexts they share are walked once."""
+    bundle, size = [], 0
+    for question in questions:
+        if size >= _BUNDLE_BYTES:
+            yield bundle
+            bundle, size = [], 0
+        bundle.append(question)
+        size += len(question.content)
+    yield bundle
 
 
 def _score(mail: Iterator[Parcel], layout: _Layout, mass: float) -> Iterator[Columns]:
@@ -268,15 +287,21 @@ def _add_up(parts: Iterable[_Counted]) -> _Counted:
 
 def _merge(parts: list[_Counted]) -> _Counted:
     grams, counts = map(np.hstack, zip(*parts))
+    keys = _sort_keys(grams)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(opens_run(keys[order]))
+    return grams.take(order[starts], axis=1), np.add.reduceat(counts[order], starts)
+
+
+def _sort_keys(grams: np.ndarray) -> np.ndarray:
+    """A number for each n-gram that orders and equates them as their words do."""
     keys = grams[0]
     for words in grams[1:]:
         width = int(words.max(initial=0)).bit_length()
         if int(keys.max(initial=0)).bit_length() + width > 63:
             _, keys = np.unique(keys, return_inverse=True)
         keys = keys << width | words
-    order = np.argsort(keys)
-    starts = np.flatnonzero(opens_run(keys[order]))
-    return grams[:, order[starts]], np.add.reduceat(counts[order], starts)
+    return keys
 
 
 def _mount_point(spark: SparkSession) -> str | None:

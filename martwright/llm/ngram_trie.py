@@ -23,7 +23,7 @@ PROBABILITY_OF_CODE = np.append(10 ** (-_DECADES * np.linspace(0, 1, _ZERO_CODE)
 
 
 def build_trie(grams: np.ndarray, counts: np.ndarray, discount: float) -> np.ndarray:
-    """The 64-bit words of a trie over distinct, sorted n-grams, which are the columns of `grams`."""
+    """The 64-bit words of a trie over distinct, sorted n-grams: the columns of `grams`."""
     sections = []
     opens = np.zeros(len(counts), bool)
     nodes, size = np.zeros(len(counts), np.int64), 1
