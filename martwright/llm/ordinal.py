@@ -45,7 +45,7 @@ def fit(
     """Maximise the likelihood of grades from 0 to `levels` - 1, over `size` possible features.
 
     The L1 `penalty` leaves most weights at exactly 0, so that the many rare words of a long text
-    do not add up to a verdict. Each round admits the features that would gain the most, and takes
+    do not add up to a score. Each round admits the features that would gain the most, and takes
     Newton steps along one weight or threshold at a time. Without rows, all grades are as likely.
     """
     columns = features.flatten().to_numpy()
@@ -53,10 +53,7 @@ def fit(
     likelihood, weights = _Likelihood(grades, levels), np.zeros(size, np.float32)
     active: dict[int, np.ndarray] = {}
     for _ in range(rounds if len(grades) else 0):
-        slope, curvature = (_by_feature(each, columns, offsets, size) for each in likelihood.at())
-        wanted = np.flatnonzero((np.abs(slope) > penalty) & (weights == 0))
-        gains = (np.abs(slope[wanted]) - penalty) ** 2 / (curvature[wanted] + 1)
-        for feature in wanted[np.argsort(-gains, kind="stable")[:_NEW_FEATURES_PER_ROUND]]:
+        for feature in _most_promising(likelihood, columns, offsets, weights, penalty):
             places = np.flatnonzero(columns == int(feature))
             active[feature] = np.searchsorted(offsets, places, "right") - 1
         for _ in range(_SWEEPS_PER_ROUND):
@@ -67,6 +64,23 @@ def fit(
     return OrdinalModel(weights, likelihood.edges[1:-1])
 
 
+def _most_promising(
+    likelihood: "_Likelihood",
+    columns: np.ndarray,
+    offsets: np.ndarray,
+    weights: np.ndarray,
+    penalty: float,
+) -> np.ndarray:
+    """The features without a weight whose Newton step would gain the most."""
+    slopes, curvatures = likelihood.at()
+    slope = _by_feature(slopes, columns, offsets, len(weights))
+    wanted = np.flatnonzero((np.abs(slope, out=slope) > penalty) & (weights == 0))
+    slope = slope[wanted]
+    curvature = _by_feature(curvatures, columns, offsets, len(weights))[wanted]
+    gains = (slope - penalty) ** 2 / (curvature + 1)
+    return wanted[np.argsort(-gains, kind="stable")[:_NEW_FEATURES_PER_ROUND]]
+
+
 def _by_feature(
     by_row: np.ndarray, columns: np.ndarray, offsets: np.ndarray, size: int
 ) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.llm import ordinal
 from martwright.llm.ordinal import OrdinalModel
 from martwright.llm.staging import texts_of, without
-from martwright.llm.tasks import Columns, map_chunks
+from martwright.llm.tasks import Columns, map_chunks, release_memory
 from martwright.llm.text_features import hashed_features
 
 GRADES = 3
@@ -57,8 +57,10 @@ def train_grader(
         "doc_id long, grade long, features array<int>",
     )
     once = examples.groupBy("doc_id", "grade").agg(F.min("features").alias("features"))
-    table = once.toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
+    table = once.orderBy("doc_id", "grade").toArrow()
     features, given = table["features"].combine_chunks(), table["grade"].to_numpy()
+    del table
+    release_memory()
     return ordinal.fit(features, given, grades, 2**bits, penalty, rounds)
 
 

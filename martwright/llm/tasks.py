@@ -22,6 +22,8 @@ Columns = Sequence
 
 CHUNK_BYTES = 4 * 2**20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "16m"
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -29,14 +31,21 @@ _shipping = threading.Lock()
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Stream each partition through a function that yields the result's columns, in order."""
-    _ship_package(rows.sparkSession)
+    """Stream each partition through a function that yields the result's columns, in order.
+
+    Unless the session limits the bytes of Arrow batches itself, it gets a limit that suits texts.
+    """
+    spark = rows.sparkSession
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in filter(len, function(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(run, struct)
 
@@ -81,6 +90,12 @@ def as_columns(rows: Iterable[Sequence]) -> Columns:
     return [list(column) for column in zip(*rows)]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the machine, since a Python process outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need not be installed on them."""
     package, context = Path(__file__).parents[1], spark.sparkContext
