@@ -5,18 +5,27 @@ flattener in order. A very long conversation thus spreads over many tasks and ro
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.llm.arrays import offsets_of
 from martwright.llm.chat_parts import Expansion, Flattener, read_turns, typed_parts, unescape
-from martwright.llm.tasks import CHUNK_BYTES, Batches, Columns, as_columns, map_batches, records
+from martwright.llm.tasks import (
+    CHUNK_BYTES,
+    Batches,
+    Columns,
+    as_columns,
+    map_batches,
+    map_chunks,
+    records,
+)
 from martwright.llm.tokenising import Encoder, share_tokenizer, worker_encoder
 
 STRETCH_TURNS = 1024
@@ -25,16 +34,16 @@ SEGMENT_CHARS = 2**22
 _LAST_STRETCH = 2**63 - 1
 _DIGESTS_PER_BATCH = 4096
 _SEGMENTS = (
-    "conv_id long, stretch long, segment long, n_turns long, text string, "
+    "conv_id long, stretch long, segment long, whole boolean, n_turns long, text string, "
     "loss_spans array<struct<start: long, end: long>>, attachments array<struct<"
     "kind: string, uri: string, placeholder: string, start: long, tokens: long>>, n_tokens long"
 )
 _DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-    "formatted_chars long, n_attachments long, n_tokens long"
+    "conv_id long, digest struct<n_turns: long, turns_sha256: binary, loss_chars: long, "
+    "loss_sha256: binary, formatted_chars: long, n_attachments: long, n_tokens: long>"
 )
 
-_Segment = tuple[tuple[int | None, int, int], Flattener]
+_Segment = tuple[tuple[int | None, int, int, bool], Flattener]
 
 
 def with_text_parts(turns: DataFrame) -> DataFrame:
@@ -58,9 +67,9 @@ def format_conversations(
     points of the texts of `learnt_roles`; its `attachments`; and `n_tokens`, with each marker as
     one token and each placeholder expanded.
 
-    A conversation is one row, unless its turn numbers pass a multiple of `stretch_turns` or its
-    text passes `segment_chars`. It then goes on in further rows, ordered by `stretch` and
-    `segment`. No turn is cut, however long.
+    A conversation is one row, marked `whole`, if its turn numbers are nearer to 0 than
+    `stretch_turns` and its text fits `segment_chars`. Any other may go on in further rows, ordered
+    by `stretch` and `segment`. No turn is cut, however long.
 
     Turns follow their numbers, null last, and ties their role and content. Every row is a turn,
     also a repeated one. A null role or content is empty. Rows without `conv_id` form one
@@ -69,15 +78,19 @@ def format_conversations(
     tokenizer = share_tokenizer(turns.sparkSession, tokenizer_path)
 
     def flatten(batches: Batches) -> Iterator[_Segment]:
-        for key, rows in groupby(records(batches), itemgetter("conv_id", "stretch")):
-            number, flattener = 0, Flattener(expansion)
+        for (conv_id, stretch), rows in groupby(records(batches), itemgetter("conv_id", "stretch")):
+            number, whole, flattener = 0, stretch == 0, Flattener(expansion)
             for row in rows:
+                if row["goes_on"]:
+                    whole = False
+                    continue
                 if flattener.length >= segment_chars:
-                    yield (*key, number), flattener
-                    number, flattener = number + 1, Flattener(expansion)
+                    yield (conv_id, stretch, number, False), flattener
+                    number, whole, flattener = number + 1, False, Flattener(expansion)
                 parts = typed_parts(row["parts"] or ())
                 flattener.add_turn(row["role"] or "", parts, row["role"] in learnt_roles)
-            yield (*key, number), flattener
+            if flattener.turns:
+                yield (conv_id, stretch, number, whole), flattener
 
     def write(batches: Batches) -> Iterator[Columns]:
         for segments in _few_megabytes_of(flatten(batches)):
@@ -90,6 +103,10 @@ def format_conversations(
         "string(role) AS role",
         "parts",
     )
+    # One extra row tells stretch 0 that its conversation has turns elsewhere.
+    spread = rows.where("stretch != 0").select("conv_id").distinct()
+    notices = spread.selectExpr("conv_id", "0L AS stretch", "true AS goes_on")
+    rows = rows.unionByName(notices, allowMissingColumns=True)
     in_order = rows.repartition("conv_id", "stretch").sortWithinPartitions(
         "conv_id", "stretch", F.asc_nulls_last("turn"), "role", "parts"
     )
@@ -100,21 +117,36 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
     """Read formatted conversations back, to prove that formatting lost and added nothing.
 
     `turns_sha256` covers each turn's role and content, each followed by a line feed. `loss_sha256`
-    and `loss_chars` cover the unescaped text under the loss mask. A hash can't be split, so one
-    task reads all of a conversation, but holds only a segment of it at a time.
-    """
+    and `loss_chars` cover the unescaped text under the loss mask.
 
-    def digest(batches: Batches) -> Iterator[Columns]:
-        rows = []
-        for conv_id, own in groupby(records(batches), itemgetter("conv_id")):
-            rows.append((conv_id, *_digest(own)))
-            if len(rows) == _DIGESTS_PER_BATCH:
-                yield as_columns(rows)
-                rows = []
-        yield as_columns(rows)
+    A row that is `whole` is read where it lies, so only the text of longer conversations moves. A
+    hash can't be split, so one task reads all of such a one, but holds only a segment at a time.
+    """
 
-    in_order = segments.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "segment")
-    return map_batches(in_order, digest, _DIGESTS)
+    def read_whole_ones(chunk: pa.RecordBatch) -> Columns:
+        digests = [_digest([row]) if row["whole"] else None for row in records([chunk])]
+        unread = pa.StructArray.from_arrays(chunk.columns, chunk.schema.names, mask=chunk["whole"])
+        return chunk["conv_id"], digests, unread
+
+    def read_the_rest(batches: Batches) -> Iterator[tuple]:
+        for conv_id, rows in groupby(records(batches), itemgetter("conv_id")):
+            first = next(rows)
+            unread = (row["unread"] for row in chain([first], rows))
+            yield conv_id, first["digest"] or _digest(unread)
+
+    def finish(batches: Batches) -> Iterator[Columns]:
+        digests = read_the_rest(batches)
+        while some := as_columns(islice(digests, _DIGESTS_PER_BATCH)):
+            yield some
+
+    fields = StructType.fromDDL(_SEGMENTS)
+    schema = f"{_DIGESTS}, unread {fields.simpleString()}"
+    begun = map_chunks(segments.select(fields.names), read_whole_ones, schema)
+    in_order = begun.repartition("conv_id").sortWithinPartitions(
+        "conv_id", "unread.stretch", "unread.segment"
+    )
+    in_hex = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return map_batches(in_order, finish, _DIGESTS).select("conv_id", "digest.*").withColumns(in_hex)
 
 
 def _few_megabytes_of(segments: Iterator[_Segment]) -> Iterator[list[_Segment]]:
@@ -138,7 +170,7 @@ def _segment_columns(segments: list[_Segment], encoder: Encoder) -> Columns:
     )
 
 
-def _digest(segments: Iterator[dict]) -> tuple:
+def _digest(segments: Iterable[dict]) -> dict:
     turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
     turns = loss_chars = chars = attachments = tokens = 0
     for segment in segments:
@@ -153,5 +185,12 @@ def _digest(segments: Iterator[dict]) -> tuple:
         chars += len(text)
         attachments += len(segment["attachments"])
         tokens += segment["n_tokens"]
-    loss = loss_chars, loss_hash.hexdigest()
-    return turns, turns_hash.hexdigest(), *loss, chars, attachments, tokens
+    return {
+        "n_turns": turns,
+        "turns_sha256": turns_hash.digest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss_hash.digest(),
+        "formatted_chars": chars,
+        "n_attachments": attachments,
+        "n_tokens": tokens,
+    }

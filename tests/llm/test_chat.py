@@ -95,6 +95,16 @@ def test_odd_and_very_long_conversations_read_back(spark, limits):
     assert_same_rows([row[:5] for row in digests], plain_digests(rows))
 
 
+def test_only_a_row_with_all_of_its_conversation_is_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 9], 3: [9], 4: [-9, 0], 5: [0, None], 6: range(4), None: [0, 9]}
+    rows = [(key, turn, "assistant", "ok") for key, own in numbers.items() for turn in own]
+    turns = with_text_parts(small_table(spark, rows, f"{TURNS}, text string"))
+    segments = format_conversations(turns, stretch_turns=5, segment_chars=50)
+    assert [row.conv_id for row in segments.where("whole").collect()] == [1]
+    digests = digest_conversations(segments.repartition(3)).collect()
+    assert_same_rows([row[:5] for row in digests], plain_digests(rows))
+
+
 def test_an_empty_table(spark):
     turns = with_text_parts(small_table(spark, [], f"{TURNS}, text string"))
     assert digest_conversations(format_conversations(turns)).collect() == []
