@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import offsets_of, scramble
+from martwright.llm.arrays import offsets_of
 from martwright.llm.linking import BLOCK_ITEMS, SKETCH_SCHEMA, link_similar
 from martwright.llm.tasks import Batches, Columns, map_batches
 
@@ -60,7 +60,7 @@ def link_embeddings(
         return _cosines(embeddings, left, right) >= threshold
 
     sketches = map_batches(contents, sketch, SKETCH_SCHEMA)
-    return link_similar(sketches, contents, compare, block_items).select(
+    return link_similar(sketches, tables, contents, compare, block_items).select(
         F.col("id").alias("vec_id"),
         "n_links",
         F.col("component").alias("component_id"),
@@ -105,7 +105,7 @@ def _sketch(batch: pa.RecordBatch, tables: int, bits: int, seed: int) -> Columns
     usable = matrix.any(axis=1)
     signs = matrix[usable] @ _hyperplanes(matrix.shape[1], tables * bits, seed) > 0
     codes = signs.reshape(-1, tables, bits) @ (1 << np.arange(bits))
-    buckets = codes ^ scramble(np.arange(tables)).view(np.int64)
+    buckets = np.arange(tables) << bits | codes
     fingerprints = [
         xxhash.xxh3_128_digest(row[:length]) if is_usable else None
         for row, length, is_usable in zip(matrix, lengths, usable)

@@ -58,7 +58,7 @@ def jaccard_join(
 
     texts = identified(texts_of(docs))
     sketches = map_chunks(texts, lambda chunk: _sketch(chunk, ngram, bands, rows), SKETCH_SCHEMA)
-    return link_similar(sketches, texts.toDF("id", "content"), compare, block_items).select(
+    return link_similar(sketches, bands, texts.toDF("id", "content"), compare, block_items).select(
         F.col("id").alias("doc_id"),
         F.col("component").alias("class_id"),
         "n_links",

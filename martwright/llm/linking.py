@@ -12,6 +12,7 @@ A bucket may hold a third of all items, so its pairs are never listed. Instead:
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -23,51 +24,76 @@ from martwright.llm.components import connected_components, with_component
 from martwright.llm.staging import join_summary, lookup_table, stored
 from martwright.llm.tasks import Batches, Columns, map_batches, runs
 
-# Equal items have equal fingerprints; one that can link with nothing has none and no buckets.
-# `load` is the share of a block's memory that the item needs.
+# An item has one bucket in each hash table, and equal items have equal fingerprints; one that can
+# link with nothing has neither. `load` is the share of a block's memory that the item needs.
 SKETCH_SCHEMA = "id long, fingerprint binary, load double, buckets array<long>"
 BLOCK_ITEMS = 1024
 
 # Given a tile's contents and two lists of positions in it, which pairs of them are similar.
 Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
+_TABLES_PER_PASS = 64
 _TILES_PER_BATCH = 256
 
 
 def link_similar(
-    sketches: DataFrame, contents: DataFrame, compare: Comparison, block_items: int = BLOCK_ITEMS
+    sketches: DataFrame,
+    tables: int,
+    contents: DataFrame,
+    compare: Comparison,
+    block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """Each item's `id`, `n_links` and `component`, the smallest id that links lead to.
 
     `contents` (id, content) holds what `compare` looks at; only that of colliding items moves.
     """
-    sketches = stored(sketches.distinct())
-    linkable = sketches.where(F.col("fingerprint").isNotNull())
+    sketches = stored(sketches)
+    items = sketches.select("id", "fingerprint").distinct()
+    linkable = items.where(F.col("fingerprint").isNotNull())
     originals = stored(
-        linkable.groupBy("fingerprint", "buckets").agg(
-            F.min("id").alias("id"), F.count("*").alias("copies"), F.max("load").alias("load")
-        )
+        linkable.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    reached = stored(_compare_tiles(_tiles(originals, contents, block_items), compare))
+    colliding = _colliding(_without_copies(sketches, originals), tables)
+    reached = stored(_compare_tiles(_tiles(colliding, contents, block_items), compare))
     components = connected_components(reached.select("id", "smallest"))
     links = reached.groupBy("id").agg(F.sum("links").alias("links"))
     outcomes = with_component(originals.join(links, "id", "left"), "id", components).select(
         "fingerprint", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"), "component"
     )
-    loners = sketches.where(F.col("fingerprint").isNull()).select("id", F.lit(0), "id")
+    loners = items.where(F.col("fingerprint").isNull()).select("id", F.lit(0), "id")
     return linkable.join(outcomes, "fingerprint").select("id", "n_links", "component").union(loners)
 
 
-def _tiles(originals: DataFrame, contents: DataFrame, block_items: int) -> DataFrame:
+def _without_copies(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """The sketch of the first item with each fingerprint, and its number of `copies`."""
+    copied = lookup_table(originals.where(F.col("copies") > 1).withColumnRenamed("id", "first"))
+    marked = sketches.join(copied, "fingerprint", "left").fillna({"copies": 1})
+    return marked.where(F.col("id") == F.coalesce("first", "id"))
+
+
+def _colliding(sketches: DataFrame, tables: int) -> DataFrame:
+    """One row for each item and each `bucket` that it shares, whose smallest id is its `group`.
+
+    Hash tables grow in number with the items and soon outweigh them, so they are searched some at a
+    time, and each pass frees its shuffle files before the next.
+    """
+
+    def search(first_table: int) -> DataFrame:
+        bucket = F.explode(F.slice("buckets", first_table + 1, _TABLES_PER_PASS)).alias("bucket")
+        members = sketches.select("id", "copies", "load", bucket)
+        ends = members.groupBy("bucket").agg(F.min("id").alias("group"), F.max("id").alias("last"))
+        shared = lookup_table(ends.where(F.col("group") != F.col("last")).drop("last"))
+        return stored(members.join(shared, "bucket"))
+
+    return reduce(DataFrame.union, map(search, range(0, tables, _TABLES_PER_PASS)))
+
+
+def _tiles(colliding: DataFrame, contents: DataFrame, block_items: int) -> DataFrame:
     """One row for each item and each tile that it takes part in, with its content."""
     load = F.least(F.greatest("load", F.lit(1 / block_items)), F.lit(1.0))
     # Whole numbers add up alike in any order, so a retried task counts the same blocks.
     places = F.ceil(load * block_items).alias("places")
-    members = originals.select("id", "copies", places, F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("id").alias("group"), F.count("*").alias("size"))
-    shared = lookup_table(buckets.where(F.col("size") > 1).drop("size"))
-    colliding = stored(members.join(shared, "bucket"))
-    items = stored(colliding.groupBy("id", "copies", "places").agg(F.min("group").alias("group")))
+    items = stored(colliding.groupBy("id", "copies", places).agg(F.min("group").alias("group")))
 
     sizes = items.groupBy("group").agg(F.ceil(F.sum("places") / block_items).alias("blocks"))
     own_block = F.xxhash64("group", F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("block")

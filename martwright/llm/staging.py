@@ -46,7 +46,7 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def lookup_table(numbers: DataFrame) -> DataFrame:
-    """Store rows of numbers, marked for broadcast if counted to fit; if not, joins shuffle."""
+    """Store numbers or hashes, marked for broadcast if counted to fit; if not, joins shuffle."""
     table, count = stored_and_counted(numbers)
     return F.broadcast(table) if count * len(table.columns) <= MAX_BROADCAST_VALUES else table
 
