@@ -8,27 +8,36 @@ place. Documents are cut into slices of a few megabytes, and slices ask shards i
    counts and looks all of them up in it.
 
 A slice asks about each distinct word or n-gram once, so even one that fills a third of the corpus
-costs its shard a single entry per slice. Shards stream their questions and hold only their part of
-the model.
+costs its shard a single entry per slice. A context that is too frequent for one shard has its
+followers dealt over several, which first tell each other their sums, so no score depends on the
+dealing. Shards stream their questions and hold only their part of the model.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import attrgetter
+from itertools import chain, groupby
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.llm import parcels
 from martwright.llm.arrays import offsets_of, opens_run, run_slices, scramble
-from martwright.llm.ngram_trie import PROBABILITY_OF_CODE, NgramTrie, build_trie, memory_map
+from martwright.llm.ngram_trie import (
+    FIRST_WORD,
+    OTHER_TOKENS,
+    OTHER_TYPES,
+    PROBABILITY_OF_CODE,
+    NgramTrie,
+    build_trie,
+    memory_map,
+)
 from martwright.llm.parcels import Parcel, deliver, deliver_twice, pack, read_parcels, unpack
 from martwright.llm.staging import identified, stored
 from martwright.llm.tasks import Batches, Columns, as_columns, map_batches, map_chunks
@@ -46,6 +55,7 @@ _BUNDLE_BYTES = 2 * 2**20
 _NGRAMS_IN_CACHE = 2**14
 _END = 0
 _SLICE_RANK = -1
+_NO_SLICE = -1
 _SCORES = (
     "doc_id long, trained_on boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -92,8 +102,9 @@ def score_documents(
         rename = partial(_rename_words, shards=word_shards)
         slices = stored(deliver(hashed.union(answers.drop("types")), rename))
 
-    layout = _Layout(order, max(1, math.ceil(tokens / shard_entries)))
+    layout = _Layout(order, max(1, math.ceil(tokens / shard_entries)), train_tokens)
     questions = map_batches(slices, partial(_ask_ngrams, layout=layout), parcels.SCHEMA)
+    questions = questions.union(_sums_elsewhere(slices, layout))
     look_up = partial(_look_up_ngrams, discount=discount, folder=_mount_point(spark))
     answers = stored(deliver_twice(questions, look_up))
     mass = train_tokens + PSEUDOCOUNT * ((types or 0) + 1)
@@ -115,28 +126,62 @@ class _Slice(NamedTuple):
         """How many tokens of training documents there are at each of `size` places."""
         return np.bincount(places[np.repeat(self.trains > 0, self.lengths)], minlength=size)
 
+    def padded(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens with end tokens as context before each document, and which are its own."""
+        starts = np.repeat(offsets_of(self.lengths)[:-1], order - 1)
+        is_token = np.insert(np.ones(len(self.tokens), bool), starts, False)
+        return np.insert(self.tokens, starts, _END), is_token
+
 
 class _Layout(NamedTuple):
     """The model's order, and into how many shards the n-grams of each length are dealt."""
 
     order: int
     shards: int
+    train_tokens: int
 
     def ngrams(self, piece: _Slice) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """By length from 2: the sorted distinct n-grams, their shards, and each token's n-gram."""
-        ids, places = np.unique(piece.words, return_inverse=True)
-        # End tokens stand in for the context that the first words of a document lack.
-        starts = np.repeat(offsets_of(piece.lengths)[:-1], self.order - 1)
-        stream = places[np.insert(piece.tokens, starts, _END)]
-        is_token = np.insert(np.ones(len(piece.tokens), bool), starts, False)
-        grams, hashes, ending = ids[None], scramble(ids), stream
-        for level in range(self.order - 1):
+        ids, firsts, places = np.unique(piece.words, return_index=True, return_inverse=True)
+        tokens, is_token = piece.padded(self.order)
+        ending = stream = places[tokens]
+        grams, spans = ids[None], self._spans(piece)[firsts]
+        narrowest = spans
+        for _ in range(self.order - 1):
             keys, ending = np.unique(np.roll(ending, 1) << 32 | stream, return_inverse=True)
-            context, word = keys >> 32, ids[keys & 0xFFFFFFFF]
-            shards = _shard_of(hashes, self.shards)[context] + level * self.shards
-            grams = np.vstack([grams[:, context], word])
-            yield grams, shards, ending[is_token]
-            hashes = scramble(hashes[context] + word.astype(np.uint64))
+            context, word = keys >> 32, keys & 0xFFFFFFFF
+            grams, narrowest = np.vstack([grams[:, context], ids[word]]), narrowest[context]
+            yield grams, self._shards(grams, narrowest), ending[is_token]
+            narrowest = np.minimum(narrowest, spans[word])
+
+    def dealt_ngrams(self, piece: _Slice) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """By length: the n-grams whose context spans shards, their training counts and shards."""
+        tokens, is_token = piece.padded(self.order)
+        spans = self._spans(piece)
+        ends, trains = np.flatnonzero(is_token), np.repeat(piece.trains, piece.lengths)
+        for length in range(1, self.order):
+            dealt = spans[tokens[ends - length]] > 1
+            if not dealt.any():
+                return
+            ends, trains = ends[dealt], trains[dealt]
+            places, counts = _merge([(tokens[ends + np.arange(-length, 1)[:, None]], trains)])
+            grams = piece.words[places]
+            yield grams, counts, self._shards(grams, spans[places[:-1]].min(axis=0))
+
+    def _spans(self, piece: _Slice) -> np.ndarray:
+        """Each word's share of the shards. A context spans as many as its rarest word."""
+        shares = piece.corpus_counts / max(self.train_tokens, 1)
+        return np.ceil(shares * self.shards).astype(np.uint32)
+
+    def _shards(self, grams: np.ndarray, spans: np.ndarray) -> np.ndarray:
+        """The context names a run of `spans` shards, and the last word one of them."""
+        hashes = scramble(grams[0])
+        for words in grams[1:-1]:
+            hashes = scramble(hashes + words.astype(np.uint64))
+        shards, dealt = _shard_of(hashes, self.shards), np.flatnonzero(spans > 1)
+        steps = _shard_of(scramble(grams[-1, dealt]), spans[dealt])
+        shards[dealt] = (shards[dealt] + steps) % self.shards
+        return shards + (len(grams) - 2) * self.shards
 
 
 def _cut_slices(docs: DataFrame, train_on: Column) -> DataFrame:
@@ -177,7 +222,7 @@ def _number_words(questions: Iterator[Parcel], shards: int) -> Iterator[Columns]
     for question in next(rounds):
         (asked,), _ = _read_question(question)
         at = np.searchsorted(hashes, asked)
-        answer = _answer(question, places[at] * shards + question.receiver, counts[at])
+        answer = _answer(question, FIRST_WORD + places[at] * shards + question.receiver, counts[at])
         yield as_columns([(*answer, types)])
 
 
@@ -197,6 +242,40 @@ def _ask_ngrams(batches: Batches, layout: _Layout) -> Iterator[Columns]:
             yield _questions(parcel.sender, grams, counts, shards)
 
 
+def _sums_elsewhere(slices: DataFrame, layout: _Layout) -> DataFrame:
+    """Parcels that tell each shard of a frequent context what the other shards hold of it."""
+
+    def ask(batches: Batches) -> Iterator[Columns]:
+        for parcel in read_parcels(batches):
+            for dealt in layout.dealt_ngrams(_Slice(*unpack(parcel.content))):
+                yield _questions(parcel.sender, *dealt)
+
+    def add_up(questions: Iterator[Parcel]) -> Iterator[Columns]:
+        first = next(questions)
+        grams, counts = _add_up(map(_read_question, chain([first], questions)))
+        starts = np.flatnonzero(opens_run(_sort_keys(grams[:-1])))
+        sums = (np.add.reduceat(values, starts) for values in (counts, np.sign(counts)))
+        yield np.full(len(starts), first.receiver), grams[:-1, starts].T.tolist(), *sums
+
+    def tell(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for shard, rows in groupby(batch.sort_by("shard").to_pylist(), itemgetter("shard")):
+                entries = [
+                    [*row["context"], word, row[name]]
+                    for row in rows
+                    for word, name in ((OTHER_TOKENS, "tokens"), (OTHER_TYPES, "types"))
+                ]
+                *grams, counts = np.transpose(entries)
+                yield _questions(_NO_SLICE, np.stack(grams), counts, np.full(len(counts), shard))
+
+    schema = "shard long, context array<long>, tokens long, types long"
+    held = deliver(map_batches(slices, ask, parcels.SCHEMA), add_up, schema)
+    # A context has one row for each of its shards.
+    context = Window.partitionBy("context")
+    others = {name: F.sum(name).over(context) - F.col(name) for name in ("tokens", "types")}
+    return map_batches(held.withColumns(others).where("tokens > 0"), tell, parcels.SCHEMA)
+
+
 def _look_up_ngrams(
     questions: Iterator[Parcel], discount: float, folder: str | None
 ) -> Iterator[Columns]:
@@ -204,7 +283,7 @@ def _look_up_ngrams(
     asked = map(_read_question, next(rounds))
     trained = ((grams.compress(counts, axis=1), counts[counts > 0]) for grams, counts in asked)
     trie = NgramTrie(memory_map(build_trie(*_add_up(trained), discount), folder))
-    for bundle in _bundles(next(rounds)):
+    for bundle in _bundles(each for each in next(rounds) if each.sender != _NO_SLICE):
         parts = [_read_question(question)[0] for question in bundle]
         grams = np.hstack(parts)
         order, codes = np.argsort(_sort_keys(grams)), np.empty((2, grams.shape[1]), np.uint8)

@@ -17,6 +17,10 @@ from martwright.llm.elias_fano import EliasFano
 
 ABSENT = -1
 
+# A trie may hold only some of a context's followers. Two reserved last words then count how often
+# the others occur and how many they are, so that its probabilities are those of the whole model.
+OTHER_TOKENS, OTHER_TYPES, FIRST_WORD = range(3)
+
 # Codes are spaced by the square root of -log10, finely near 1 and down to 1e-16. The last means 0.
 _ZERO_CODE, _DECADES = 255, 16
 PROBABILITY_OF_CODE = np.append(10 ** (-_DECADES * np.linspace(0, 1, _ZERO_CODE) ** 2), 0)
@@ -33,11 +37,13 @@ def build_trie(grams: np.ndarray, counts: np.ndarray, discount: float) -> np.nda
         sections += _encode_level(contexts[opens], words[opens], size)
         nodes, size = np.cumsum(opens) - 1, opens.sum()
 
-    totals = np.bincount(contexts, counts)
+    last = grams[-1]
+    totals = np.bincount(contexts, counts * (last != OTHER_TYPES))
+    types = np.bincount(contexts, np.where(last == OTHER_TYPES, counts, last != OTHER_TOKENS))
     # The last entry, which ABSENT indexes, gives an unseen n-gram nothing of its own and leaves
     # everything after an unseen context to the shorter one.
     sections.append(_quantise((counts - discount) / totals[contexts], absent=0.0))
-    sections.append(_quantise(discount * np.bincount(contexts) / totals, absent=1.0))
+    sections.append(_quantise(discount * types / totals, absent=1.0))
     return np.concatenate([[len(sections), *map(len, sections)], *sections])
 
 

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from martwright.llm import elias_fano, language_model
 from martwright.llm.language_model import DISCOUNT, score_documents
-from martwright.llm.ngram_trie import PROBABILITY_OF_CODE, NgramTrie, build_trie, memory_map
+from martwright.llm.ngram_trie import (
+    FIRST_WORD,
+    PROBABILITY_OF_CODE,
+    NgramTrie,
+    build_trie,
+    memory_map,
+)
 from martwright.llm.queries import language_model_scores
 from tests.llm import corpus
 from tests.llm.corpus import documents, odd_rows
@@ -78,7 +84,7 @@ def test_access_and_successor_search(numbers):
 
 @pytest.mark.parametrize("from_file", [True, False])
 def test_a_mapped_trie_is_compact_and_its_probabilities_add_up(tmp_path, from_file):
-    drawn = np.random.default_rng(0).integers(1, 30, (3, 20_000))
+    drawn = np.random.default_rng(0).integers(FIRST_WORD, 30, (3, 20_000))
     grams, counts = np.unique(drawn, axis=1, return_counts=True)
     words = build_trie(grams, counts, DISCOUNT)
     assert words.nbytes < 2 * len(counts)
@@ -117,6 +123,30 @@ def test_scores_of_patterned_and_odd_texts(spark, order, shard_entries):
     assert scores[5].score > scores[100].score / 2
 
 
+def test_a_context_in_a_third_of_the_corpus_is_dealt_over_many_shards():
+    size, shards = 30_000, 60
+    tokens = np.column_stack([np.full(size, 1), np.full(size, 2), np.arange(size) + 3]).ravel()
+    tokens = np.append(tokens, 0)
+    one, lengths, ids = np.ones(1, int), np.array([len(tokens)]), FIRST_WORD + np.arange(size + 3)
+    piece = language_model._Slice(one, one, lengths, tokens, ids, np.bincount(tokens))
+    # Its followers go to a third of the shards, beside as many other n-grams that go to all.
+    fullest = size / (shards / 3) + size / shards
+    _, dealt, _ = next(language_model._Layout(2, shards, len(tokens)).ngrams(piece))
+    assert np.bincount(dealt).max() == pytest.approx(fullest, rel=0.1)
+    *_, (_, dealt, _) = language_model._Layout(3, shards, len(tokens)).ngrams(piece)
+    assert np.bincount(dealt).max() == pytest.approx(fullest + size / shards, rel=0.1)
+
+
+def test_scores_do_not_depend_on_how_frequent_contexts_are_dealt(spark):
+    draw = random.Random(0)
+    texts = [" ".join(f"of the w{draw.randrange(60)}" for _ in range(3)) for _ in range(40)]
+    docs = documents(spark, list(enumerate(texts)))
+    scores = score_documents(docs, F.col("doc_id") < 8, shard_entries=12).collect()
+    model = PlainModel(texts[:8])
+    for row, text in zip(sorted(scores), texts, strict=True):
+        model.check(row, text)
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     docs = documents(spark, [(1, "a b")])
     assert score_documents(docs, F.lit(False)).collect() == [(1, False, 3, 0, 0, 0, 0)]
