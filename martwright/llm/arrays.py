@@ -30,6 +30,31 @@ def run_slices(values: np.ndarray) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(bounds))
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit integers.
+
+    Sorting values is several times faster than sorting indices, so each key carries its index in
+    its low bits. Keys too wide for that are sorted in passes, least significant bits first.
+    """
+    order = places = np.arange(len(keys))
+    low = len(keys).bit_length()
+    heights = (keys - keys.min(initial=0)).view(np.uint64)
+    for done in range(0, int(heights.max(initial=0)).bit_length(), 63 - low):
+        digits = (heights[order] >> done if done else heights) & (1 << 63 - low) - 1
+        step = np.sort(digits.view(np.int64) << low | places) & (1 << low) - 1
+        order = order[step] if done else step
+    return order
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of 64-bit integers in ascending order, and each key's place there."""
+    order = sort_order(keys)
+    ordered, places = keys[order], np.empty_like(order)
+    opens = opens_run(ordered)
+    places[order] = np.cumsum(opens) - 1
+    return ordered[opens], places
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into runs of like total size, which exceeds `limit` by less than one item."""
     offsets = offsets_of(sizes)

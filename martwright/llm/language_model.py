@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.llm import parcels
-from martwright.llm.arrays import offsets_of, opens_run, run_slices, scramble
+from martwright.llm.arrays import distinct, offsets_of, opens_run, run_slices, scramble, sort_order
 from martwright.llm.ngram_trie import (
     FIRST_WORD,
     OTHER_TOKENS,
@@ -146,10 +146,10 @@ class _Layout(NamedTuple):
         tokens, is_token = piece.padded(self.order)
         ending = stream = places[tokens]
         grams, spans = ids[None], self._spans(piece)[firsts]
-        narrowest = spans
+        narrowest, width = spans, len(ids).bit_length()
         for _ in range(self.order - 1):
-            keys, ending = np.unique(np.roll(ending, 1) << 32 | stream, return_inverse=True)
-            context, word = keys >> 32, keys & 0xFFFFFFFF
+            keys, ending = distinct(np.roll(ending, 1) << width | stream)
+            context, word = keys >> width, keys & (1 << width) - 1
             grams, narrowest = np.vstack([grams[:, context], ids[word]]), narrowest[context]
             yield grams, self._shards(grams, narrowest), ending[is_token]
             narrowest = np.minimum(narrowest, spans[word])
@@ -286,7 +286,7 @@ def _look_up_ngrams(
     for bundle in _bundles(each for each in next(rounds) if each.sender != _NO_SLICE):
         parts = [_read_question(question)[0] for question in bundle]
         grams = np.hstack(parts)
-        order, codes = np.argsort(_sort_keys(grams)), np.empty((2, grams.shape[1]), np.uint8)
+        order, codes = sort_order(_sort_keys(grams)), np.empty((2, grams.shape[1]), np.uint8)
         for at in np.array_split(order, math.ceil(len(order) / _NGRAMS_IN_CACHE)):
             codes[:, at] = trie.look_up(grams.take(at, axis=1))
         own = np.hsplit(codes, np.cumsum([part.shape[1] for part in parts]))
@@ -367,7 +367,7 @@ def _add_up(parts: Iterable[_Counted]) -> _Counted:
 def _merge(parts: list[_Counted]) -> _Counted:
     grams, counts = map(np.hstack, zip(*parts))
     keys = _sort_keys(grams)
-    order = np.argsort(keys)
+    order = sort_order(keys)
     starts = np.flatnonzero(opens_run(keys[order]))
     return grams.take(order[starts], axis=1), np.add.reduceat(counts[order], starts)
 
@@ -378,7 +378,7 @@ def _sort_keys(grams: np.ndarray) -> np.ndarray:
     for words in grams[1:]:
         width = int(words.max(initial=0)).bit_length()
         if int(keys.max(initial=0)).bit_length() + width > 63:
-            _, keys = np.unique(keys, return_inverse=True)
+            _, keys = distinct(keys)
         keys = keys << width | words
     return keys
 

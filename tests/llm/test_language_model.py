@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from martwright.llm import elias_fano, language_model
+from martwright.llm import arrays, elias_fano, language_model
 from martwright.llm.language_model import DISCOUNT, score_documents
 from martwright.llm.ngram_trie import (
     FIRST_WORD,
@@ -82,6 +82,14 @@ def test_access_and_successor_search(numbers):
     assert equal.tolist() == np.isin(wanted, values).tolist()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 3) | st.integers(-(2**63), 2**63 - 1), max_size=300))
+def test_keys_of_any_width_are_ordered_and_numbered(numbers):
+    keys = np.array(numbers, np.int64)
+    assert np.array_equal(arrays.sort_order(keys), np.argsort(keys, kind="stable"))
+    assert all(map(np.array_equal, arrays.distinct(keys), np.unique(keys, return_inverse=True)))
+
+
 @pytest.mark.parametrize("from_file", [True, False])
 def test_a_mapped_trie_is_compact_and_its_probabilities_add_up(tmp_path, from_file):
     drawn = np.random.default_rng(0).integers(FIRST_WORD, 30, (3, 20_000))
