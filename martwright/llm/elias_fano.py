@@ -3,6 +3,9 @@
 Each value's low bits are stored as they are. Its high bits name a bucket, and a bitmap holds a 0
 at the start of every bucket and a 1 for every value. That takes about 2 + log2(largest / count)
 bits per value.
+
+Scattered values are each found through the bitmap. For many that lie close together, the stretch
+that holds them is decoded once instead.
 """
 
 import numpy as np
@@ -11,6 +14,8 @@ from martwright.llm.arrays import first_at_least, offsets_of
 
 # For each byte, the places of its first, second, ... set bit.
 _NTH_BIT = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable")
+# Decoding this many members, or bits of the bitmap, costs about as much as one separate search.
+_MEMBERS_PER_SEARCH, _BITS_PER_SEARCH = 6, 16
 
 
 def encode(values: np.ndarray) -> np.ndarray:
@@ -37,25 +42,40 @@ class EliasFano:
         self._mask = (1 << self._width) - 1
         self._high, low = words[3 : 3 + high_words], words[3 + high_words :]
         self._word_at_byte = np.ndarray(low.nbytes - 7, np.int64, low, strides=(1,))
-        self._ones_before = offsets_of(np.bitwise_count(self._high.view(np.uint64)))
-        self._zeros_before = 64 * np.arange(high_words + 1) - self._ones_before
+        ones = offsets_of(np.bitwise_count(self._high.view(np.uint64)))
+        self._bits_before = 64 * np.arange(high_words + 1) - ones, ones
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self._ones_before, indices, "right") - 1
-        place = 64 * word + _nth_bit(self._high[word], indices - self._ones_before[word])
-        return place - indices - 1 << self._width | self._low(indices)
+        return self._select(1, indices) - indices - 1 << self._width | self._low(indices)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first member that reaches each value, and whether it equals it."""
         values = np.minimum(values, self._largest + 1)
         bucket, remainder = values >> self._width, values & self._mask
-        start, end = self._bucket_start(bucket), self._bucket_start(bucket + 1)
+        if len(values):
+            first, stop = self._bucket_start(np.array([bucket.min(), bucket.max() + 1]))
+            if 0 < stop - first <= _MEMBERS_PER_SEARCH * len(values):
+                members = self[np.arange(first, stop)]
+                at = np.searchsorted(members, values)
+                return first + at, members.take(at, mode="clip") == values
+        start, end = self._bucket_start(np.stack([bucket, bucket + 1]))
         index = first_at_least(self._low, remainder, start, end)
         return index, (index < end) & (self._low(index) == remainder)
 
     def _bucket_start(self, buckets: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self._zeros_before, buckets, "right") - 1
-        return 64 * word + _nth_bit(~self._high[word], buckets - self._zeros_before[word]) - buckets
+        return self._select(0, buckets) - buckets
+
+    def _select(self, bit: int, ranks: np.ndarray) -> np.ndarray:
+        """The places in the bitmap of the zeros or ones that have `ranks` others before them."""
+        before, flip = self._bits_before[bit], bit - 1
+        if ranks.size:
+            first, last = np.searchsorted(before, [ranks.min(), ranks.max()], "right") - 1
+            if 64 * (last - first) < _BITS_PER_SEARCH * ranks.size:
+                stretch = (self._high[first : last + 1] ^ flip).view(np.uint8)
+                places = np.flatnonzero(np.unpackbits(stretch, bitorder="little").view(bool))
+                return 64 * first + places[ranks - before[first]]
+        word = np.searchsorted(before, ranks, "right") - 1
+        return 64 * word + _nth_bit(self._high[word] ^ flip, ranks - before[word])
 
     def _low(self, indices: np.ndarray) -> np.ndarray:
         bits = indices * self._width

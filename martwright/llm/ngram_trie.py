@@ -97,10 +97,13 @@ def _children(
     """The child that each word names below `nodes[path]`, or ABSENT."""
     present = nodes != ABSENT
     base, end = np.zeros_like(nodes), np.zeros_like(nodes)
-    base[present] = entries[pointers[nodes[present]]]
-    end[present] = pointers[nodes[present] + 1]
-    index, equal = entries.successor(base[path] + words + 1)
-    return np.where(equal & (index <= end[path]), index - 1, ABSENT)
+    start, end[present] = pointers[nodes[present] + np.arange(2)[:, None]]
+    base[present] = entries[start]
+    children, live = np.full(len(words), ABSENT), np.flatnonzero(present[path])
+    path = path[live]
+    index, equal = entries.successor(base[path] + words[live] + 1)
+    children[live] = np.where(equal & (index <= end[path]), index - 1, ABSENT)
+    return children
 
 
 def _quantise(probabilities: np.ndarray, absent: float) -> np.ndarray:

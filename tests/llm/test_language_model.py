@@ -82,6 +82,19 @@ def test_access_and_successor_search(numbers):
     assert equal.tolist() == np.isin(wanted, values).tolist()
 
 
+@pytest.mark.parametrize("asked", [0, 1, 20, 5000, 100_000])
+def test_scattered_and_crowded_searches_agree(asked):
+    draw = np.random.default_rng(asked)
+    values = np.cumsum(draw.integers(0, 2 ** draw.integers(1, 9, 50_000)))
+    coded = elias_fano.EliasFano(elias_fano.encode(values))
+    places = draw.integers(10_000, len(values), asked)
+    assert np.array_equal(coded[places], values[places])
+    wanted = values[places] + draw.integers(-1, 2, asked)
+    index, equal = coded.successor(wanted)
+    assert np.array_equal(index, np.searchsorted(values, wanted))
+    assert np.array_equal(equal, np.isin(wanted, values))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 3) | st.integers(-(2**63), 2**63 - 1), max_size=300))
 def test_keys_of_any_width_are_ordered_and_numbered(numbers):
