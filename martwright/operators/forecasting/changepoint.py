@@ -97,7 +97,7 @@ def trend_changes(
 
     @F.pandas_udf(f"array<struct<{fields}>>")
     def find_bends(months: pd.Series, values: pd.Series) -> pd.Series:
-        per_series = (bends.find(*pair, calendar, penalty) for pair in zip(months, values))
+        per_series = bends.find_each(months.tolist(), values.tolist(), calendar, penalty)
         return pd.Series([[bend._asdict() for bend in own] for own in per_series])
 
     found = find_bends(F.transform("points.ds", _month_number), "points.actual")

@@ -68,6 +68,26 @@ def test_few_steady_noisy_series_show_a_change(season):
     assert np.mean(alarms) <= 0.05
 
 
+def test_series_searched_together_get_what_each_gets_alone():
+    lengths = [42, 3, 30, 42, 5, 30, 42, 7, 42]
+    values = [planted({n // 2: 150}, PEAKED, 0.01, seed)[:n] for seed, n in enumerate(lengths)]
+    values[3] = np.zeros(42)
+    months = [NUMBERS[:n] + later for later, n in enumerate(lengths)]
+    holidays = [NUMBERS[[4, 17]].tolist()]
+    together = bends.find_each(months, values, holidays)
+    assert together[0] and not together[1] and not together[3]
+    for found, *series in zip(together, months, values, strict=True):
+        np.testing.assert_allclose(found, bends.find(*series, holidays), rtol=1e-9)
+
+
+def test_many_series_share_their_solver_calls(monkeypatch):
+    invert, calls = np.linalg.inv, []
+    monkeypatch.setattr(np.linalg, "inv", lambda matrices: calls.append(1) or invert(matrices))
+    values = [planted({20: 150}, PEAKED, 0.005, seed) for seed in range(60)]
+    assert all(bends.find_each([NUMBERS] * len(values), values, []))
+    assert len(calls) < 10 * len(values)
+
+
 def test_every_series_has_its_changes_or_a_reason(spark):
     wobble = 1 + np.random.default_rng(2).normal(size=len(T)) / 200
     freak = STEADY * (1 + np.random.default_rng(3).normal(size=len(T)) / 50) * (1 + 3 * (T == 40))
