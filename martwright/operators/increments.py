@@ -56,5 +56,5 @@ class PreparedDetails:
 
     def fact_rows(self, orders: DataFrame) -> DataFrame:
         """The fact rows of these orders."""
-        customers, roll_ups = self.customers.look_up(orders), self.roll_ups.look_up(orders)
+        customers, roll_ups = self.customers.candidates(orders), self.roll_ups.candidates(orders)
         return join_order_fact(orders, customers, roll_ups)

@@ -4,8 +4,6 @@ Spark can't tell from file sizes that a micro-batch or a filtered table is small
 the large side of its join before finding out. Beyond the limit, the join shuffles as usual.
 """
 
-from typing import Any
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,10 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 24, 8
 
+_KEYS_PER_WORD, _MIN_WORDS = 5, 64
+# The lower 40 bits of a key's hash choose its word, and each further six a bit in that word.
+_WORD_MASK, _BIT_SHIFTS = 2**40 - 1, (40, 46, 52, 58)
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Rows of text and numbers, marked for broadcast if they are measured to fit."""
@@ -22,11 +24,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
-def lookup_keys(batch: DataFrame, key: str, summary: Column) -> tuple[DataFrame, Any]:
-    """A batch's keys, to narrow a large table by a semi join, and an aggregate of the same pass."""
-    keys = batch.select(key)
-    size, value = keys.agg(_total_bytes(keys), summary).first()
-    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.distinct(), value
+def narrow_to_keys(rows: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """All rows whose key is in the batch, and about one in a hundred others, without a shuffle.
+
+    The keys stay on the executors. Each marks a few bits in one word of a Bloom filter, and only
+    those words are broadcast. If even they are too many, all rows are returned.
+    """
+    words = max(_MIN_WORDS, batch_rows // _KEYS_PER_WORD)
+    if words * (_BYTES_PER_ROW + 2 * _BYTES_PER_FIELD) > MAX_BROADCAST_BYTES:
+        return rows
+    code = f"xxhash64(`{key}`)"
+    bits = [f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in _BIT_SHIFTS]
+    word, own = F.expr(f"pmod({code} & {_WORD_MASK}L, {words}L)"), F.expr(" | ".join(bits))
+    marks = batch.groupBy(word.alias("_word")).agg(F.bit_or(own).alias("_marks"))
+    is_marked = (word == F.col("_word")) & (own.bitwiseAND(F.col("_marks")) == own)
+    return rows.join(F.broadcast(marks), is_marked, "left_semi")
 
 
 def _total_bytes(rows: DataFrame) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import small_table
-from martwright.operators.lookups import lookup_keys
+from martwright.operators.lookups import narrow_to_keys
 from martwright.sources import filesystem
 from martwright.sources.folders import conform
 from martwright.sources.schemas import Columns, ddl
@@ -54,9 +54,15 @@ class KeyedTable:
 
     def look_up(self, batch: DataFrame) -> DataFrame:
         """The rows whose key is in the batch. Other buckets are neither listed nor opened."""
-        keys, numbers = lookup_keys(batch, self.key, F.collect_set(self._bucket(self.buckets())))
+        return self.candidates(batch).join(batch.select(self.key).distinct(), self.key, "left_semi")
+
+    def candidates(self, batch: DataFrame) -> DataFrame:
+        """The rows of `look_up` and some others, for a caller who joins them to the batch."""
+        count, numbers = batch.agg(
+            F.count("*"), F.collect_set(self._bucket(self.buckets()))
+        ).first()
         rows = self._read([f"{_BUCKET}={number}" for number in numbers])
-        return rows.join(keys, self.key, "left_semi")
+        return narrow_to_keys(rows, batch, self.key, count)
 
     def _marker(self) -> str:
         return filesystem.join(self.folder, _BUCKETS_MARKER)
