@@ -4,7 +4,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.operators.frames import union_all
 from martwright.operators.orders import join_order_fact, order_roll_ups
 from martwright.session import run_together
 from martwright.sources import filesystem
@@ -48,8 +50,9 @@ class PreparedDetails:
         """Roll up all orders' details into a folder, replacing what was prepared there before."""
         spark = details.customers.sparkSession
         prepared, buckets = cls.at(spark, folder), buckets_for(details.payments.count())
-        items, payments, reviews = order_roll_ups(details)
-        roll_ups = items.join(payments, "order_id", "full").join(reviews, "order_id", "full")
+        # A union keeps the roll-ups' shared partitioning, which a chain of full joins would lose.
+        figures = [F.max(name).alias(name) for name in _ROLL_UP_COLUMNS[1:]]
+        roll_ups = union_all(order_roll_ups(details)).groupBy("order_id").agg(*figures)
         writes = [(prepared.customers, details.customers), (prepared.roll_ups, roll_ups)]
         run_together(spark, [partial(table.replace, rows, buckets) for table, rows in writes])
         return prepared

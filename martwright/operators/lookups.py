@@ -18,10 +18,15 @@ _KEYS_PER_WORD, _MIN_WORDS = 5, 64
 _WORD_MASK, _BIT_SHIFTS = 2**40 - 1, (40, 46, 52, 58)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows of text and numbers are measured to be few enough to broadcast."""
+    (size,) = rows.agg(_total_bytes(rows)).first()
+    return size <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Rows of text and numbers, marked for broadcast if they are measured to fit."""
-    (size,) = rows.agg(_total_bytes(rows)).first()
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def narrow_to_keys(rows: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:

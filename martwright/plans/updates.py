@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_key
 from martwright.operators.increments import PreparedDetails
-from martwright.operators.lookups import broadcast_if_small
+from martwright.operators.lookups import fits_broadcast
 from martwright.operators.orders import PURCHASED_AT, current_orders
 from martwright.operators.revenue import monthly_revenue, refresh_months, restatement
 from martwright.plans.reporting import log
@@ -15,7 +15,7 @@ from martwright.sources import filesystem
 from martwright.sources.exports import DETAIL_TABLES, Exports
 from martwright.sources.folders import ResultFolder
 from martwright.sources.scratch import materialise
-from martwright.sources.warehouse import FACT, MONTHLY, Warehouse
+from martwright.sources.warehouse import FACT, MONTHLY, Warehouse, by_month
 
 RESTATEMENT = "monthly_restatement"
 
@@ -52,12 +52,20 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame, details: PreparedDet
     months = sorted(index.look_up(current).agg(F.collect_set("order_month")).first()[0])
     if months:
         touched = warehouse.read(FACT).where(F.col("order_month").isin(months))
-        kept = touched.join(broadcast_if_small(current.select("order_id")), "order_id", "left_anti")
-        warehouse.replace_fact_months(kept.unionByName(details.fact_rows(current)), months)
+        kept, renewed = _without_orders(touched, current), by_month(details.fact_rows(current))
+        warehouse.replace_fact_months(kept.unionByName(renewed), months)
     log.info("order updates touched %d months", len(months))
     return months
 
 
+def _without_orders(stored: DataFrame, orders: DataFrame) -> DataFrame:
+    """The other orders' stored rows, by month. They lie so already, unless the join moves them."""
+    keys = orders.select("order_id")
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), "order_id", "left_anti")
+    return by_month(stored.join(keys, "order_id", "left_anti"))
+
+
 def restate_monthly_revenue(
     warehouse: Warehouse, results: ResultFolder, updates: DataFrame, details: PreparedDetails
 ) -> DataFrame:

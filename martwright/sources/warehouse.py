@@ -67,6 +67,8 @@ class Warehouse(TableFolder):
         The rows are written once, to a staging folder, and moved into place month by month. A
         marker points to them meanwhile, so that a stop loses none. The months' earlier files are
         set aside in `superseded_months`, and left to the storage's retention rules.
+
+        The rows are not shuffled, so pass those that do not lie by month through `by_month`.
         """
         with filesystem.staging_folder(self.spark, self.folder) as staged:
             _write_by_month(conform(rows, ORDER_FACT, FACT), staged)
@@ -99,7 +101,7 @@ class Warehouse(TableFolder):
 
     def _write(self, name: str, rows: DataFrame) -> None:
         if name == FACT:
-            _write_by_month(rows, self.target(name))
+            _write_by_month(by_month(rows), self.target(name))
         else:
             super()._write(name, rows)
 
@@ -114,7 +116,11 @@ class Warehouse(TableFolder):
             return None
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """Fact rows dealt out for files of a good size, with a peak month split between tasks."""
+    return rows.hint("rebalance", _MONTH)
+
+
 def _write_by_month(rows: DataFrame, path: str) -> None:
-    """Rebalancing gives files of a good size, and splits a peak month between tasks."""
-    writer = rows.hint("rebalance", _MONTH).write.option("partitionOverwriteMode", "static")
+    writer = rows.write.option("partitionOverwriteMode", "static")
     writer.partitionBy(_MONTH).parquet(path, mode="overwrite")

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from martwright.errors import MissingDataError
+from martwright.operators import lookups
 from martwright.operators.frames import money_as_double
 from martwright.operators.revenue import monthly_revenue
 from martwright.plans.updates import (
@@ -21,7 +22,7 @@ from martwright.sources.exports import Exports
 from martwright.sources.folders import ResultFolder
 from martwright.sources.warehouse import FACT, MONTHLY, Warehouse
 from tests import shop
-from tests.support import assert_matches_sql, by_key, file_states, stopping_after
+from tests.support import assert_matches_sql, by_key, file_states, settings, stopping_after
 
 
 @pytest.fixture
@@ -106,6 +107,36 @@ def test_a_one_order_batch_skips_most_files_and_writes_its_months_once(
     assert len(writes) == 1 and all(str(tmp_path) in file for file in writes[0])
 
 
+def shuffled_scans(plan, shuffled=False):
+    """The folders that a physical plan reads below a shuffle."""
+    if plan.nodeName().startswith("Scan parquet"):
+        return [plan.relation().location().rootPaths().head().getName()] if shuffled else []
+    children, below = plan.children(), shuffled or plan.nodeName() == "Exchange"
+    plans = map(children.apply, range(children.size()))
+    return [name for child in plans for name in shuffled_scans(child, below)]
+
+
+@pytest.mark.parametrize("huge_batch", [False, True])
+def test_unchanged_orders_are_shuffled_only_for_a_huge_batch(
+    spark, warehouse, updates, details, shop_dir, monkeypatch, huge_batch
+):
+    shuffled, write = [], storage._write_by_month
+
+    def noted_write(rows, path):
+        shuffled.extend(shuffled_scans(rows._jdf.queryExecution().executedPlan().initialPlan()))
+        with monkeypatch.context() as patch:
+            patch.setattr(type(rows), "hint", lambda *_: pytest.fail("all rows are dealt anew"))
+            write(rows, path)
+
+    monkeypatch.setattr(storage, "_write_by_month", noted_write)
+    if huge_batch:
+        monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge_updates(warehouse, updates, details)
+    assert shuffled and (FACT in shuffled) == huge_batch
+    assert_matches_sql(money_as_double(warehouse.read(FACT)), shop_dir, UPDATED_FACT_ORDERS)
+
+
 def test_details_are_prepared_again_once_the_exports_change(spark, warehouse, tmp_path):
     exports = Exports(spark, shop.write(tmp_path / "raw", shop.TABLES))
     folder = prepared_details(warehouse, exports).customers.folder
