@@ -6,8 +6,11 @@ comparing with constants, so it is never shuffled, however many measures are sco
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
@@ -16,6 +19,11 @@ from martwright.sources.scratch import materialise
 
 BINS = 5
 
+# An exact boundary is looked for among about this share of the rows.
+_NEAR_SHARE = 0.005
+# Up to so many rows, sorting them all is quicker than the further jobs that spare it.
+MAX_ROWS_SORTED = 100_000
+
 
 @dataclass(frozen=True)
 class Quintiles:
@@ -46,37 +54,78 @@ def find_quintiles(
     Position k of n falls in fifth max(1, ceil(5 (k - 1) / (n - 1))). These are interpolated,
     right-closed quantile bins; `ntile` would deal the remainder out differently.
 
-    With a `tolerance`, each boundary may be off by that share of n positions, and in return only
-    a small summary of the rows is shuffled.
+    Of many rows, only a small summary and the rows near a boundary are shuffled. With a
+    `tolerance`, each boundary may be off by that share of n positions, and the summary is enough.
     """
     # Doubles sort several times faster than wide decimals, and in the same order.
     rows = rows.select(key, *[F.col(name).cast("double") for name in measures])
-    if tolerance:
-        keys = materialise(_summarised_keys(rows, measures, key, tolerance))
+    sizes = partition_sizes(rows)
+    share = tolerance or (_NEAR_SHARE if sum(sizes) > MAX_ROWS_SORTED else 0)
+    step = max(1, int(share * sum(sizes) / (len(sizes) + 1)))
+    keys = rows.select(F.posexplode(F.array(*measures)).alias("measure", "value"), key)
+    summary = materialise(_summarised_keys(rows, measures, key, step)) if step > 1 else keys
+    placed, count = with_position(summary, ["measure", "value", key])
+
+    def in_summary(places: Sequence[int]) -> list[Row]:
+        starts = [index * count // len(measures) for index in range(len(measures))]
+        return _rows_at(placed, [start + place for start in starts for place in places])
+
+    if tolerance or step == 1:
+        found = in_summary(_ends(count // len(measures)))
     else:
-        keys = rows.select(F.posexplode(F.array(*measures)).alias("measure", "value"), key)
-    placed, count = with_position(keys, ["measure", "value", key])
-    size = count // len(measures)
-    ends = [1 + fifth * (size - 1) // BINS for fifth in range(1, BINS)] if size else []
-    positions = {name: [index * size + end for end in ends] for index, name in enumerate(measures)}
+        # At least j * step rows reach up to the summary's key j, and fewer than one more step for
+        # each partition lie before it.
+        ends = _ends(sum(sizes))
+        limits = in_summary([end // step + shift for end in ends for shift in (-len(sizes), 1)])
+        found = _exact_rows(keys, key, list(zip(limits[::2], limits[1::2])), ends * len(measures))
+    return {
+        name: Quintiles([(row["value"], row[key]) for row in found if row["measure"] == index])
+        for index, name in enumerate(measures)
+    }
+
+
+def _ends(size: int) -> list[int]:
+    return [1 + fifth * (size - 1) // BINS for fifth in range(1, BINS)] if size else []
+
 
-    wanted = [position for group in positions.values() for position in group]
-    found = placed.where(F.col("position").isin(wanted)).collect()
-    boundary = {row["position"]: (row["value"], row[key]) for row in found}
-    return {name: Quintiles([boundary[at] for at in positions[name]]) for name in measures}
+def _rows_at(placed: DataFrame, positions: list[int]) -> list[Row]:
+    wanted = placed.where(F.col("position").isin(positions))
+    found = {row["position"]: row for row in wanted.collect()}
+    return [found[position] for position in positions]
 
 
-def _summarised_keys(
-    rows: DataFrame, measures: Sequence[str], key: str, tolerance: float
-) -> DataFrame:
+def _exact_rows(
+    keys: DataFrame, key: str, spans: Sequence[tuple[Row, Row]], places: Sequence[int]
+) -> list[Row]:
+    """The row at each place of its measure's order, given two rows between which it lies."""
+    own = F.struct("value", key)
+
+    def like_own(row: Row) -> Column:
+        names = ("value", key)
+        return F.struct(*[F.lit(row[n]).cast(keys.schema[n].dataType).alias(n) for n in names])
+
+    before, inside = [], []
+    for low, high in spans:
+        same_measure = F.col("measure") == low["measure"]
+        before.append(same_measure & (own < like_own(low)))
+        inside.append(same_measure & own.between(like_own(low), like_own(high)))
+    counts = [F.array(*map(F.count_if, conditions)) for conditions in (before, inside)]
+    skipped, sizes = keys.agg(*counts).first()
+
+    numbers = F.array_compact(F.array(*[F.when(holds, at) for at, holds in enumerate(inside)]))
+    near = keys.where(reduce(or_, inside)).withColumn("span", F.explode(numbers))
+    placed, _ = with_position(materialise(near), ["span", "value", key])
+    starts = accumulate(sizes, initial=0)
+    return _rows_at(placed, [start + at - gone for start, at, gone in zip(starts, places, skipped)])
+
+
+def _summarised_keys(rows: DataFrame, measures: Sequence[str], key: str, step: int) -> DataFrame:
     """A quantile summary: each partition is sorted where it lies and gives evenly spaced keys.
 
     A summary key stands for `step` rows, and each partition can hide fewer than `step` rows
     below it, which bounds the error for any data. `percentile_approx` can't do this job, since it
     takes only numbers and most buyers are ordered by their id alone.
     """
-    sizes = partition_sizes(rows)
-    step = max(1, int(tolerance * sum(sizes) / (len(sizes) + 1)))
     return union_all(
         rows.select(F.lit(index).alias("measure"), F.col(name).alias("value"), key)
         .sortWithinPartitions("value", key)

@@ -56,6 +56,18 @@ def margin_tier(margin_pct: Column) -> Column:
     )
 
 
+def orders_of_largest(fact: DataFrame, count: int = SCORECARD_SIZE) -> DataFrame:
+    """The rows of the sellers with the highest GMV, which are all that their scorecard needs.
+
+    Counting a seller's buyers shuffles a row for nearly every order. For a stored fact, which is
+    cheap to read twice, it pays to choose the sellers first.
+    """
+    sold = delivered(fact).where(F.col("seller_id").isNotNull())
+    sales = sold.groupBy("seller_id").agg(total("payment_value").alias("gmv"))
+    chosen = [row.seller_id for row in sales.orderBy(*_largest_first()).take(count)]
+    return fact.where(F.col("seller_id").isin(chosen))
+
+
 def largest_sellers(fact: DataFrame, count: int = SCORECARD_SIZE) -> DataFrame:
     """The figures of the sellers with the highest GMV."""
     return seller_figures(fact).orderBy(*_largest_first()).limit(count)

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators import quintiles
 from martwright.operators.frames import small_table
 from martwright.operators.quintiles import find_quintiles
 from martwright.operators.ranking import partition_sizes, with_position, with_rank_in_group
@@ -74,6 +75,29 @@ def test_quintiles_match_pandas(spark, count):
         assert row.tied == fifth(lowest_tied[key], count)
 
 
+@pytest.mark.parametrize("presorted", [False, True])
+def test_exact_quintiles_of_many_rows_sort_only_a_few(spark, monkeypatch, presorted):
+    key = "if(id % 4 = 0, NULL, concat('buyer-', id % 50021)) AS key"
+    frame = spark.range(0, 120_011, 1, 7).selectExpr(
+        key, "if(id % 4 = 0, id % 997, 1) AS x", "id * 7919 % 10007 AS y"
+    )
+    frame = materialise(frame.orderBy("x", "key") if presorted else frame)
+    counts = []
+
+    def counted(rows, order):
+        placed, count = with_position(rows, order)
+        counts.append(count)
+        return placed, count
+
+    monkeypatch.setattr(quintiles, "with_position", counted)
+    cuts, rows = find_quintiles(frame, ["x", "y"], "key"), frame.collect()
+    for name in ("x", "y"):
+        in_order = sorted((row[name], row.key or "") for row in rows)
+        edges = [in_order[share * (len(rows) - 1) // 5] for share in range(1, 5)]
+        assert cuts[name].boundaries == [(value, key or None) for value, key in edges]
+    assert sum(counts) < 2 * len(rows) / 10
+
+
 def test_a_single_row_scores_one(spark):
     assert tuple(scores(spark, [("only", 9)])["only"]) == ("only", 1, 1)
 
