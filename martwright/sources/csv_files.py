@@ -28,6 +28,8 @@ READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
 # Once the null marker is something else, an unquoted empty field is null and "" is empty text.
 _KEEP_EMPTY_TEXT = {"nullValue": "\uffff"}
 _LONGEST_HEADER = 100_000
+# A gzip file can't be split between tasks, so none may grow large.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 250_000}
 
 
 class _Layout(NamedTuple):
@@ -35,9 +37,9 @@ class _Layout(NamedTuple):
     spans_lines: bool
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
-    """Write a folder of CSV files; by default it must not exist yet."""
-    rows.write.options(**WRITE_OPTIONS).csv(path, mode=mode)
+def write_csv(rows: DataFrame, path: str, mode: str = "error", compress: bool = False) -> None:
+    """Write a folder of plain or gzipped CSV files; by default it must not exist yet."""
+    rows.write.options(**WRITE_OPTIONS, **(_GZIP if compress else {})).csv(path, mode=mode)
 
 
 def read_csv(
@@ -47,7 +49,7 @@ def read_csv(
 
     Each file is bound by its own header. A missing column or a value of the wrong type is an error.
     Empty text is null, unless `keep_empty_text` is set and it is quoted. Files are split between
-    tasks, except those in which a record does span lines.
+    tasks, except compressed ones and those in which a record does span lines.
     """
     options = READ_OPTIONS | {"enforceSchema": True} | (_KEEP_EMPTY_TEXT if keep_empty_text else {})
     layouts = _layouts(spark, path) or {_Layout((), False): []}

@@ -86,11 +86,16 @@ class Exports:
         """Customers, items, payments and reviews."""
         return OrderDetails(*map(self.read, DETAIL_TABLES))
 
-    def to_csv(self, folder: str, tables: Iterable[str] = tuple(WAREHOUSE_INPUTS)) -> "Exports":
-        """Copy tables, by default the seven warehouse inputs, to CSV files, and return the copy."""
+    def to_csv(
+        self, folder: str, tables: Iterable[str] = tuple(WAREHOUSE_INPUTS), compress: bool = True
+    ) -> "Exports":
+        """Copy tables, by default the seven warehouse inputs, to CSV files, and return the copy.
+
+        Plain text takes several times the room of the tables, so by default the files are gzipped.
+        """
 
         def copy(table: str) -> None:
-            write_csv(self.read(table), filesystem.join(folder, f"{table}.csv"))
+            write_csv(self.read(table), filesystem.join(folder, f"{table}.csv"), compress=compress)
 
         run_together(self.spark, [partial(copy, table) for table in tables])
         return Exports(self.spark, folder, "csv")
