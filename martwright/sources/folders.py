@@ -8,7 +8,7 @@ from functools import partial
 from typing import ClassVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from martwright.errors import ForeignFilesError, MissingDataError, require_columns
 from martwright.session import run_together
@@ -97,7 +97,7 @@ class TableFolder(DatasetFolder):
             return self.spark.read.schema(ddl(columns)).parquet(self.path(name))
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(self.target(name), mode="overwrite")
+        table_writer(rows).parquet(self.target(name), mode="overwrite")
 
 
 class ResultFolder(DatasetFolder):
@@ -112,6 +112,15 @@ class ResultFolder(DatasetFolder):
         write_csv(rows, self.target(name), mode="overwrite")
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Parquet tables, compressed with Zstandard unless the session names a codec.
+
+    Ids make up most of these tables, and Snappy, Spark's default, can't shorten random text.
+    """
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+    return rows.write.option("compression", codec or "zstd")
+
+
 def conform(rows: DataFrame, columns: Columns, source: str) -> DataFrame:
     """Exactly the declared columns, in order and with their types."""
     require_columns(rows.columns, columns, source)

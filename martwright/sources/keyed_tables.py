@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.operators.frames import small_table
 from martwright.operators.lookups import narrow_to_keys
 from martwright.sources import filesystem
-from martwright.sources.folders import conform
+from martwright.sources.folders import conform, table_writer
 from martwright.sources.schemas import Columns, ddl
 
 ROWS_PER_BUCKET = 1_000_000
@@ -72,8 +72,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, buckets: int, mode: str) -> None:
         dealt = conform(rows, self.columns, self.folder).withColumn(_BUCKET, self._bucket(buckets))
-        writer = dealt.hint("rebalance", _BUCKET).write.option("partitionOverwriteMode", "static")
-        writer.partitionBy(_BUCKET).parquet(self.folder, mode)
+        writer = table_writer(dealt.hint("rebalance", _BUCKET)).partitionBy(_BUCKET)
+        writer.option("partitionOverwriteMode", "static").parquet(self.folder, mode)
 
     def _read(self, names: list[str]) -> DataFrame:
         wanted = [filesystem.join(self.folder, name) for name in names]

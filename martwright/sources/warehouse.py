@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from martwright.sources import filesystem
-from martwright.sources.folders import TableFolder, conform
+from martwright.sources.folders import TableFolder, conform, table_writer
 from martwright.sources.keyed_tables import KeyedTable, buckets_for
 from martwright.sources.schemas import ORDER_FACT, ORDER_UPDATES, WAREHOUSE_TABLES
 
@@ -122,5 +122,5 @@ def by_month(rows: DataFrame) -> DataFrame:
 
 
 def _write_by_month(rows: DataFrame, path: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer = table_writer(rows).option("partitionOverwriteMode", "static")
     writer.partitionBy(_MONTH).parquet(path, mode="overwrite")

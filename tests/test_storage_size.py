@@ -3,8 +3,9 @@
 from pathlib import Path
 
 from martwright.sources.exports import Exports
+from martwright.sources.folders import TableFolder
 from martwright.sources.schemas import WAREHOUSE_INPUTS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 def data_bytes(folder):
@@ -23,3 +24,13 @@ def test_compressed_and_plain_copies_read_back_alike(spark, shop_dir, tmp_path):
     plain = exports.to_csv(f"{tmp_path}/plain", compress=False).warehouse_inputs()
     for name in WAREHOUSE_INPUTS:
         assert_same_rows(compressed[name].collect(), plain[name].collect())
+
+
+def test_tables_of_ids_are_stored_tightly_unless_the_session_names_a_codec(spark, tmp_path):
+    folder = TableFolder(spark, str(tmp_path))
+    ids = spark.range(0, 20_000, 1, 2).selectExpr("md5(string(id)) AS order_id")
+    tight = folder.store("tight", ids)
+    with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        named = folder.store("named", ids)
+    assert data_bytes(folder.path("tight")) < 0.7 * data_bytes(folder.path("named"))
+    assert_same_rows(tight.collect(), named.collect())
