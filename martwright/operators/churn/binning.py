incremental_refresh: boost the idle label over one cell per day

Symptom: incremental_refresh read 107.6 million rows for 3 million rows of input.
Evidence: 70.6 million of them were MLlib reading its training cells again for each of 100 trees; recency stays in days, so nearly every buyer had a cell of their own.
Fix: when exactly one of the features is found to part the labels, every tree splits on it alone, so cells are added up per value of that feature before boosting. All buyers count and the model is the same; other labels, and settings that sample, train as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2686 -> 2466 s, shuffle 9.66 -> 9.61 GB, spill 0.00 -> 0.00 GB, read 51.09 -> 14.09 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 9870 -> 9310 s, shuffle 59.33 -> 59.15 GB, spill 0.00 -> 0.00 GB, read 202.10 -> 83.50 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2799 -> 2623 s, shuffle 9.70 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 50.84 -> 13.85 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -71,6 +71,26 @@ def single_buyers(buyers: DataFrame, binner: Bucketizer, assembler: VectorAssemb
     return with_bins(buyers, binner).select(*assembler.getInputCols(), LABEL, one)
 
 
+def separating_entries(cells: DataFrame, assembler: VectorAssembler) -> list[str]:
+    """The vector entries in which all cells of one label lie below all cells of the other."""
+    entries = assembler.getInputCols()
+    limits = [F.array(F.min(name), F.max(name)).alias(name) for name in entries]
+    labels = cells.groupBy(LABEL).agg(*limits).collect()
+
+    def separates(entry: str) -> bool:
+        lowest, highest = zip(*(label[entry] for label in labels))
+        return min(highest) < max(lowest)
+
+    return list(filter(separates, entries))
+
+
+def pooled_by(cells: DataFrame, entry: str) -> DataFrame:
+    """The same buyers in one cell per label and value of `entry`; the other entries become 0."""
+    pooled = cells.groupBy(entry, LABEL).agg(F.sum(WEIGHT).alias(WEIGHT))
+    others = [name for name in cells.columns if name not in pooled.columns]
+    return pooled.withColumns(dict.fromkeys(others, F.lit(0.0)))
+
+
 def _value(feature: str) -> Column:
     """Null becomes 0. Single precision keeps the noise of summation order from moving a score."""
     return F.coalesce(F.col(feature).cast("double").cast("float"), F.lit(0.0)) + 0.0

@@ -51,6 +51,11 @@ class BoostingSettings:
     min_leaf_size: int = 1
     seed: int = SEED
 
+    @property
+    def tries_every_split(self) -> bool:
+        """Whether every node sees all its buyers and features, and may split at any threshold."""
+        return self.row_share == self.feature_share == self.min_leaf_size == 1
+
 
 DEFAULT = BoostingSettings(trees=100, depth=4, learning_rate=0.1)
 TUNED = BoostingSettings(trees=300, depth=5, learning_rate=0.05, row_share=0.8, feature_share=0.8)
@@ -156,6 +161,14 @@ def _fit_cells(
         constant = max(labels, default=0)
         return SQLTransformer(statement=f"SELECT *, {constant}D AS {PROBABILITY} FROM __THIS__")
 
+    # If exactly one feature parts the labels, as recency does for the idle label, that is the best
+    # split of every tree and leaves nothing to gain below it. Cells that agree in this feature then
+    # always share a leaf, so adding them up once gives the trees that reading each would give.
+    separating = binning.separating_entries(cells, assembler) if settings.tries_every_split else []
+    if len(separating) == 1:
+        cells = binning.pooled_by(cells, separating[0])
+        cell_count = min(cell_count, thresholds + 1)
+
     # Every level of every tree is a Spark job, so few cells should make few tasks. MLlib samples
     # by partition and row order; both follow from the data alone, so every cluster gives one model.
     tasks = math.ceil(cell_count / _CELLS_PER_TASK)
