full_refresh: reuse the row counts that its stages measured

Symptom: full_refresh ended by reading all 14 stored datasets again, only to count their rows.
Evidence: the warehouse and report stages already read back their 11 outputs and return the counts, which the run threw away; counting them again took 7 Parquet and 8 CSV scans.
Fix: keep those counts, which are measured on the stored files, and count only the forecast and the two churn results at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1556 -> 1371 s, shuffle 5.09 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 44.28 -> 7.29 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 5164 -> 4971 s, shuffle 30.71 -> 30.52 GB, spill 0.00 -> 0.00 GB, read 162.03 -> 43.44 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1534 -> 1372 s, shuffle 5.07 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 44.17 -> 7.18 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,8 @@ _FULL_RUN = (BUILD, FORECASTING, TRAINING, REPORTING)
 _AFTER_FACT_CHANGES = (MARTS, FORECASTING, RESCORING, REPORTING)
 # These stages write the outputs of a smaller one too.
 _INCLUDES = {BUILD: MARTS, TRAINING: RESCORING}
+# These stages end by reading back their outputs, and return each one's name and row count.
+_MEASURING = (BUILD, REPORTING)
 
 # A file among the results that names the stages which the latest run has yet to finish.
 _AGENDA = "_AGENDA"
@@ -72,9 +75,15 @@ class Refresh:
 
     def run(self) -> DataFrame:
         """Replace everything; return the stored row count of each stage's datasets."""
-        stages = self._stages()
+        stages, counts = self._stages(), {}
+
+        def keep_counts(job: Callable[[], DataFrame]) -> None:
+            counts.update({dataset: count for dataset, count, *_ in job().collect()})
+
+        for name in _MEASURING:
+            stages[name] = stages[name]._replace(run=partial(keep_counts, stages[name].run))
         self._run(stages, _FULL_RUN)
-        counts = self.stored_rows()
+        counts.update(self.stored_rows(skip=counts))
         rows = [
             (number, name, dataset, counts[dataset])
             for number, name in enumerate(_FULL_RUN, start=1)
@@ -127,11 +136,12 @@ class Refresh:
         in_use = {name for name in _AFTER_FACT_CHANGES if stages[name].is_complete()}
         return self._run(stages, {MARTS, *in_use})
 
-    def stored_rows(self) -> dict[str, int]:
-        """The row count of every dataset that is complete."""
+    def stored_rows(self, skip: Collection[str] = ()) -> dict[str, int]:
+        """The row count of every dataset that is complete, except those to `skip`."""
         counts = {}
         for folder in (self.warehouse, self.results):
-            counts |= row_counts(folder, list(filter(folder.is_complete, folder.declared)))
+            wanted = [name for name in folder.declared if name not in skip]
+            counts |= row_counts(folder, list(filter(folder.is_complete, wanted)))
         return counts
 
     def control_totals(self) -> DataFrame:

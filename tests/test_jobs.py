@@ -16,6 +16,7 @@ from martwright.plans.forecast import write_forecast
 from martwright.plans.intake import FAILING_ROWS, validate_exports
 from martwright.plans.profitability import write_profitability_reports
 from martwright.plans.refresh import Refresh
+from martwright.plans.reporting import row_counts
 from martwright.plans.updates import in_order_of_receipt
 from martwright.plans.warehouse import build_warehouse
 from martwright.queries import churn_sql, customers_sql, profitability_sql, revenue_sql
@@ -134,6 +135,21 @@ def test_a_second_run_replaces_everything_and_spares_the_raw_files(built):
     assert file_states(built.exports.folder) == raw_files
 
 
+@pytest.mark.parametrize("tables", ["shop_dir", "empty_dir"])
+def test_a_run_counts_only_what_its_stages_did_not(spark, request, tmp_path, monkeypatch, tables):
+    counted = []
+
+    def noted_counts(folder, names):
+        counted.extend(names)
+        return row_counts(folder, names)
+
+    monkeypatch.setattr("martwright.plans.refresh.row_counts", noted_counts)
+    refresh = refresh_into(Exports(spark, request.getfixturevalue(tables)), tmp_path)
+    reported = {row.dataset: row.row_count for row in refresh.run().collect()}
+    assert counted == ["forecast", "churn_predictions", "feature_importance"]
+    assert len(reported) == 14 and reported == refresh.stored_rows()
+
+
 def test_resuming_leaves_a_complete_folder_untouched(built):
     before = file_states(Path(built.results.folder).parent)
     assert built.resume() == []
